@@ -1,39 +1,55 @@
-"""Read members of a JSON object, accepting only what the JSON standard accepts."""
+"""Read members of a JSON object in the JVM, accepting only what the JSON standard accepts.
+
+``from_json`` alone is too forgiving: it reads ``1`` and ``"1"`` alike into a string, and ignores
+whatever follows the first value. So every string in the document is first given a leading tag. A
+member that comes back tagged was a string, and any other is raw JSON. The document is then parsed
+as the first element of an array whose second has an untagged name, which no document can imitate
+and which is reached only if the document ends where it should.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_document"
+_TAG = "s"
+_END_MARK = "end_of_document"
 
-# An opening brace, then nothing but well-formed strings, numbers, keywords and punctuation.
+_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# An opening brace, then nothing but well-formed punctuation, strings, numbers and keywords.
 _ONLY_JSON_TOKENS = (
     r"\A[ \t\r\n]*+\{(?:[ \t\r\n{}\[\]:,]"
-    r'|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-    r"|(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null)(?![\w.-]))*+\z"
+    rf'|"{_STRING_CONTENT}"'
+    rf"|(?:{_NUMBER}|true|false|null)(?![\w.-]))*+\z"
 )
 
 
 def object_members(document: Column, *names: str) -> Column:
-    """The named top-level members as a struct of variants; null unless the text is one valid object.
+    """A struct of the named top-level members, or null unless the text is exactly one valid object.
 
-    The last of a repeated name counts. ``from_json`` ignores whatever follows the first value, so
-    the document is parsed as the first element of an array. The second holds the document's own
-    hash, and is reached only if the document ends where it should.
+    The last of a repeated name counts. Read the fields with the other functions of this module.
     """
-    end_mark = F.xxhash64(document)
-    wrapped = F.concat(F.lit("["), document, F.lit(f',{{"{_END_MARK}":'), end_mark.cast("string"), F.lit("}]"))
-    members = ", ".join(f"{name} variant" for name in names)
-    parsed = F.from_json(wrapped, f"array<struct<{members}, {_END_MARK} bigint>>", _STRICT)
-    complete = F.filter(F.array(parsed), lambda objects: F.get(objects, 1)[_END_MARK] == end_mark)
-    return F.when(document.rlike(_ONLY_JSON_TOKENS), F.get(F.flatten(complete), 0))
+    tagged = F.regexp_replace(document, f'"({_STRING_CONTENT})"', f'"{_TAG}$1"')
+    wrapped = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_MARK}":true}}]'))
+    members = ", ".join(f"{_TAG}{name} string" for name in names)
+    parsed = F.from_json(wrapped, f"array<struct<{members}, {_END_MARK} boolean>>")
+
+    def if_complete(objects: Column) -> Column:
+        record = F.struct(*(F.get(objects, 0)[_TAG + name].alias(name) for name in names))
+        return F.when(F.get(objects, 1)[_END_MARK], record)
+
+    return F.when(document.rlike(_ONLY_JSON_TOKENS), F.transform(F.array(parsed), if_complete)[0])
 
 
 def integer_value(member: Column) -> Column:
     """The member's value if it is an integer literal that fits 64 bits, else null."""
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
+    return F.when(member.rlike(r"\A-?[0-9]+\z"), member.try_cast("bigint"))
+
+
+def text_value(member: Column) -> Column:
+    """The member's unescaped value if it is a string, else null."""
+    return F.when(member.startswith(_TAG), F.substr(member, F.lit(len(_TAG) + 1)))
 
 
 def is_text_or_absent(member: Column) -> Column:
     """Whether the member is a string, null or missing."""
-    return member.isNull() | F.schema_of_variant(member).isin("STRING", "VOID")
+    return member.isNull() | member.startswith(_TAG)

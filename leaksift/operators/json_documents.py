@@ -34,7 +34,7 @@ def judge_feed(df: DataFrame, payload: Column | str, keys: Sequence[str], pack:
         *keys,
         F.col("_record").isNull().alias("_is_malformed"),
         F.when(is_valid, record_id).alias("record_id"),
-        computed_once(F.when(is_valid, secret_findings(text.cast("string"), pack))).alias("findings"),
+        computed_once(F.when(is_valid, secret_findings(strict_json.text_value(text), pack))).alias("findings"),
     )
     status = (
         F.when(F.col("_is_malformed"), "malformed")

@@ -1 +1,39 @@
-def statements(): return {}
+"""What each ready-made job returns, stated a second time in plain DuckDB SQL.
+
+The statements in ``sql/`` are named after the jobs and read views named after the tables. They take
+the obvious route where the jobs take the scalable one, and the tests require both to agree.
+``$name(argument)`` in a statement stands for ``sql/shared/name.sql``, with the argument for ``$1``.
+"""
+
+import re
+from dataclasses import asdict
+from pathlib import Path
+
+from leaksift.rules import BUILTIN
+
+_FOLDER = Path(__file__).parent / "sql"
+_SHARED_PART = re.compile(r"\$([a-z_]+)\(([^()]*)\)")
+
+
+def statements() -> dict[str, str]:
+    """One self-contained statement per job that has an exact result."""
+    return {path.stem: _expanded(path.read_text()) for path in sorted(_FOLDER.glob("*.sql"))}
+
+
+def _expanded(sql: str) -> str:
+    return _SHARED_PART.sub(lambda use: f"({_shared_part(*use.groups())})", sql)
+
+
+def _shared_part(name: str, argument: str) -> str:
+    if name == "builtin_rules":
+        rows = (", ".join(f"{_literal(value)} AS {field}" for field, value in asdict(rule).items()) for rule in BUILTIN)
+        return "\nUNION ALL ".join(f"SELECT {row}" for row in rows)
+    return _expanded((_FOLDER / "shared" / f"{name}.sql").read_text().replace("$1", argument))
+
+
+def _literal(value: object) -> str:
+    if isinstance(value, tuple):
+        return "[" + ", ".join(map(_literal, value)) + "]"
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return "NULL" if value is None else str(value)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaksift.operators import context_clusters, labels
+from leaksift.operators.triage import confidence_score
 from leaksift.plans.dates import LAST_WEEK_START
-from leaksift.plans.triage import scored_past_findings
 from leaksift.sources.folders import new_folder
 from leaksift.sources.storage import store
 from leaksift.sources.tables import read_table, read_texts
@@ -15,12 +15,12 @@ from leaksift.sources.tables import read_table, read_texts
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the precision and recall of each confidence threshold against the labels."""
-    return labels.threshold_sweep(scored_past_findings(spark, data_dir))
+    return labels.threshold_sweep(confidence_score(read_table(spark, data_dir, "past_findings")))
 
 
 def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the heuristic confidence into an observed chance of a real leak."""
-    return labels.calibrate_confidence(scored_past_findings(spark, data_dir))
+    return labels.calibrate_confidence(confidence_score(read_table(spark, data_dir, "past_findings")))
 
 
 def learn_false_positives(

@@ -20,7 +20,7 @@ def entropy_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored findings without their texts."""
-    return scored_past_findings(spark, data_dir).select("finding_id", "confidence")
+    return _scored_past_findings(spark, data_dir).select("finding_id", "confidence")
 
 
 def filter_findings(
@@ -32,7 +32,7 @@ def filter_findings(
         "rule": triage.selection(rule_ids=rule_ids),
         "both": triage.selection(HIGH_CONFIDENCE, rule_ids),
     }
-    selected = triage.label_selections(scored_past_findings(spark, data_dir), selections)
+    selected = triage.label_selections(_scored_past_findings(spark, data_dir), selections)
     return selected.select("selection", "finding_id", "rule_id", "confidence")
 
 
@@ -45,7 +45,7 @@ def enrich_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_findings(spark: SparkSession, data_dir: str, rule_id: str = SLACK.rule_id) -> DataFrame:
     """Summarise the stored findings per text, per origin and overall."""
     levels = {"text": ["text_id"], "origin": ["origin"], "all": []}
-    return triage.summarize_findings(scored_past_findings(spark, data_dir), levels, rule_id)
+    return triage.summarize_findings(_scored_past_findings(spark, data_dir), levels, rule_id)
 
 
 def apply_allowlist(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_DATE) -> DataFrame:
@@ -76,6 +76,5 @@ def jwt_expiry(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_DATE
     return json_documents.jwt_expiry(read_for_scan(spark, data_dir, "log_lines"), "message", "log_id", as_of)
 
 
-def scored_past_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored findings with all their columns and a ``confidence``."""
+def _scored_past_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.confidence_score(read_table(spark, data_dir, "past_findings"))

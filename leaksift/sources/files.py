@@ -8,6 +8,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 _CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -60,9 +62,13 @@ def _require_json_member(spark: SparkSession, path: str, member: str) -> None:
 
 
 def _checked_csv_options(spark: SparkSession, path: str, schema: StructType) -> dict[str, str]:
-    """The options for reading CSV, once the header is known to list the declared columns in order."""
+    """The options for reading CSV, once the header is known to list the declared columns in order.
+
+    Telling the parser of CRLF line ends would make it drop the CR inside values too, so such files
+    are split at line feeds and the CR that is left after a last, unquoted value is trimmed.
+    """
     options = {**_CSV, "multiLine": "true"}
     header = spark.read.options(**options).csv(path).columns
-    if header != schema.names:
+    if [name.removesuffix("\r") for name in header] != schema.names:
         raise ValueError(f"the header in {path} does not list the columns {schema.names}")
-    return options
+    return options if header == schema.names else {**options, "ignoreTrailingWhiteSpace": "true"}
