@@ -1,13 +1,19 @@
-WITH texts AS (
+WITH one_row AS (SELECT 1),
+texts AS (
     SELECT 'documents' AS table_name, column_name, cell AS text
-    FROM documents UNPIVOT INCLUDE NULLS (cell FOR column_name IN (text, lang, source))
+    FROM (FROM one_row LEFT JOIN documents ON true)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (text, lang, source))
     UNION ALL SELECT 'conversations', column_name, cell
-    FROM conversations UNPIVOT INCLUDE NULLS (cell FOR column_name IN (role, text))
+    FROM (FROM one_row LEFT JOIN conversations ON true)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (role, text))
     UNION ALL SELECT 'tickets', column_name, cell
-    FROM tickets UNPIVOT INCLUDE NULLS (cell FOR column_name IN (service, reporter, subject, body))
-    UNION ALL SELECT 'intake_lines', 'payload', payload FROM intake_lines
+    FROM (FROM one_row LEFT JOIN tickets ON true)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (service, reporter, subject, body))
+    UNION ALL SELECT 'intake_lines', 'payload', payload
+    FROM one_row LEFT JOIN intake_lines ON true
     UNION ALL SELECT 'vault_entries', column_name, cell
-    FROM vault_entries UNPIVOT INCLUDE NULLS (cell FOR column_name IN (team, kind, secret_value, previous_value))
+    FROM (FROM one_row LEFT JOIN vault_entries ON true)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (team, kind, secret_value, previous_value))
 ),
 sizes AS (SELECT table_name, column_name, count(text) AS n_values FROM texts GROUP BY ALL)
 SELECT table_name, column_name, n_values,
