@@ -21,13 +21,13 @@ def mask(value: str) -> str:
     kept = MASK_KEPT_CHARACTERS
     return f"""
         IF(length({value}) <= {MASK_SHORT_LENGTH},
-           {stars(value)},
+           repeat('*', length({value})),
            concat(substring({value}, 1, {kept}), '{MASK_FILLER}', substring({value}, -{kept})))"""
 
 
-def stars(value: str) -> str:
-    """One star per character."""
-    return f"repeat('*', length({value}))"
+def star_out_lines(value: str) -> str:
+    """A star for each character but line feeds, so that lines and columns stay where they are."""
+    return rf"regexp_replace({value}, '[^\n]', '*')"
 
 
 def redact(text: str, secrets: str, hide: Callable[[str], str] = mask) -> str:
@@ -36,7 +36,7 @@ def redact(text: str, secrets: str, hide: Callable[[str], str] = mask) -> str:
     hidden = let(covered=byte_slice("utf8", "span.start", "span.stop"), result=hide("covered"))
     rewritten = let(
         spans=secret_spans(text, secrets),
-        utf8=f"cast({text} AS binary)",
+        utf8=f"binary({text})",
         result=f"""
             concat_ws(
                 '',
@@ -74,23 +74,24 @@ def byte_slice(utf8: str, start: str, stop: str) -> str:
 
 
 def _occurrences(text: str, needle: str) -> str:
-    """A span for each occurrence of ``needle``.
+    """A span for each occurrence of ``needle``, also where it overlaps itself.
 
-    The text is split on the needle's first character only, looking ahead for the rest, so that a
-    needle that overlaps itself is found every time.
+    The text is split on the needle's ``head``, looking ahead for the rest. The head stops where
+    another occurrence could first begin, so it is usually most of the needle, which lets the JVM
+    skip through the text by Boyer-Moore search.
     """
-    initial, rest = f"substring({needle}, 1, 1)", f"substring({needle}, 2)"
+    next_start = f"coalesce(nullif(locate(substring({needle}, 1, 2), {needle}, 2), 0), length({needle}))"
+    rest = f"substring({needle}, length(head) + 1)"
     return let(
+        head=f"substring({needle}, 1, greatest({next_start} - 1, 1))",
         strides=f"""
             transform(
-                split({text}, concat({_quoted(initial)}, '(?=', {_quoted(rest)}, ')')),
-                gap -> octet_length(gap) + octet_length({initial}))""",
+                split({text}, concat({_quoted("head")}, '(?=', {_quoted(rest)}, ')')),
+                gap -> octet_length(gap) + octet_length(head))""",
         result=f"""
             transform(
                 slice({running_total("strides")}, 1, size(strides) - 1),
-                reached -> named_struct(
-                    'start', reached - octet_length({initial}),
-                    'stop', reached + octet_length({rest})))""",
+                reached -> named_struct('start', reached - octet_length(head), 'stop', reached + octet_length({rest})))""",
     )
 
 

@@ -8,7 +8,7 @@ worth trying on a text. A pack of hundreds of rules thus costs little more than
 from collections.abc import Sequence
 
 from leaksift.functions import keywords, scoring
-from leaksift.functions.shortcuts import KEY_ASSIGNMENT, SCREEN, SHORTCUTS, Shortcut
+from leaksift.functions.shortcuts import SCREEN, SHORTCUTS, Shortcut
 from leaksift.functions.sqltext import any_of, constant, let, running_total, string
 from leaksift.rules import BUILTIN, Rule
 from leaksift.rules.dialect import to_jvm
@@ -19,8 +19,11 @@ _IMPLIED_KEYWORDS = {rule.pattern: set(rule.keywords) for rule in BUILTIN}
 
 def may_match(text: str, rules: Sequence[Rule]) -> str:
     """A cheap test that holds for every text with a match. It has no lambda, so it is code-generated."""
-    hints = [_hint(text, SHORTCUTS[rule.pattern]) for rule in rules if rule.pattern in SHORTCUTS]
-    tests = [f"({text} RLIKE {string(SCREEN)} AND {any_of(sorted(hints, key=len))})"] if hints else []
+    shortcuts = [SHORTCUTS[rule.pattern] for rule in rules if rule.pattern in SHORTCUTS]
+    if all(shortcut.literals for shortcut in shortcuts):
+        tests = [_has_literal(text, shortcut) for shortcut in shortcuts]
+    else:
+        tests = [f"{text} RLIKE {string(SCREEN)}"]
     tests += [_fires(text, rule) for rule in rules if _is_inline(rule) and rule.pattern not in SHORTCUTS]
     if indexed := [keyword for rule in rules if not _is_inline(rule) for keyword in rule.keywords]:
         tests.append(keywords.has_keyword(text, indexed))
@@ -114,17 +117,15 @@ def _is_inline(rule: Rule) -> bool:
 def _fires(text: str, rule: Rule) -> str:
     """Whether the rule is tried on the text and its pattern matches, cheapest test first."""
     shortcut = SHORTCUTS.get(rule.pattern, Shortcut())
-    tests = [_hint(text, shortcut)] if shortcut.literals else []
+    tests = [_has_literal(text, shortcut)] if shortcut.literals else []
     tests.append(f"{_subject(text, rule)} RLIKE {string(_regex(rule))}")
     if not rule.is_always_tried and set(rule.keywords) != _IMPLIED_KEYWORDS.get(rule.pattern):
         tests.append(keywords.has_keyword(text, rule.keywords))
     return "(" + " AND ".join(tests) + ")"
 
 
-def _hint(text: str, shortcut: Shortcut) -> str:
-    if shortcut.literals:
-        return any_of(f"contains({text}, {string(literal)})" for literal in shortcut.literals)
-    return f"{text} RLIKE {string(KEY_ASSIGNMENT)}"
+def _has_literal(text: str, shortcut: Shortcut) -> str:
+    return any_of(f"contains({text}, {string(literal)})" for literal in shortcut.literals)
 
 
 def _regex(rule: Rule) -> str:

@@ -1,6 +1,6 @@
 """SQL expressions that score a secret: its entropy, its confidence and its fingerprint."""
 
-from leaksift.functions.sqltext import let, string
+from leaksift.functions.sqltext import string
 from leaksift.rules.model import GENERIC_ID_WORDS
 
 # Confidence tiers. Rules whose id holds one of these words match an unmistakable token format.
@@ -24,21 +24,16 @@ _ENTROPY_TOLERANCE = 1e-12
 def entropy(value: str) -> str:
     """Shannon entropy of the UTF-8 bytes, in bits per byte: 0 for empty, null for null.
 
-    Reading the bytes as Latin-1 gives one character per byte. There are at most 256 distinct ones,
-    so counting each with ``replace`` is linear in the length. The counts are added in sorted order,
-    which makes the result independent of the order of the bytes.
+    Reading the bytes as Latin-1 gives one character per byte. Once sorted, each run of equal
+    characters is one byte value's count, and the order of the bytes cannot affect the sum.
     """
-    return let(
-        octets=f"decode(cast({value} AS binary), 'ISO-8859-1')",
-        result=f"""
-            aggregate(
-                sort_array(transform(
-                    array_remove(array_distinct(split(octets, '')), ''),
-                    octet -> (octet_length(octets) - octet_length(replace(octets, octet, '')))
-                             / octet_length(octet) / octet_length({value}))),
-                0D,
-                (bits, share) -> bits - share * log2(share))""",
-    )
+    in_order = f"array_join(sort_array(split(decode(binary({value}), 'ISO-8859-1'), '')), '')"
+    return rf"""
+        aggregate(
+            transform(
+                regexp_extract_all({in_order}, r'(?s)(.)\1*+', 0), run -> length(run) / octet_length({value})),
+            0D,
+            (bits, share) -> bits - share * log2(share))"""
 
 
 def reaches(bits: str, floor: str) -> str:

@@ -12,9 +12,8 @@ from leaksift.rules import builtin
 class Shortcut:
     """What is known about the matches of one pattern.
 
-    Every match contains one of ``literals``; without literals it is an assignment that
-    :data:`KEY_ASSIGNMENT` finds. ``regex`` is a faster spelling of the pattern. Every match ends
-    with ``closing``, so nothing after its last occurrence needs searching.
+    Every match contains one of ``literals``, if there are any. ``regex`` is a faster spelling of
+    the pattern. Every match ends with ``closing``, so nothing after its last occurrence needs searching.
     """
 
     literals: tuple[str, ...] = ()
@@ -30,15 +29,13 @@ _KEY_NAME = (
     r"[\w.-]{0,24}"
 )
 
-# Found in every text that the Google, Azure or catch-all pattern matches.
-KEY_ASSIGNMENT = _KEY_NAME + builtin.ASSIGN + r"[\w+/=.~-]{10}"
-
-# Found in every text that any built-in pattern matches. It stops only at rare characters, so one
-# quick pass clears most clean texts.
+# Found in every text that a built-in pattern matches. It stops only at a few rare characters and
+# looks around from there, for an assignment to a key-like name or for a token's fixed prefix. One
+# quick pass thus clears nearly all clean texts.
 SCREEN = (
     r"[=:_IJ\-](?:"
-    r'(?<=[=:])>?+[ \t]{0,4}+["\x27]?+[\w+/=.~-]{10}'
-    r"|(?<=AKI|ASI|PRI|eyJ|hp_|at_|sk_|at-|xb-))"
+    r'(?<=[=:])(?=>?+[ \t]{0,4}+["\x27]?+[\w+/=.~-]{10})(?<=' + _KEY_NAME + r'["\x27]?[ \t]{0,4}:?.)'
+    r"|(?<=A[KS]I)A|(?<=PRI)VATE KEY|(?<=sk_)(?:live|test)_|(?<=ghp_|pat_|pat-|oxb-|\.eyJ))"
 )
 
 SHORTCUTS = {

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from leaksift.functions import findings, masking, matching
 from leaksift.functions.findings import FINDING_FIELDS
-from leaksift.functions.sqltext import let
+from leaksift.functions.sqltext import let, running_total
 from leaksift.operators.rows import TEXT, suspect_rows
 from leaksift.operators.scan import scan
 from leaksift.rules import BUILTIN, RulePack
 
 CONTEXT_CHARACTERS = 40
 
+_LINE_FEED = r"'\n'"
+
 
 def locate_findings(df: DataFrame, text: Column | str, keys: Sequence[str], pack: RulePack = BUILTIN) -> DataFrame:
     """The byte offsets of each finding: of this very match, and of the first text equal to it."""
@@ -48,34 +50,40 @@ def finding_context(
     Both stay within the line and are cut from a copy of the text in which every secret is starred
     out, so no part of a neighbouring secret can show.
     """
-    lead_out = f"substring_index(substring(starred, place.n_before + length(hit.matched) + 1, {width}), '\\n', 1)"
-    context = let(
-        earlier=masking.byte_slice("original", "0", "hit.exact_offset"),
-        place=f"""
-            named_struct(
-                'n_before', length(earlier),
-                'line_no', 1 + {_line_feeds("earlier")},
-                'indent', length(substring_index(earlier, '\\n', -1)))""",
-        result=f"""
-            named_struct(
-                'finding', {findings.describe("hit", "hits", TEXT, pack, fields)},
-                'context', named_struct(
-                    'line_no', place.line_no,
-                    'column_no', place.indent + 1,
-                    'end_line_no', place.line_no + {_line_feeds("left(hit.matched, length(hit.matched) - 1)")},
-                    'lead_in', substring(
-                        starred, place.n_before - least(place.indent, {width}) + 1, least(place.indent, {width}))
-                    {f", 'lead_out', {lead_out}" if with_lead_out else ""}))""",
-    )
+    placed = f"""
+        named_struct(
+            'finding', {findings.describe("hit", "hits", TEXT, pack, fields)},
+            'context', {_context_of_hit(width, with_lead_out)})"""
+    starred = masking.redact(TEXT, findings.secrets("hits"), hide=masking.star_out_lines)
     contexts = let(
         hits=matching.matches(TEXT, pack.rules, with_offsets=True),
-        starred=masking.redact(TEXT, findings.secrets("hits"), hide=masking.stars),
-        original=f"cast({TEXT} AS binary)",
-        result=f"transform({findings.reported('hits', pack)}, hit -> {context})",
+        safe_lines=f"split({starred}, {_LINE_FEED})",
+        line_sizes=f"transform(split({TEXT}, {_LINE_FEED}), line -> octet_length(line) + 1)",
+        line_ends=running_total("line_sizes"),
+        original=f"binary({TEXT})",
+        result=f"transform({findings.reported('hits', pack)}, hit -> {placed})",
     )
     located = suspect_rows(df, text, keys, pack.rules).select(*keys, F.explode(F.expr(contexts)).alias("_located"))
     return located.select(*keys, "_located.finding.*", "_located.context.*")
 
 
-def _line_feeds(text: str) -> str:
-    return f"(octet_length({text}) - octet_length(replace({text}, '\\n', '')))"
+def _context_of_hit(width: int, with_lead_out: bool) -> str:
+    """The context struct of ``hit``, from the names that :func:`finding_context` binds once per text."""
+    line_so_far = masking.byte_slice("original", "coalesce(get(line_ends, lines_above - 1), 0)", "hit.exact_offset")
+    lead_out = f"""
+        substring(
+            safe_lines[lines_above + size(matched_lines) - 1],
+            IF(size(matched_lines) = 1, indent, 0) + length(element_at(matched_lines, -1)) + 1,
+            {width})"""
+    return let(
+        lines_above="size(filter(line_ends, line_end -> line_end <= hit.exact_offset))",
+        indent=f"length({line_so_far})",
+        matched_lines=f"split(hit.matched, {_LINE_FEED})",
+        result=f"""
+            named_struct(
+                'line_no', lines_above + 1,
+                'column_no', indent + 1,
+                'end_line_no', lines_above + size(matched_lines) - IF(endswith(hit.matched, {_LINE_FEED}), 1, 0),
+                'lead_in', right(left(safe_lines[lines_above], indent), {width})
+                {f", 'lead_out', {lead_out}" if with_lead_out else ""})""",
+    )

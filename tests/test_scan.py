@@ -99,7 +99,8 @@ def test_context_agrees_with_the_model(spark):
         for match in model.reported(text):
             line_no, indent = text.count("\n", 0, match.start) + 1, match.start - text.rfind("\n", 0, match.start) - 1
             lead_in = starred[match.start - min(indent, 40) : match.start]
-            lead_out = starred[match.start + len(match.matched) :][:40].split("\n")[0]
+            stop = match.start + len(match.matched)
+            lead_out = starred[stop : stop + len(text[stop : stop + 40].split("\n")[0])]
             end_line_no = line_no + match.matched[:-1].count("\n")
             expected.append((i, match.rule.rule_id, line_no, indent + 1, end_line_no, lead_in, lead_out))
     assert_rows(leaksift.finding_context(texts(spark, JUMBLE), "text", ["id"], with_lead_out=True), expected)
