@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksift.functions.sqltext import constant
+from leaksift.operators.skew import join_per_key
 
 _EXACT_CONDITIONS = ("repo_id", "rule_id", "fingerprint")
 _CONDITIONS = (*_EXACT_CONDITIONS, "path_prefix")
@@ -32,8 +33,7 @@ def apply_allowlist(found: DataFrame, allowlist: DataFrame, as_of: datetime) ->
     first_entry = entries.groupBy(_conditions()).agg(F.min("allow_id").alias("allow_id"))
     distinct_findings = found.groupBy(*found.columns).agg(F.count("*").alias("_n_copies"))
     return (
-        _with_lookups(distinct_findings, entries)
-        .join(first_entry, "_conditions", "left")
+        join_per_key(_with_lookups(distinct_findings, entries), first_entry, "_conditions", "left")
         .groupBy(*found.columns, "_n_copies")
         .agg(F.min("allow_id").alias("allow_id"))
         .withColumn("_copy_no", F.explode(F.sequence(F.lit(1), "_n_copies")))

@@ -2,69 +2,68 @@
 
 Both iterate until nothing changes, however long that takes, and store each step in the shared
 folder, so plans stay short and a lost executor costs one step at most. Neighbours are reduced with
-``min`` and never gathered into lists, so a hub is as cheap as any other node.
+``min`` and never gathered into lists, so a hub is as cheap as any other node. Before each exchange,
+a task works out what it can from a bounded block of its own edges, which saves many steps.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leaksift.operators.skew import join_per_key
 from leaksift.sources.folders import new_folder
 from leaksift.sources.storage import materialize, store_observed
 
-_EDGE_SCHEMA = "node bigint, parent bigint"
-_EDGES_PER_CONTRACTION = 1_000_000
+EDGES_PER_BLOCK = 1_000_000
 
+_UNREACHED = np.iinfo(np.int32).max - 1
 
-def connected_components(edges: DataFrame, edges_per_contraction: int = _EDGES_PER_CONTRACTION) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Label ``node`` with ``component``, the smallest node connected to it by the undirected edges.
 
     ``edges`` has two non-null bigint columns. The smallest node of a component gets no row. The
     method alternates large-star and small-star steps (Kiveris et al., 2014), which needs O(log² n)
-    of them even for a long chain. Between steps, each task collapses what it can see by itself.
+    of them even for a long chain.
     """
     first, second = edges.columns
     pointers = edges.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("parent")
     )
     while True:
-        contracted = pointers.distinct().mapInArrow(lambda rows: _contract(rows, edges_per_contraction), _EDGE_SCHEMA)
-        pointers = materialize(contracted)
+        pointers = materialize(_in_blocks(pointers.distinct(), _collapse_to_stars, edges_per_block))
         if _is_forest_of_stars(pointers):
             return pointers.distinct().withColumnRenamed("parent", "component")
         pointers = _small_star(_large_star(pointers))
 
 
-def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Breadth-first search: each reachable ``node``, its ``hops``, and the smallest node it is reached ``via``.
+def shortest_hops(edges: DataFrame, starts: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+    """Each reachable ``node``, its least number of ``hops``, and the smallest node ``via`` which it is so near.
 
-    ``edges`` has bigint columns ``via`` and ``node``, leading from the one to the other. ``starts``
-    has the distinct nodes at 0 hops.
+    ``edges`` has non-null bigint columns ``via`` and ``node``, leading from the one to the other.
+    ``starts`` has the nodes at 0 hops. Nodes are only ever added and hops only fall, so the search
+    is over once neither their count nor their sum changes.
     """
-    spark = edges.sparkSession
     edges = materialize(edges.distinct())
-    folder = new_folder(spark, "reached")
-
-    def reached() -> DataFrame:
-        return spark.read.schema("node bigint, via bigint, hops int").parquet(folder)
-
-    arrivals, hops = starts.select("node", F.lit(None).cast("bigint").alias("via")), 0
+    origins = starts.selectExpr("node", "0 AS hops", "cast(NULL AS bigint) AS via")
+    reached, progress = origins, None
     while True:
-        frontier, seen = store_observed(arrivals, f"{folder}/hops={hops}", n_nodes=F.count("*"))
-        if not seen["n_nodes"]:
-            return reached().select("node", "hops", "via")
-        leaving = edges.join(frontier.select(F.col("node").alias("via")), "via", "left_semi")
-        arrivals = leaving.groupBy("node").agg(F.min("via").alias("via")).join(reached(), "node", "left_anti")
-        hops += 1
+        known = edges.join(reached.selectExpr("node AS via", "hops"), "via", "left").select("node", "hops", "via")
+        offers = _in_blocks(known, _extend_paths, edges_per_block).unionByName(origins)
+        best = offers.groupBy("node").agg(F.min(F.struct("hops", "via")).alias("best")).select("node", "best.*")
+        folder, previous = new_folder(edges.sparkSession, "reached"), progress
+        reached, progress = store_observed(best, folder, n_nodes=F.count("*"), total_hops=F.sum("hops"))
+        if progress == previous:
+            return reached
 
 
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Point every node past its parent, at the parent's own smallest parent."""
-    grandparents = pointers.groupBy(F.col("node").alias("middle")).agg(F.min("parent").alias("grandparent"))
-    linked = pointers.join(grandparents, F.col("parent") == F.col("middle"), "left")
+    grandparents = pointers.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+    linked = join_per_key(pointers, grandparents, "parent", "left")
     return linked.select("node", F.coalesce("grandparent", "parent").alias("parent")).distinct()
 
 
@@ -72,7 +71,7 @@ def _small_star(pointers: DataFrame) -> DataFrame:
     """Leave every node its smallest parent only, and point its other parents at that one."""
     smallest = pointers.groupBy("node").agg(F.min("parent").alias("smallest"))
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    return pointers.join(smallest, "node").select(child.alias("node"), F.col("smallest").alias("parent"))
+    return join_per_key(pointers, smallest, "node").select(child.alias("node"), F.col("smallest").alias("parent"))
 
 
 def _is_forest_of_stars(pointers: DataFrame) -> bool:
@@ -81,22 +80,32 @@ def _is_forest_of_stars(pointers: DataFrame) -> bool:
     return claims.groupBy("member").agg((F.min("parent") < F.max("parent")).alias("torn")).where("torn").isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
-    """Replace each run of about ``max_edges`` edges by stars with the same components."""
-    held, n_held = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_held += batch.num_rows
-        if n_held >= max_edges:
-            yield _stars(pa.Table.from_batches(held))
-            held, n_held = [], 0
-    if n_held:
-        yield _stars(pa.Table.from_batches(held))
+def _in_blocks(edges: DataFrame, rewrite: Callable[[pa.Table], pa.RecordBatch], size: int) -> DataFrame:
+    """Rewrite each task's edges in blocks of at most ``size``, keeping the schema."""
+
+    def rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            block = pa.Table.from_batches([*held, batch])
+            while block.num_rows >= size:
+                yield rewrite(block[:size])
+                block = block[size:]
+            held = block.to_batches() if block.num_rows else []
+        if held:
+            yield rewrite(pa.Table.from_batches(held))
+
+    return edges.mapInArrow(rewritten, edges.schema.toNullable())
 
 
-def _stars(edges: pa.Table) -> pa.RecordBatch:
-    nodes, ends = np.unique(np.stack([column.to_numpy() for column in edges.columns]), return_inverse=True)
-    ends = ends.reshape(2, -1)
+def _numbered(edges: pa.Table, first: str, second: str) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct nodes in ascending order, and both ends of each edge as places among them."""
+    nodes, ends = np.unique([edges[first].to_numpy(), edges[second].to_numpy()], return_inverse=True)
+    return nodes, ends.reshape(2, -1)
+
+
+def _collapse_to_stars(pointers: pa.Table) -> pa.RecordBatch:
+    """Pointers with the same components, in which each node points at the smallest of its component."""
+    nodes, ends = _numbered(pointers, "node", "parent")
     root = np.arange(len(nodes))
     while ((roots := root[ends])[0] != roots[1]).any():
         np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
@@ -104,3 +113,14 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
             root = root[root]
     is_child = root != np.arange(len(nodes))
     return pa.record_batch({"node": nodes[is_child], "parent": nodes[root[is_child]]})
+
+
+def _extend_paths(edges: pa.Table) -> pa.RecordBatch:
+    """Given the ``hops`` known for each edge's ``via``: the edges that can be reached, with the hops of their end."""
+    nodes, (via, node) = _numbered(edges, "via", "node")
+    hops = np.full(len(nodes), _UNREACHED, np.int32)
+    hops[via] = edges["hops"].fill_null(_UNREACHED).to_numpy()
+    while (shortcuts := np.flatnonzero(hops[via] + 1 < hops[node])).size:
+        np.minimum.at(hops, node[shortcuts], hops[via[shortcuts]] + 1)
+    shortest = hops[via] + 1 == hops[node]
+    return pa.record_batch({"node": nodes[node[shortest]], "hops": hops[node[shortest]], "via": nodes[via[shortest]]})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leaksift.operators.graph import connected_components
 from leaksift.operators.ordering import exact_median
+from leaksift.operators.skew import join_per_key
 from leaksift.sources.ledger import SnapshotTable
 from leaksift.sources.storage import materialize, replace_partitions
 
@@ -79,7 +80,7 @@ def leak_clusters(sightings: DataFrame) -> DataFrame:
     """
     holdings = materialize(sightings.select("repo_id", "fingerprint").distinct())
     anchors = holdings.groupBy("fingerprint").agg(F.min("repo_id").alias("anchor"))
-    linked = holdings.join(anchors, "fingerprint")
+    linked = join_per_key(holdings, anchors, "fingerprint")
     components = connected_components(linked.select("repo_id", "anchor")).toDF("repo_id", "component")
     members = (
         linked.groupBy("repo_id")
@@ -88,4 +89,4 @@ def leak_clusters(sightings: DataFrame) -> DataFrame:
         .withColumn("cluster_id", F.coalesce("component", "repo_id"))
     )
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("n_repos"), F.sum("n_anchored").alias("n_secrets"))
-    return members.join(sizes, "cluster_id").select("repo_id", "cluster_id", "n_repos", "n_secrets")
+    return join_per_key(members, sizes, "cluster_id").select("repo_id", "cluster_id", "n_repos", "n_secrets")

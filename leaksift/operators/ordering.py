@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from leaksift.functions.sqltext import constant
+from leaksift.operators.skew import join_per_key
 from leaksift.sources.folders import new_folder
 from leaksift.sources.storage import store_observed
 
@@ -72,14 +73,17 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
 
     Spark's own ``median`` holds all of a group's values in one task's memory.
     """
-    values = df.select(*groups, value).dropna(subset=value)
-    ordered = Ordered.by(values, *groups, value).with_position("position").rows
-    middles = (
-        ordered.groupBy(*groups)
-        .agg(F.count("*").alias("n_values"), (F.min("position") + F.max("position")).alias("doubled"))
-        .select("n_values", F.explode(F.expr("array(doubled DIV 2, (doubled + 1) DIV 2)")).alias("position"))
+    counts = df.dropna(subset=value).groupBy(F.struct(*groups).alias("group"), value).agg(F.count("*").alias("n"))
+    placed = Ordered.by(counts, "group", value).with_total_before("start", F.col("n")).rows
+    extents = placed.groupBy("group").agg(F.min("start").alias("first"), F.sum("n").alias("n_values"))
+    middles = F.expr("array(first + (n_values - 1) DIV 2, first + n_values DIV 2)")
+    return (
+        join_per_key(placed, extents.withColumn("middle", F.explode(middles)), "group")
+        .where(F.col("middle").between(F.col("start"), F.col("start") + F.col("n") - 1))
+        .select("group.*", "n_values", value)
+        .groupBy(*groups, "n_values")
+        .agg(F.avg(value).alias("median"))
     )
-    return ordered.join(middles, "position").groupBy(*groups, "n_values").agg(F.avg(value).alias("median"))
 
 
 def _add(total: int, number: int | None) -> int:

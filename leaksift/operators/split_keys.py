@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksift.operators.ordering import Ordered
+from leaksift.operators.skew import join_per_key
 from leaksift.rules.builtin import KEY_FOOTER, KEY_HEADER, PRIVATE_KEY
 from leaksift.sources.storage import materialize
 
@@ -55,12 +56,11 @@ def _candidate_lines(logs: DataFrame) -> DataFrame:
         .where(F.col("first") < F.col("last"))
     )
     return (
-        _measured(logs)
-        .join(bounds, "stream_id")
+        join_per_key(_measured(logs), bounds, "stream_id")
         .where(place.between(F.col("first"), F.col("last")))
         .withColumns({"is_first": place == F.col("first"), "is_last": place == F.col("last")})
         .drop("first", "last")
-        .distinct()
+        .dropDuplicates(["log_id"])
     )
 
 

@@ -14,6 +14,7 @@ from leaksift.operators.bloom import BloomFilter, blocks_for
 from leaksift.operators.graph import shortest_hops
 from leaksift.operators.literal_search import find_literals
 from leaksift.operators.scan import scan_distinct
+from leaksift.operators.skew import join_per_key
 from leaksift.rules import BUILTIN, RulePack
 
 # Shorter values, such as PINs, occur in texts by chance.
@@ -70,12 +71,9 @@ def vault_exposure(vault: DataFrame, sightings: DataFrame, repos: DataFrame, cou
             F.bool_or("is_public").alias("in_public_repo"),
         )
     )
-    return (
-        vault.select("entry_id", "team", fingerprint("secret_value").alias("fingerprint"))
-        .join(exposure, "fingerprint", "left")
-        .drop("fingerprint")
-        .fillna({**dict.fromkeys(counts, 0), "in_public_repo": False})
-    )
+    entries = vault.select("entry_id", "team", fingerprint("secret_value").alias("fingerprint"))
+    exposed = join_per_key(entries, exposure, "fingerprint", "left").drop("fingerprint")
+    return exposed.fillna({**dict.fromkeys(counts, 0), "in_public_repo": False})
 
 
 def blast_radius(sightings: DataFrame, vault: DataFrame, repos: DataFrame) -> DataFrame:

@@ -42,13 +42,15 @@ def test_connected_components_of_chains_hubs_and_loners(spark):
     nodes = random.Random(8).sample(range(-500, 500), 400)
     chain, spokes, pair = nodes[:250], nodes[250:397], nodes[397:399]
     edges = [*zip(chain, chain[1:]), *((max(spokes), spoke) for spoke in spokes), pair, pair[::-1], (nodes[-1],) * 2]
-    labelled = connected_components(frame(spark, map(tuple, edges), "a bigint, b bigint"), edges_per_contraction=1)
+    labelled = connected_components(frame(spark, map(tuple, edges), "a bigint, b bigint"), edges_per_block=5)
     assert_rows(labelled, [(node, min(group)) for group in (chain, spokes, pair) for node in group if node != min(group)])
 
 
-def test_shortest_hops_take_the_smallest_way_in_and_end_on_cycles(spark):
+@pytest.mark.parametrize("edges_per_block", [1, 100])
+def test_shortest_hops_take_the_smallest_way_in_and_end_on_cycles(spark, edges_per_block):
     edges = [(2, 5), (1, 5), (1, 5), (5, 6), (6, 5), (6, 7), (2, 7), (7, 1), (6, 0), (0, 0), (8, 9), (9, 1)]
-    reached = shortest_hops(frame(spark, edges, "via bigint, node bigint"), frame(spark, [(1,), (2,), (3,)], "node bigint"))
+    starts = frame(spark, [(1,), (2,), (3,)], "node bigint")
+    reached = shortest_hops(frame(spark, edges, "via bigint, node bigint"), starts, edges_per_block)
     assert_rows(reached, [(1, 0, None), (2, 0, None), (3, 0, None), (5, 1, 1), (7, 1, 2), (6, 2, 5), (0, 3, 6)])
 
 

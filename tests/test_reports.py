@@ -163,3 +163,12 @@ def test_vault_values_are_found_exactly_and_short_ones_are_ignored(spark):
     expected = [(0, 0, True), (0, 1, True), (1, 0, False), (1, 1, False), (1, 2, False), (2, 3, False)]
     assert_rows(vault.vault_value_search(lines, "text", "id", entries), expected)
     assert_rows(vault.detector_recall(lines, "text", "id", entries, {"n_found": leaksift.BUILTIN}), [(None, 6, 2)])
+
+
+def test_the_blast_radius_follows_a_long_chain_until_a_revoked_credential(spark):
+    sightings = frame(spark, [(i, model.fingerprint(f"opens {i + 1}")) for i in range(500)], "repo_id bigint, fingerprint string")
+    entries = [{"secret_value": f"opens {i}", "grants_repo_id": i, "revoked_at": at() if i == 400 else None} for i in range(500)]
+    entries += [{"secret_value": "opens 1"}, {"grants_repo_id": 999}]
+    repos = table(spark, "repos", [{"repo_id": 0, "is_public": True}, {"repo_id": 450}])
+    reached = vault.blast_radius(sightings, table(spark, "vault_entries", entries), repos)
+    assert_rows(reached, [(0, 0, None), *((i, i, i - 1) for i in range(1, 400))])
