@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leaksift.functions import findings, masking, matching, scoring
 from leaksift.functions.findings import FINDING_FIELDS
-from leaksift.functions.sqltext import apply, let
+from leaksift.functions.sqltext import apply
 from leaksift.rules import BUILTIN, RulePack
 
 
@@ -18,25 +18,17 @@ def secret_contains(text: Column | str, pack: RulePack = BUILTIN) -> Column:
 
 def secret_findings(text: Column | str, pack: RulePack = BUILTIN, fields: Sequence[str] = FINDING_FIELDS) -> Column:
     """The text's findings as an array of structs, empty for a clean or null text."""
-    return apply(
-        lambda value: f"IF({matching.may_match(value, pack.rules)}, {findings.findings(value, pack, fields)}, array())",
-        text,
-    )
+    return apply(lambda value: findings.screened_findings(value, pack, fields), text)
 
 
 def count_findings(text: Column | str, pack: RulePack = BUILTIN) -> Column:
     """The number of findings in the text, repeats included; 0 for null."""
-    return F.size(secret_findings(text, pack, ["rule_id"])).cast("bigint")
+    return F.size(secret_findings(text, pack, ["rule_no"])).cast("bigint")
 
 
 def redact(text: Column | str, pack: RulePack = BUILTIN) -> Column:
     """The text with every occurrence of its secrets masked and all else kept."""
-    return apply(
-        lambda value: let(
-            secrets=findings.secrets(findings.screened_matches(value, pack)), result=masking.redact(value, "secrets")
-        ),
-        text,
-    )
+    return apply(lambda value: findings.redacted(value, pack), text)
 
 
 def mask(value: Column | str) -> Column:

@@ -52,6 +52,16 @@ def screened_matches(text: str, pack: RulePack) -> str:
     return f"IF({matching.may_match(text, pack.rules)}, {matching.matches(text, pack.rules)}, array())"
 
 
+def screened_findings(text: str, pack: RulePack, fields: Sequence[str] = FINDING_FIELDS) -> str:
+    """:func:`findings` behind the cheap test."""
+    return f"IF({matching.may_match(text, pack.rules)}, {findings(text, pack, fields)}, array())"
+
+
+def redacted(text: str, pack: RulePack) -> str:
+    """The text with every occurrence of its own secrets masked."""
+    return let(pool=secrets(screened_matches(text, pack)), result=masking.redact(text, "pool"))
+
+
 def secrets(hits: str) -> str:
     """The distinct raw secrets to hide, including those of generic matches that are not reported."""
     return f"array_distinct({hits}.secret)"

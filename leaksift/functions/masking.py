@@ -91,7 +91,8 @@ def _occurrences(text: str, needle: str) -> str:
         result=f"""
             transform(
                 slice({running_total("strides")}, 1, size(strides) - 1),
-                reached -> named_struct('start', reached - octet_length(head), 'stop', reached + octet_length({rest})))""",
+                reached -> named_struct(
+                    'start', reached - octet_length(head), 'stop', reached + octet_length({rest})))""",
     )
 
 

@@ -11,8 +11,6 @@ from leaksift.sources.folders import Folder
 from leaksift.sources.ledger import Ledger
 from leaksift.sources.storage import replace_partitions
 
-_PUBLISHED_FILE = "published"
-
 
 class ArchiveScrub:
     """One scrub of a Parquet archive that has a folder per value of column ``day``.
@@ -59,9 +57,8 @@ class ArchiveScrub:
 
     def publish(self) -> None:
         """Replace the leaking days by their staged copies."""
-        if self._journal.read_note(_PUBLISHED_FILE) is None:
-            replace_partitions(self._staged.read().drop("was_changed"), self._archive, self._day)
-            self._journal.write_note(_PUBLISHED_FILE, "")
+        scrubbed = self._staged.read().drop("was_changed")
+        self._journal.run_once("published", lambda: replace_partitions(scrubbed, self._archive, self._day))
 
     def report(self) -> DataFrame:
         """Per day of the archive: its rows, how many this scrub changed, and the bytes of text now in it."""

@@ -26,7 +26,13 @@ class BacklogScan:
     """
 
     def __init__(
-        self, backlog: DataFrame, text: str, keys: Sequence[str], path: str, pack: RulePack = BUILTIN, n_slices: int = 16
+        self,
+        backlog: DataFrame,
+        text: str,
+        keys: Sequence[str],
+        path: str,
+        pack: RulePack = BUILTIN,
+        n_slices: int = 16,
     ):
         self._backlog, self._text, self._keys, self._pack = backlog, text, keys, pack
         self._findings = Ledger(backlog.sparkSession, f"{path}/findings")

@@ -52,7 +52,7 @@ def config_leak_spans(changes: DataFrame, pack: RulePack = BUILTIN) -> DataFrame
     secrets = F.array_distinct(secret_findings(live_body(), pack, ["fingerprint"])["fingerprint"]).alias("secrets")
     scanned = changes.select("config_id", *_CHANGE_ORDER, "changed_at", secrets).distinct()
     history = Ordered.by(scanned, "config_id", *_CHANGE_ORDER).with_position("position").rows
-    holdings = history.select("config_id", "position", "change_id", "changed_at", F.explode("secrets").alias("fingerprint"))
+    holdings = history.withColumn("fingerprint", F.explode("secrets")).drop("revision", "secrets")
     runs = (
         Ordered.by(holdings, "config_id", "fingerprint", "position")
         .with_position("holding_no")

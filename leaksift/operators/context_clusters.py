@@ -17,11 +17,17 @@ from leaksift.sources.storage import materialize, store_observed
 _HASHED_FEATURES = 1 << 11
 
 # Anything but a plain word could be an id or a secret that no rule caught.
-_NOT_A_WORD = r"(?<![A-Za-z0-9])(?!(?:[A-Z]?[a-z]{1,12}(?:[A-Z][a-z]{2,12}){0,3}|[A-Z]{1,12})(?![A-Za-z0-9]))[A-Za-z0-9]++"
+_PLAIN_WORD = r"(?:[A-Z]?[a-z]{1,12}(?:[A-Z][a-z]{2,12}){0,3}|[A-Z]{1,12})(?![A-Za-z0-9])"
+_NOT_A_WORD = rf"(?<![A-Za-z0-9])(?!{_PLAIN_WORD})[A-Za-z0-9]++"
 
 
 def cluster_leak_contexts(
-    df: DataFrame, text: Column | str, keys: Sequence[str], pack: RulePack = BUILTIN, n_clusters: int = 40, seed: int = 0
+    df: DataFrame,
+    text: Column | str,
+    keys: Sequence[str],
+    pack: RulePack = BUILTIN,
+    n_clusters: int = 40,
+    seed: int = 0,
 ) -> DataFrame:
     """One row per finding with its ``context``, its cluster, and that cluster's size and commonest context.
 

@@ -27,7 +27,8 @@ def judge_feed(df: DataFrame, payload: Column | str, keys: Sequence[str], pack:
     the wrong type), ``flagged`` or ``clean``. ``record_id`` and the array ``findings`` are null for
     the first two. The payload is not passed on.
     """
-    records = df.select(*keys, computed_once(strict_json.object_members(as_column(payload), "id", "text")).alias("_record"))
+    members = strict_json.object_members(as_column(payload), "id", "text")
+    records = df.select(*keys, computed_once(members).alias("_record"))
     record_id, text = strict_json.integer_value(F.col("_record.id")), F.col("_record.text")
     is_valid = record_id.isNotNull() & strict_json.is_text_or_absent(text)
     scanned = records.select(

@@ -54,7 +54,8 @@ def threshold_sweep(found: DataFrame, percents: Sequence[int] = THRESHOLD_PERCEN
     return (
         per_score.selectExpr(f"array({rows}) AS sweep", "sum(n_leaks) AS all_leaks")
         .select(F.inline("sweep"), "all_leaks")
-        .withColumns({"leak_precision": F.try_divide("n_leaks", "n_kept"), "leak_recall": F.try_divide("n_leaks", "all_leaks")})
+        .withColumn("leak_precision", F.try_divide("n_leaks", "n_kept"))
+        .withColumn("leak_recall", F.try_divide("n_leaks", "all_leaks"))
         .drop("all_leaks")
     )
 

@@ -33,7 +33,8 @@ class Ordered:
     def by(cls, df: DataFrame, *order: str) -> "Ordered":
         """Sort the rows into ranges. The bounds come from a sample, so the outcome is stored to pin them."""
         ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-        places = {"_range_no": F.spark_partition_id(), "_row_no": F.monotonically_increasing_id().bitwiseAND(_ROW_NO_MASK)}
+        row_no = F.monotonically_increasing_id().bitwiseAND(_ROW_NO_MASK)
+        places = {"_range_no": F.spark_partition_id(), "_row_no": row_no}
         folder = new_folder(df.sparkSession, "ordered")
         stored, seen = store_observed(ranged.withColumns(places), folder, last_range=F.max("_range_no"))
         return cls(stored, seen["last_range"] or 0)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from leaksift.functions import findings, masking, matching, scoring
 from leaksift.functions.columns import confidence
 from leaksift.functions.findings import FIELD_TYPES, FINDING_FIELDS
-from leaksift.functions.sqltext import let
 from leaksift.operators.rows import local_table
 from leaksift.rules import BUILTIN, RulePack
 
@@ -61,14 +60,11 @@ def register(spark: SparkSession, pack: RulePack = BUILTIN) -> None:
 
     They are SQL functions, which Catalyst inlines, so they run as fast as the DataFrame operators.
     """
-    redacted = let(
-        secrets=findings.secrets(findings.screened_matches("text", pack)), result=masking.redact("text", "secrets")
-    )
     finding_columns = ", ".join(f"{field} {FIELD_TYPES[field]}" for field in FINDING_FIELDS)
     definitions = {
         "secret_contains": ("boolean", matching.has_match("text", pack.rules)),
-        "secret_scan": (f"TABLE ({finding_columns})", f"SELECT inline({findings.findings('text', pack)})"),
-        "secret_redact": ("string", redacted),
+        "secret_scan": (f"TABLE ({finding_columns})", f"SELECT inline({findings.screened_findings('text', pack)})"),
+        "secret_redact": ("string", findings.redacted("text", pack)),
         "secret_mask": ("string", masking.mask("text")),
         "secret_entropy": ("double", scoring.entropy("text")),
     }

@@ -73,10 +73,9 @@ def daily_leak_trend(
     The window runs over one row per day. Rates are compared as exact fractions, in decimals because
     the products of two line counts can exceed 64 bits.
     """
+    leaks = secret_contains("message", pack).alias("leaks")
     days = (
-        logs.select(
-            "log_id", "service", utc_date("received_at").alias("log_day"), secret_contains("message", pack).alias("leaks")
-        )
+        logs.select("log_id", "service", utc_date("received_at").alias("log_day"), leaks)
         .distinct()
         .groupBy("service", "log_day")
         .agg(F.count("*").alias("n_lines"), F.count_if("leaks").alias("n_flagged"))
@@ -97,13 +96,13 @@ def daily_leak_trend(
 def leaking_log_statements(logs: DataFrame, pack: RulePack = BUILTIN) -> DataFrame:
     """Group leaking lines by ``template``: the message with ``<secret>`` for secrets and ``#`` for numbers."""
     blanked = masking.redact(TEXT, findings.secrets("hits"), hide=lambda _: "'<secret>'")
+    caught = findings.secrets(findings.reported("hits", pack))
     statement = let(
         hits=matching.matches(TEXT, pack.rules),
         result=f"""
             array(named_struct(
                 'blanked', {blanked},
-                'fingerprints', transform(
-                    {findings.secrets(findings.reported("hits", pack))}, secret -> {scoring.fingerprint("secret")})))""",
+                'fingerprints', transform({caught}, secret -> {scoring.fingerprint("secret")})))""",
     )
     # A long line with many secrets must not repeat its template for each, so the first one carries it.
     return (

@@ -74,7 +74,11 @@ def try_rules(rules: DataFrame, df: DataFrame, text: Column | str, vault: DataFr
         .agg(F.count("*").alias("n_findings"))
         .join(fingerprinted(vault).distinct().withColumn("is_known", F.lit(True)), "fingerprint", "left")
         .groupBy("rule_id")
-        .agg(F.sum("n_findings").alias("n_findings"), F.count("*").alias("n_secrets"), F.count("is_known").alias("n_known"))
+        .agg(
+            F.sum("n_findings").alias("n_findings"),
+            F.count("*").alias("n_secrets"),
+            F.count("is_known").alias("n_known"),
+        )
     )
     tried = rules.join(counts, "rule_id", "left").fillna(0, counts.columns[1:])
     return tried.withColumn("noise_rate", 1 - F.try_divide("n_known", "n_secrets"))

@@ -71,7 +71,8 @@ def discover_token_prefixes(
         with_text(df, text, [row_id])
         .where(F.col(TEXT).rlike(f"[_-]{tail}"))
         .select(row_id, F.explode(F.regexp_extract_all(redact(TEXT, pack), F.lit(prefixed_token), 0)).alias("token"))
-        .withColumns({"prefix": F.regexp_extract("token", "^.+[_-]", 0), "tail": F.regexp_replace("token", "^.+[_-]", "")})
+        .withColumn("prefix", F.regexp_extract("token", "^.+[_-]", 0))
+        .withColumn("tail", F.substr("token", F.length("prefix") + 1))
     )
     return (
         entropy_score(tokens, "tail")

@@ -68,7 +68,9 @@ def scan_file_exports(spark: SparkSession, data_dir: str, output: str | None = N
     def findings_in(file_format: str) -> DataFrame:
         with scratch_folder(spark, "export") as exported:
             export(bodies, exported, file_format)
-            found = scan_folder(spark, exported, file_format, bodies.schema, ["ticket_id"], "body", f"{path}/{file_format}")
+            found = scan_folder(
+                spark, exported, file_format, bodies.schema, ["ticket_id"], "body", f"{path}/{file_format}"
+            )
         return found.select(F.lit(file_format).alias("file_format"), "ticket_id", *BRIEF_FIELDS)
 
     return reduce(DataFrame.unionByName, map(findings_in, FORMATS))
@@ -81,7 +83,9 @@ def scan_json_feed(spark: SparkSession, data_dir: str, output: str | None = None
     return lines.select("line_id", "status", "record_id", F.array_size("findings").cast("bigint").alias("n_findings"))
 
 
-def upsert_config_findings(spark: SparkSession, data_dir: str, output: str | None = None, n_loads: int = 3) -> DataFrame:
+def upsert_config_findings(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_loads: int = 3
+) -> DataFrame:
     """Apply the configuration change feed, in successive loads, to a stored table of current findings."""
     changes = read_for_scan(spark, data_dir, "config_blobs")
     table = SnapshotTable(spark, output or new_folder(spark, "config-findings"))

@@ -7,8 +7,8 @@ from leaksift.operators import redact, reports, rule_tuning
 from leaksift.operators.archive import ArchiveScrub
 from leaksift.operators.scan import unpivot_texts
 from leaksift.plans.scans import TICKET_TEXTS
-from leaksift.sources.folders import new_folder, scratch_folder
-from leaksift.sources.storage import store
+from leaksift.sources.folders import Folder, new_folder
+from leaksift.sources.storage import replace_partitions, store
 from leaksift.sources.tables import read_for_scan, read_table
 
 
@@ -26,14 +26,17 @@ def scrub_tickets(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def scrub_archive_in_place(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive the logs by day, scrub that archive in place, and report on each day."""
-    path = output or new_folder(spark, "log-archive")
+    """Archive the logs by day, scrub that archive in place, and report on each day.
+
+    Running it again with the same ``output`` finishes whatever a stopped run has left undone.
+    """
+    folder = Folder(spark, output or new_folder(spark, "log-archive"))
+    archive, journal = f"{folder.path}/archive", f"{folder.path}/journal"
     logs = read_table(spark, data_dir, "log_lines").withColumn("log_day", utc_date("received_at"))
-    logs.write.partitionBy("log_day").parquet(f"{path}/archive")
-    with scratch_folder(spark, "scrub-journal") as journal:
-        scrub = ArchiveScrub(spark, f"{path}/archive", logs.schema, "message", "log_day", journal)
-        scrub.run()
-        return store(scrub.report(), f"{path}/report")
+    folder.run_once("archived", lambda: replace_partitions(logs, archive, "log_day"))
+    scrub = ArchiveScrub(spark, archive, logs.schema, "message", "log_day", journal)
+    scrub.run()
+    return scrub.report()
 
 
 def mask_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from leaksift.plans.dates import LAST_WEEK_START
 from leaksift.sources.tables import TEXT_SOURCES, TIMED_SOURCES, read_for_scan, read_table, read_texts
 
 
-def detector_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the detector registry with what each detector finds across all sources."""
     texts = read_texts(spark, data_dir, *TEXT_SOURCES)
     found = scan(texts, "text", ["source", "row_id"], fields=["rule_id", "fingerprint"], drop_copies=True)

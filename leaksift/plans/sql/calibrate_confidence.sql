@@ -7,7 +7,8 @@ WITH bins AS (
     GROUP BY ALL
 ),
 stretches AS (
-    SELECT low.confidence_pct AS start, high.confidence_pct AS stop, sum(inside.n_leaks) / sum(inside.n_labelled) AS mean
+    SELECT low.confidence_pct AS start, high.confidence_pct AS stop,
+        sum(inside.n_leaks) / sum(inside.n_labelled) AS mean
     FROM bins AS low, bins AS high, bins AS inside
     WHERE inside.confidence_pct BETWEEN low.confidence_pct AND high.confidence_pct
     GROUP BY ALL

@@ -11,6 +11,8 @@ compared AS (
         ON earlier.service IS NOT DISTINCT FROM today.service AND today.log_day - earlier.log_day BETWEEN 1 AND 7
     GROUP BY ALL
 )
-SELECT service, log_day, n_lines, n_flagged, n_flagged / n_lines AS leak_rate, prior_flagged / prior_lines AS prior_rate,
+SELECT service, log_day, n_lines, n_flagged,
+    n_flagged / n_lines AS leak_rate,
+    prior_flagged / prior_lines AS prior_rate,
     (n_flagged >= 5 AND n_flagged * prior_lines > 3 * prior_flagged * n_lines) IS TRUE AS is_spike
 FROM compared

@@ -14,4 +14,5 @@ tokens AS (SELECT *, $entropy(token) AS entropy FROM placed WHERE regexp_full_ma
 SELECT file_id, exact_offset::INTEGER AS exact_offset, $mask(token) AS masked, entropy,
     least(0.75, 0.3 + (entropy - 3) * 0.225) AS confidence
 FROM tokens JOIN $scrubbed(file_id) USING (file_id)
-WHERE entropy >= 4 - 1e-12 AND len([span FOR span IN spans IF span.start < stop AND span.stop > stop - length(token)]) = 0
+WHERE entropy >= 4 - 1e-12
+    AND len([span FOR span IN spans IF span.start < stop AND span.stop > stop - length(token)]) = 0

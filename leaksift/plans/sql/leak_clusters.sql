@@ -1,6 +1,7 @@
 WITH RECURSIVE holdings AS MATERIALIZED (SELECT DISTINCT repo_id, secret FROM $file_findings()),
 links AS MATERIALIZED (
-    SELECT DISTINCT one.repo_id AS here, other.repo_id AS there FROM holdings AS one JOIN holdings AS other USING (secret)
+    SELECT DISTINCT one.repo_id AS here, other.repo_id AS there
+    FROM holdings AS one JOIN holdings AS other USING (secret)
 ),
 reach AS (
     SELECT here AS repo_id, there AS member FROM links

@@ -2,7 +2,9 @@ WITH lines AS (
     SELECT *, sum(strlen(message) + 1) OVER (PARTITION BY stream_id ORDER BY line_no, log_id) AS next_offset
     FROM (SELECT DISTINCT stream_id, line_no, log_id, message FROM log_lines WHERE message IS NOT NULL)
 ),
-texts AS (SELECT stream_id, string_agg(message, chr(10) ORDER BY line_no, log_id) AS text FROM lines GROUP BY stream_id),
+texts AS (
+    SELECT stream_id, string_agg(message, chr(10) ORDER BY line_no, log_id) AS text FROM lines GROUP BY stream_id
+),
 key_rule AS (SELECT * FROM $builtin_rules() WHERE rule_id = 'private-key')
 SELECT stream_id,
     arg_min(log_id, next_offset) AS first_log_id,

@@ -1,6 +1,7 @@
 WITH probed AS (
     SELECT *, try(regexp_matches('', pattern)) AS matches_empty,
-        len(regexp_extract_all(regexp_replace(pattern, '\\.|\[(?:\\.|[^\]\\])+\]|\(\?[a-z:-]', '', 'g'), '\(')) AS n_groups
+        len(regexp_extract_all(regexp_replace(pattern, '\\.|\[(?:\\.|[^\]\\])+\]|\(\?[a-z:-]', '', 'g'), '\('))
+            AS n_groups
     FROM rule_packs
 )
 SELECT rule_key, pack, rule_id,

@@ -38,11 +38,10 @@ def stream_rule_upgrade(
     upgrade_at: datetime = RULE_UPGRADE,
 ) -> DataFrame:
     """Scan the earlier log lines with one pack, then restart the same job with its successor."""
-    sink = _sink(spark, output)
+    sink, loaded = _sink(spark, output), [read_pack(spark, data_dir, name) for name in packs]
     lines = read_for_scan(spark, data_dir, "log_lines").select("log_id", "received_at", "message")
     with replayed(lines, F.col("received_at"), cuts=[upgrade_at]) as logs:
-        for name in packs:
-            pack = read_pack(spark, data_dir, name)
+        for pack in loaded:
             run_batches(partial(scanning.scan_stream, logs.stream, "message", ["log_id"], sink, pack), [logs], 1)
     return spark.read.parquet(sink.path).select("log_id", "pack", *BRIEF_FIELDS)
 

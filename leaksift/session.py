@@ -19,3 +19,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("leaksift").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from leaksift.session import is_single_machine
+
 SHARED_ROOT_SETTING = "spark.checkpoint.dir"
 
 
@@ -63,6 +65,12 @@ class Folder:
             stream.close()
         draft.move_to(self / name)
 
+    def run_once(self, step: str, action: Callable[[], object]) -> None:
+        """Run a repeatable action, unless a note in this folder says that it has been finished before."""
+        if self.read_note(step) is None:
+            action()
+            self.write_note(step, "")
+
 
 class OwnFolder(Folder):
     """A folder with a fresh, unique name. Only these are ever removed, and only by their maker."""
@@ -83,7 +91,7 @@ def shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     if path := spark.conf.get(SHARED_ROOT_SETTING, None) or context.getCheckpointDir():
         return Folder(spark, path)
-    if context.master.split("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_ROOT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="leaksift-"))
     return Folder(spark, context.getCheckpointDir())

@@ -85,7 +85,7 @@ def spread_if_small(table: DataFrame) -> DataFrame:
     n_bytes = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
     n_tasks = min(table.sparkSession.sparkContext.defaultParallelism, n_bytes // _BYTES_WORTH_A_TASK)
     n_splits = n_bytes // _MIN_SPLIT_BYTES + 1
-    return table.repartition(n_tasks, table[0]) if n_tasks >= 2 * n_splits else table
+    return table.repartition(n_tasks) if n_tasks >= 2 * n_splits else table
 
 
 def read_texts(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

@@ -19,7 +19,7 @@ from leaksift.sources.storage import store_observed
 from leaksift.streaming.scanning import leaking_lines
 from leaksift.streaming.sink import StreamSink
 
-N_SALTS = 8
+N_SALTS = 4
 MAX_BROADCAST_ENTRIES = 500_000
 
 
@@ -46,8 +46,8 @@ def vault_alerts(
     else:
         copies = entries.withColumn("salt", _every_salt(n_salts)).hint("merge")
         leaks = sightings.withColumn("salt", _one_salt(n_salts)).join(copies, ["fingerprint", "salt"])
-    after_revocation = (F.col("received_at") >= F.col("revoked_at")).eqNullSafe(True)
-    return sink.append(leaks.select("log_id", "entry_id", "service", "team", after_revocation.alias("after_revocation")))
+    after_revocation = (F.col("received_at") >= F.col("revoked_at")).eqNullSafe(True).alias("after_revocation")
+    return sink.append(leaks.select("log_id", "entry_id", "service", "team", after_revocation))
 
 
 def commit_to_log(

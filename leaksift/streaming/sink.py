@@ -7,6 +7,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from leaksift.session import is_single_machine
+from leaksift.sources.folders import Folder
+
+# On a cluster, state goes to RocksDB so that it can outgrow an executor's heap.
+_OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A mounted file system renames atomically and Hadoop keeps checksums for it already. With Spark's
+# defaults, Hadoop would start a dozen shell commands for every checkpoint file there.
+_MOUNTED_FILE_SYSTEM = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamSink:
@@ -44,14 +63,21 @@ class StreamSink:
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         if self.available_now:
             writer = writer.trigger(availableNow=True)
+        with _default_settings(spark, self._defaults(spark)):
+            return writer.option("checkpointLocation", self.checkpoint).start()
+
+    def _defaults(self, spark: SparkSession) -> dict[str, str]:
         defaults = {
             # State partitions are fixed at the first start and are never coalesced.
             "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
             # No job here waits for a watermark to emit, so a batch without input has nothing to do.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
-        with _default_settings(spark, defaults):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+        if not is_single_machine(spark):
+            defaults |= _OFF_HEAP_STATE
+        if Folder(spark, self.checkpoint).uri.startswith("file:"):
+            defaults |= _MOUNTED_FILE_SYSTEM
+        return defaults
 
 
 @contextmanager

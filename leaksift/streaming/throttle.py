@@ -86,7 +86,12 @@ def new_alerts(throttle: DataFrame) -> DataFrame:
     return (
         throttle.select("*", F.posexplode("moments").alias("moment_no", "moment"))
         .where(F.col("moment.log_id").isNotNull())
-        .select("fingerprint", "moment.log_id", F.timestamp_micros("moment.at").alias("received_at"), n_muted.alias("n_muted"))
+        .select(
+            "fingerprint",
+            "moment.log_id",
+            F.timestamp_micros("moment.at").alias("received_at"),
+            n_muted.alias("n_muted"),
+        )
     )
 
 

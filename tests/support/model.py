@@ -55,7 +55,9 @@ def secrets(text: str | None, pack: RulePack = BUILTIN) -> set[str]:
 def spans(text: str, needles: Iterable[str]) -> list[list[int]]:
     present = [needle for needle in needles if needle in text]
     found = [
-        [hit.start(), hit.start() + len(needle)] for needle in present for hit in re.finditer(f"(?={re.escape(needle)})", text)
+        [hit.start(), hit.start() + len(needle)]
+        for needle in present
+        for hit in re.finditer(f"(?={re.escape(needle)})", text)
     ]
     merged: list[list[int]] = []
     for start, stop in sorted(found):

@@ -21,7 +21,8 @@ class Inbox:
         self.stream = spark.readStream.schema(self._schema).parquet(str(self._folder))
 
     def add(self, records: Iterable[dict]) -> None:
-        pq.write_table(arrow_table(records, self._schema), self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
+        file_no = len(list(self._folder.iterdir()))
+        pq.write_table(arrow_table(records, self._schema), self._folder / f"{file_no}.parquet")
 
 
 def sink_in(tmp_path: Path) -> StreamSink:

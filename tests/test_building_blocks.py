@@ -32,8 +32,13 @@ def test_values_are_carried_across_ranges(spark):
 
 def test_exact_median(spark):
     rng = random.Random(7)
-    groups = {name: [float(rng.randrange(50)) for _ in range(n)] for name, n in {"a": 1, "b": 2, None: 501, "d": 80}.items()}
-    df = frame(spark, [(name, value) for name in groups for value in [*groups[name], None]], "name string, value double")
+    groups = {
+        name: [float(rng.randrange(50)) for _ in range(n)]
+        for name, n in {"a": 1, "b": 2, None: 501, "d": 80}.items()
+    }
+    df = frame(
+        spark, [(name, value) for name in groups for value in [*groups[name], None]], "name string, value double"
+    )
     expected = [(name, len(values), statistics.median(values)) for name, values in groups.items()]
     assert_rows(exact_median(df, ["name"], "value"), expected)
 
@@ -43,7 +48,9 @@ def test_connected_components_of_chains_hubs_and_loners(spark):
     chain, spokes, pair = nodes[:250], nodes[250:397], nodes[397:399]
     edges = [*zip(chain, chain[1:]), *((max(spokes), spoke) for spoke in spokes), pair, pair[::-1], (nodes[-1],) * 2]
     labelled = connected_components(frame(spark, map(tuple, edges), "a bigint, b bigint"), edges_per_block=5)
-    assert_rows(labelled, [(node, min(group)) for group in (chain, spokes, pair) for node in group if node != min(group)])
+    assert_rows(
+        labelled, [(node, min(group)) for group in (chain, spokes, pair) for node in group if node != min(group)]
+    )
 
 
 @pytest.mark.parametrize("edges_per_block", [1, 100])
@@ -60,7 +67,10 @@ def test_literal_search_agrees_with_brute_force(spark, max_broadcast_probes):
     haystacks = ["".join(rng.choices("aab.é\n🔑", k=rng.randrange(90))) for _ in range(150)]
     needles = [text[rng.randrange(30) :][: rng.randrange(60)] for text in haystacks * 2] + ["a" * 200, "absent", None]
     expected = {
-        (i, model.fingerprint(needle)) for i, text in enumerate(haystacks) for needle in needles if needle and needle in text
+        (i, model.fingerprint(needle))
+        for i, text in enumerate(haystacks)
+        for needle in needles
+        if needle and needle in text
     }
     df = texts(spark, [*haystacks, None])
     found = find_literals(df.union(df), "text", ["id"], texts(spark, needles), "text", max_broadcast_probes)

@@ -24,8 +24,15 @@ def write_tables(folder, **records):
 
 def test_distinct_secrets_per_day_and_trailing_week(spark):
     first = date(2025, 3, 1)
-    seen = {first + timedelta(days): range(start, stop) for days, start, stop in [(0, 0, 30_000), (6, 20_000, 45_000), (7, 0, 3), (20, 0, 1)]}
-    sightings = frame(spark, [(day, str(secret)) for day in seen for secret in [*seen[day], seen[day][0]]], "day date, fingerprint string")
+    seen = {
+        first + timedelta(days): range(start, stop)
+        for days, start, stop in [(0, 0, 30_000), (6, 20_000, 45_000), (7, 0, 3), (20, 0, 1)]
+    }
+    sightings = frame(
+        spark,
+        [(day, str(secret)) for day in seen for secret in [*seen[day], seen[day][0]]],
+        "day date, fingerprint string",
+    )
     estimated = rows(estimates.distinct_secrets(estimates.daily_secret_summaries(sightings, "day"), "day"))
     assert {day for day, *_ in estimated} == set(seen)
     for day, n_day, n_week in estimated:
@@ -37,7 +44,9 @@ def test_entropy_quantiles_are_own_values_within_one_percent_of_their_rank(spark
     rng = random.Random(13)
     groups = {"a": [rng.gauss(4, 1) for _ in range(30_000)], None: [1.0, 2.0, 2.0], "single": [3.0]}
     unusable = [(rule_id, value) for rule_id in ("a", "junk") for value in (None, math.nan, math.inf, -math.inf)]
-    found = frame(spark, [(name, value) for name in groups for value in groups[name]] + unusable, "rule_id string, entropy double")
+    found = frame(
+        spark, [(name, value) for name in groups for value in groups[name]] + unusable, "rule_id string, entropy double"
+    )
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     estimated = rows(estimates.entropy_quantiles(found.repartition(5), quantiles))
     assert {rule_id: n for rule_id, n, *_ in estimated} == {name: len(values) for name, values in groups.items()}
@@ -51,7 +60,9 @@ def test_entropy_quantiles_are_own_values_within_one_percent_of_their_rank(spark
 def test_frequent_secrets_among_more_than_the_sketch_can_track(spark):
     counts = Counter({"flood": 30_000, "just enough": 1000, "too rare": 499} | {f"rare {i}": 1 for i in range(68_501)})
     secrets = random.Random(14).sample(list(counts.elements()), counts.total())
-    found = frame(spark, [(model.fingerprint(secret), secret) for secret in secrets], "fingerprint string, masked string")
+    found = frame(
+        spark, [(model.fingerprint(secret), secret) for secret in secrets], "fingerprint string, masked string"
+    )
     reported = rows(estimates.frequent_secrets(found.repartition(3)))
     assert {masked for _, masked, _ in reported} == {"flood", "just enough"}
     for fingerprint, masked, n_estimate in reported:

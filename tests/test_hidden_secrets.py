@@ -46,7 +46,9 @@ def test_percent_escapes_are_decoded_in_one_pass(spark):
 
 def test_percent_scan_reports_only_what_decoding_reveals(spark):
     hidden = quote(f"key={RANDOM} ")
-    found = encoded.scan_percent_encoded(texts(spark, [hidden * 2, f"{hidden} key={RANDOM}", AWS, None]), "text", ["id"])
+    found = encoded.scan_percent_encoded(
+        texts(spark, [hidden * 2, f"{hidden} key={RANDOM}", AWS, None]), "text", ["id"]
+    )
     assert_rows(found, [(0, "generic-api-key", model.fingerprint(RANDOM), model.mask(RANDOM))])
 
 
@@ -77,14 +79,32 @@ def expected_verdict(payload):
 def damaged_payloads(count):
     """Records with odd members, half of them with a random edit on top."""
     rng = random.Random(4)
-    ids = ["1", "7", "-0", "1.0", "1e2", "01", '"1"', "true", "null", "[1]", '{"a":1,"a":2}', str(2**63 - 1), str(2**63)]
+    ids = [
+        "1",
+        "7",
+        "-0",
+        "1.0",
+        "1e2",
+        "01",
+        '"1"',
+        "true",
+        "null",
+        "[1]",
+        '{"a":1,"a":2}',
+        str(2**63 - 1),
+        str(2**63),
+    ]
     values = [*ids, "NaN", "'a'", '"\\q"', '"a\tb"', '"\\ud800"', "1e999", *(f'"\\u0041{AWS[1:]}"', '"é"', '""') * 5]
     for _ in range(count):
-        names = rng.choices(["id", "id", "text", "text", "ID", "more", "end_of_document", "i\\u0064"], k=rng.randint(0, 4))
+        names = rng.choices(
+            ["id", "id", "text", "text", "ID", "more", "end_of_document", "i\\u0064"], k=rng.randint(0, 4)
+        )
         payload = "{" + ", ".join(f'"{name}": {rng.choice(values if "x" in name else ids)}' for name in names) + "}"
         place = rng.choice([0, len(payload), rng.randrange(len(payload))])
         edit = rng.choice([*' \n\f\0{}[],:"\\x1', "\ufeff", ",{}", "],[", payload, "//"])
-        yield rng.choice([payload, payload, payload[:place] + edit + payload[place:], payload[:place] + payload[place + 1 :]])
+        yield rng.choice(
+            [payload, payload, payload[:place] + edit + payload[place:], payload[:place] + payload[place + 1 :]]
+        )
 
 
 def test_feed_verdicts_agree_with_a_strict_parser(spark):
@@ -175,7 +195,9 @@ def test_high_entropy_tokens_agree_with_the_model(spark):
         for i, text in enumerate(jumble)
         for token in re.finditer(r"[A-Za-z0-9+/_-]{20,}", text or "")
         if model.entropy(token.group()) >= 4
-        and not any(start < token.end() and token.start() < stop for start, stop in model.spans(text, model.secrets(text)))
+        and not any(
+            start < token.end() and token.start() < stop for start, stop in model.spans(text, model.secrets(text))
+        )
     ]
     assert_rows(high_entropy_tokens(texts(spark, jumble), "text", ["id"]).drop("confidence"), expected)
 

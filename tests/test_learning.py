@@ -31,7 +31,9 @@ def test_the_sweep_keeps_scores_on_a_threshold_and_has_nulls_for_empty_divisors(
 
 def test_calibration_pools_a_dip_by_weight(spark):
     found = frame(spark, [(0.3, False), (0.57, True), *[(0.6, False)] * 3, (0.95, True), (None, True)], LABELLED)
-    assert_rows(labels.calibrate_confidence(found), [(30, 1, 0, 0.0), (57, 1, 1, 0.25), (60, 3, 0, 0.25), (95, 1, 1, 1.0)])
+    assert_rows(
+        labels.calibrate_confidence(found), [(30, 1, 0, 0.0), (57, 1, 1, 0.25), (60, 3, 0, 0.25), (95, 1, 1, 1.0)]
+    )
     assert_rows(labels.calibrate_confidence(frame(spark, [], LABELLED)), [])
 
 
@@ -92,6 +94,8 @@ def test_learnt_rules_find_held_out_credentials_and_report_noise(spark):
     assert all(any(re.fullmatch(pattern, value) for pattern in patterns.values()) for value in held_out)
 
     files = texts(spark, [f"{known[0]} {known[0]}", f"acme_{'x' * 24} acme_short", None])
-    tried = try_rules(learnt, files, "text", entries).select("keyword", "n_findings", "n_secrets", "n_known", "noise_rate")
+    tried = try_rules(learnt, files, "text", entries).select(
+        "keyword", "n_findings", "n_secrets", "n_known", "noise_rate"
+    )
     assert_rows(tried, [("acme_", 3, 2, 1, 0.5), ("ORG-", 0, 0, 0, None)])
     assert_rows(try_rules(learnt.where("false"), files, "text", entries), [])

@@ -7,6 +7,7 @@ import pytest
 import leaksift
 from leaksift.operators import triage
 from leaksift.operators.scan import scan_distinct
+from leaksift.operators.skew import join_per_key
 from leaksift.sources.rule_packs import read_pack
 from leaksift.sources.tables import read_table
 from tests.support.frames import physical_plan
@@ -46,4 +47,17 @@ def test_the_screen_for_clean_rows_is_code_generated(files):
 
 def test_the_triage_queue_is_trimmed_before_its_last_shuffle(spark, data_dir, files):
     sightings = scan_distinct(files, "body", ["file_id", "repo_id"], fields=["fingerprint", "confidence"])
-    assert re.search(r"WindowGroupLimit.*Partial", physical_plan(triage.triage_queue(sightings, read_table(spark, data_dir, "repos"))))
+    queue = triage.triage_queue(sightings, read_table(spark, data_dir, "repos"))
+    assert re.search(r"WindowGroupLimit.*Partial", physical_plan(queue))
+
+
+def test_a_join_to_an_aggregate_splits_its_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 90_000, numPartitions=6).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    joined = join_per_key(rows, rows.groupBy("key").count(), "key").groupBy().sum("id", "count")
+    joined.collect()
+    assert "skew=true" in physical_plan(joined)

@@ -16,7 +16,10 @@ FIRST, SECOND = date(2025, 3, 1), date(2025, 3, 2)
 
 def test_redaction_agrees_with_the_model(spark):
     jumble = jumbled_texts(2500, seed=1)
-    expected = [(i, model.redact(text, model.secrets(text)), len(model.reported(text))) for i, text in enumerate(jumble)]
+    expected = [
+        (i, model.redact(text, model.secrets(text)), len(model.reported(text)))
+        for i, text in enumerate(jumble)
+    ]
     assert_rows(leaksift.redact_text(texts(spark, jumble), "text"), expected)
 
 
@@ -51,7 +54,9 @@ def test_a_secret_found_in_one_text_is_masked_throughout_its_thread_only(spark):
 
 
 def archive_scrub(spark, tmp_path, pack=leaksift.BUILTIN):
-    return ArchiveScrub(spark, str(tmp_path / "archive"), ARCHIVE_SCHEMA, "message", "day", str(tmp_path / "journal"), pack)
+    return ArchiveScrub(
+        spark, str(tmp_path / "archive"), ARCHIVE_SCHEMA, "message", "day", str(tmp_path / "journal"), pack
+    )
 
 
 def test_an_archive_scrub_rewrites_only_leaking_days(spark, tmp_path):
@@ -69,7 +74,9 @@ def test_an_archive_scrub_survives_a_stop_and_redacts_once(spark, tmp_path):
     # This rule also matches what is left of its own mask, so a second redaction would show.
     pack = RulePack("digits", [Rule("digits", r"\d{4,}")])
     archive = str(tmp_path / "archive")
-    frame(spark, [(1, "1234567890", FIRST), (2, "0987654321", SECOND)], ARCHIVE_SCHEMA).write.parquet(archive, None, "day")
+    frame(
+        spark, [(1, "1234567890", FIRST), (2, "0987654321", SECOND)], ARCHIVE_SCHEMA
+    ).write.parquet(archive, None, "day")
     archive_scrub(spark, tmp_path, pack).stage()
     # The worst moment to stop: one day's old files are gone and its new ones are not there yet.
     for path in (tmp_path / "archive" / f"day={FIRST}").iterdir():

@@ -46,7 +46,10 @@ def test_the_allowlist_agrees_with_comparing_every_pair(spark, n_entries):
         for i in range(n_entries)
     ]
     paths = ["src/é", "src/a", "sr_/a", "%x", ""]
-    found = [(n, rng.randrange(12), rng.choice("ab"), rng.choice(["ab12", "cd34"]), rng.choice(paths)) for n in range(200)]
+    found = [
+        (n, rng.randrange(12), rng.choice("ab"), rng.choice(["ab12", "cd34"]), rng.choice(paths))
+        for n in range(200)
+    ]
     found += found[:20]
     active = [e for e in entries if e["expires_at"] != at() and any(e[name] is not None for name in conditions)]
     arguments = frame(spark, found, FINDING_SCHEMA), table(spark, "allowlist", entries), at()
@@ -64,8 +67,11 @@ def test_filtering_by_confidence_rule_or_both(spark):
 
 
 def test_summaries_have_a_null_group_and_always_a_grand_total(spark):
-    schema, levels = "origin string, rule_id string, confidence double, start_offset int", {"origin": ["origin"], "all": []}
-    found = frame(spark, [("x", "a", 0.9, 1), ("x", None, 0.3, 0), (None, "b", 0.95, None), ("y", "b", 0.95, 0)], schema)
+    schema = "origin string, rule_id string, confidence double, start_offset int"
+    levels = {"origin": ["origin"], "all": []}
+    found = frame(
+        spark, [("x", "a", 0.9, 1), ("x", None, 0.3, 0), (None, "b", 0.95, None), ("y", "b", 0.95, 0)], schema
+    )
     expected = [
         ("origin", "x", 2, True, True),
         ("origin", None, 1, False, None),
@@ -99,13 +105,20 @@ def test_a_spike_must_be_strictly_over_three_times_the_previous_seven_days(spark
 
     lines = day(0, "a", 1, 10) + day(7, "a", 6, 20) + day(0, None, 1, 11) + day(7, None, 6, 20) + day(15, None, 5, 5)
     trend = reports.daily_leak_trend(logs(spark, *lines)).where("log_day > '2025-03-01'")
-    expected = [("a", date(2025, 3, 8), 0.1, False), (None, date(2025, 3, 8), 1 / 11, True), (None, date(2025, 3, 16), None, False)]
+    expected = [
+        ("a", date(2025, 3, 8), 0.1, False),
+        (None, date(2025, 3, 8), 1 / 11, True),
+        (None, date(2025, 3, 16), None, False),
+    ]
     assert_rows(trend.select("service", "log_day", "prior_rate", "is_spike"), expected)
 
 
 def test_log_statements_ignore_numbers_and_secrets(spark):
     lines = logs(
-        spark, (at(), "a", f"job a1b é7 {AWS} {SLACK}"), (at(days=1), None, f"job 22 é8x {OTHER_AWS} {AWS}"), (at(), "a", "job 1")
+        spark,
+        (at(), "a", f"job a1b é7 {AWS} {SLACK}"),
+        (at(days=1), None, f"job 22 é8x {OTHER_AWS} {AWS}"),
+        (at(), "a", "job 1"),
     )
     assert_rows(reports.leaking_log_statements(lines), [("job # é# <secret> <secret>", 2, 1, 3, at(days=1))])
 
@@ -116,7 +129,9 @@ def test_residual_leaks_are_secrets_that_stand_bare_elsewhere(spark):
 
 
 def test_the_rollup_counts_clean_files_and_distinct_secrets(spark):
-    files = frame(spark, [(1, f"{AWS} {AWS}"), (1, None), (2, AWS), (3, f"key={RANDOM}")], "repo_id bigint, body string")
+    files = frame(
+        spark, [(1, f"{AWS} {AWS}"), (1, None), (2, AWS), (3, f"key={RANDOM}")], "repo_id bigint, body string"
+    )
     repos = table(spark, "repos", [{"repo_id": 1}, {"repo_id": 3, "team": "t"}])
     expected = [
         ("repo", None, 1, 2, 1, 2, 1, False),
@@ -133,26 +148,48 @@ def test_the_rollup_counts_clean_files_and_distinct_secrets(spark):
 def test_leak_spans_of_a_configuration_that_fills_several_tasks(spark):
     # Revisions have gaps and ties, change 200 is a deletion that still carries the body, and times run backwards.
     changes = [
-        {"change_id": i, "config_id": 1, "revision": i // 2 * 3, "changed_at": at(seconds=-i), "is_deleted": i == 200, "body": AWS}
+        {
+            "change_id": i,
+            "config_id": 1,
+            "revision": i // 2 * 3,
+            "changed_at": at(seconds=-i),
+            "is_deleted": i == 200,
+            "body": AWS,
+        }
         for i in range(300)
     ]
     changes.append({"change_id": 900, "config_id": 2, "revision": 1, "is_deleted": False, "body": f"{AWS} {AWS}"})
     spans = configs.config_leak_spans(table(spark, "config_blobs", changes * 2)).drop("fingerprint")
-    expected = [(1, 0, 200, 200, at(), at(seconds=-200)), (1, 201, None, 99, at(seconds=-201), None), (2, 900, None, 1, None, None)]
+    expected = [
+        (1, 0, 200, 200, at(), at(seconds=-200)),
+        (1, 201, None, 99, at(seconds=-201), None),
+        (2, 900, None, 1, None, None),
+    ]
     assert_rows(spans, expected)
 
 
 def test_spread_breaks_ties_by_name_and_ignores_rows_without_a_time(spark):
     sightings = frame(
         spark,
-        [("x", "b", at()), ("x", "a", at()), ("y", "a", at()), ("y", "b", at(seconds=2.5)), ("y", "b", at(days=1)), ("y", "c", None)],
+        [
+            ("x", "b", at()),
+            ("x", "a", at()),
+            ("y", "a", at()),
+            ("y", "b", at(seconds=2.5)),
+            ("y", "b", at(days=1)),
+            ("y", "c", None),
+        ],
         "fingerprint string, source string, seen_at timestamp",
     )
     assert_rows(inventory.leak_spread(sightings), [("a", "b", 2, 1.25)])
 
 
 def test_clusters_count_unshared_secrets_too(spark):
-    sightings = frame(spark, [(5, "x"), (3, "x"), (3, "x"), (5, "y"), (9, "y"), (9, "z"), (1, "w")], "repo_id bigint, fingerprint string")
+    sightings = frame(
+        spark,
+        [(5, "x"), (3, "x"), (3, "x"), (5, "y"), (9, "y"), (9, "z"), (1, "w")],
+        "repo_id bigint, fingerprint string",
+    )
     assert_rows(inventory.leak_clusters(sightings), [(3, 3, 3, 3), (5, 3, 3, 3), (9, 3, 3, 3), (1, 1, 1, 1)])
 
 
@@ -166,8 +203,13 @@ def test_vault_values_are_found_exactly_and_short_ones_are_ignored(spark):
 
 
 def test_the_blast_radius_follows_a_long_chain_until_a_revoked_credential(spark):
-    sightings = frame(spark, [(i, model.fingerprint(f"opens {i + 1}")) for i in range(500)], "repo_id bigint, fingerprint string")
-    entries = [{"secret_value": f"opens {i}", "grants_repo_id": i, "revoked_at": at() if i == 400 else None} for i in range(500)]
+    sightings = frame(
+        spark, [(i, model.fingerprint(f"opens {i + 1}")) for i in range(500)], "repo_id bigint, fingerprint string"
+    )
+    entries = [
+        {"secret_value": f"opens {i}", "grants_repo_id": i, "revoked_at": at() if i == 400 else None}
+        for i in range(500)
+    ]
     entries += [{"secret_value": "opens 1"}, {"grants_repo_id": 999}]
     repos = table(spark, "repos", [{"repo_id": 0, "is_public": True}, {"repo_id": 450}])
     reached = vault.blast_radius(sightings, table(spark, "vault_entries", entries), repos)

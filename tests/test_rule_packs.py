@@ -26,7 +26,9 @@ ODD_RULES = [
     Rule("aws-near-header", BUILTIN.rules[0].pattern, keywords=("header:",)),
 ]
 ODD_PACK = RulePack("odd", [*ODD_RULES, *BUILTIN])
-ODD_FRAGMENTS = (*FRAGMENTS, *("acme_", "ACMEcorp=", "acmecorp=", "Bearer ", "Header:", "[é]", "[É]", "pin", "=12", ";") * 2)
+ODD_FRAGMENTS = (
+    *FRAGMENTS, *("acme_", "ACMEcorp=", "acmecorp=", "Bearer ", "Header:", "[é]", "[É]", "pin", "=12", ";") * 2
+)
 
 
 @pytest.mark.parametrize(
@@ -50,12 +52,27 @@ def test_rule_status(pattern, group, status):
 
 
 def jvm_matches(spark, cases):
-    df = frame(spark, [(pattern, to_jvm(pattern), text) for pattern, text in cases], "pattern string, jvm string, text string")
+    df = frame(
+        spark, [(pattern, to_jvm(pattern), text) for pattern, text in cases], "pattern string, jvm string, text string"
+    )
     return df.select("pattern", "text", F.regexp_extract_all("text", F.col("jvm"), 0))
 
 
 def test_respelt_patterns_match_as_in_perl(spark):
-    patterns = [r"\bab", r"\bab?c", r"\ba+", r"(?i)\bAB|c", r"b\b", r"\Bb", r"\b-", "a.b", "c$", "(?m)^a", "a{b", "[]a]+"]
+    patterns = [
+        r"\bab",
+        r"\bab?c",
+        r"\ba+",
+        r"(?i)\bAB|c",
+        r"b\b",
+        r"\Bb",
+        r"\b-",
+        "a.b",
+        "c$",
+        "(?m)^a",
+        "a{b",
+        "[]a]+",
+    ]
     patterns += [r"[a&\&b]+", "[a[]+", r"(?P<my_name>a)b", r"a(?:.|\n)+?c", r"\141\0", "(?i)k", r"[^\]\s]{3}"]
     values = ["ab éab _ab abé ac", "a\rb a\u2028b\na{b-\nabc\n", "a&]][[ a\0 \u212a K"]
     cases = [(pattern, text) for pattern in patterns for text in values]
@@ -75,7 +92,9 @@ def test_posix_classes_properties_and_quoting(spark):
     assert_rows(jvm_matches(spark, [case[:2] for case in expected]), expected)
 
 
-@pytest.mark.parametrize("pack", [ODD_PACK, RulePack("keyworded", ODD_RULES[:5]), RulePack("plain", ODD_RULES[5:6])], ids=repr)
+@pytest.mark.parametrize(
+    "pack", [ODD_PACK, RulePack("keyworded", ODD_RULES[:5]), RulePack("plain", ODD_RULES[5:6])], ids=repr
+)
 def test_a_pack_scan_agrees_with_the_model(spark, pack):
     jumble = jumbled_texts(2500, seed=2, fragments=ODD_FRAGMENTS)
     assert {match.rule for text in jumble for match in model.reported(text, pack)} == set(pack)
@@ -139,7 +158,12 @@ def test_hit_counts_keep_rules_with_one_id_apart_and_overlap_joins_them(spark):
     df = frame(spark, [(1, "xy xy xz"), (1, "xy xy xz"), (2, "xy x!"), (3, None)], "id bigint, text string")
     assert_rows(
         rule_hit_counts(df, "text", "id", pack),
-        [(1, "b", 3, 2, 1, 1.0), (2, "b", 4, 2, 2, 1.0), (None, "A-generic", 1, 1, 1, 1.0), (None, "silent", 0, 0, 0, None)],
+        [
+            (1, "b", 3, 2, 1, 1.0),
+            (2, "b", 4, 2, 2, 1.0),
+            (None, "A-generic", 1, 1, 1, 1.0),
+            (None, "silent", 0, 0, 0, None),
+        ],
     )
     assert_rows(rule_overlap(df, "text", "id", pack), [("A-generic", "b", 3, 4, 3)])
 

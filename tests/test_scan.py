@@ -86,7 +86,9 @@ def test_findings_are_numbered_in_a_stable_order(spark):
     expected = [
         (i, index, rule_id, start)
         for i, text in enumerate(JUMBLE)
-        for index, (start, rule_id) in enumerate(sorted((f["start_offset"], f["rule_id"]) for f in model.findings(text)))
+        for index, (start, rule_id) in enumerate(
+            sorted((f["start_offset"], f["rule_id"]) for f in model.findings(text))
+        )
     ]
     ordered = leaksift.ordered_findings(texts(spark, JUMBLE), "text", ["id"])
     assert_rows(ordered.select("id", "finding_index", "rule_id", "start_offset"), expected)
@@ -108,7 +110,9 @@ def test_context_agrees_with_the_model(spark):
 
 def test_long_and_hostile_texts_are_scanned_whole(spark):
     filler = "var é=1;" * 500_000
-    df = texts(spark, [f"{filler} {AWS}", f"{samples.PRIVATE_KEY}\n" + f"{HEADER}\n" * 100_000, HEADER + filler + FOOTER])
+    df = texts(
+        spark, [f"{filler} {AWS}", f"{samples.PRIVATE_KEY}\n" + f"{HEADER}\n" * 100_000, HEADER + filler + FOOTER]
+    )
     expected = [(0, "aws-access-token", len(filler.encode()) + 1), (1, "private-key", 0), (2, "private-key", 0)]
     assert_rows(leaksift.scan(df, "text", ["id"]).select("id", "rule_id", "start_offset"), expected)
 
@@ -136,7 +140,11 @@ def test_profile_lists_every_string_column_even_of_an_empty_table(spark):
         "empty": frame(spark, [], "body string"),
         "numbers": frame(spark, [(1,)], "n int"),
     }
-    expected = [("notes", "the.text", 2, 1, 2, 0.95), ("notes", "blank", 0, 0, 0, None), ("empty", "body", 0, 0, 0, None)]
+    expected = [
+        ("notes", "the.text", 2, 1, 2, 0.95),
+        ("notes", "blank", 0, 0, 0, None),
+        ("empty", "body", 0, 0, 0, None),
+    ]
     assert_rows(profile_text_columns(tables), expected)
 
 

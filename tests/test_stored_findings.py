@@ -78,7 +78,10 @@ def test_a_stopped_backlog_scan_resumes_without_loss_or_repeat(spark, tmp_path,
 
 def test_auditing_a_day_again_replaces_that_day_even_if_it_is_now_clean(spark, tmp_path):
     def logs(*messages):
-        lines = [{"log_id": i, "received_at": at(days=i, hours=23.9), "message": text} for i, text in enumerate(messages)]
+        lines = [
+            {"log_id": i, "received_at": at(days=i, hours=23.9), "message": text}
+            for i, text in enumerate(messages)
+        ]
         return table(spark, "log_lines", lines * 2)
 
     audit_logs(logs(AWS, AWS, f"{AWS} key={RANDOM}"), str(tmp_path))
@@ -122,17 +125,22 @@ def test_every_byte_of_a_text_survives_an_export(spark, tmp_path, file_format):
     awkward = (*FRAGMENTS, *("\r", "\\", '\\"', '""', ",", "#", "\t", "\u2028", "null") * 3)
     values = [text for text in ["a\r\nb", *jumbled_texts(1500, seed=10, fragments=awkward), "x" * 2_000_000] if text]
     export(texts(spark, values), str(tmp_path / "export"), file_format)
-    assert_rows(read_export(spark, str(tmp_path / "export"), file_format, "id bigint, text string", "text"), enumerate(values))
+    assert_rows(
+        read_export(spark, str(tmp_path / "export"), file_format, "id bigint, text string", "text"), enumerate(values)
+    )
 
 
 def test_csv_with_windows_line_ends_keeps_those_inside_values(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(b'id,text\r\n1,"a\r\nb\nc"\r\n2,plain\r\n')
-    assert_rows(read_export(spark, str(tmp_path), "csv", "id bigint, text string", "text"), [(1, "a\r\nb\nc"), (2, "plain")])
+    assert_rows(
+        read_export(spark, str(tmp_path), "csv", "id bigint, text string", "text"), [(1, "a\r\nb\nc"), (2, "plain")]
+    )
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
 @pytest.mark.parametrize(
-    ("schema", "text"), [("id bigint, text string", "body"), ("id bigint, text string", "id"), ("id bigint, body string", "body")]
+    ("schema", "text"),
+    [("id bigint, text string", "body"), ("id bigint, text string", "id"), ("id bigint, body string", "body")],
 )
 def test_a_missing_or_non_text_column_fails_before_any_output(spark, tmp_path, file_format, schema, text):
     export(texts(spark, [AWS]), str(tmp_path / "in"), file_format)
@@ -144,7 +152,9 @@ def test_a_missing_or_non_text_column_fails_before_any_output(spark, tmp_path, f
 def test_an_unreadable_record_fails_the_scan_without_being_quoted(spark, tmp_path):
     (tmp_path / "in.json").write_text(f'{{"id": 1, "text": "fine"}}\n{{"id": 2, "text": "cut off {AWS}\n')
     with pytest.raises(PySparkException, match="does not fit the schema") as failure:
-        scan_folder(spark, str(tmp_path / "in.json"), "json", "id bigint, text string", ["id"], "text", str(tmp_path / "out"))
+        scan_folder(
+            spark, str(tmp_path / "in.json"), "json", "id bigint, text string", ["id"], "text", str(tmp_path / "out")
+        )
     assert AWS not in str(failure.value)
 
 

@@ -77,7 +77,12 @@ def test_a_line_that_arrives_later_can_join_two_incidents(spark, logs, sink):
         partial(monitors.leak_incidents, logs.stream, sink),
         sink,
         logs,
-        [line(1, at()), line(2, at(hours=1)), line(3, at(minutes=90, microseconds=1)), line(4, at(minutes=75), "clean")],
+        [
+            line(1, at()),
+            line(2, at(hours=1)),
+            line(3, at(minutes=90, microseconds=1)),
+            line(4, at(minutes=75), "clean"),
+        ],
         [line(5, at(minutes=30), f"{AWS} {SLACK}"), line(1, at()), line(6, at(), service="other")],
     )
     last = at(minutes=90, microseconds=1)
@@ -134,10 +139,16 @@ def test_thinning_sightings_out_never_changes_the_alerts(spark, n_slots):
 
 @pytest.mark.parametrize("max_broadcast_entries", [100, 0], ids=["broadcast", "salted"])
 def test_vault_alerts_reach_every_owner_once(spark, logs, sink, max_broadcast_entries):
-    entries = [{"entry_id": 1, "secret_value": AWS, "revoked_at": at(days=20)}, {"entry_id": 2, "secret_value": AWS}, {"entry_id": 3}]
+    entries = [
+        {"entry_id": 1, "secret_value": AWS, "revoked_at": at(days=20)},
+        {"entry_id": 2, "secret_value": AWS},
+        {"entry_id": 3},
+    ]
     start = partial(joins.vault_alerts, logs.stream, table(spark, "vault_entries", entries), sink)
     first = line(1, at(days=20), f"{AWS} {AWS} {SLACK}")
-    run_with_crash(partial(start, max_broadcast_entries=max_broadcast_entries), sink, logs, [first], [first, line(2, at())])
+    run_with_crash(
+        partial(start, max_broadcast_entries=max_broadcast_entries), sink, logs, [first], [first, line(2, at())]
+    )
     alerts = spark.read.parquet(sink.path).select("log_id", "entry_id", "after_revocation")
     assert_rows(alerts, [(1, 1, True), (1, 2, False), (2, 1, False), (2, 2, False)])
 
@@ -153,6 +164,11 @@ def test_commits_meet_logs_whichever_arrives_first(spark, tmp_path, logs, sink):
     logs.add([early, line(2, at())])
     drain(start)
     commits.add([commit(3, at(hours=5))])
-    times = [at(days=20, hours=23, microseconds=-1), at(days=20, hours=23), at(days=21, hours=23), at(days=21, hours=23, microseconds=1)]
+    times = [
+        at(days=20, hours=23, microseconds=-1),
+        at(days=20, hours=23),
+        at(days=21, hours=23),
+        at(days=21, hours=23, microseconds=1),
+    ]
     run_with_crash(start, sink, logs, [early, *(line(10 + i, at(), logged_at=time) for i, time in enumerate(times))])
     assert_rows(spark.read.parquet(sink.path).drop("fingerprint"), [(3, 1, 1), (1, 11, 0), (1, 12, 86400)])
