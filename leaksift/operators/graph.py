@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leaksift.operators.skew import join_per_key
 from leaksift.sources.folders import new_folder
@@ -34,28 +35,28 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         F.greatest(first, second).alias("node"), F.least(first, second).alias("parent")
     )
     while True:
-        pointers = materialize(_in_blocks(pointers.distinct(), _collapse_to_stars, edges_per_block))
+        pointers = materialize(_in_blocks(pointers.distinct(), _collapse_to_stars, edges_per_block, pointers.schema))
         if _is_forest_of_stars(pointers):
             return pointers.distinct().withColumnRenamed("parent", "component")
         pointers = _small_star(_large_star(pointers))
 
 
 def shortest_hops(edges: DataFrame, starts: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """Each reachable ``node``, its least number of ``hops``, and the smallest node ``via`` which it is so near.
+    """Each ``node`` that can be reached from one of ``starts``, with the least number of ``hops``.
 
-    ``edges`` has non-null bigint columns ``via`` and ``node``, leading from the one to the other.
-    ``starts`` has the nodes at 0 hops. Nodes are only ever added and hops only fall, so the search
-    is over once neither their count nor their sum changes.
+    ``edges`` has non-null columns ``via`` and ``node``, leading from the one to the other. Nodes
+    are only ever added and hops only fall, so the search is over once their count and sum stand still.
     """
-    edges = materialize(edges.distinct())
-    origins = starts.selectExpr("node", "0 AS hops", "cast(NULL AS bigint) AS via")
+    spark = edges.sparkSession
+    edges, size = store_observed(edges, new_folder(spark, "edges"), n_edges=F.count("*"))
+    origins = starts.selectExpr("node", "0 AS hops")
     reached, progress = origins, None
     while True:
-        known = edges.join(reached.selectExpr("node AS via", "hops"), "via", "left").select("node", "hops", "via")
-        offers = _in_blocks(known, _extend_paths, edges_per_block).unionByName(origins)
-        best = offers.groupBy("node").agg(F.min(F.struct("hops", "via")).alias("best")).select("node", "best.*")
-        folder, previous = new_folder(edges.sparkSession, "reached"), progress
-        reached, progress = store_observed(best, folder, n_nodes=F.count("*"), total_hops=F.sum("hops"))
+        known = edges.join(reached.toDF("via", "hops"), "via", "left")
+        blocks = known.repartition(size["n_edges"] // edges_per_block + 1)
+        offers = _in_blocks(blocks, _extend_paths, edges_per_block, origins.schema).unionByName(origins)
+        best, previous = offers.groupBy("node").agg(F.min("hops").alias("hops")), progress
+        reached, progress = store_observed(best, new_folder(spark, "reached"), count=F.count("*"), sum=F.sum("hops"))
         if progress == previous:
             return reached
 
@@ -80,8 +81,10 @@ def _is_forest_of_stars(pointers: DataFrame) -> bool:
     return claims.groupBy("member").agg((F.min("parent") < F.max("parent")).alias("torn")).where("torn").isEmpty()
 
 
-def _in_blocks(edges: DataFrame, rewrite: Callable[[pa.Table], pa.RecordBatch], size: int) -> DataFrame:
-    """Rewrite each task's edges in blocks of at most ``size``, keeping the schema."""
+def _in_blocks(
+    edges: DataFrame, rewrite: Callable[[pa.Table], pa.RecordBatch], size: int, schema: StructType
+) -> DataFrame:
+    """Rewrite each task's edges, in blocks of at most ``size``, into rows of ``schema``."""
 
     def rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -94,19 +97,13 @@ def _in_blocks(edges: DataFrame, rewrite: Callable[[pa.Table], pa.RecordBatch],
         if held:
             yield rewrite(pa.Table.from_batches(held))
 
-    return edges.mapInArrow(rewritten, edges.schema.toNullable())
-
-
-def _numbered(edges: pa.Table, first: str, second: str) -> tuple[np.ndarray, np.ndarray]:
-    """A block's distinct nodes in ascending order, and both ends of each edge as places among them."""
-    nodes, ends = np.unique([edges[first].to_numpy(), edges[second].to_numpy()], return_inverse=True)
-    return nodes, ends.reshape(2, -1)
+    return edges.mapInArrow(rewritten, schema.toNullable())
 
 
 def _collapse_to_stars(pointers: pa.Table) -> pa.RecordBatch:
     """Pointers with the same components, in which each node points at the smallest of its component."""
-    nodes, ends = _numbered(pointers, "node", "parent")
-    root = np.arange(len(nodes))
+    nodes, ends = np.unique([pointers["node"].to_numpy(), pointers["parent"].to_numpy()], return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while ((roots := root[ends])[0] != roots[1]).any():
         np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
         while (root[root] != root).any():
@@ -116,11 +113,11 @@ def _collapse_to_stars(pointers: pa.Table) -> pa.RecordBatch:
 
 
 def _extend_paths(edges: pa.Table) -> pa.RecordBatch:
-    """Given the ``hops`` known for each edge's ``via``: the edges that can be reached, with the hops of their end."""
-    nodes, (via, node) = _numbered(edges, "via", "node")
-    hops = np.full(len(nodes), _UNREACHED, np.int32)
+    """Given the ``hops`` known for each edge's ``via``: the nodes that the block reaches, with their hops."""
+    ends = pa.concat_arrays(edges["via"].chunks + edges["node"].chunks).dictionary_encode()
+    via, node = ends.indices.to_numpy().reshape(2, -1)
+    hops = np.full(len(ends.dictionary), _UNREACHED, np.int32)
     hops[via] = edges["hops"].fill_null(_UNREACHED).to_numpy()
     while (shortcuts := np.flatnonzero(hops[via] + 1 < hops[node])).size:
         np.minimum.at(hops, node[shortcuts], hops[via[shortcuts]] + 1)
-    shortest = hops[via] + 1 == hops[node]
-    return pa.record_batch({"node": nodes[node[shortest]], "hops": hops[node[shortest]], "via": nodes[via[shortest]]})
+    return pa.record_batch({"node": ends.dictionary, "hops": hops}).filter(hops != _UNREACHED)

@@ -17,8 +17,9 @@ from leaksift.functions.columns import fingerprint
 from leaksift.functions.sqltext import constant
 from leaksift.operators import bloom
 from leaksift.operators.rows import TEXT, with_text
-from leaksift.sources.folders import new_folder
-from leaksift.sources.storage import store_observed
+from leaksift.operators.skew import join_per_key
+from leaksift.sources.folders import scratch_folder
+from leaksift.sources.storage import materialize, store_observed
 
 # Gram length and stride by tier. A value takes the last tier whose grams all fit into it, so longer
 # values get rarer grams and sparser samples.
@@ -40,38 +41,42 @@ def find_literals(
 
     The first key identifies the text and must not be null. Null and empty values are ignored.
 
-    If the values' grams are few enough to broadcast, the texts stay where they are read. Otherwise
-    a Bloom filter of bounded size thins the samples out before they are shuffled, and the texts
-    are joined once to their cuts.
+    If the values' grams are few enough to broadcast, the texts stay where they are read. The index
+    is removed once the result is stored, since the hash of a short gram could be guessed.
     """
-    index, seen = store_observed(
-        _index(values, value),
-        new_folder(df.sparkSession, "literal-index"),
-        tiers=F.collect_set("tier"),
-        n_probes=F.coalesce(F.sum("tier.stride"), F.lit(0)),
-    )
-    probes = index.select("length", "first_offset", F.posexplode("grams").alias("shift", "gram_hash"))
-    probes = probes.select("gram_hash", (F.col("first_offset") + F.col("shift")).alias("offset"), "length").distinct()
     texts = with_text(df, text, keys).select(*keys, F.col(TEXT).cast("binary").alias("_utf8"))
-    samples = _samples(texts, [tier.asDict() for tier in sorted(seen["tiers"])])
-    start = (F.col("_sampled_at") - F.col("offset")).alias("start")
-
-    if seen["n_probes"] <= max_broadcast_probes:
-        proposed = samples.join(F.broadcast(probes), "gram_hash")
-        cuts = proposed.select(*keys, _cut_fingerprint(start, F.col("length")).alias("fingerprint"))
-    else:
-        n_blocks = min(bloom.blocks_for(seen["n_probes"]), bloom.MAX_BROADCAST_BLOCKS)
-        screen = bloom.BloomFilter.build(probes, "gram_hash", n_blocks)
-        likely = screen.probe(samples.select(keys[0], "_sampled_at", "gram_hash"), "gram_hash", "likely")
-        proposed = (
-            likely.where("likely")
-            .join(probes.hint("merge"), "gram_hash")
-            .groupBy(keys[0])
-            .agg(F.collect_set(F.struct(start, "length")).alias("cuts"))
+    with scratch_folder(df.sparkSession, "literal-index") as path:
+        index, seen = store_observed(
+            _index(values, value), path, tiers=F.collect_set("tier"), n_probes=F.sum("tier.stride")
         )
-        hashed = F.transform("cuts", lambda cut: _cut_fingerprint(cut["start"], cut["length"]))
-        cuts = texts.join(proposed, keys[0]).select(*keys, F.explode(hashed).alias("fingerprint"))
-    return cuts.distinct().join(index, "fingerprint", "left_semi").select(*keys, "fingerprint")
+        samples, n_probes = _samples(texts, [tier.asDict() for tier in sorted(seen["tiers"])]), seen["n_probes"] or 0
+        if n_probes <= max_broadcast_probes:
+            cuts = _cuts_by_broadcast(samples, _probes(index), keys)
+        else:
+            cuts = _cuts_by_shuffle(texts, samples, _probes(index), n_probes, keys)
+        return materialize(cuts.distinct().join(index, "fingerprint", "semi").select(*keys, "fingerprint"))
+
+
+def _cuts_by_broadcast(samples: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cut = _cut_fingerprint(F.col("_sampled_at") - F.col("_offset"), F.col("_length"))
+    return samples.join(F.broadcast(probes), "_gram_hash").select(*keys, cut.alias("fingerprint"))
+
+
+def _cuts_by_shuffle(
+    texts: DataFrame, samples: DataFrame, probes: DataFrame, n_probes: int, keys: Sequence[str]
+) -> DataFrame:
+    """A Bloom filter of bounded size thins the samples out first, and each text meets its cuts just once."""
+    screen = bloom.BloomFilter.build(probes, "_gram_hash", min(bloom.blocks_for(n_probes), bloom.MAX_BROADCAST_BLOCKS))
+    cut = F.struct((F.col("_sampled_at") - F.col("_offset")).alias("start"), "_length")
+    proposed = (
+        screen.probe(samples.select(keys[0], "_sampled_at", "_gram_hash"), "_gram_hash", "_is_likely")
+        .where("_is_likely")
+        .join(probes.hint("merge"), "_gram_hash")
+        .groupBy(keys[0])
+        .agg(F.collect_set(cut).alias("_cuts"))
+    )
+    hashed = F.transform("_cuts", lambda each: _cut_fingerprint(each["start"], each["_length"]))
+    return join_per_key(texts, proposed, keys[0]).select(*keys, F.explode(hashed).alias("fingerprint"))
 
 
 def _index(values: DataFrame, value: str) -> DataFrame:
@@ -90,6 +95,12 @@ def _index(values: DataFrame, value: str) -> DataFrame:
     )
 
 
+def _probes(index: DataFrame) -> DataFrame:
+    """The distinct grams, each with where it lies in a value and how long that value is."""
+    grams = index.select("length", "first_offset", F.posexplode("grams").alias("shift", "_gram_hash"))
+    return grams.selectExpr("_gram_hash", "first_offset + shift AS _offset", "length AS _length").distinct()
+
+
 def _samples(texts: DataFrame, tiers: list[dict]) -> DataFrame:
     """A row per sampled gram. Nothing here leaves generated code, so the text is not copied per gram."""
     last_start = F.greatest(F.length("_utf8") - F.col("_tier.gram"), F.lit(0))
@@ -97,7 +108,7 @@ def _samples(texts: DataFrame, tiers: list[dict]) -> DataFrame:
         texts.where(F.length("_utf8") > 0)
         .withColumn("_tier", F.explode(F.expr(constant(tiers, _TIER_TYPE))))
         .withColumn("_sampled_at", F.explode(F.sequence(F.lit(0), last_start, F.col("_tier.stride"))))
-        .withColumn("gram_hash", _gram_hash(F.col("_sampled_at"), F.col("_tier.gram")))
+        .withColumn("_gram_hash", _gram_hash(F.col("_sampled_at"), F.col("_tier.gram")))
     )
 
 

@@ -104,23 +104,18 @@ def leaking_log_statements(logs: DataFrame, pack: RulePack = BUILTIN) -> DataFra
                 'blanked', {blanked},
                 'fingerprints', transform({caught}, secret -> {scoring.fingerprint("secret")})))""",
     )
-    # A long line with many secrets must not repeat its template for each, so the first one carries it.
     return (
         suspect_rows(logs, "message", ["log_id", "service", "received_at"], pack.rules)
         .select("log_id", "service", "received_at", F.inline(F.expr(statement)))
         .withColumn("template", F.regexp_replace("blanked", _VARIABLE_WORD, "#"))
-        .withColumn("template_id", F.sha2("template", 256))
-        .select("*", F.posexplode("fingerprints").alias("secret_no", "fingerprint"))
-        .withColumn("template", F.when(F.col("secret_no") == 0, F.col("template")))
-        .groupBy("template_id")
+        .withColumn("fingerprint", F.explode("fingerprints"))
+        .groupBy("template")
         .agg(
-            F.max("template").alias("template"),
             F.count_distinct("log_id").alias("n_lines"),
             F.count_distinct("service").alias("n_services"),
             F.count_distinct("fingerprint").alias("n_secrets"),
             F.max("received_at").alias("last_received"),
         )
-        .drop("template_id")
     )
 
 

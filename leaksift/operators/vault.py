@@ -16,6 +16,7 @@ from leaksift.operators.literal_search import find_literals
 from leaksift.operators.scan import scan_distinct
 from leaksift.operators.skew import join_per_key
 from leaksift.rules import BUILTIN, RulePack
+from leaksift.sources.storage import materialize
 
 # Shorter values, such as PINs, occur in texts by chance.
 MIN_SEARCHED_LENGTH = 9
@@ -80,13 +81,24 @@ def blast_radius(sightings: DataFrame, vault: DataFrame, repos: DataFrame) -> Da
     """The repos that can be reached from a public one through leaked, unrevoked credentials.
 
     A repo opens another if it holds (``sightings``: ``repo_id``, ``fingerprint``) a credential that
-    grants access to it. No credential is ever tried.
+    grants access to it. No credential is ever tried. Credentials are nodes of their own in the
+    search, so one that n repos hold and that opens m repos makes n + m edges, not n times m.
     """
-    grants = fingerprinted(vault.where(F.col("revoked_at").isNull()), "grants_repo_id").dropna().distinct()
-    holders = sightings.select("repo_id", "fingerprint").distinct()
-    openings = holders.join(grants, "fingerprint").selectExpr("repo_id AS via", "grants_repo_id AS node")
-    public = repos.where("is_public").selectExpr("repo_id AS node")
-    return shortest_hops(openings, public).toDF("repo_id", "hops", "via_repo_id")
+    granting = fingerprinted(vault.where(F.col("revoked_at").isNull()), "grants_repo_id")
+    grants = granting.toDF("fingerprint", "repo_id").dropna()
+    holders = materialize(sightings.select("repo_id", "fingerprint").distinct().join(grants, "fingerprint", "semi"))
+    public = repos.where("is_public").select("repo_id")
+
+    repo = F.col("repo_id").cast("string")
+    edges = holders.select(repo, "fingerprint").union(grants.select("fingerprint", repo)).toDF("via", "node")
+    reached = shortest_hops(edges, public.select(repo.alias("node")))
+
+    way_in = F.expr("named_struct('hops', cast(hops / 2 + 1 AS int), 'via_repo_id', repo_id)")
+    nearest = holders.join(reached, repo == F.col("node")).groupBy("fingerprint").agg(F.min(way_in).alias("way_in"))
+    opened = join_per_key(grants, nearest, "fingerprint").select("repo_id", "way_in.*")
+    ways_in = opened.unionByName(public.withColumn("hops", F.lit(0)), allowMissingColumns=True)
+    best = F.min(F.struct("hops", "via_repo_id")).alias("best")
+    return ways_in.groupBy("repo_id").agg(best).select("repo_id", "best.*")
 
 
 def write_digest(vault: DataFrame, path: str) -> None:

@@ -54,11 +54,11 @@ def test_connected_components_of_chains_hubs_and_loners(spark):
 
 
 @pytest.mark.parametrize("edges_per_block", [1, 100])
-def test_shortest_hops_take_the_smallest_way_in_and_end_on_cycles(spark, edges_per_block):
+def test_shortest_hops_take_the_shorter_way_and_end_on_cycles(spark, edges_per_block):
     edges = [(2, 5), (1, 5), (1, 5), (5, 6), (6, 5), (6, 7), (2, 7), (7, 1), (6, 0), (0, 0), (8, 9), (9, 1)]
     starts = frame(spark, [(1,), (2,), (3,)], "node bigint")
     reached = shortest_hops(frame(spark, edges, "via bigint, node bigint"), starts, edges_per_block)
-    assert_rows(reached, [(1, 0, None), (2, 0, None), (3, 0, None), (5, 1, 1), (7, 1, 2), (6, 2, 5), (0, 3, 6)])
+    assert_rows(reached, [(1, 0), (2, 0), (3, 0), (5, 1), (7, 1), (6, 2), (0, 3)])
 
 
 @pytest.mark.parametrize("max_broadcast_probes", [MAX_BROADCAST_PROBES, 0], ids=["broadcast", "shuffled"])
@@ -77,6 +77,14 @@ def test_literal_search_agrees_with_brute_force(spark, max_broadcast_probes):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("max_broadcast_probes", [MAX_BROADCAST_PROBES, 0], ids=["broadcast", "shuffled"])
+def test_literal_search_reads_a_long_text_to_its_end(spark, max_broadcast_probes):
+    needles = ["short one", "a needle of more than twenty bytes"]
+    df = texts(spark, ["var é=1;" * 400_000 + "".join(needles)])
+    found = find_literals(df, "text", ["id"], texts(spark, needles), "text", max_broadcast_probes)
+    assert_rows(found, [(0, model.fingerprint(needle)) for needle in needles])
+
+
 def test_literal_search_without_values_finds_nothing(spark):
     assert_rows(find_literals(texts(spark, ["abc"]), "text", ["id"], texts(spark, [None, ""]), "text"), [])
 

@@ -214,3 +214,17 @@ def test_the_blast_radius_follows_a_long_chain_until_a_revoked_credential(spark)
     repos = table(spark, "repos", [{"repo_id": 0, "is_public": True}, {"repo_id": 450}])
     reached = vault.blast_radius(sightings, table(spark, "vault_entries", entries), repos)
     assert_rows(reached, [(0, 0, None), *((i, i, i - 1) for i in range(1, 400))])
+
+
+def test_the_blast_radius_names_the_smallest_of_the_nearest_ways_in(spark):
+    held = [(12, "shared"), (11, "shared"), (5, "shared"), (12, "own"), (6, "deep"), (5, "deep"), (0, "back")]
+    granted = [("shared", 5), ("shared", 6), ("own", 6), ("own", 7), ("deep", 7), ("deep", 0), ("back", 11)]
+    sightings = frame(
+        spark, [(repo, model.fingerprint(value)) for repo, value in held], "repo_id bigint, fingerprint string"
+    )
+    entries = table(
+        spark, "vault_entries", [{"secret_value": value, "grants_repo_id": repo} for value, repo in granted]
+    )
+    repos = table(spark, "repos", [{"repo_id": repo, "is_public": True} for repo in (11, 12, 13)])
+    expected = [(11, 0, None), (12, 0, None), (13, 0, None), (5, 1, 11), (6, 1, 11), (7, 1, 12), (0, 2, 5)]
+    assert_rows(vault.blast_radius(sightings, entries, repos), expected)
