@@ -48,6 +48,20 @@ def merge_into_inventory(sightings: DataFrame, sources: Collection[str], path: s
     return SnapshotTable(sightings.sparkSession, f"{path}/secrets").replace(secrets)
 
 
+def first_commits(sightings: DataFrame) -> DataFrame:
+    """Per secret: the commit that introduced it, and in how many commits and repos it has been seen.
+
+    ``sightings`` has one row per commit and secret, with ``fingerprint``, ``masked``, ``commit_id``,
+    ``repo_id``, ``author`` and ``committed_at``. Commits without a time come last; ties go to the smallest id.
+    """
+    commit = F.struct(F.col("committed_at").isNull(), "committed_at", "commit_id", "repo_id", "author")
+    secrets = sightings.groupBy("fingerprint", "masked").agg(
+        F.min(commit).alias("first"), F.count("*").alias("n_commits"), F.count_distinct("repo_id").alias("n_repos")
+    )
+    first = (f"first.{column}" for column in ("commit_id", "repo_id", "author", "committed_at"))
+    return secrets.select("fingerprint", "masked", *first, "n_commits", "n_repos")
+
+
 def leak_spread(sightings: DataFrame) -> DataFrame:
     """Per pair of sources: how many secrets leak in one first and in the other later, and the median lag.
 

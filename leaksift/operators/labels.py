@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksift.operators.rows import local_table
+from leaksift.rules.model import GENERIC_ID_WORDS
 from leaksift.sources.storage import materialize
 
 THRESHOLD_PERCENTS = tuple(range(30, 100, 5))
@@ -19,20 +19,7 @@ THRESHOLD_PERCENTS = tuple(range(30, 100, 5))
 _THRESHOLD_TOLERANCE = 1e-9
 _PERCENT_TOLERANCE = 1e-6
 
-_MODEL_INPUTS = ("rule_id", "match_redacted", "entropy", "origin", "file_path")
 _HASHED_FEATURES = 1 << 13
-# The model sees a finding as a bag of short facts. Missing values give a fact of their own, and
-# hashing copes with values that training never saw.
-_FACTS_SQL = r"""
-    SELECT *, concat(
-        array(
-            concat_ws(':', 'rule', trim(rule_id)),
-            concat_ws(':', 'origin', origin),
-            concat_ws(':', 'assigned to', regexp_extract(match_redacted, r'^([\w.-]+)\W*[=:]', 1)),
-            concat_ws(':', 'entropy', rule_id RLIKE '(?i)generic|entropy', rint(entropy * 2)),
-            concat_ws(':', 'extension', regexp_extract(file_path, r'\.\w+$', 0))),
-        regexp_extract_all(coalesce(file_path, ''), '[^/]+/', 0)) AS facts
-    FROM __THIS__"""
 
 
 def threshold_sweep(found: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS) -> DataFrame:
@@ -40,19 +27,16 @@ def threshold_sweep(found: DataFrame, percents: Sequence[int] = THRESHOLD_PERCEN
     per_score = (
         found.dropna(subset=["confidence", "is_leak"])
         .groupBy("confidence")
-        .agg(F.count("*").alias("n_findings"), F.count_if("is_leak").alias("n_leaks"))
+        .agg(F.count("*").alias("n_kept"), F.count_if("is_leak").alias("n_leaks"))
     )
 
-    def kept(count: str, percent: int) -> str:
-        return f"coalesce(sum({count}) FILTER (WHERE confidence >= {percent / 100 - _THRESHOLD_TOLERANCE}D), 0)"
+    def kept_at(percent: int) -> Column:
+        is_kept = (F.col("confidence") >= percent / 100 - _THRESHOLD_TOLERANCE).cast("int")
+        totals = (F.coalesce(F.sum(is_kept * F.col(count)), F.lit(0)).alias(count) for count in ("n_kept", "n_leaks"))
+        return F.struct(F.lit(percent).alias("threshold_pct"), *totals)
 
-    rows = ", ".join(
-        f"named_struct('threshold_pct', {percent}, 'n_kept', {kept('n_findings', percent)}, "
-        f"'n_leaks', {kept('n_leaks', percent)})"
-        for percent in percents
-    )
     return (
-        per_score.selectExpr(f"array({rows}) AS sweep", "sum(n_leaks) AS all_leaks")
+        per_score.agg(F.array(*map(kept_at, percents)).alias("sweep"), F.sum("n_leaks").alias("all_leaks"))
         .select(F.inline("sweep"), "all_leaks")
         .withColumn("leak_precision", F.try_divide("n_leaks", "n_kept"))
         .withColumn("leak_recall", F.try_divide("n_leaks", "all_leaks"))
@@ -76,23 +60,22 @@ def calibrate_confidence(found: DataFrame) -> DataFrame:
 
 
 def train_leak_model(labelled: DataFrame, path: str) -> None:
-    """Fit a logistic regression to labelled findings and save it, with its features, to a new folder.
+    """Fit a logistic regression to labelled findings and save it to a new folder.
 
-    One blank example of each label acts as a prior, so that training works with any labels or none.
+    Findings that look alike to the model are counted first, so the optimizer's many passes run over
+    few rows. One blank example of each label acts as a prior, so it works with any labels or none.
     """
-    prior = local_table(labelled.sparkSession, [{"label": 0.0}, {"label": 1.0}], "label double")
-    examples = labelled.select(*_MODEL_INPUTS, F.col("is_leak").cast("double").alias("label")).dropna(subset="label")
-    stages = [
-        SQLTransformer(statement=_FACTS_SQL),
-        HashingTF(inputCol="facts", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True),
-        LogisticRegression(regParam=0.001, standardization=False, maxIter=25, tol=1e-4),
-    ]
-    Pipeline(stages=stages).fit(examples.unionByName(prior, allowMissingColumns=True)).save(path)
+    blanks = [{"facts": [], "label": label, "count": 1} for label in (0, 1)]
+    prior = local_table(labelled.sparkSession, blanks, "facts array<string>, label int, count bigint")
+    label = F.col("is_leak").cast("int").alias("label")
+    examples = labelled.dropna(subset="is_leak").groupBy(_facts(), label).count().unionByName(prior)
+    regression = LogisticRegression(weightCol="count", regParam=0.001, standardization=False, maxIter=25, tol=1e-4)
+    regression.fit(_with_features(examples)).save(path)
 
 
 def score_findings(found: DataFrame, model_path: str) -> DataFrame:
     """Add ``leak_score``, a saved model's chance that the finding is a real leak. It is never null."""
-    scored = PipelineModel.load(model_path).transform(found)
+    scored = LogisticRegressionModel.load(model_path).transform(_with_features(found.select("*", _facts())))
     return scored.select(*found.columns, vector_to_array("probability")[1].alias("leak_score"))
 
 
@@ -102,3 +85,23 @@ def model_quality(scored: DataFrame) -> DataFrame:
     area = BinaryClassificationEvaluator(rawPredictionCol="leak_score").evaluate(labelled)
     has_both_labels = F.bool_or("is_leak") & ~F.bool_and("is_leak")
     return labelled.agg(F.count("*").alias("n_labelled"), F.when(has_both_labels, area).alias("area_under_roc"))
+
+
+def _facts() -> Column:
+    """A finding as the model sees it: a bag of short facts. A missing value is a fact of its own."""
+    is_generic = F.col("rule_id").rlike("(?i)" + "|".join(GENERIC_ID_WORDS))
+    facts = {
+        "rule": [F.trim("rule_id")],
+        "origin": [F.col("origin")],
+        "assigned to": [F.regexp_extract("match_redacted", r"^([\w.-]+)\W*[=:]", 1)],
+        "half-bits of entropy": [is_generic, F.rint(F.col("entropy") * 2)],
+        "extension": [F.regexp_extract("file_path", r"\.\w+$", 0)],
+    }
+    folders = F.regexp_extract_all(F.coalesce("file_path", F.lit("")), F.lit("[^/]+/"), 0)
+    named = F.array(*(F.concat_ws(":", F.lit(name), *values) for name, values in facts.items()))
+    return F.concat(named, folders).alias("facts")
+
+
+def _with_features(df: DataFrame) -> DataFrame:
+    """Hashing needs no vocabulary, so it copes with values that training never saw."""
+    return HashingTF(inputCol="facts", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True).transform(df)

@@ -15,7 +15,8 @@ from leaksift.sources.storage import materialize
 # Without the fixed word a pattern would match every hash; without the long part, ordinary phrases.
 _PREFIXED_TOKEN = r"\A[A-Za-z]{2,12}(?:[_-][A-Za-z0-9]+){1,6}\z"
 _RANDOM_PART = r"[A-Za-z0-9]{16}"
-_MIN_ENTROPY = 3.0
+# Below this many bits per byte a token is a placeholder, not something generated.
+_PLACEHOLDER_ENTROPY = 3.0
 _CHARACTER_RANGES = ("A-Z", "a-z", "0-9")
 
 
@@ -24,61 +25,85 @@ def learn_rules(vault: DataFrame, pack: RulePack, min_examples: int = 2) -> Data
 
     Values with the same prefix and separators form a format. Each part of its pattern allows the
     character ranges and lengths seen in that part. Only the prefix, which at least
-    ``min_examples`` distinct values share, is ever quoted.
+    ``min_examples`` distinct values share, is ever quoted. ``held_out_recall`` is the share of the
+    examples that a pattern learnt from all the others would find.
     """
-    is_found = F.array_contains(secret_findings("token", pack, ["fingerprint"])["fingerprint"], fingerprint("token"))
-    missed = vault.select(F.btrim("secret_value", F.lit(" \t\r\n")).alias("token")).where(
-        F.col("token").rlike(_PREFIXED_TOKEN)
-        & F.col("token").rlike(_RANDOM_PART)
-        & (entropy("token") >= _MIN_ENTROPY)
-        & ~is_found
+    length = F.length("part")
+    uses = {span: F.col("part").rlike(f"[{span}]") for span in _CHARACTER_RANGES}
+    piece = F.format_string(
+        "%s[%s]{%s}",
+        F.substring("separators", F.col("part_no") + 1, 1),
+        F.concat_ws("", *(F.when(F.bool_or(is_used), span) for span, is_used in uses.items())),
+        F.concat_ws(",", F.min(length), F.nullif(F.max(length), F.min(length))),
     )
-    parts = missed.select(
-        F.regexp_extract("token", r"\A[A-Za-z]+", 0).alias("prefix"),
-        F.regexp_replace("token", "[A-Za-z0-9]+", "").alias("separators"),
-        fingerprint("token").alias("fingerprint"),
-        F.posexplode(F.regexp_extract_all("token", F.lit("[_-]([A-Za-z0-9]+)"), 1)).alias("part_no", "part"),
-    )
-    ranges = F.concat_ws("", *(F.when(F.bool_or(F.col("part").rlike(f"[{span}]")), span) for span in _CHARACTER_RANGES))
-    separator = F.substring("separators", F.col("part_no") + 1, 1)
-    piece = F.format_string("%s[%s]{%d,%d}", separator, ranges, F.min(F.length("part")), F.max(F.length("part")))
-    pieces = F.sort_array(F.collect_list(F.struct("part_no", "piece")))["piece"]
-    return (
-        parts.groupBy("prefix", "separators", "part_no")
-        .agg(piece.alias("piece"), F.count_distinct("fingerprint").alias("n_examples"))
+    # An example that alone stretches the pattern is exactly one that would be missed if it were held out.
+    outliers = F.array(*map(_alone_at_the_top, [length, -length, *(is_used.cast("int") for is_used in uses.values())]))
+    formats = (
+        _parts_of_missed_tokens(vault, pack)
+        .groupBy("prefix", "separators", "part_no")
+        .agg(piece.alias("piece"), outliers.alias("outliers"), F.count_distinct("fingerprint").alias("n_examples"))
         .where(F.col("n_examples") >= min_examples)
         .groupBy("prefix", "separators", "n_examples")
-        .agg(F.concat_ws("", F.lit(r"\b"), "prefix", pieces, F.lit(r"\b")).alias("pattern"))
-        .select(
-            F.concat(F.lit("learnt:"), "prefix", "separators").alias("rule_id"),
-            "pattern",
-            F.concat("prefix", F.substring("separators", 1, 1)).alias("keyword"),
-            "n_examples",
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("part_no", "piece", "outliers"))).alias("parts"))
+    )
+    n_outliers = F.size(F.array_compact(F.array_distinct(F.flatten("parts.outliers"))))
+    return formats.select(
+        F.concat(F.lit("learnt:"), "prefix", "separators").alias("rule_id"),
+        F.concat_ws("", F.lit(r"\b"), "prefix", "parts.piece", F.lit(r"\b")).alias("pattern"),
+        F.concat("prefix", F.substring("separators", 1, 1)).alias("keyword"),
+        "n_examples",
+        (1 - n_outliers / F.col("n_examples")).alias("held_out_recall"),
     )
 
 
 def try_rules(rules: DataFrame, df: DataFrame, text: Column | str, vault: DataFrame) -> DataFrame:
     """Scan the texts with the output of :func:`learn_rules`, and add what each rule finds.
 
-    ``n_known`` of its ``n_secrets`` are in the vault. The share of the others is the ``noise_rate``;
-    it is an upper bound, as some of them may be credentials that the vault has lost track of.
+    Of its ``n_findings``, ``n_known`` are values in the vault and ``n_noise`` are placeholders. The
+    others look generated, and may be credentials that the vault has lost track of.
     """
     rules = materialize(rules)
-    found = local_table(df.sparkSession, [], "rule_id string, fingerprint string")
-    if not rules.isEmpty():
+    if rules.isEmpty():
+        found = local_table(df.sparkSession, [], "rule_id string, fingerprint string, entropy double")
+    else:
         pack = load_pack(rules.withColumn("keywords", F.array("keyword")), "learnt")
-        found = scan(df, text, [], pack, fields=["rule_id", "fingerprint"])
+        found = scan(df, text, [], pack, fields=["rule_id", "fingerprint", "entropy"])
+    known = fingerprinted(vault).distinct().withColumn("is_known", F.lit(True))
+    is_noise = F.col("is_known").isNull() & (F.col("entropy") < _PLACEHOLDER_ENTROPY)
     counts = (
-        found.groupBy("rule_id", "fingerprint")
-        .agg(F.count("*").alias("n_findings"))
-        .join(fingerprinted(vault).distinct().withColumn("is_known", F.lit(True)), "fingerprint", "left")
+        found.groupBy("rule_id", "fingerprint", "entropy")
+        .count()
+        .join(known, "fingerprint", "left")
         .groupBy("rule_id")
         .agg(
-            F.sum("n_findings").alias("n_findings"),
-            F.count("*").alias("n_secrets"),
-            F.count("is_known").alias("n_known"),
+            F.sum("count").alias("n_findings"),
+            F.sum(F.when(F.col("is_known"), F.col("count"))).alias("n_known"),
+            F.sum(F.when(is_noise, F.col("count"))).alias("n_noise"),
         )
     )
-    tried = rules.join(counts, "rule_id", "left").fillna(0, counts.columns[1:])
-    return tried.withColumn("noise_rate", 1 - F.try_divide("n_known", "n_secrets"))
+    tried = rules.join(counts, "rule_id", "left").fillna(0, ["n_findings", "n_known", "n_noise"])
+    return tried.withColumn("noise_rate", F.try_divide("n_noise", "n_findings"))
+
+
+def _parts_of_missed_tokens(vault: DataFrame, pack: RulePack) -> DataFrame:
+    """A row per part of each learnable value that ``pack`` does not find when it stands alone."""
+    token = F.col("token")
+    is_learnable = token.rlike(_PREFIXED_TOKEN) & token.rlike(_RANDOM_PART) & (entropy(token) >= _PLACEHOLDER_ENTROPY)
+    is_found = F.array_contains(secret_findings(token, pack, ["fingerprint"])["fingerprint"], fingerprint("token"))
+    return (
+        vault.select(F.btrim("secret_value", F.lit(" \t\r\n")).alias("token"))
+        .where(is_learnable & ~is_found)
+        .select(
+            F.regexp_extract(token, r"\A[A-Za-z]+", 0).alias("prefix"),
+            F.regexp_replace(token, "[A-Za-z0-9]+", "").alias("separators"),
+            fingerprint("token").alias("fingerprint"),
+            F.posexplode(F.regexp_extract_all(token, F.lit("[_-]([A-Za-z0-9]+)"), 1)).alias("part_no", "part"),
+        )
+    )
+
+
+def _alone_at_the_top(measure: Column) -> Column:
+    """Aggregate: the fingerprint with the greatest ``measure``, or null if several share it."""
+    first = F.min(F.struct(-measure, "fingerprint"))["fingerprint"]
+    last = F.max(F.struct(measure, "fingerprint"))["fingerprint"]
+    return F.when(first == last, first)

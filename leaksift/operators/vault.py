@@ -13,6 +13,7 @@ from leaksift.functions.columns import fingerprint
 from leaksift.operators.bloom import BloomFilter, blocks_for
 from leaksift.operators.graph import shortest_hops
 from leaksift.operators.literal_search import find_literals
+from leaksift.operators.ordering import exact_median
 from leaksift.operators.scan import scan_distinct
 from leaksift.operators.skew import join_per_key
 from leaksift.rules import BUILTIN, RulePack
@@ -77,6 +78,27 @@ def vault_exposure(vault: DataFrame, sightings: DataFrame, repos: DataFrame, cou
     return exposed.fillna({**dict.fromkeys(counts, 0), "in_public_repo": False})
 
 
+def revocation_lag(vault: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Per team: its leaked credentials by when they were revoked, and the median wait after the first leak.
+
+    ``sightings`` has ``fingerprint`` and ``seen_at``; those without a time are ignored. A credential
+    that was revoked by the time it first leaked did no harm, and does not count towards the median.
+    """
+    first_leaks = sightings.dropna(subset="seen_at").groupBy("fingerprint").agg(F.min("seen_at").alias("leaked_at"))
+    entries = fingerprinted(vault, "team", "revoked_at")
+    seconds = (F.unix_micros("revoked_at") - F.unix_micros("leaked_at")) / 1e6
+    leaked = materialize(join_per_key(entries, first_leaks, "fingerprint").select("team", seconds.alias("lag")))
+    lag = F.col("lag")
+    counts = leaked.groupBy("team").agg(
+        F.count("*").alias("n_leaked"),
+        F.count_if(lag.isNull()).alias("n_unrevoked"),
+        F.count_if(lag <= 0).alias("n_revoked_before"),
+        F.count_if(lag > 0).alias("n_revoked_after"),
+    )
+    medians = exact_median(leaked.where(lag > 0), ["team"], "lag").toDF("owner", "n_values", "median_lag_seconds")
+    return counts.join(medians, F.col("team").eqNullSafe(F.col("owner")), "left").drop("owner", "n_values")
+
+
 def blast_radius(sightings: DataFrame, vault: DataFrame, repos: DataFrame) -> DataFrame:
     """The repos that can be reached from a public one through leaked, unrevoked credentials.
 

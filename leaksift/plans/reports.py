@@ -43,6 +43,13 @@ def leak_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.leak_rollup(files, "body", read_table(spark, data_dir, "repos"))
 
 
+def first_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each secret in commit messages to the commit and author that introduced it."""
+    commits = read_for_scan(spark, data_dir, "commit_messages")
+    keys = ["commit_id", "repo_id", "author", "committed_at"]
+    return inventory.first_commits(scan_distinct(commits, "message", keys, fields=["fingerprint", "masked"]))
+
+
 def leak_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which source secrets leak first, where they turn up next, and how soon."""
     texts = read_texts(spark, data_dir, *TIMED_SOURCES)

@@ -8,7 +8,7 @@ from leaksift.operators.scan import scan_distinct
 from leaksift.rules import BUILTIN
 from leaksift.sources.folders import new_folder
 from leaksift.sources.rule_packs import read_pack
-from leaksift.sources.tables import read_for_scan, read_table, read_texts
+from leaksift.sources.tables import TIMED_SOURCES, read_for_scan, read_table, read_texts
 
 
 def vault_value_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,12 @@ def vault_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return vault.vault_exposure(_entries(spark, data_dir), sightings, read_table(spark, data_dir, "repos"), counts)
 
 
+def revocation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per team how many leaked credentials are still live, and how soon the others were revoked."""
+    sightings = scan_distinct(read_texts(spark, data_dir, *TIMED_SOURCES), "text", ["seen_at"])
+    return vault.revocation_lag(_entries(spark, data_dir), sightings)
+
+
 def blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out which repos are at risk because leaks in public repos open them, directly or in steps."""
     sightings = scan_distinct(read_for_scan(spark, data_dir, "source_files"), "body", ["repo_id"])

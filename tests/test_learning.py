@@ -93,9 +93,14 @@ def test_learnt_rules_find_held_out_credentials_and_report_noise(spark):
     assert set(patterns) == {"acme_", "ORG-"}
     assert all(any(re.fullmatch(pattern, value) for pattern in patterns.values()) for value in held_out)
 
-    files = texts(spark, [f"{known[0]} {known[0]}", f"acme_{'x' * 24} acme_short", None])
-    tried = try_rules(learnt, files, "text", entries).select(
-        "keyword", "n_findings", "n_secrets", "n_known", "noise_rate"
-    )
-    assert_rows(tried, [("acme_", 3, 2, 1, 0.5), ("ORG-", 0, 0, 0, None)])
+    files = texts(spark, [f"{known[0]} {known[0]} {held_out[0]}", f"acme_{'x' * 24} acme_short", None])
+    tried = try_rules(learnt, files, "text", entries).select("keyword", "n_findings", "n_known", "noise_rate")
+    assert_rows(tried, [("acme_", 4, 2, 0.25), ("ORG-", 0, 0, None)])
     assert_rows(try_rules(learnt.where("false"), files, "text", entries), [])
+
+
+def test_held_out_recall_misses_the_examples_that_alone_stretch_a_pattern(spark):
+    usual = [RANDOM[start : start + 20].lower() for start in range(3)]
+    tails = [*usual, *usual, RANDOM[:24].lower(), RANDOM[:20]]
+    learnt = learn_rules(table(spark, "vault_entries", [{"secret_value": f"acme_{tail}\n"} for tail in tails]), BUILTIN)
+    assert_rows(learnt.drop("rule_id", "keyword"), [(r"\bacme_[A-Za-z0-9]{20,24}\b", 5, 0.6)])

@@ -228,3 +228,29 @@ def test_the_blast_radius_names_the_smallest_of_the_nearest_ways_in(spark):
     repos = table(spark, "repos", [{"repo_id": repo, "is_public": True} for repo in (11, 12, 13)])
     expected = [(11, 0, None), (12, 0, None), (13, 0, None), (5, 1, 11), (6, 1, 11), (7, 1, 12), (0, 2, 5)]
     assert_rows(vault.blast_radius(sightings, entries, repos), expected)
+
+
+def test_the_first_commit_of_a_secret_is_the_earliest_that_has_a_time(spark):
+    sightings = frame(
+        spark,
+        [
+            ("x", "*", 1, 7, "ann", None),
+            ("x", "*", 3, 8, "bo", at()),
+            ("x", "*", 2, 8, None, at()),
+            ("y", "*", 1, 7, "ann", None),
+        ],
+        "fingerprint string, masked string, commit_id bigint, repo_id bigint, author string, committed_at timestamp",
+    )
+    expected = [("x", "*", 2, 8, None, at(), 3, 2), ("y", "*", 1, 7, "ann", None, 1, 1)]
+    assert_rows(inventory.first_commits(sightings), expected)
+
+
+def test_revocation_lag_counts_from_the_first_leak(spark):
+    revocations = [(None, None), (None, at()), (None, at(seconds=2)), (None, at(seconds=5)), ("t", None)]
+    entries = [{"team": team, "secret_value": AWS, "revoked_at": time} for team, time in revocations]
+    entries.append({"team": "timeless", "secret_value": SLACK})
+    seen = [(model.fingerprint(secret), time) for secret, time in [(AWS, at(days=1)), (AWS, at()), (SLACK, None)]]
+    lags = vault.revocation_lag(
+        table(spark, "vault_entries", entries), frame(spark, seen, "fingerprint string, seen_at timestamp")
+    )
+    assert_rows(lags, [(None, 4, 1, 1, 2, 3.5), ("t", 1, 1, 0, 0, None)])
