@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksift.functions import findings, matching
+from leaksift.functions.sqltext import let
 from leaksift.operators.rows import TEXT, local_table, suspect_rows
 from leaksift.operators.scan import scan, scan_distinct
 from leaksift.rules import BUILTIN, RulePack
@@ -72,8 +73,8 @@ def rule_overlap(df: DataFrame, text: Column | str, row_id: str, pack: RulePack)
     Generic matches count even where a named rule would hide them. Hits are counted per set of rules
     first, so pairs are formed from the few distinct sets, each no larger than the pack.
     """
-    labelled = findings.describe("hit", "NULL", TEXT, pack, ["rule_id", "fingerprint"])
-    hits = F.expr(f"transform({matching.matches(TEXT, pack.rules)}, hit -> {labelled})")
+    labelled = findings.describe("hit", "hits", TEXT, pack, ["rule_id", "fingerprint"])
+    hits = F.expr(let(hits=matching.matches(TEXT, pack.rules), result=f"transform(hits, hit -> {labelled})"))
     members = (
         suspect_rows(df, text, [row_id], pack.rules)
         .select(row_id, F.inline(hits))

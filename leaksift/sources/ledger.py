@@ -55,8 +55,8 @@ class SnapshotTable(Ledger):
 
     def read(self) -> DataFrame:
         """The latest complete version."""
-        steps = self.steps()
-        return self._read(*[steps[max(steps)]] if steps else [])
+        oldest_first = [path for _, path in sorted(self.steps().items())]
+        return self._read(*oldest_first[-1:])
 
     def write(self, step_no: int, df: DataFrame) -> None:
         """Store a version, then drop the older ones that this object wrote, bar a few for readers."""

@@ -1,5 +1,6 @@
 """Write tables as Parquet and hand back what was stored."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -41,10 +42,16 @@ def replace_partitions(df: DataFrame, path: str, column: str, covered: Collectio
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
     if covered:
         for value in set(covered) - set(written.get["values"]):
-            df.drop(column).where(F.lit(False)).write.parquet(f"{path}/{column}={value}", "overwrite")
+            df.drop(column).where(F.lit(False)).write.parquet(f"{path}/{_folder_name(column, value)}", "overwrite")
     return _read_like(df, path)
 
 
+def _folder_name(column: str, value: object) -> str:
+    """A partition's folder, escaped as Spark escapes it, so that no value can name another path."""
+    escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda char: f"%{ord(char.group()):02X}", str(value))
+    return f"{column}={escaped}"
+
+
 def _read_like(df: DataFrame, path: str) -> DataFrame:
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored if stored.columns == df.columns else stored.select(*df.columns)

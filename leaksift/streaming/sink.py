@@ -31,8 +31,9 @@ _MOUNTED_FILE_SYSTEM = {
 class StreamSink:
     """Where a streaming job writes its results and saves its progress.
 
-    Starting a job again with the same sink resumes it. With ``available_now`` it ends once the
-    input that is there at its start is done; otherwise it runs until it is stopped.
+    Starting a job again with the same sink resumes it; to start afresh, change both folders. With
+    ``available_now`` a job ends once the input that is there at its start is done. Otherwise it
+    runs until it is stopped.
     """
 
     path: str

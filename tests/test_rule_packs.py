@@ -107,8 +107,9 @@ def test_a_pack_scan_agrees_with_the_model(spark, pack):
     assert_rows(df.select(leaksift.redact("text", pack)), scrubbed)
 
 
-def test_a_pack_of_thousands_of_rules(spark):
-    pack = RulePack("large", [Rule(f"r{i}", rf"\bv{i}_\d{{8}}", keywords=(f"v{i}_",)) for i in range(3000)])
+def test_a_pack_of_thousands_of_rules_hundreds_of_them_without_keywords(spark):
+    rules = [Rule(f"r{i}", rf"\bv{i}_\d{{8}}", keywords=(f"v{i}_",) if i >= 300 else ()) for i in range(3000)]
+    pack = RulePack("large", rules)
     found = leaksift.scan(texts(spark, ["v7_12345678 v2999_12345678", "v12_1"]), "text", ["id"], pack)
     assert_rows(found.select("id", "rule_id"), [(0, "r7"), (0, "r2999")])
 

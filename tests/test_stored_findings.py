@@ -18,6 +18,7 @@ from leaksift.operators.reports import audit_logs
 from leaksift.sources.files import FORMATS, export, read_export
 from leaksift.sources.folders import Folder, scratch_folder
 from leaksift.sources.ledger import Ledger, SnapshotTable
+from leaksift.sources.storage import replace_partitions
 from tests.support import model
 from tests.support.frames import assert_rows, at, frame, rows, stored_text, table, texts
 from tests.support.samples import AWS, FRAGMENTS, RANDOM, SLACK, jumbled_texts
@@ -44,6 +45,12 @@ def test_a_failed_merge_leaves_the_previous_version_and_old_versions_are_dropped
     assert_rows(SnapshotTable(spark, str(tmp_path)).read(), [(i,) for i in range(6)])
 
 
+def test_a_rerun_without_any_rows_empties_exactly_the_partitions_it_covers(spark, tmp_path):
+    stored = frame(spark, [(1, "../a:b"), (2, "kept")], "id int, part string")
+    replace_partitions(stored, str(tmp_path), "part")
+    assert_rows(replace_partitions(stored.where("id > 2"), str(tmp_path), "part", covered=["../a:b"]), [(2, "kept")])
+
+
 def test_a_scratch_folder_is_gone_afterwards(spark):
     with scratch_folder(spark, "test") as path:
         Folder(spark, path).write_note("note", "é")
