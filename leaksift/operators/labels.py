@@ -68,7 +68,7 @@ def train_leak_model(labelled: DataFrame, path: str) -> None:
     blanks = [{"facts": [], "label": label, "count": 1} for label in (0, 1)]
     prior = local_table(labelled.sparkSession, blanks, "facts array<string>, label int, count bigint")
     label = F.col("is_leak").cast("int").alias("label")
-    examples = labelled.dropna(subset="is_leak").groupBy(_facts(), label).count().unionByName(prior)
+    examples = materialize(labelled.dropna(subset="is_leak").groupBy(_facts(), label).count().unionByName(prior))
     regression = LogisticRegression(weightCol="count", regParam=0.001, standardization=False, maxIter=25, tol=1e-4)
     regression.fit(_with_features(examples)).save(path)
 

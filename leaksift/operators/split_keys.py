@@ -70,21 +70,20 @@ def _measured(logs: DataFrame) -> DataFrame:
     ``head`` runs through the first footer. ``tail_if_closed`` and ``tail_if_open`` run from a header
     that the line leaves unclosed, if it is entered without and with an open key.
     """
-    message = F.when(F.col("message").contains(_MARKER), F.col("message")).otherwise("")
+    message = F.col("message")
     head = F.length(F.regexp_extract(message, rf"(?s)\A.*?{KEY_FOOTER}", 0))
 
     def unclosed_tail(text: Column) -> Column:
         whole_key_or_tail = F.lit(rf"(?s){PRIVATE_KEY.pattern}|({KEY_HEADER}.*)")
         return F.length(F.concat_ws("", F.regexp_extract_all(text, whole_key_or_tail, 1)))
 
-    return logs.select(
-        "stream_id",
-        "line_no",
-        "log_id",
-        head.alias("head"),
-        unclosed_tail(message).alias("tail_if_closed"),
-        F.when(head > 0, unclosed_tail(F.substr(message, head + 1))).otherwise(0).alias("tail_if_open"),
-    )
+    lengths = {
+        "head": head,
+        "tail_if_closed": unclosed_tail(message),
+        "tail_if_open": F.when(head > 0, unclosed_tail(F.substr(message, head + 1))).otherwise(0),
+    }
+    measures = (F.when(message.contains(_MARKER), length).otherwise(0).alias(name) for name, length in lengths.items())
+    return logs.select("stream_id", "line_no", "log_id", *measures)
 
 
 def _with_open_key(lines: DataFrame) -> DataFrame:

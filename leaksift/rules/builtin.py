@@ -11,6 +11,7 @@ ASSIGN = QUOTE + r"[ \t]{0,4}(?::=|=>|=|:)[ \t]{0,4}" + QUOTE
 KEY_HEADER = r"-----BEGIN [A-Z0-9 ]{0,32}PRIVATE KEY[A-Z ]{0,8}-----"
 KEY_FOOTER = r"-----END [A-Z0-9 ]{0,32}PRIVATE KEY[A-Z ]{0,8}-----"
 
+# Ids, providers and categories are the names that stored findings, allowlists and reports go by.
 AWS = Rule(
     rule_id="aws-access-token",
     pattern=r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",

@@ -63,7 +63,8 @@ def leak_incidents(
     """Fold each service's leaking lines into incidents; a pause longer than ``gap`` starts a new one.
 
     Lines within one period of length ``gap`` always belong together, so they are combined first.
-    However much a service logs, the window that joins the periods up sees one row for each.
+    However much a service logs, the window that joins the periods up sees one row for each. Spark's
+    ``session_window`` would show an incident only once a watermark has closed it.
     """
     incidents = SnapshotTable(logs.sparkSession, sink.path)
     totals = [

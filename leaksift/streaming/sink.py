@@ -68,13 +68,12 @@ class StreamSink:
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def _defaults(self, spark: SparkSession) -> dict[str, str]:
-        defaults = {
-            # State partitions are fixed at the first start and are never coalesced.
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-            # No job here waits for a watermark to emit, so a batch without input has nothing to do.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
-        if not is_single_machine(spark):
+        # No job here waits for a watermark to emit, so a batch without input has nothing to do.
+        defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if is_single_machine(spark):
+            # State partitions are never coalesced, and each writes files in every batch.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        else:
             defaults |= _OFF_HEAP_STATE
         if Folder(spark, self.checkpoint).uri.startswith("file:"):
             defaults |= _MOUNTED_FILE_SYSTEM

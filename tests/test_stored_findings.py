@@ -2,6 +2,7 @@
 
 from datetime import date
 from itertools import permutations
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -16,7 +17,7 @@ from leaksift.operators.folder_scan import scan_folder
 from leaksift.operators.inventory import INVENTORY_FIELDS, merge_into_inventory
 from leaksift.operators.reports import audit_logs
 from leaksift.sources.files import FORMATS, export, read_export
-from leaksift.sources.folders import Folder, scratch_folder
+from leaksift.sources.folders import Folder, scratch_folder, shared_root
 from leaksift.sources.ledger import Ledger, SnapshotTable
 from leaksift.sources.storage import replace_partitions
 from tests.support import model
@@ -51,6 +52,12 @@ def test_a_rerun_without_any_rows_empties_exactly_the_partitions_it_covers(spark
     assert_rows(replace_partitions(stored.where("id > 2"), str(tmp_path), "part", covered=["../a:b"]), [(2, "kept")])
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="spark://cluster:7077", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_scratch_folder_is_gone_afterwards(spark):
     with scratch_folder(spark, "test") as path:
         Folder(spark, path).write_note("note", "é")

@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -172,3 +173,12 @@ def test_commits_meet_logs_whichever_arrives_first(spark, tmp_path, logs, sink):
     ]
     run_with_crash(start, sink, logs, [early, *(line(10 + i, at(), logged_at=time) for i, time in enumerate(times))])
     assert_rows(spark.read.parquet(sink.path).drop("fingerprint"), [(3, 1, 1), (1, 11, 0), (1, 12, 86400)])
+
+
+def test_state_goes_to_rocksdb_on_a_cluster_and_the_session_is_left_as_it_was(spark, logs, sink, monkeypatch):
+    monkeypatch.setattr("leaksift.streaming.sink.is_single_machine", lambda _: False)
+    settings = spark.conf.getAll
+    run_with_crash(partial(monitors.leak_incidents, logs.stream, sink), sink, logs, [line(1, at())], [line(1, at())])
+    assert_rows(SnapshotTable(spark, sink.path).read(), [(None, at(), at(), 1, 1)])
+    assert any(Path(sink.checkpoint).rglob("*.changelog"))
+    assert spark.conf.getAll == settings
