@@ -49,7 +49,8 @@ def find_literals(
         index, seen = store_observed(
             _index(values, value), path, tiers=F.collect_set("tier"), n_probes=F.sum("tier.stride")
         )
-        samples, n_probes = _samples(texts, [tier.asDict() for tier in sorted(seen["tiers"])]), seen["n_probes"] or 0
+        samples = _samples(texts, [tier.asDict() for tier in sorted(seen["tiers"])])
+        n_probes = seen["n_probes"] or 0
         if n_probes <= max_broadcast_probes:
             cuts = _cuts_by_broadcast(samples, _probes(index), keys)
         else:

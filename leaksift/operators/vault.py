@@ -115,6 +115,7 @@ def blast_radius(sightings: DataFrame, vault: DataFrame, repos: DataFrame) -> Da
     edges = holders.select(repo, "fingerprint").union(grants.select("fingerprint", repo)).toDF("via", "node")
     reached = shortest_hops(edges, public.select(repo.alias("node")))
 
+    # Each opening is two edges: from a repo to a credential, and on to the repo that it grants.
     way_in = F.expr("named_struct('hops', cast(hops / 2 + 1 AS int), 'via_repo_id', repo_id)")
     nearest = holders.join(reached, repo == F.col("node")).groupBy("fingerprint").agg(F.min(way_in).alias("way_in"))
     opened = join_per_key(grants, nearest, "fingerprint").select("repo_id", "way_in.*")

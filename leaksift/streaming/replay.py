@@ -12,6 +12,8 @@ from leaksift.sources.slices import even_cuts, slice_no
 
 N_BATCHES = 3
 
+_BATCH_NO = "replay_batch_no"
+
 
 class Replay:
     """A table's rows, unchanged, as files that arrive one batch at a time in the folder behind ``stream``."""
@@ -20,14 +22,14 @@ class Replay:
         self._df = df
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         self._n_delivered = 0
-        df.withColumn("batch", batch_no).write.partitionBy("batch").parquet(self._waiting.path)
+        df.withColumn(_BATCH_NO, batch_no).write.partitionBy(_BATCH_NO).parquet(self._waiting.path)
         self._inbox.create()
         reader = df.sparkSession.readStream.schema(df.schema).option("recursiveFileLookup", "true")
         self.stream = reader.parquet(self._inbox.path)
 
     def deliver_next(self) -> None:
         """Make the files of the next batch appear."""
-        batch = self._waiting / f"batch={self._n_delivered}"
+        batch = self._waiting / f"{_BATCH_NO}={self._n_delivered}"
         target = self._inbox / f"batch-{self._n_delivered}"
         if batch.exists():
             batch.move_to(target)
