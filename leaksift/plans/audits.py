@@ -66,11 +66,10 @@ def scan_file_exports(spark: SparkSession, data_dir: str, output: str | None = N
     path = output or new_folder(spark, "export-findings")
 
     def findings_in(file_format: str) -> DataFrame:
+        findings_path = f"{path}/{file_format}"
         with scratch_folder(spark, "export") as exported:
             export(bodies, exported, file_format)
-            found = scan_folder(
-                spark, exported, file_format, bodies.schema, ["ticket_id"], "body", f"{path}/{file_format}"
-            )
+            found = scan_folder(spark, exported, file_format, bodies.schema, ["ticket_id"], "body", findings_path)
         return found.select(F.lit(file_format).alias("file_format"), "ticket_id", *BRIEF_FIELDS)
 
     return reduce(DataFrame.unionByName, map(findings_in, FORMATS))
