@@ -2,63 +2,75 @@
 
 Both iterate until nothing changes, however long that takes, and store each step in the shared
 folder, so plans stay short and a lost executor costs one step at most. Neighbours are reduced with
-``min`` and never gathered into lists, so a hub is as cheap as any other node. Before each exchange,
-a task works out what it can from a bounded block of its own edges, which saves many steps.
+``min`` and never gathered into lists, so a hub is as cheap as any other node.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from leaksift.operators.skew import join_per_key
-from leaksift.sources.folders import new_folder
-from leaksift.sources.storage import materialize, store_observed
+from leaksift.sources.folders import intermediate_folder, scratch_folder
+from leaksift.sources.storage import materialize, store, store_observed
 
 EDGES_PER_BLOCK = 1_000_000
 
-_UNREACHED = np.iinfo(np.int32).max - 1
-
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Label ``node`` with ``component``, the smallest node connected to it by the undirected edges.
 
     ``edges`` has two non-null bigint columns. The smallest node of a component gets no row. The
     method alternates large-star and small-star steps (Kiveris et al., 2014), which needs O(log² n)
-    of them even for a long chain.
+    of them even for a long chain. Before each exchange, a task works out what it can from a bounded
+    block of its own edges, which saves many steps.
     """
     first, second = edges.columns
     pointers = edges.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("parent")
     )
     while True:
-        pointers = materialize(_in_blocks(pointers.distinct(), _collapse_to_stars, edges_per_block, pointers.schema))
+        pointers = materialize(_collapsed(pointers.distinct(), edges_per_block))
         if _is_forest_of_stars(pointers):
             return pointers.distinct().withColumnRenamed("parent", "component")
         pointers = _small_star(_large_star(pointers))
 
 
-def shortest_hops(edges: DataFrame, starts: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from one of ``starts``, with the least number of ``hops``.
 
-    ``edges`` has non-null columns ``via`` and ``node``, leading from the one to the other. Nodes
-    are only ever added and hops only fall, so the search is over once their count and sum stand still.
+    ``edges`` has non-null columns ``via`` and ``node``, leading from the one to the other. They are
+    stored once, sorted by ``via``, and each step joins them to the newly reached nodes only. The search
+    ends when a step reaches nothing new, however many hops that takes.
     """
     spark = edges.sparkSession
-    edges, size = store_observed(edges, new_folder(spark, "edges"), n_edges=F.count("*"))
-    origins = starts.selectExpr("node", "0 AS hops")
-    reached, progress = origins, None
-    while True:
-        known = edges.join(reached.toDF("via", "hops"), "via", "left")
-        blocks = known.repartition(size["n_edges"] // edges_per_block + 1)
-        offers = _in_blocks(blocks, _extend_paths, edges_per_block, origins.schema).unionByName(origins)
-        best, previous = offers.groupBy("node").agg(F.min("hops").alias("hops")), progress
-        reached, progress = store_observed(best, new_folder(spark, "reached"), count=F.count("*"), sum=F.sum("hops"))
-        if progress == previous:
-            return reached
+    folder = intermediate_folder(spark, "reached")
+    with scratch_folder(spark, "edges") as scratch:
+        edges = store(edges.hint("rebalance", "via").sortWithinPartitions("via"), scratch)
+        frontier = starts.select("node").distinct()
+        schema = frontier.withColumn("hops", F.lit(0)).schema
+        for hops in count():
+            frontier, seen = store_observed(frontier, f"{folder}/hops={hops}", n_nodes=F.count("*"))
+            reached = spark.read.schema(schema).parquet(folder)
+            if not seen["n_nodes"]:
+                return reached
+            neighbours = edges.join(frontier.toDF("via"), "via", "left_semi").select("node")
+            frontier = neighbours.join(reached, "node", "left_anti").distinct()
+
+
+def spanning_stars(first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+    """For one task's edges, fewer with the same components: each ``node`` and the smallest of its component."""
+    nodes, ends = np.unique([first, second], return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while ((roots := root[ends])[0] != roots[1]).any():
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    is_child = root != np.arange(len(nodes))
+    return pa.record_batch({"node": nodes[is_child], "parent": nodes[root[is_child]]})
 
 
 def _large_star(pointers: DataFrame) -> DataFrame:
@@ -81,43 +93,21 @@ def _is_forest_of_stars(pointers: DataFrame) -> bool:
     return claims.groupBy("member").agg((F.min("parent") < F.max("parent")).alias("torn")).where("torn").isEmpty()
 
 
-def _in_blocks(
-    edges: DataFrame, rewrite: Callable[[pa.Table], pa.RecordBatch], size: int, schema: StructType
-) -> DataFrame:
-    """Rewrite each task's edges, in blocks of at most ``size``, into rows of ``schema``."""
+def _collapsed(pointers: DataFrame, block_size: int) -> DataFrame:
+    """Replace each task's pointers, in blocks of at most ``block_size``, by their :func:`spanning_stars`."""
 
-    def rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stars(block: pa.Table) -> pa.RecordBatch:
+        return spanning_stars(block["node"].to_numpy(), block["parent"].to_numpy())
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             block = pa.Table.from_batches([*held, batch])
-            while block.num_rows >= size:
-                yield rewrite(block[:size])
-                block = block[size:]
+            while block.num_rows >= block_size:
+                yield stars(block[:block_size])
+                block = block[block_size:]
             held = block.to_batches() if block.num_rows else []
         if held:
-            yield rewrite(pa.Table.from_batches(held))
-
-    return edges.mapInArrow(rewritten, schema.toNullable())
-
-
-def _collapse_to_stars(pointers: pa.Table) -> pa.RecordBatch:
-    """Pointers with the same components, in which each node points at the smallest of its component."""
-    nodes, ends = np.unique([pointers["node"].to_numpy(), pointers["parent"].to_numpy()], return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while ((roots := root[ends])[0] != roots[1]).any():
-        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    is_child = root != np.arange(len(nodes))
-    return pa.record_batch({"node": nodes[is_child], "parent": nodes[root[is_child]]})
-
+            yield stars(pa.Table.from_batches(held))
 
-def _extend_paths(edges: pa.Table) -> pa.RecordBatch:
-    """Given the ``hops`` known for each edge's ``via``: the nodes that the block reaches, with their hops."""
-    ends = pa.concat_arrays(edges["via"].chunks + edges["node"].chunks).dictionary_encode()
-    via, node = ends.indices.to_numpy().reshape(2, -1)
-    hops = np.full(len(ends.dictionary), _UNREACHED, np.int32)
-    hops[via] = edges["hops"].fill_null(_UNREACHED).to_numpy()
-    while (shortcuts := np.flatnonzero(hops[via] + 1 < hops[node])).size:
-        np.minimum.at(hops, node[shortcuts], hops[via[shortcuts]] + 1)
-    return pa.record_batch({"node": ends.dictionary, "hops": hops}).filter(hops != _UNREACHED)
+    return pointers.mapInArrow(collapse, pointers.schema.toNullable())

@@ -15,7 +15,7 @@ from pyspark.sql.window import WindowSpec
 
 from leaksift.functions.sqltext import constant
 from leaksift.operators.skew import join_per_key
-from leaksift.sources.folders import new_folder
+from leaksift.sources.folders import intermediate_folder
 from leaksift.sources.storage import store_observed
 
 # monotonically_increasing_id() keeps a row's number within its partition in the low 33 bits.
@@ -35,7 +35,7 @@ class Ordered:
         ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
         row_no = F.monotonically_increasing_id().bitwiseAND(_ROW_NO_MASK)
         places = {"_range_no": F.spark_partition_id(), "_row_no": row_no}
-        folder = new_folder(df.sparkSession, "ordered")
+        folder = intermediate_folder(df.sparkSession, "ordered")
         stored, seen = store_observed(ranged.withColumns(places), folder, last_range=F.max("_range_no"))
         return cls(stored, seen["last_range"] or 0)
 

@@ -1,10 +1,12 @@
 """Folders on the file system that all executors share."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 from leaksift.session import is_single_machine
@@ -102,6 +104,18 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return OwnFolder(shared_root(spark), name).path
 
 
+def intermediate_folder(spark: SparkSession, name: str) -> str:
+    """A new path for rows that a lazy result still reads. It is removed when this process ends."""
+    folder = OwnFolder(shared_root(spark), name)
+
+    @atexit.register
+    def remove_if_reachable() -> None:
+        with suppress(Py4JError, OSError):
+            folder.remove()
+
+    return folder.path
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     """A new folder for the length of a ``with`` block, for copies that must not linger."""

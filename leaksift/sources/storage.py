@@ -6,7 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from leaksift.sources.folders import new_folder
+from leaksift.sources.folders import intermediate_folder
 
 
 def store(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -28,7 +28,7 @@ def materialize(df: DataFrame) -> DataFrame:
     The rows survive the loss of any executor, are computed once however often they are read, and
     give the optimizer their true size to choose joins by.
     """
-    return store(df, new_folder(df.sparkSession, "intermediate"))
+    return store(df, intermediate_folder(df.sparkSession, "intermediate"))
 
 
 def replace_partitions(df: DataFrame, path: str, column: str, covered: Collection = ()) -> DataFrame:
