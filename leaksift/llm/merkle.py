@@ -10,8 +10,8 @@ branches that differ. It needs the two trees and neither text.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaksift.functions.sqltext import apply, let, running_total
-from leaksift.llm.rows import column, count_up_to, with_fields
+from leaksift.functions.sqltext import apply, count_up_to, let, running_total
+from leaksift.llm.rows import column, with_fields
 
 # Two of the sixteen first digits of a hash sort below this.
 _ENDS_SECTION_BELOW = "'2'"

@@ -38,11 +38,3 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     name = spare_name(df, "fields")
     holding = df.select("*", computed_once(struct).alias(name))
     return holding.withColumns({field: F.col(name)[field] for field in holding.schema[name].dataType.names}).drop(name)
-
-
-def count_up_to(ascending: str, value: str) -> str:
-    """SQL for how many elements of a sorted array are at most ``value``, by binary search."""
-    reach = "n_passed + shiftleft(1, stride)"
-    return f"""aggregate(
-        sequence(length(bin(size({ascending}))) - 1, 0), 0,
-        (n_passed, stride) -> if(get({ascending}, {reach} - 1) <= {value}, {reach}, n_passed))"""
