@@ -92,7 +92,7 @@ def fit_toxicity_model(
         # A few megabytes in a fixed order: sums, and so the choice between equally good splits, never vary.
         features = features.coalesce(1).sortWithinPartitions("key").withColumn("label", F.col("toxic").cast("double"))
         can_split = F.lit(len(counts) == 4)
-        booster = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.3, maxBins=128, minInstancesPerNode=2, seed=0)
+        booster = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.3, maxBins=128, minInstancesPerNode=10, seed=0)
         trees = booster.fit(features.where(~calibrates | ~can_split))
         rated = _with_rating(features.where(calibrates | ~can_split), trees, "features", "rating")
         calibration = IsotonicRegression(featuresCol="rating").fit(rated)
