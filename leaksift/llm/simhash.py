@@ -84,18 +84,18 @@ def drop_near_duplicates(
     hash, and of rows equal in id and text any one stays.
     """
     grouped = _grouped(docs, max_distance, shingle_words, max_bucket, doc_id, text)
-    winners = grouped.where(F.col("row") == F.col("first.row")).groupBy("row").agg((F.count("*") > 1).alias("repeated"))
-    folder = intermediate_folder(docs.sparkSession, "winners")
-    winners, seen = store_observed(winners, folder, repeated=F.bool_or("repeated"))
+    tallied = grouped.groupBy("row", (F.col("row") == F.col("first.row")).alias("is_first")).count()
+    folder = intermediate_folder(docs.sparkSession, "surplus")
+    surplus, seen = store_observed(tallied.where("NOT is_first OR count > 1"), folder, has_first=F.bool_or("is_first"))
     key = spare_name(docs, "row")
 
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        return docs.join(chosen.select(F.col("row").alias(key)), row_key(doc_id, text) == F.col(key), "left_semi")
+    def joined(chosen: DataFrame, how: str) -> DataFrame:
+        return docs.join(chosen.select(F.col("row").alias(key)), row_key(doc_id, text) == F.col(key), how)
 
-    kept = rows_of(winners.where("NOT repeated"))
-    if not seen["repeated"]:
+    kept = joined(surplus, "left_anti")
+    if not seen["has_first"]:
         return kept
-    repeated = rows_of(winners.where("repeated")).withColumn(key, row_key(doc_id, text))
+    repeated = joined(surplus.where("is_first"), "left_semi").withColumn(key, row_key(doc_id, text))
     return kept.union(repeated.dropDuplicates([key]).drop(key))
 
 
