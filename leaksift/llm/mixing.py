@@ -20,6 +20,8 @@ from leaksift.sources.storage import materialize, store
 # Adds ``weight`` to a table with one row per ``source`` and its ``source_size``.
 Weigher = Callable[[DataFrame], DataFrame]
 
+# With more sources than this the texts are shuffled to their cuts, and Spark splits a hot source.
+_MAX_BROADCAST_SOURCES = 1_000_000
 _AFTER_A_WORD = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
@@ -79,6 +81,8 @@ def plan_mix(
         sources = weigh(units.groupBy("source").agg(F.sum("size").alias("source_size")))
         targets = _targets(store(sources, f"{folder}/sources"), total_share, max_epochs)
         cuts = materialize(_cuts(units, targets)).select(F.struct("*").alias(cut))
+    if cuts.count() <= _MAX_BROADCAST_SOURCES:
+        cuts = F.broadcast(cuts)
 
     row, its_cut = F.col(own), F.col(cut)
     partly = F.expr(f"cast({own}.size AS decimal(19)) * {cut}.words_at_cut DIV {cut}.size_at_cut")
