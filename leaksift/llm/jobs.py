@@ -66,7 +66,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document repeats the benchmark, which items it repeats, and where."""
+    """How much of every document repeats the benchmark, and which items it repeats."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_benchmark_windows(spark, data_dir))
     return found.select(
         "doc_id",
@@ -75,7 +75,6 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        "spans",
     )
 
 
