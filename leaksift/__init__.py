@@ -20,7 +20,7 @@ from leaksift.operators.registry import enrich_findings, register, secret_detect
 from leaksift.operators.rule_tuning import ruleset_diff
 from leaksift.operators.scan import filter_secrets, flag_secrets, scan, scan_category, scan_columns
 from leaksift.operators.triage import confidence_score, entropy_score, filter_findings, summarize_findings
-from leaksift.rules import BUILTIN, InvalidRuleError, Rule, RulePack
+from leaksift.rules import BUILTIN, PROVIDERS, InvalidRuleError, Rule, RulePack
 from leaksift.session import build_session
 from leaksift.sources.rule_packs import load_pack
 from leaksift.streaming.scanning import redact_stream, scan_stream
@@ -28,6 +28,7 @@ from leaksift.streaming.sink import StreamSink
 
 __all__ = [
     "BUILTIN",
+    "PROVIDERS",
     "InvalidRuleError",
     "Rule",
     "RulePack",

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from leaksift.operators.folder_scan import scan_folder
 from leaksift.plans.catalog import jobs
-from leaksift.rules import BUILTIN
+from leaksift.rules import BUILTIN, PROVIDERS
 from leaksift.session import build_session
 from leaksift.sources.files import FORMATS
 from leaksift.sources.rule_packs import load_pack
@@ -28,7 +28,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _scan(spark: SparkSession, options: argparse.Namespace) -> None:
-    pack = load_pack(spark.read.parquet(options.rules[0]), options.rules[1]) if options.rules else BUILTIN
+    pack = load_pack(spark.read.parquet(options.rules[0]), options.rules[1]) if options.rules else options.pack
     scan_folder(spark, options.input, options.format, options.schema, options.keys, options.text, options.output, pack)
 
 
@@ -52,7 +52,10 @@ def _parser() -> argparse.ArgumentParser:
     scan.add_argument("--schema", required=True, help='columns of the files, such as "id bigint, body string"')
     scan.add_argument("--text", required=True, help="column to scan")
     scan.add_argument("--keys", nargs="*", default=[], help="columns to copy into each finding")
-    scan.add_argument("--rules", nargs=2, metavar=("TABLE", "PACK"), help="Parquet table of rules and the pack to use")
+    rules = scan.add_mutually_exclusive_group()
+    rules.add_argument("--rules", nargs=2, metavar=("TABLE", "PACK"), help="Parquet table of rules and the pack to use")
+    rules.add_argument("--providers", dest="pack", action="store_const", const=PROVIDERS, help="add the provider rules")
+    scan.set_defaults(pack=BUILTIN)
 
     run = commands.add_parser("run", help="run a ready-made job")
     run.add_argument("job", choices=jobs(), metavar="job", help="one of the names that the jobs command lists")

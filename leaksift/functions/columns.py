@@ -1,11 +1,12 @@
 """Column functions for use in ``select``, ``withColumn`` and ``where``, on tables and streams alike."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leaksift.functions import findings, masking, matching, scoring
+from leaksift.functions.deep_rules import deep_rules, map_texts
 from leaksift.functions.findings import FINDING_FIELDS
 from leaksift.functions.sqltext import apply
 from leaksift.rules import BUILTIN, RulePack
@@ -13,12 +14,23 @@ from leaksift.rules import BUILTIN, RulePack
 
 def secret_contains(text: Column | str, pack: RulePack = BUILTIN) -> Column:
     """Whether the text has a finding: false for an empty text, null for null."""
-    return apply(lambda value: matching.has_match(value, pack.rules), text)
+    return _scanned(lambda value: matching.has_match(value, pack.rules), text, pack)
 
 
 def secret_findings(text: Column | str, pack: RulePack = BUILTIN, fields: Sequence[str] = FINDING_FIELDS) -> Column:
     """The text's findings as an array of structs, empty for a clean or null text."""
-    return apply(lambda value: findings.screened_findings(value, pack, fields), text)
+    return _scanned(lambda value: findings.screened_findings(value, pack, fields), text, pack)
+
+
+def findings_of_each(texts: Column, pack: RulePack = BUILTIN, fields: Sequence[str] = FINDING_FIELDS) -> Column:
+    """The :func:`secret_findings` of each text of an array."""
+    return map_texts(lambda value: findings.screened_findings(value, pack, fields), texts, pack)
+
+
+def pooled_secrets(texts: Column, pack: RulePack = BUILTIN) -> Column:
+    """The distinct raw secrets of all texts of an array. They are for redacting, and must not leave the task."""
+    hits = map_texts(lambda value: findings.screened_matches(value, pack), texts, pack)
+    return F.array_distinct(F.flatten(hits)["secret"])
 
 
 def count_findings(text: Column | str, pack: RulePack = BUILTIN) -> Column:
@@ -28,7 +40,7 @@ def count_findings(text: Column | str, pack: RulePack = BUILTIN) -> Column:
 
 def redact(text: Column | str, pack: RulePack = BUILTIN) -> Column:
     """The text with every occurrence of its secrets masked and all else kept."""
-    return apply(lambda value: findings.redacted(value, pack), text)
+    return _scanned(lambda value: findings.redacted(value, pack), text, pack)
 
 
 def mask(value: Column | str) -> Column:
@@ -49,3 +61,7 @@ def confidence(rule_id: Column | str, bits: Column | str) -> Column:
 def fingerprint(secret: Column | str) -> Column:
     """The value's lower-case hex SHA-256, equal to the fingerprint of a finding of that secret."""
     return apply(scoring.fingerprint, secret)
+
+
+def _scanned(builder: Callable[[str], str], text: Column | str, pack: RulePack) -> Column:
+    return map_texts(builder, F.array(text), pack)[0] if deep_rules(pack) else apply(builder, text)

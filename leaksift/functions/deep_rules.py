@@ -1,0 +1,71 @@
+"""Run the rare rules whose repeats could overflow the JVM's stack.
+
+Such a rule is matched in Python, which keeps its backtracking on the heap. Only texts that hold one of
+its keywords are sent there, in Arrow batches. A pack without such a rule starts no Python worker.
+
+Spark cannot call Python from inside a lambda, so the texts of an array are scanned with :func:`map_texts`.
+"""
+
+from collections.abc import Callable, Iterable
+
+import pyarrow as pa
+import regex
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from leaksift.functions import keywords
+from leaksift.functions.sqltext import string
+from leaksift.rules import Rule
+from leaksift.rules.spelling import fits_jvm_stack, to_python
+
+_FUNCTION = "leaksift_search"
+_LISTS = ("found", "captured", "gaps")
+_EACH = "each_text"
+
+
+def deep_rules(rules: Iterable[Rule]) -> list[Rule]:
+    return [rule for rule in rules if not fits_jvm_stack(rule.pattern)]
+
+
+def register_search(spark: SparkSession) -> None:
+    """Give a session the function that :func:`search` calls."""
+    returns = f"array<struct<{', '.join(f'{name} array<string>' for name in _LISTS)}>>"
+    spark.udf.register(_FUNCTION, F.arrow_udf(_search, returns))
+
+
+def search(text: str, rule: Rule, rules: Iterable[Rule]) -> str:
+    """SQL for a struct of what a deep rule has ``found``, the secrets it ``captured``, and the ``gaps`` before them."""
+    if text == f"{_EACH}.text":
+        return f"{_EACH}.search_{deep_rules(rules).index(rule)}"
+    register_search(SparkSession.active())
+    return f"{_FUNCTION}(array({_gated(text, rule)}), {string(to_python(rule.pattern))}, {rule.secret_group})[0]"
+
+
+def map_texts(builder: Callable[[str], str], texts: Column, rules: Iterable[Rule]) -> Column:
+    """Apply a SQL builder that scans with ``rules`` to each text of an array."""
+    searches = []
+    for place, rule in enumerate(deep_rules(rules)):
+        register_search(SparkSession.active())
+        gated = F.call_function("transform", texts, F.expr(f"subject -> {_gated('subject', rule)}"))
+        found = F.call_function(_FUNCTION, gated, F.lit(to_python(rule.pattern)), F.lit(rule.secret_group))
+        searches.append(found.alias(f"search_{place}"))
+    scan_one = F.expr(f"{_EACH} -> {builder(f'{_EACH}.text')}")
+    return F.call_function("transform", F.arrays_zip(texts.alias("text"), *searches), scan_one)
+
+
+def _gated(text: str, rule: Rule) -> str:
+    is_tried = "true" if rule.is_always_tried else keywords.has_keyword(text, rule.keywords)
+    return f"IF({is_tried}, binary({text}), NULL)"
+
+
+def _search(texts: pa.Array, patterns: pa.Array, secret_groups: pa.Array) -> pa.Array:
+    matcher, secret_group = regex.compile(patterns[0].as_py()), secret_groups[0].as_py()
+
+    def in_text(utf8: bytes | None) -> tuple[list[str], ...]:
+        text = (utf8 or b"").decode(errors="replace")
+        found = list(matcher.finditer(text))
+        gaps = [text[start : match.start()] for start, match in zip([0, *(match.end() for match in found)], found)]
+        return [match[0] for match in found], [match[secret_group] or "" for match in found], gaps
+
+    returns = pa.list_(pa.struct([(name, pa.list_(pa.string())) for name in _LISTS]))
+    return pa.array([row and list(map(in_text, row)) for row in texts.to_pylist()], returns)

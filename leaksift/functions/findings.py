@@ -29,22 +29,37 @@ def findings(
     """The text's findings as an array of structs. Only the chosen ``fields`` are computed.
 
     ``rule_ids`` limits which rules are reported. The others still run, because they decide which
-    generic matches are dropped and what must be masked.
+    generic matches are dropped and what must be masked. Repeats of a match are described once.
     """
+    hits = matching.matches(text, pack.rules, with_offsets="exact_offset" in fields)
+    repeats_previous = " AND ".join(f"hit.{part} = hits[no - 1].{part}" for part in ("rule_no", "matched", "secret"))
+    shared = f"""named_struct(
+        'pool', {secrets("hits")},
+        'named', {_named_secrets("hits", pack)},
+        'firsts', filter(transform(hits, (hit, no) -> IF(no > 0 AND {repeats_previous}, NULL, no)), no -> no >= 0))"""
+    past = "coalesce(get(shared.firsts, run_no + 1), size(hits))"
+    run = f"array_repeat({describe('hits[first]', 'shared.pool', text, pack, fields)}, {past} - first)"
+    if "exact_offset" in fields:
+        values = {field: f"same.{field}" for field in fields} | {"exact_offset": "hits[first + no].exact_offset"}
+        run = f"transform({run}, (same, no) -> {_struct(values)})"
+    is_reported = _is_reported("hits[first]", "shared.named", pack, rule_ids)
     return let(
-        hits=matching.matches(text, pack.rules, with_offsets="exact_offset" in fields),
-        result=f"transform({reported('hits', pack, rule_ids)}, hit -> {describe('hit', 'hits', text, pack, fields)})",
+        hits=f"sort_array({hits})",
+        shared=shared,
+        result=f"flatten(transform(shared.firsts, (first, run_no) -> IF({is_reported}, {run}, array())))",
     )
 
 
-def reported(hits: str, pack: RulePack, rule_ids: Collection[str] | None = None) -> str:
+def findings_in_order(text: str, pack: RulePack) -> str:
+    """:func:`findings` by ``start_offset``, then rule id, then the true position of the match."""
+    sortable = list(dict.fromkeys(["start_offset", "rule_id", "exact_offset", *FINDING_FIELDS]))
+    finding = _struct({field: f"finding.{field}" for field in FINDING_FIELDS})
+    return f"transform(sort_array({findings(text, pack, sortable)}), finding -> {finding})"
+
+
+def reported(hits: str, pack: RulePack) -> str:
     """The matches that are findings: all but generic ones whose secret holds a named rule's secret."""
-    generic = constant([rule.is_generic for rule in pack], "array<boolean>")
-    explained = f"exists({hits}, other -> NOT {generic}[other.rule_no] AND contains(own.secret, other.secret))"
-    keep = f"NOT ({generic}[own.rule_no] AND {explained})"
-    if rule_ids is not None:
-        keep = f"{constant([rule.rule_id in rule_ids for rule in pack], 'array<boolean>')}[own.rule_no] AND {keep}"
-    return f"filter({hits}, own -> {keep})"
+    return let(named=_named_secrets(hits, pack), result=f"filter({hits}, own -> {_is_reported('own', 'named', pack)})")
 
 
 def screened_matches(text: str, pack: RulePack) -> str:
@@ -67,8 +82,8 @@ def secrets(hits: str) -> str:
     return f"array_distinct({hits}.secret)"
 
 
-def describe(hit: str, hits: str, text: str, pack: RulePack, fields: Sequence[str]) -> str:
-    """A struct with the chosen fields of ``hit``, which is one of the text's ``hits``."""
+def describe(hit: str, pool: str, text: str, pack: RulePack, fields: Sequence[str]) -> str:
+    """A struct with the chosen fields of ``hit``, a match in a text whose :func:`secrets` are ``pool``."""
     if unknown := set(fields) - set(FIELD_TYPES):
         raise ValueError(f"unknown finding fields {sorted(unknown)}; choose from {list(FIELD_TYPES)}")
 
@@ -77,8 +92,7 @@ def describe(hit: str, hits: str, text: str, pack: RulePack, fields: Sequence[st
         "rule_id": rule_attribute(hit, pack, "rule_id"),
         "rule_no": f"{hit}.rule_no",
         "description": rule_attribute(hit, pack, "description"),
-        "match_redacted": f"""
-            IF({matched} = {secret}, {masking.mask(secret)}, {masking.redact(matched, f"{hits}.secret")})""",
+        "match_redacted": f"IF({matched} = {secret}, {masking.mask(secret)}, {masking.redact(matched, pool)})",
         "start_offset": f"octet_length(substring_index({text}, {matched}, 1))",
         "exact_offset": f"{hit}.exact_offset",
         "entropy": f"coalesce({hit}.entropy, {scoring.entropy(secret)})",
@@ -86,10 +100,29 @@ def describe(hit: str, hits: str, text: str, pack: RulePack, fields: Sequence[st
         "fingerprint": scoring.fingerprint(secret),
         "masked": masking.mask(secret),
     }
-    return "named_struct(" + ", ".join(f"'{field}', {values[field]}" for field in fields) + ")"
+    return _struct({field: values[field] for field in fields})
 
 
 def rule_attribute(hit: str, pack: RulePack, attribute: str) -> str:
     """The ``rule_id`` or ``description`` of the rule that made a match."""
     values = [getattr(rule, attribute) for rule in pack]
     return f"{constant(values, 'array<string>')}[{hit}.rule_no]"
+
+
+def _is_generic(hit: str, pack: RulePack) -> str:
+    return f"{constant([rule.is_generic for rule in pack], 'array<boolean>')}[{hit}.rule_no]"
+
+
+def _named_secrets(hits: str, pack: RulePack) -> str:
+    return secrets(f"filter({hits}, other -> NOT {_is_generic('other', pack)})")
+
+
+def _is_reported(hit: str, named_secrets: str, pack: RulePack, rule_ids: Collection[str] | None = None) -> str:
+    keep = f"NOT ({_is_generic(hit, pack)} AND exists({named_secrets}, other -> contains({hit}.secret, other)))"
+    if rule_ids is None:
+        return keep
+    return f"{constant([rule.rule_id in rule_ids for rule in pack], 'array<boolean>')}[{hit}.rule_no] AND {keep}"
+
+
+def _struct(values: dict[str, str]) -> str:
+    return "named_struct(" + ", ".join(f"'{field}', {value}" for field, value in values.items()) + ")"

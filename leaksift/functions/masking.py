@@ -32,10 +32,16 @@ def star_out_lines(value: str) -> str:
 
 def redact(text: str, secrets: str, hide: Callable[[str], str] = mask) -> str:
     """The text with each span of :func:`secret_spans` replaced by ``hide`` of what it covers."""
+    rewritten = hide_spans(text, secret_spans(text, secrets), hide)
+    return f"IF({text} IS NOT NULL AND size({secrets}) > 0, {rewritten}, {text})"
+
+
+def hide_spans(text: str, spans: str, hide: Callable[[str], str] = mask) -> str:
+    """A non-null text with each of some ordered, separate spans replaced by ``hide`` of what it covers."""
     kept_from = "IF(span_no = 0, 0, spans[span_no - 1].stop)"
     hidden = let(covered=byte_slice("utf8", "span.start", "span.stop"), result=hide("covered"))
-    rewritten = let(
-        spans=secret_spans(text, secrets),
+    return let(
+        spans=spans,
         utf8=f"binary({text})",
         result=f"""
             concat_ws(
@@ -44,21 +50,22 @@ def redact(text: str, secrets: str, hide: Callable[[str], str] = mask) -> str:
                     concat({byte_slice("utf8", kept_from, "span.start")}, {hidden})),
                 {byte_slice("utf8", "coalesce(try_element_at(spans, -1).stop, 0)", "length(utf8)")})""",
     )
-    return f"IF({text} IS NOT NULL AND size({secrets}) > 0, {rewritten}, {text})"
 
 
 def secret_spans(text: str, secrets: str) -> str:
-    """Where the secrets occur literally in the text, in order.
+    """Where the secrets occur literally in the text, as :func:`merged_spans`."""
+    present = f"filter({secrets}, needle -> contains({text}, needle))"
+    return merged_spans(f"flatten(transform({present}, needle -> {_occurrences(text, 'needle')}))")
+
+
+def merged_spans(occurrences: str) -> str:
+    """Spans in order, with those that share a character merged.
 
-    Occurrences that share a character are merged, so that masking one cannot leave the tail of
-    another readable. With starts and stops sorted separately, a merged span ends exactly where the
-    next start is not before the current stop.
+    Masking one occurrence then cannot leave the tail of another readable. With starts and stops sorted
+    separately, a merged span ends exactly where the next start is not before the current stop.
     """
     return let(
-        occurrences=f"""
-            flatten(transform(
-                filter({secrets}, needle -> contains({text}, needle)),
-                needle -> {_occurrences(text, "needle")}))""",
+        occurrences=occurrences,
         edges="named_struct('starts', sort_array(occurrences.start), 'stops', sort_array(occurrences.stop))",
         result="""
             zip_with(

@@ -1,17 +1,18 @@
-"""SQL expressions that run a set of rules over one text, entirely in the JVM.
+"""SQL expressions that run a set of rules over one text.
 
 Rules with a shortcut or without keywords are written into the expression one by one, so their
 patterns are compiled once per task. All others are data: one keyword pass names the few that are
 worth trying on a text. A pack of hundreds of rules thus costs little more than a pack of ten.
+All of it runs in the JVM, bar the rules of :mod:`~leaksift.functions.deep_rules`.
 """
 
 from collections.abc import Sequence
 
-from leaksift.functions import keywords, scoring
+from leaksift.functions import deep_rules, keywords, scoring
 from leaksift.functions.shortcuts import SCREEN, SHORTCUTS, Shortcut
 from leaksift.functions.sqltext import any_of, constant, let, running_total, string
 from leaksift.rules import BUILTIN, Rule
-from leaksift.rules.dialect import to_jvm
+from leaksift.rules.spelling import fits_jvm_stack, to_jvm
 
 # Every match of a built-in pattern contains one of that rule's keywords, so they need no test.
 _IMPLIED_KEYWORDS = {rule.pattern: set(rule.keywords) for rule in BUILTIN}
@@ -19,6 +20,8 @@ _IMPLIED_KEYWORDS = {rule.pattern: set(rule.keywords) for rule in BUILTIN}
 
 def may_match(text: str, rules: Sequence[Rule]) -> str:
     """A cheap test that holds for every text with a match. It has no lambda, so it is code-generated."""
+    if any(rule.is_always_tried for rule in deep_rules.deep_rules(rules)):
+        return f"({text} IS NOT NULL)"
     shortcuts = [SHORTCUTS[rule.pattern] for rule in rules if rule.pattern in SHORTCUTS]
     if all(shortcut.literals for shortcut in shortcuts):
         tests = [_has_literal(text, shortcut) for shortcut in shortcuts]
@@ -32,7 +35,7 @@ def may_match(text: str, rules: Sequence[Rule]) -> str:
 
 def has_match(text: str, rules: Sequence[Rule]) -> str:
     """Whether :func:`matches` finds anything, stopping at the first rule that fires; null for null."""
-    simple = [rule for rule in rules if _is_inline(rule) and rule.min_entropy is None]
+    simple = [rule for rule in rules if _is_inline(rule) and rule.min_entropy is None and not _marker(rule)]
     tests = [_fires(text, rule) for rule in simple]
     if others := [rule for rule in rules if rule not in simple]:
         tests.append(f"size({matches(text, others)}) > 0")
@@ -51,6 +54,7 @@ def matches(text: str, rules: Sequence[Rule], with_offsets: bool = False) -> str
     """
     floors = constant([rule.min_entropy for rule in rules], "array<double>")
     scored = constant([rule.is_generic or rule.min_entropy is not None for rule in rules], "array<boolean>")
+    markers = constant(list(map(_marker, rules)), "array<string>")
     attempt_matches = let(
         offsets=match_offsets("attempt.gaps", "attempt.found") if with_offsets else "cast(NULL AS array<int>)",
         result=f"""
@@ -67,7 +71,8 @@ def matches(text: str, rules: Sequence[Rule], with_offsets: bool = False) -> str
     return f"""
         filter(
             flatten(transform({_attempts(text, rules, with_offsets)}, attempt -> {attempt_matches})),
-            candidate -> coalesce({scoring.reaches("candidate.entropy", f"{floors}[candidate.rule_no]")}, true))"""
+            candidate -> contains(candidate.matched, {markers}[candidate.rule_no])
+                AND coalesce({scoring.reaches("candidate.entropy", f"{floors}[candidate.rule_no]")}, true))"""
 
 
 def match_offsets(gaps: str, found: str) -> str:
@@ -88,8 +93,12 @@ def _attempts(text: str, rules: Sequence[Rule], with_offsets: bool) -> str:
             subject, regex = _subject(text, rule), string(_regex(rule))
             attempt = _attempt(subject, str(rule_no), regex, str(rule.secret_group), with_offsets)
             inline.append(f"IF({_fires(text, rule)}, {attempt}, NULL)")
-        else:
+        elif fits_jvm_stack(rule.pattern):
             indexed[rule_no] = rule.keywords
+        else:
+            lists = ", ".join(f"'{name}', search.{name}" for name in ["found", "captured", *["gaps"] * with_offsets])
+            attempt = f"named_struct('rule_no', {rule_no}, {lists})"
+            inline.append(let(search=deep_rules.search(text, rule, rules), result=attempt))
     if inline:
         parts.append(f"filter(array({', '.join(inline)}), attempt -> attempt IS NOT NULL)")
     if indexed:
@@ -111,7 +120,11 @@ def _attempt(text: str, rule_no: str, regex: str, group: str, with_offsets: bool
 
 
 def _is_inline(rule: Rule) -> bool:
-    return rule.is_always_tried or rule.pattern in SHORTCUTS
+    return rule.pattern in SHORTCUTS or rule.is_always_tried and fits_jvm_stack(rule.pattern)
+
+
+def _marker(rule: Rule) -> str:
+    return SHORTCUTS.get(rule.pattern, Shortcut()).marker
 
 
 def _fires(text: str, rule: Rule) -> str:

@@ -14,11 +14,13 @@ class Shortcut:
 
     Every match contains one of ``literals``, if there are any. ``regex`` is a faster spelling of
     the pattern. Every match ends with ``closing``, so nothing after its last occurrence needs searching.
+    Every match contains ``marker``; what ``regex`` matches without it is only a stretch to skip.
     """
 
     literals: tuple[str, ...] = ()
     regex: str | None = None
     closing: str | None = None
+    marker: str = ""
 
 
 # The JVM tries each branch of an alternation at every position. Three character classes reject
@@ -50,6 +52,9 @@ SHORTCUTS = {
     builtin.GITLAB.pattern: Shortcut(("glpat-",)),
     builtin.SLACK.pattern: Shortcut(("xoxb-",)),
     builtin.STRIPE.pattern: Shortcut(("sk_",)),
-    builtin.JWT.pattern: Shortcut((".eyJ",)),
+    # If a token fails from the first start in a run it fails from every later one, so the run is consumed.
+    builtin.JWT.pattern: Shortcut(
+        (".eyJ",), regex=r"eyJ(?<!\weyJ)[\w-]{8,}+(?:\.eyJ[\w-]{8,}+\.[\w-]{8,}+)?", marker="."
+    ),
     builtin.GENERIC.pattern: Shortcut(regex=_KEY_NAME + builtin.ASSIGN + r"([\w+/=.-]{10,})" + builtin.QUOTE),
 }

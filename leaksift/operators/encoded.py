@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksift.functions import decoding
-from leaksift.functions.columns import secret_findings
+from leaksift.functions.columns import findings_of_each
 from leaksift.functions.sqltext import apply
 from leaksift.operators.rows import TEXT, computed_once, with_text
 from leaksift.operators.scan import scan_distinct
@@ -18,16 +18,12 @@ _SECRET_FIELDS = ("rule_id", "fingerprint", "masked")
 def scan_html(df: DataFrame, html: Column | str, keys: Sequence[str], pack: RulePack = BUILTIN) -> DataFrame:
     """Per row, the findings before and after unescaping, and ``n_hidden``, the secrets only seen after."""
     raw, decoded = F.col("_found")[0]["fingerprint"], F.element_at("_found", -1)["fingerprint"]
-    versions = _findings_before_and_after(apply(decoding.html_unescape, TEXT), pack, ["fingerprint"])
-    return (
-        with_text(df, html, keys)
-        .withColumn("_found", versions)
-        .select(
-            *keys,
-            F.size(raw).cast("bigint").alias("n_raw"),
-            F.size(decoded).cast("bigint").alias("n_decoded"),
-            F.size(F.array_except(decoded, raw)).cast("bigint").alias("n_hidden"),
-        )
+    unescaped = apply(decoding.html_unescape, TEXT)
+    return _found_before_and_after(with_text(df, html, keys), unescaped, pack, ["fingerprint"]).select(
+        *keys,
+        F.size(raw).cast("bigint").alias("n_raw"),
+        F.size(decoded).cast("bigint").alias("n_decoded"),
+        F.size(F.array_except(decoded, raw)).cast("bigint").alias("n_hidden"),
     )
 
 
@@ -35,13 +31,9 @@ def scan_percent_encoded(df: DataFrame, text: Column | str, keys: Sequence[str],
     """One row per ``keys``, rule and secret that is found only after percent-decoding."""
     raw, decoded = F.col("_found")[0], F.element_at("_found", -1)
     hidden = F.filter(decoded, lambda finding: ~F.array_contains(raw["fingerprint"], finding["fingerprint"]))
-    return (
-        with_text(df, text, keys)
-        .where(F.col(TEXT).contains("%"))
-        .withColumn("_found", _findings_before_and_after(apply(decoding.percent_decode, TEXT), pack, _SECRET_FIELDS))
-        .select(*keys, F.inline(hidden))
-        .distinct()
-    )
+    escaped = with_text(df, text, keys).where(F.col(TEXT).contains("%"))
+    scanned = _found_before_and_after(escaped, apply(decoding.percent_decode, TEXT), pack, _SECRET_FIELDS)
+    return scanned.select(*keys, F.inline(hidden)).distinct()
 
 
 def scan_base64_layers(df: DataFrame, text: Column | str, keys: Sequence[str], pack: RulePack = BUILTIN) -> DataFrame:
@@ -55,7 +47,7 @@ def scan_base64_layers(df: DataFrame, text: Column | str, keys: Sequence[str], p
     return scan_distinct(layers, "_unwrapped", [*keys, "depth"], pack, fields=_SECRET_FIELDS).distinct()
 
 
-def _findings_before_and_after(decoded: Column, pack: RulePack, fields: Sequence[str]) -> Column:
-    """The findings of the text first and of its decoded form last. An unchanged text is scanned once."""
-    versions = F.array_distinct(F.array(TEXT, decoded))
-    return computed_once(F.transform(versions, lambda version: secret_findings(version, pack, fields)))
+def _found_before_and_after(rows: DataFrame, decoded: Column, pack: RulePack, fields: Sequence[str]) -> DataFrame:
+    """Add ``_found``: the findings of the text first and of its decoded form last. An unchanged one is scanned once."""
+    versioned = rows.withColumn("_versions", computed_once(F.array_distinct(F.array(TEXT, decoded))))
+    return versioned.withColumn("_found", computed_once(findings_of_each(F.col("_versions"), pack, fields)))

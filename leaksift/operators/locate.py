@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksift.functions import findings, masking, matching
-from leaksift.functions.findings import FINDING_FIELDS
-from leaksift.functions.sqltext import let, running_total
+from leaksift.functions.sqltext import count_up_to, let, running_total
 from leaksift.operators.rows import TEXT, suspect_rows
 from leaksift.operators.scan import scan
 from leaksift.rules import BUILTIN, RulePack
@@ -24,13 +23,11 @@ def locate_findings(df: DataFrame, text: Column | str, keys: Sequence[str], pack
 
 def ordered_findings(df: DataFrame, text: Column | str, keys: Sequence[str], pack: RulePack = BUILTIN) -> DataFrame:
     """The findings with a ``finding_index`` from 0: by ``start_offset``, rule id, then true position."""
-    order = ["start_offset", "rule_id", "exact_offset"]
-    fields = list(dict.fromkeys([*order, *FINDING_FIELDS]))
-    in_order = F.sort_array(F.expr(findings.findings(TEXT, pack, fields)))
+    in_order = F.expr(findings.findings_in_order(TEXT, pack))
     return (
         suspect_rows(df, text, keys, pack.rules)
         .select(*keys, F.posexplode(in_order).alias("finding_index", "_finding"))
-        .select(*keys, "finding_index", *(f"_finding.{field}" for field in FINDING_FIELDS))
+        .select(*keys, "finding_index", "_finding.*")
     )
 
 
@@ -52,11 +49,12 @@ def finding_context(
     """
     placed = f"""
         named_struct(
-            'finding', {findings.describe("hit", "hits", TEXT, pack, fields)},
+            'finding', {findings.describe("hit", "pool", TEXT, pack, fields)},
             'context', {_context_of_hit(width, with_lead_out)})"""
-    starred = masking.redact(TEXT, findings.secrets("hits"), hide=masking.star_out_lines)
+    starred = masking.redact(TEXT, "pool", hide=masking.star_out_lines)
     contexts = let(
         hits=matching.matches(TEXT, pack.rules, with_offsets=True),
+        pool=findings.secrets("hits"),
         safe_lines=f"split({starred}, {_LINE_FEED})",
         line_sizes=f"transform(split({TEXT}, {_LINE_FEED}), line -> octet_length(line) + 1)",
         line_ends=running_total("line_sizes"),
@@ -76,7 +74,7 @@ def _context_of_hit(width: int, with_lead_out: bool) -> str:
             IF(size(matched_lines) = 1, indent, 0) + length(element_at(matched_lines, -1)) + 1,
             {width})"""
     return let(
-        lines_above="size(filter(line_ends, line_end -> line_end <= hit.exact_offset))",
+        lines_above=count_up_to("line_ends", "hit.exact_offset"),
         indent=f"length({line_so_far})",
         matched_lines=f"split(hit.matched, {_LINE_FEED})",
         result=f"""

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksift.functions import findings, masking
-from leaksift.functions.columns import mask
+from leaksift.functions.columns import mask, pooled_secrets
 from leaksift.functions.sqltext import apply, let
+from leaksift.functions.text_fields import TextFields
 from leaksift.operators.rows import TEXT, with_text
 from leaksift.rules import BUILTIN, RulePack
 
@@ -42,19 +43,10 @@ def scrub_threads(
     ``texts`` are top-level string columns, and ``reply_text`` is a field of the structs in array
     column ``replies``. The schema, the order of replies and all nulls are kept.
     """
-    thread = F.concat(F.array(*texts), F.coalesce(F.col(replies)[reply_text], F.array()))
-    scrubbed = F.col("_scrubbed")
-    scrubbed_replies = F.transform(replies, lambda reply, i: reply.withField(reply_text, scrubbed[i + len(texts)]))
-    return (
-        df.withColumn("_scrubbed", _redact_together(thread, pack))
-        .withColumns({**{name: scrubbed[i] for i, name in enumerate(texts)}, replies: scrubbed_replies})
-        .drop("_scrubbed")
-    )
-
+    fields = TextFields(tuple(texts), replies, reply_text)
 
-def _redact_together(texts: Column, pack: RulePack) -> Column:
-    def redacted(thread: str) -> str:
-        hits = f"flatten(transform({thread}, post -> {findings.screened_matches('post', pack)}))"
-        return let(pool=findings.secrets(hits), result=f"transform({thread}, post -> {masking.redact('post', 'pool')})")
+    def redacted(thread: str, pool: str) -> str:
+        return f"transform({thread}, post -> {masking.redact('post', pool)})"
 
-    return apply(redacted, texts)
+    scrubbed = apply(redacted, fields.gathered(), pooled_secrets(fields.gathered(), pack))
+    return df.withColumn("_scrubbed", scrubbed).withColumns(fields.scattered(F.col("_scrubbed"))).drop("_scrubbed")

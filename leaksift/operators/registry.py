@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leaksift.functions import findings, masking, matching, scoring
 from leaksift.functions.columns import confidence
+from leaksift.functions.deep_rules import deep_rules, register_search
 from leaksift.functions.findings import FIELD_TYPES, FINDING_FIELDS
 from leaksift.operators.rows import local_table
 from leaksift.rules import BUILTIN, RulePack
@@ -54,16 +55,19 @@ def register(spark: SparkSession, pack: RulePack = BUILTIN) -> None:
     """Make the scanner usable from SQL in this session. Calling it again replaces the definitions.
 
     - ``secret_contains(text)``: whether the text holds a secret; null for null.
-    - ``secret_scan(text)``: a table of findings, for a literal or, with ``LATERAL``, a column.
+    - ``secret_scan(text)``: the findings in text order, for a literal or, with ``LATERAL``, a column.
     - ``secret_redact(text)``, ``secret_mask(text)``, ``secret_entropy(text)``: as the column functions.
     - ``secret_detectors``: a view of the rules.
 
     They are SQL functions, which Catalyst inlines, so they run as fast as the DataFrame operators.
     """
     finding_columns = ", ".join(f"{field} {FIELD_TYPES[field]}" for field in FINDING_FIELDS)
+    in_order = f"IF({matching.may_match('text', pack.rules)}, {findings.findings_in_order('text', pack)}, array())"
+    if deep_rules(pack):
+        register_search(spark)
     definitions = {
         "secret_contains": ("boolean", matching.has_match("text", pack.rules)),
-        "secret_scan": (f"TABLE ({finding_columns})", f"SELECT inline({findings.screened_findings('text', pack)})"),
+        "secret_scan": (f"TABLE ({finding_columns})", f"SELECT inline({in_order})"),
         "secret_redact": ("string", findings.redacted("text", pack)),
         "secret_mask": ("string", masking.mask("text")),
         "secret_entropy": ("double", scoring.entropy("text")),

@@ -73,7 +73,7 @@ def rule_overlap(df: DataFrame, text: Column | str, row_id: str, pack: RulePack)
     Generic matches count even where a named rule would hide them. Hits are counted per set of rules
     first, so pairs are formed from the few distinct sets, each no larger than the pack.
     """
-    labelled = findings.describe("hit", "hits", TEXT, pack, ["rule_id", "fingerprint"])
+    labelled = findings.describe("hit", findings.secrets("hits"), TEXT, pack, ["rule_id", "fingerprint"])
     hits = F.expr(let(hits=matching.matches(TEXT, pack.rules), result=f"transform(hits, hit -> {labelled})"))
     members = (
         suspect_rows(df, text, [row_id], pack.rules)

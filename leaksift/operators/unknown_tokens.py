@@ -35,8 +35,9 @@ def high_entropy_tokens(
                     named_struct('word', word, 'start', start, 'entropy', {scoring.entropy("word")})),
                 token -> {scoring.reaches("token.entropy", f"{float(min_entropy)}D")})""",
     )
-    known_spans = masking.secret_spans(TEXT, findings.secrets(findings.screened_matches(TEXT, pack)))
+    known_spans = masking.secret_spans(TEXT, "pool")
     unexplained = let(
+        pool=findings.secrets(findings.screened_matches(TEXT, pack)),
         tokens=random_tokens,
         known=f"IF(size(tokens) > 0, {known_spans}, NULL)",
         result="""

@@ -2,5 +2,6 @@
 
 from leaksift.rules.builtin import BUILTIN
 from leaksift.rules.model import InvalidRuleError, Rule, RulePack
+from leaksift.rules.providers import PROVIDERS
 
-__all__ = ["BUILTIN", "InvalidRuleError", "Rule", "RulePack"]
+__all__ = ["BUILTIN", "PROVIDERS", "InvalidRuleError", "Rule", "RulePack"]

@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from leaksift.rules import InvalidRuleError, Rule, RulePack
 from leaksift.sources.tables import read_table
 
-# A pack becomes part of the query plan, so it has to stay the size of a configuration file.
 MAX_RULES = 20_000
 
 
-def load_pack(rules: DataFrame, name: str) -> RulePack:
+def load_pack(rules: DataFrame, name: str, max_rules: int = MAX_RULES) -> RulePack:
     """Build a validated pack from a table with one rule per row.
 
     The table needs ``rule_id`` and ``pattern``, and may have any other field of :class:`Rule`. If
-    it has a ``pack`` column, only the rows of pack ``name`` are used.
+    it has a ``pack`` column, only the rows of pack ``name`` are used. They are collected into the
+    query plan, so more than ``max_rules`` of them are an error; none is ever left out.
     """
     if "pack" in rules.columns:
         rules = rules.where(F.col("pack") == name)
     columns = [field.name for field in fields(Rule) if field.name in rules.columns]
-    rows = [row.asDict() for row in rules.select(*columns).take(MAX_RULES + 1)]
-    if len(rows) > MAX_RULES:
-        raise InvalidRuleError(f"rule pack {name!r} has more than {MAX_RULES} rules")
+    rows = [row.asDict() for row in rules.select(*columns).take(max_rules + 1)]
+    if len(rows) > max_rules:
+        raise InvalidRuleError(f"rule pack {name!r} has more than {max_rules} rules; raise max_rules to allow that")
     return RulePack(name, sorted(map(_to_rule, rows), key=repr))
 
 

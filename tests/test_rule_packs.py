@@ -1,18 +1,26 @@
 """Rules supplied as data. All credentials are made up for the tests."""
 
+import random
 import re
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 import leaksift
-from leaksift import BUILTIN, InvalidRuleError, Rule, RulePack
+from leaksift import BUILTIN, PROVIDERS, InvalidRuleError, Rule, RulePack
+from leaksift.operators.encoded import scan_html
+from leaksift.operators.json_documents import leaf_findings
+from leaksift.operators.redact import scrub_threads
 from leaksift.operators.rule_tuning import mask_collisions, rule_hit_counts, rule_overlap, validate_rules
-from leaksift.rules.dialect import rule_status, to_jvm
+from leaksift.operators.unknown_tokens import high_entropy_tokens
+from leaksift.rules.dialect import rule_status
+from leaksift.rules.providers import TOKEN_FORMATS
+from leaksift.rules.spelling import fits_jvm_stack, to_jvm, to_python
 from tests.support import model
 from tests.support.frames import assert_rows, frame, rows, table, texts
-from tests.support.samples import AWS, FRAGMENTS, OTHER_AWS, jumbled_texts
+from tests.support.samples import AWS, FRAGMENTS, OTHER_AWS, RANDOM, jumbled_texts
 
 ODD_RULES = [
     Rule("acme", r"\bacme_[A-Za-z0-9]{8,}\b", keywords=("ACME_",), description="it's ${env:HOME} \\ \"é\""),
@@ -26,6 +34,12 @@ ODD_RULES = [
     Rule("aws-near-header", BUILTIN.rules[0].pattern, keywords=("header:",)),
 ]
 ODD_PACK = RulePack("odd", [*ODD_RULES, *BUILTIN])
+# Each repeats a group of varying length, which the JVM could only match by recursion.
+DEEP_RULES = [
+    Rule("deep", r"(?i)acme_((?:[a-z]|\d+)+)", secret_group=1, min_entropy=2.0, keywords=("acme_",)),
+    Rule("deep-always", r"pin(?:=12|;|é)+"),
+]
+DEEP_PACK = RulePack("deep", [*BUILTIN, *DEEP_RULES, ODD_RULES[1]])
 ODD_FRAGMENTS = (
     *FRAGMENTS, *("acme_", "ACMEcorp=", "acmecorp=", "Bearer ", "Header:", "[é]", "[É]", "pin", "=12", ";") * 2
 )
@@ -40,6 +54,8 @@ ODD_FRAGMENTS = (
         *((pattern, 0, "bad_pattern") for pattern in ("(a", "a)", "[z-a]", "[a", "*a", "a{3,2}", "a\\", "(?U)a")),
         *((pattern, 0, "bad_pattern") for pattern in ("a(?=b)", "a(?!b)", "(?<=a)b", "(?<!a)b", r"(a)\1", "(?>a)")),
         *((pattern, 0, "bad_pattern") for pattern in ("a++", "a*+b", "a?+b", "a{2}+", "(?P<n>a)(?P=n)")),
+        *((pattern, 0, "bad_pattern") for pattern in ("tok_a{1,99999999999}", "a(?i)+", "(?x)( ?:a)", r"[\R]")),
+        ("(?x) a # (no group)", 1, "bad_group"),
         (r"\bab(c)(?:d)[(]\(", 2, "bad_group"),
         ("a", -1, "bad_group"),
         ("a*", 1, "bad_group"),
@@ -80,6 +96,66 @@ def test_respelt_patterns_match_as_in_perl(spark):
     assert_rows(jvm_matches(spark, cases), expected)
 
 
+def test_random_patterns_match_as_in_perl_on_both_matchers(spark):
+    rng = random.Random(1)
+
+    def piece(depth):
+        if depth and rng.random() < 0.5:
+            sizes = rng.choices([1, 1, 2], k=rng.randint(1, 3))
+            branches = ("".join(piece(depth - 1) for _ in range(size)) for size in sizes)
+            atom = rng.choice(["(?:", "(?:", "(", "(?i:", "(?s:"]) + "|".join(branches) + ")"
+        else:
+            atom = rng.choice(["a", "b", "A", ".", r"\d", "[ab]", "[^a]", "🔑", r"\n", "-"])
+        return atom + rng.choice(["", "", "", "+", "+?", "{2}", "{1,3}"])
+
+    patterns = [rng.choice(["", "", r"\b", "(?i)", "(?m)^"]) + piece(2) + piece(1) for _ in range(500)]
+    cases = [(pattern, "".join(rng.choices("aaabbAB1-\n🔑", k=7))) for pattern in patterns for _ in range(8)]
+    expected = [(p, text, [match[0] for match in re.finditer(p, text, re.ASCII)]) for p, text in cases]
+    assert_rows(jvm_matches(spark, cases), expected)
+    assert [(p, text, [match[0] for match in regex.finditer(to_python(p), text)]) for p, text in cases] == expected
+
+
+def test_repeated_groups_match_a_token_of_a_megabyte(spark):
+    tokens = {
+        r"tok_(?:[a-z]|\d)+": "tok_" + "x1" * 500_000,
+        "(?:ab|cd)+": "abcd" * 250_000,
+        r"<(?:[^>]|\s)+>": "<" + "x🔑" * 200_000 + ">",
+        "(?:e|fg)+": "efg" * 350_000,
+        r"#(h|i)+\b": "#" + "hi" * 500_000,
+        "~.{1,900000}": "~" + "x🔑" * 200_000,
+    }
+    assert [fits_jvm_stack(pattern) for pattern in tokens] == [True] * 3 + [False] * 3
+    pack = RulePack("repeats", [Rule(pattern, pattern, keywords=(token[:3],)) for pattern, token in tokens.items()])
+    found = leaksift.scan(texts(spark, tokens.values()), "text", [], pack, fields=["rule_id", "fingerprint"])
+    assert_rows(found, [(pattern, model.fingerprint(token)) for pattern, token in tokens.items()])
+
+
+def test_a_deep_rule_works_in_nested_texts_and_in_sql(spark):
+    token, masked = f"acme_{RANDOM}", f"acme_{model.mask(RANDOM)}"
+    thread = frame(spark, [(RANDOM, [{"body": token}, None])], "subject string, replies array<struct<body string>>")
+    scrubbed = scrub_threads(thread, ["subject"], "replies", "body", DEEP_PACK)
+    assert_rows(scrubbed, [(model.mask(RANDOM), [(masked,), None])])
+    df = texts(spark, [f'["{token}"]'])
+    assert_rows(leaf_findings(df, "text", [], DEEP_PACK), [([("/0", "deep", masked, 0.85)],)])
+    assert_rows(scan_html(df, "text", [], DEEP_PACK), [(1, 1, 0)])
+    assert_rows(high_entropy_tokens(df, "text", [], DEEP_PACK), [])
+    session = spark.newSession()
+    leaksift.register(session, DEEP_PACK)
+    statement = "SELECT match_redacted FROM {df}, LATERAL secret_scan(text) WHERE secret_contains(text)"
+    assert_rows(session.sql(statement, df=texts(session, [token, "clean", None])), [(masked,)])
+
+
+def test_each_provider_rule_finds_its_token_and_no_near_miss(spark):
+    values, expected = [], []
+    for rule_id, _, _, prefix, length in TOKEN_FORMATS:
+        token = prefix + (RANDOM * 2)[:length]
+        values += [f"token={token}", token[:-1], f"{token}0", f"x{token}", f"{token}_", token.swapcase()]
+        expected.append((len(values) - 6, rule_id, model.mask(token), 0.85))
+    found = leaksift.scan(texts(spark, values), "text", ["id"], PROVIDERS)
+    assert_rows(found.select("id", "rule_id", "match_redacted", "confidence"), expected)
+    assert (len(BUILTIN), len(PROVIDERS)) == (11, 23)
+
+
 def test_posix_classes_properties_and_quoting(spark):
     expected = [
         ("[[:upper:][:digit:]]+", "aB1é", ["B1"]),
@@ -87,13 +163,20 @@ def test_posix_classes_properties_and_quoting(spark):
         ("[^[:xdigit:]]+", "afgh1", ["gh"]),
         (r"\p{Greek}+\P{L}", "aλο1", ["λο1"]),
         (r"\Qa.(\b\E+", r"a.(\bb", [r"a.(\bb"]),
+        ("(?x)ab c [ ] \\# # a note\n d(?-x: )", "ab c abc #d ", ["abc #d "]),
+        (r"key\h+\w+\H", "key\nx! key \t\xa0x!", ["key \t\xa0x!"]),
+        (r"a\Rb\N", "a\r\nb. a\u2028b. a\n\nb. a\nb\n", ["a\r\nb.", "a\u2028b."]),
+        (r"a\eb\cA[\b]\x9", "a\x1bb\x01\x08\t", ["a\x1bb\x01\x08\t"]),
+        ("a(?#c)+b(?'name'c)", "aabc", ["aabc"]),
+        ("(?:a(?i)b|c)d", "aBd Abd Cd CD", ["aBd", "Cd"]),
     ]
+    assert all([match[0] for match in regex.finditer(to_python(p), text)] == found for p, text, found in expected)
     assert all(rule_status(pattern, 0) == "ok" for pattern, *_ in expected)
     assert_rows(jvm_matches(spark, [case[:2] for case in expected]), expected)
 
 
 @pytest.mark.parametrize(
-    "pack", [ODD_PACK, RulePack("keyworded", ODD_RULES[:5]), RulePack("plain", ODD_RULES[5:6])], ids=repr
+    "pack", [ODD_PACK, RulePack("keyworded", ODD_RULES[:5]), RulePack("plain", ODD_RULES[5:6]), DEEP_PACK], ids=repr
 )
 def test_a_pack_scan_agrees_with_the_model(spark, pack):
     jumble = jumbled_texts(2500, seed=2, fragments=ODD_FRAGMENTS)

@@ -1,5 +1,7 @@
 """Finding secrets with the built-in rules. All credentials are made up for the tests."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,6 +119,25 @@ def test_long_and_hostile_texts_are_scanned_whole(spark):
     assert_rows(leaksift.scan(df, "text", ["id"]).select("id", "rule_id", "start_offset"), expected)
 
 
+def test_repeated_assignments_and_false_starts_of_a_token_take_linear_time(spark):
+    filler, line = "var é=1;" * 100_000, f"token={RANDOM} {AWS}\n"
+    hostile = "eyJ-" * 200_000 + f" .eyJ {samples.JWT}"
+    once = model.findings(filler + line)
+    expected = [(0, f["match_redacted"], f["start_offset"]) for f in once] * 20_000
+    expected.append((1, model.mask(samples.JWT), hostile.index(samples.JWT)))
+    started = time.monotonic()
+    found = leaksift.scan(texts(spark, [filler + line * 20_000, hostile]), "text", ["id"])
+    assert_rows(found.select("id", "match_redacted", "start_offset"), expected)
+    assert time.monotonic() - started < 60
+
+
+def test_a_dump_of_distinct_and_repeated_assignments_agrees_with_the_model(spark):
+    dump = "".join(f"token={model.fingerprint(str(no % 2000))[: 20 + no % 3]}\n" for no in range(3000))
+    expected = model.findings(dump)
+    found = leaksift.scan(texts(spark, [dump]), "text", [], fields=list(expected[0]))
+    assert_rows(found, [tuple(finding.values()) for finding in expected])
+
+
 def test_columns_are_scanned_separately(spark):
     df = frame(
         spark,

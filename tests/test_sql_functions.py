@@ -5,7 +5,7 @@ import pytest
 import leaksift
 from leaksift import Rule, RulePack
 from tests.support.frames import assert_rows, frame, rows, texts
-from tests.support.samples import AWS, SLACK, jumbled_texts
+from tests.support.samples import AWS, RANDOM, SLACK, jumbled_texts
 
 ANSWERS = {
     f"SELECT secret_contains('deploy {AWS} now')": [(True,)],
@@ -45,6 +45,16 @@ def test_sql_over_a_column_agrees_with_the_dataframe_operators(spark):
     assert_rows(spark.sql("SELECT *, secret_contains(text) FROM {df}", df=df), rows(leaksift.flag_secrets(df, "text")))
 
 
+@pytest.mark.parametrize("pack", [leaksift.BUILTIN, leaksift.PROVIDERS], ids=repr)
+def test_findings_come_in_text_order(spark, pack):
+    session = spark.newSession()
+    leaksift.register(session, pack)
+    text = f"key={RANDOM} {SLACK} dapi{RANDOM[::-1]} {AWS} {SLACK}"
+    in_order = ["generic-api-key", "slack-bot-token", "slack-bot-token", "databricks-token", "aws-access-token"]
+    expected = [(rule_id,) for rule_id in in_order if rule_id in {rule.rule_id for rule in pack}]
+    assert rows(session.sql(f"SELECT rule_id FROM secret_scan('{text}')")) == expected
+
+
 def test_another_pack_can_be_registered(spark):
     session = spark.newSession()
     leaksift.register(session, RulePack("own", [Rule("acme", r"acme_\d{9}", keywords=("acme",))]))
