@@ -10,7 +10,13 @@ and which is reached only if the document ends where it should.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leaksift.functions.sqltext import identifier
+
+# Left to its defaults, Spark's parser takes deep nesting, long numbers and long strings for damage.
+NO_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+
 _TAG = "s"
+_LONG_NAME = 10_000
 _END_MARK = "end_of_document"
 
 _STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
@@ -28,10 +34,12 @@ def object_members(document: Column, *names: str) -> Column:
 
     The last of a repeated name counts. Read the fields with the other functions of this module.
     """
-    tagged = F.regexp_replace(document, f'"({_STRING_CONTENT})"', f'"{_TAG}$1"')
+    tagged = F.regexp_replace(without_long_names(document), f'"({_STRING_CONTENT})"', f'"{_TAG}$1"')
+    # Spark can skip a container of any depth but not copy it, so each moves to a nameless member.
+    tagged = F.regexp_replace(tagged, r'"(?<!\\")(?=\s*+:\s*+[\[{])', '":true,""')
     wrapped = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_MARK}":true}}]'))
-    members = ", ".join(f"{_TAG}{name} string" for name in names)
-    parsed = F.from_json(wrapped, f"array<struct<{members}, {_END_MARK} boolean>>")
+    members = ", ".join(f"{identifier(_TAG + name)} string" for name in names)
+    parsed = F.from_json(wrapped, f"array<struct<{members}, {_END_MARK} boolean>>", NO_LIMITS)
 
     def if_complete(objects: Column) -> Column:
         record = F.struct(*(F.get(objects, 0)[_TAG + name].alias(name) for name in names))
@@ -40,6 +48,13 @@ def object_members(document: Column, *names: str) -> Column:
     return F.when(document.rlike(_ONLY_JSON_TOKENS), F.transform(F.array(parsed), if_complete)[0])
 
 
+def without_long_names(document: Column) -> Column:
+    """The document with its very long member names emptied, since no option lets Spark's parser past them."""
+    long_name = rf'"(?:[^"\\]|\\u.{{4}}|\\.){{{_LONG_NAME}}}+{_STRING_CONTENT}(")(?=\s*+:)'
+    shortened = F.regexp_replace(document, f'{long_name}|("{_STRING_CONTENT}")', "$1$1$2")
+    return F.when(F.octet_length(document) > _LONG_NAME, shortened).otherwise(document)
+
+
 def integer_value(member: Column) -> Column:
     """The member's value if it is an integer literal that fits 64 bits, else null."""
     return F.when(member.rlike(r"\A-?[0-9]+\z"), member.try_cast("bigint"))

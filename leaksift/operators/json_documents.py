@@ -1,17 +1,15 @@
-"""Scan JSON: feeds of records, documents of any shape, and the claims of web tokens."""
+"""Scan and scrub JSON: feeds of records, documents of any shape, and the claims of web tokens."""
 
-import json
 from collections.abc import Sequence
 from datetime import datetime
-from typing import NoReturn
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaksift.functions import decoding, matching, strict_json
-from leaksift.functions.columns import fingerprint, secret_findings
-from leaksift.functions.sqltext import apply, as_column
+from leaksift.functions import decoding, masking, matching, strict_json
+from leaksift.functions.columns import findings_of_each, fingerprint, pooled_secrets, secret_findings
+from leaksift.functions.json_nodes import json_nodes
+from leaksift.functions.sqltext import apply, as_column, let
 from leaksift.operators.rows import TEXT, computed_once, suspect_rows
 from leaksift.rules import BUILTIN, RulePack
 from leaksift.rules.builtin import JWT
@@ -65,17 +63,25 @@ def leaf_findings(df: DataFrame, document: Column | str, keys: Sequence[str], pa
 
     A member is scanned as ``name=value``, so that rules which need an assignment see one. Each row
     gets an array ``findings`` with the ``json_path`` (a JSON Pointer) of each, or null if the
-    document is not one strictly valid object or array.
+    document is not one strictly valid object or array. The names in a path are redacted with all
+    secrets of the document, those in names included.
     """
 
-    def findings_of(leaf: Column) -> Column:
-        found = secret_findings(leaf["text"], pack, _LEAF_FIELDS)
-        return F.transform(found, lambda finding: finding.withField("json_path", leaf["json_path"]))
+    def with_paths(nodes: str, found: str, pool: str) -> str:
+        escaped = f"replace(replace({masking.redact('node.name', pool)}, '~', '~0'), '/', '~1')"
+        enclosing = f"filter({nodes}, (node, node_no) -> node_no BETWEEN 1 AND leaf_no AND node.last >= leaf_no)"
+        fields = ", ".join(f"finding.{field} AS {field}" for field in _LEAF_FIELDS)
+        placed = let(
+            path=f"array_join(transform({enclosing}, node -> '/' || coalesce({escaped}, string(node.place))), '')",
+            result=f"transform(of_leaf, finding -> struct(path AS json_path, {fields}))",
+        )
+        return f"flatten(transform({found}, (of_leaf, leaf_no) -> IF(size(of_leaf) > 0, {placed}, array())))"
 
-    string_leaves = F.arrow_udf(_string_leaves, "array<struct<json_path string, text string>>")
-    found = F.flatten(F.transform("_leaves", findings_of))
-    walked = df.select(*keys, string_leaves(as_column(document).cast("binary")).alias("_leaves"))
-    return walked.select(*keys, computed_once(found).alias("findings"))
+    nodes = F.col("_nodes")
+    walked = df.select(*keys, json_nodes(as_column(document)).alias("_nodes"))
+    scanned = walked.withColumn("_found", computed_once(findings_of_each(_leaf_texts(nodes), pack, _LEAF_FIELDS)))
+    pool = F.when(F.size(F.flatten("_found")) > 0, _document_secrets(nodes, pack))
+    return scanned.select(*keys, computed_once(apply(with_paths, nodes, "_found", pool)).alias("findings"))
 
 
 def scan_json_leaves(
@@ -88,7 +94,53 @@ def scan_json_leaves(
     notable = leaf_findings(df, document, keys, pack).where(F.col("findings").isNull() | (F.size("findings") > 0))
     documents = store(notable.distinct(), f"{path}/documents")
     store(documents.where(F.col("findings").isNull()).select(*keys), f"{path}/unparsed")
-    return documents.select(*keys, F.inline("findings")).select(*keys, "json_path", *_LEAF_FIELDS)
+    return documents.select(*keys, F.inline("findings"))
+
+
+def scrub_json(df: DataFrame, document: str, pack: RulePack = BUILTIN) -> DataFrame:
+    """Mask a JSON document's secrets in every one of its string values and member names.
+
+    The secrets are those of the texts of :func:`leaf_findings` and of each name alone. The result is
+    strictly valid JSON without padding, with the same nesting, order, numbers, booleans and nulls. Of
+    members that came with one name only the last stays; those whose names become equal all stay. A
+    document that is not one strictly valid object or array becomes null.
+    """
+
+    def written(nodes: str, pool: str) -> str:
+        in_brackets = f"to_json(array({masking.redact('raw', pool)}))"
+        quoted = let(listed=in_brackets, result="substr(listed, 2, length(listed) - 2)")
+        node = let(
+            strings=f"transform(array(node.name, node.value), raw -> IF(raw IS NULL, NULL, {quoted}))",
+            result="concat_ws('', strings[0] || ':', strings[1], node.rest)",
+        )
+        return f"array_join(transform({nodes}, node -> {node}), '')"
+
+    nodes = F.col("_nodes")
+    scrubbed = apply(written, nodes, _document_secrets(nodes, pack))
+    return df.withColumn("_nodes", json_nodes(F.col(document))).withColumn(document, scrubbed).drop("_nodes")
+
+
+def publish_scrubbed_json(
+    df: DataFrame, document: str, keys: Sequence[str], path: str, pack: RulePack = BUILTIN
+) -> DataFrame:
+    """Store and return :func:`scrub_json` of the rows; those equal in ``keys`` count once.
+
+    They go to ``rows/outcome=published`` under ``path``. A document that cannot be parsed is withheld,
+    and its keys are listed in ``unparsed``.
+    """
+    scrubbed = scrub_json(df, document, pack).dropDuplicates(list(keys))
+    outcome = F.when(F.col(document).isNull(), "withheld").otherwise("published")
+    stored = store(scrubbed.withColumn("outcome", outcome), f"{path}/rows", "outcome")
+    store(stored.where("outcome = 'withheld'").select(*keys), f"{path}/unparsed")
+    return stored.where("outcome = 'published'").drop("outcome")
+
+
+def json_strings(df: DataFrame, document: str, keys: Sequence[str]) -> DataFrame:
+    """One row per string ``value`` of each document, with its ``leaf_index`` and its ``member_name``."""
+    walked = df.select(*keys, json_nodes(F.col(document), keep_repeated_names=True).alias("_nodes"))
+    strings = F.posexplode(F.filter("_nodes", lambda node: node["value"].isNotNull())).alias("leaf_index", "_node")
+    fields = F.col("_node.name").alias("member_name"), "_node.value"
+    return walked.select(*keys, strings).select(*keys, "leaf_index", *fields)
 
 
 def jwt_expiry(df: DataFrame, text: Column | str, row_id: str, as_of: datetime) -> DataFrame:
@@ -115,31 +167,10 @@ def jwt_expiry(df: DataFrame, text: Column | str, row_id: str, as_of: datetime)
     )
 
 
-def _string_leaves(documents: pa.Array) -> pa.Array:
-    """Spark has no function that walks JSON of unknown depth, so this one step is Python."""
-    leaves = pa.list_(pa.struct([("json_path", pa.string()), ("text", pa.string())]))
-    return pa.array(map(_walk, documents.to_pylist()), leaves, size=len(documents))
-
-
-def _walk(document: bytes | None) -> list[tuple[bytes, bytes]] | None:
-    try:
-        root = json.loads((document or b"").decode(), parse_int=float, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(root, dict | list):
-        return None
-    leaves, containers = [], [("", root)]
-    for pointer, container in containers:
-        is_object = isinstance(container, dict)
-        for name, value in container.items() if is_object else enumerate(container):
-            path = f"{pointer}/{name.replace('~', '~0').replace('/', '~1') if is_object else name}"
-            if isinstance(value, str):
-                text = f"{name}={value}" if is_object else value
-                leaves.append((path.encode(errors="replace"), text.encode(errors="replace")))
-            elif isinstance(value, dict | list):
-                containers.append((path, value))
-    return leaves
-
-
-def _reject_constant(name: str) -> NoReturn:
-    raise ValueError(f"{name} is not JSON")
+def _leaf_texts(nodes: Column) -> Column:
+    """Per node, the text to scan: ``name=value``, or an array element alone. It is null unless that is a string."""
+    return F.transform(nodes, lambda node: F.coalesce(F.concat(node["name"], F.lit("="), node["value"]), node["value"]))
+
+
+def _document_secrets(nodes: Column, pack: RulePack) -> Column:
+    return pooled_secrets(F.array_union(_leaf_texts(nodes), nodes["name"]), pack)

@@ -1,4 +1,4 @@
-"""Jobs that find secrets which a plain scan misses."""
+"""Jobs that find, or mask, secrets which a plain scan misses."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,17 @@ from leaksift.sources.tables import read_for_scan, read_table
 
 def scan_json_leaves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scan the strings inside JSON configurations, and list the changes that cannot be parsed."""
-    changes = _config_contents(spark, data_dir).where(F.col("blob_format").rlike(r"(?i)\Ajson\z"))
+    changes = _json_contents(spark, data_dir)
     return json_documents.scan_json_leaves(changes, "body", ["change_id"], output or new_folder(spark, "json-leaves"))
 
 
+def scrub_json_configs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the JSON configurations with their secrets masked, and return that copy's string values."""
+    path = output or new_folder(spark, "scrubbed-configs")
+    published = json_documents.publish_scrubbed_json(_json_contents(spark, data_dir), "body", ["change_id"], path)
+    return json_documents.json_strings(published, "body", ["change_id"]).withColumnRenamed("value", "scrubbed")
+
+
 def scan_html_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each web page's findings before and after undoing HTML escapes."""
     return encoded.scan_html(read_for_scan(spark, data_dir, "pages"), "html", ["page_id"])
@@ -46,3 +53,7 @@ def discover_token_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _config_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_scan(spark, data_dir, "config_blobs").where(~F.col("is_deleted"))
+
+
+def _json_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _config_contents(spark, data_dir).where(F.col("blob_format").rlike(r"(?i)\Ajson\z"))

@@ -1,20 +1,14 @@
-WITH RECURSIVE valid AS MATERIALIZED (
-    SELECT DISTINCT change_id, body FROM config_blobs
-    WHERE NOT is_deleted AND lower(blob_format) = 'json' AND $is_strict_json(body)
-),
-nodes AS (
-    SELECT change_id, '' AS json_path, NULL::VARCHAR AS name, body::JSON AS node FROM valid
-    UNION ALL
-    SELECT change_id,
-        json_path || '/' || coalesce(replace(replace(child.name, '~', '~0'), '/', '~1'), child.place::VARCHAR) AS path,
-        any_value(child.name),
-        arg_max(child.value, child.place)
-    FROM (SELECT change_id, json_path, unnest($json_members(node)) AS child FROM nodes)
-    GROUP BY change_id, path
+WITH nodes AS MATERIALIZED $json_nodes(),
+steps AS (
+    SELECT change_id, places AS way,
+        coalesce(replace(replace(safe_name, '~', '~0'), '/', '~1'), places[-1]::VARCHAR) AS step
+    FROM nodes
 ),
 texts AS (
-    SELECT change_id, json_path, concat(name || '=', node ->> '$') AS text
-    FROM nodes
-    WHERE json_type(node) = 'VARCHAR' AND json_path != ''
+    SELECT change_id, '/' || string_agg(step, '/' ORDER BY way) AS json_path, concat(name || '=', value) AS text
+    FROM (SELECT *, unnest([places[:depth] FOR depth IN generate_series(1, len(places))]) AS way FROM nodes)
+    JOIN steps USING (change_id, way)
+    WHERE value IS NOT NULL
+    GROUP BY change_id, places, name, value
 )
 SELECT change_id, json_path, rule_id, match_redacted, confidence FROM $findings()

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from leaksift.functions import strict_json
+from leaksift.functions.sqltext import identifier
+
 # CSV as in RFC 4180: a header, doubled quotes, and line ends and padding kept inside quoted values.
 _CSV = {
     "header": "true",
@@ -28,7 +31,8 @@ def read_export(spark: SparkSession, path: str, file_format: str, schema: Struct
     """Read a folder with a declared schema, making sure that column ``text`` can be scanned.
 
     Spark fills a column that the files lack, or a record that it cannot parse, with nulls, and a
-    scan would then report them as clean. Both are errors here. The messages quote no data.
+    scan would then report them as clean. Both are errors here, and so is a value that is not text. The
+    messages quote no data.
     """
     if file_format not in FORMATS:
         raise ValueError(f"unknown format {file_format!r}; choose from {FORMATS}")
@@ -39,13 +43,15 @@ def read_export(spark: SparkSession, path: str, file_format: str, schema: Struct
     if file_format == "parquet":
         _require_text(spark.read.parquet(path).schema, text, path)
         return spark.read.schema(schema).parquet(path)
-    options = _checked_csv_options(spark, path, schema) if file_format == "csv" else {}
-    if file_format == "json":
-        _require_json_member(spark, path, text)
     with_unparsed = StructType([*schema.fields, StructField(_UNPARSED, StringType())])
-    records = spark.read.load(path, file_format, with_unparsed, columnNameOfCorruptRecord=_UNPARSED, **options)
+    if file_format == "json":
+        records = _json_records(spark, path, with_unparsed, text)
+    else:
+        options = _checked_csv_options(spark, path, schema)
+        records = spark.read.load(path, "csv", with_unparsed, columnNameOfCorruptRecord=_UNPARSED, **options)
     failure = F.raise_error(F.concat(F.lit("a record does not fit the schema in "), F.col("_metadata.file_path")))
-    return records.withColumn(text, F.when(F.col(_UNPARSED).isNull(), F.col(text)).otherwise(failure)).drop(_UNPARSED)
+    checked = records.withColumn(text, F.when(F.col(_UNPARSED).isNull(), F.col(text)).otherwise(failure))
+    return checked.select(*map(identifier, schema.names))
 
 
 def _require_text(schema: StructType, text: str, where: str) -> None:
@@ -55,10 +61,27 @@ def _require_text(schema: StructType, text: str, where: str) -> None:
         raise TypeError(f"column {text!r} in {where} is {schema[text].dataType.simpleString()}, not text")
 
 
-def _require_json_member(spark: SparkSession, path: str, member: str) -> None:
-    lines = spark.read.text(path)
-    if lines.where(F.array_contains(F.json_object_keys("value"), member)).isEmpty() and not lines.isEmpty():
-        raise ValueError(f"column {member!r} is missing from {path}")
+def _json_records(spark: SparkSession, path: str, schema: StructType, text: str) -> DataFrame:
+    """Spark reads any JSON value into a string column, so the type of ``text`` is checked on the raw line.
+
+    The first value that is not null is checked at once, and the others as they are read.
+    """
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    member = strict_json.object_members(F.col("value"), text)[text]
+    values = lines.select(F.explode(F.array(member)).alias("member")).dropna()
+    if first := values.select(strict_json.is_text_or_absent(F.col("member"))).first():
+        if not first[0]:
+            raise TypeError(f"column {text!r} in {path} is not text")
+    elif lines.where(F.array_contains(F.json_object_keys("value"), text)).isEmpty() and not lines.isEmpty():
+        raise ValueError(f"column {text!r} is missing from {path}")
+
+    options = {**strict_json.NO_LIMITS, "columnNameOfCorruptRecord": _UNPARSED}
+    record = F.from_json(strict_json.without_long_names(F.col("value")), schema, options)
+    parsed = lines.select("value", "_metadata", F.explode(F.array(record)).alias("record"))
+    may_be_other_type = F.col("record")[text].rlike(r"\A(?:[-0-9\[{]|true\z|false\z)")
+    mistyped = F.when(may_be_other_type, F.when(~strict_json.is_text_or_absent(member), "not text"))
+    flagged = F.col("record").withField(_UNPARSED, F.coalesce(F.col("record")[_UNPARSED], mistyped))
+    return parsed.withColumn("record", flagged).select("record.*", "_metadata")
 
 
 def _checked_csv_options(spark: SparkSession, path: str, schema: StructType) -> dict[str, str]:
