@@ -12,8 +12,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaksift.operators.skew import join_per_key
+
 BITS_PER_ITEM = 20
-MAX_BROADCAST_BLOCKS = 2_000_000
+# 50 million items at full accuracy, in 128 MB of bits.
+MAX_BROADCAST_BLOCKS = 4_000_000
 
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _BLOCK_BITS = 64 * len(_WORDS)
@@ -60,6 +63,27 @@ class BloomFilter:
         )
 
 
+def join_few(
+    rows: DataFrame,
+    few: DataFrame,
+    key: str,
+    n_keys: int,
+    keep_others: bool = False,
+    max_blocks: int = MAX_BROADCAST_BLOCKS,
+) -> DataFrame:
+    """Join many ``rows`` to a table that matches ``few`` of them, and leave the others out of the shuffle.
+
+    A broadcast filter of the about ``n_keys`` keys of ``few`` screens the rows where they are read. Its
+    size stops at ``max_blocks``; with more keys than that suits, more strangers reach the join, and the
+    result is the same. ``keep_others`` makes it a left join, for which ``rows`` is read twice.
+    """
+    screened = BloomFilter.build(few, key, min(blocks_for(n_keys), max_blocks)).probe(rows, key, "_is_likely")
+    joined = join_per_key(screened.where("_is_likely"), few, key, "left" if keep_others else "inner")
+    if keep_others:
+        joined = joined.unionByName(screened.where("NOT _is_likely"), allowMissingColumns=True)
+    return joined.drop("_is_likely")
+
+
 def _block_no(item: str, n_blocks: int) -> Column:
     return F.pmod(F.xxhash64(item), F.lit(n_blocks)).cast("int")
 

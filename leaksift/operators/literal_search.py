@@ -5,19 +5,21 @@ as that stride, so wherever it occurs, one of them falls on a sample. A hit prop
 text, and the cut is an occurrence if its SHA-256 is a value's fingerprint.
 
 Values that share a gram share its few distinct cuts, so a common prefix never pairs each of them
-with each text. Neither the values nor the cuts are shuffled or stored in the clear.
+with each text. Neither the values nor the cuts are shuffled or stored in the clear. Samples and texts
+are screened by Bloom filters where they are read, so only a text with a proposed cut enters a join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaksift.functions.columns import fingerprint
+from leaksift.functions.columns import fingerprint, secret_findings
 from leaksift.functions.sqltext import constant
-from leaksift.operators import bloom
+from leaksift.operators.bloom import join_few
 from leaksift.operators.rows import TEXT, with_text
-from leaksift.operators.skew import join_per_key
+from leaksift.rules import RulePack
 from leaksift.sources.folders import scratch_folder
 from leaksift.sources.storage import materialize, store_observed
 
@@ -26,8 +28,6 @@ from leaksift.sources.storage import materialize, store_observed
 _TIERS = [{"gram": 1, "stride": 1}, {"gram": 4, "stride": 1}, {"gram": 6, "stride": 4}, {"gram": 13, "stride": 8}]
 _TIER_TYPE = "array<struct<gram int, stride int>>"
 
-MAX_BROADCAST_PROBES = 3_000_000
-
 
 def find_literals(
     df: DataFrame,
@@ -35,49 +35,67 @@ def find_literals(
     keys: Sequence[str],
     values: DataFrame,
     value: str,
-    max_broadcast_probes: int = MAX_BROADCAST_PROBES,
+    packs: Mapping[str, RulePack] | None = None,
 ) -> DataFrame:
-    """One row per distinct ``keys`` and ``fingerprint`` of a value that occurs in that row's text.
+    """One row per distinct ``keys`` and ``fingerprint`` of :func:`literal_occurrences`."""
+    with literal_occurrences(df, text, keys, values, value, packs) as occurrences:
+        return materialize(occurrences.drop("start", "stop").distinct())
+
 
-    The first key identifies the text and must not be null. Null and empty values are ignored.
+@contextmanager
+def literal_occurrences(
+    df: DataFrame,
+    text: Column | str,
+    keys: Sequence[str],
+    values: DataFrame,
+    value: str,
+    packs: Mapping[str, RulePack] | None = None,
+) -> Iterator[DataFrame]:
+    """Every occurrence of a value: its row's ``keys``, its ``fingerprint``, and ``start`` and ``stop`` in bytes.
 
-    If the values' grams are few enough to broadcast, the texts stay where they are read. The index
-    is removed once the result is stored, since the hash of a short gram could be guessed.
+    Each of ``packs`` adds a column, which says whether it finds exactly that value in that text. Null
+    and empty values are ignored. The rows can be read only within the ``with`` block: the index is
+    removed after it, since the hash of a short gram could be guessed.
     """
-    texts = with_text(df, text, keys).select(*keys, F.col(TEXT).cast("binary").alias("_utf8"))
-    with scratch_folder(df.sparkSession, "literal-index") as path:
+    rows = df.withColumn("_row_hash", F.xxhash64(*keys))
+    texts = with_text(rows, text, ["_row_hash"]).select("_row_hash", F.col(TEXT).cast("binary").alias("_utf8"))
+    with scratch_folder(df.sparkSession, "literal-search") as folder:
         index, seen = store_observed(
-            _index(values, value), path, tiers=F.collect_set("tier"), n_probes=F.sum("tier.stride")
+            _index(values, value), f"{folder}/index", tiers=F.collect_set("tier"), n_probes=F.sum("tier.stride")
+        )
+        samples = _samples(texts, [tier.asDict() for tier in sorted(seen["tiers"])]).drop("_utf8", "_tier")
+        start = F.col("_sampled_at") - F.col("_offset")
+        proposed = (
+            join_few(samples, _probes(index), "_gram_hash", seen["n_probes"] or 0)
+            .groupBy("_row_hash")
+            .agg(F.collect_set(F.struct(start.alias("start"), (start + F.col("_length")).alias("stop"))).alias("_cuts"))
         )
-        samples = _samples(texts, [tier.asDict() for tier in sorted(seen["tiers"])])
-        n_probes = seen["n_probes"] or 0
-        if n_probes <= max_broadcast_probes:
-            cuts = _cuts_by_broadcast(samples, _probes(index), keys)
-        else:
-            cuts = _cuts_by_shuffle(texts, samples, _probes(index), n_probes, keys)
-        return materialize(cuts.distinct().join(index, "fingerprint", "semi").select(*keys, "fingerprint"))
+        proposed, seen = store_observed(proposed, f"{folder}/cuts", n_rows=F.count("*"))
+        candidates = with_text(join_few(rows, proposed, "_row_hash", seen["n_rows"]), text, [*keys, "_cuts"])
+        cuts = candidates.select(*keys, F.inline(_hashed_cuts(packs or {})))
+        yield cuts.join(index, "fingerprint", "semi").select(*cuts.columns)
 
 
-def _cuts_by_broadcast(samples: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cut = _cut_fingerprint(F.col("_sampled_at") - F.col("_offset"), F.col("_length"))
-    return samples.join(F.broadcast(probes), "_gram_hash").select(*keys, cut.alias("fingerprint"))
+def _hashed_cuts(packs: Mapping[str, RulePack]) -> Column:
+    """The cuts that lie within the text, with their fingerprints and whether each pack finds them."""
+    found = (
+        F.array_distinct(secret_findings(TEXT, pack, ["fingerprint"])["fingerprint"]).alias(name)
+        for name, pack in packs.items()
+    )
 
+    def hashed(row: Column) -> Column:
+        def with_hash(cut: Column) -> Column:
+            content = F.substring(row["_utf8"], cut["start"] + 1, cut["stop"] - cut["start"])
+            return cut.withField("fingerprint", F.sha2(content, 256))
 
-def _cuts_by_shuffle(
-    texts: DataFrame, samples: DataFrame, probes: DataFrame, n_probes: int, keys: Sequence[str]
-) -> DataFrame:
-    """A Bloom filter of bounded size thins the samples out first, and each text meets its cuts just once."""
-    screen = bloom.BloomFilter.build(probes, "_gram_hash", min(bloom.blocks_for(n_probes), bloom.MAX_BROADCAST_BLOCKS))
-    cut = F.struct((F.col("_sampled_at") - F.col("_offset")).alias("start"), "_length")
-    proposed = (
-        screen.probe(samples.select(keys[0], "_sampled_at", "_gram_hash"), "_gram_hash", "_is_likely")
-        .where("_is_likely")
-        .join(probes.hint("merge"), "_gram_hash")
-        .groupBy(keys[0])
-        .agg(F.collect_set(cut).alias("_cuts"))
-    )
-    hashed = F.transform("_cuts", lambda each: _cut_fingerprint(each["start"], each["_length"]))
-    return join_per_key(texts, proposed, keys[0]).select(*keys, F.explode(hashed).alias("fingerprint"))
+        def with_verdicts(cut: Column) -> Column:
+            verdicts = (F.array_contains(row[name], cut["fingerprint"]).alias(name) for name in packs)
+            return F.struct(*(cut[field].alias(field) for field in ("fingerprint", "start", "stop")), *verdicts)
+
+        within = F.filter("_cuts", lambda cut: (cut["start"] >= 0) & (cut["stop"] <= F.length(row["_utf8"])))
+        return F.transform(F.transform(within, with_hash), with_verdicts)
+
+    return F.transform(F.array(F.struct(F.col(TEXT).cast("binary").alias("_utf8"), *found)), hashed)[0]
 
 
 def _index(values: DataFrame, value: str) -> DataFrame:
@@ -115,8 +133,3 @@ def _samples(texts: DataFrame, tiers: list[dict]) -> DataFrame:
 
 def _gram_hash(offset: Column, length: Column) -> Column:
     return F.xxhash64(F.substring("_utf8", offset + 1, length))
-
-
-def _cut_fingerprint(start: Column, length: Column) -> Column:
-    """A cut that overhangs the text is still some part of it, so it can never be a false match."""
-    return F.sha2(F.substring("_utf8", start + 1, length), 256)

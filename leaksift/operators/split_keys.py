@@ -2,26 +2,26 @@
 
 The answer is that of scanning each stream's messages joined by line feeds, but no stream is ever
 joined or held by one task. Each line is reduced to what it does to one bit of state, whether a key
-is open, and that bit is carried down the ordered lines. Only the lines of split keys are read again.
+is open, and that bit is carried down the ordered lines. Only the lines of split keys are read again,
+and no other message enters a shuffle.
 """
 
 import hashlib
 from collections.abc import Iterator
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaksift.operators.bloom import join_few
 from leaksift.operators.ordering import Ordered
-from leaksift.operators.skew import join_per_key
 from leaksift.rules.builtin import KEY_FOOTER, KEY_HEADER, PRIVATE_KEY
 from leaksift.sources.storage import materialize
 
 _MARKER = "PRIVATE KEY"
 _KEY_SCHEMA = "stream_id bigint, first_log_id bigint, last_log_id bigint, n_rows bigint, fingerprint string"
-_KEYS_PER_BATCH = 10_000
 
 
 def scan_split_private_keys(logs: DataFrame) -> DataFrame:
@@ -32,10 +32,11 @@ def scan_split_private_keys(logs: DataFrame) -> DataFrame:
     """
     logs = logs.where(F.col("message").isNotNull())
     parts = materialize(_key_parts(_with_open_key(_candidate_lines(logs))))
-    pieces = logs.select("log_id", "message").join(parts, "log_id")
-    piece = F.substring("message", F.col("start"), F.coalesce("length", F.length("message"))).cast("binary")
+    pieces = join_few(logs.select("log_id", "message"), parts, "log_id", parts.count())
+    joint = F.when(F.col("log_id") == F.col("first_log_id"), "").otherwise("\n")
+    piece = F.concat(joint, F.substring("message", F.col("start"), F.coalesce("length", F.length("message"))))
     return (
-        pieces.select("stream_id", "first_log_id", "line_no", "log_id", piece.alias("piece"))
+        pieces.select("stream_id", "first_log_id", "line_no", "log_id", piece.cast("binary").alias("piece"))
         .distinct()
         .repartition("first_log_id")
         .sortWithinPartitions("first_log_id", "line_no", "log_id")
@@ -46,7 +47,7 @@ def scan_split_private_keys(logs: DataFrame) -> DataFrame:
 def _candidate_lines(logs: DataFrame) -> DataFrame:
     """The lines from each stream's first unclosed header to its last footer, without their text."""
     place = F.struct("line_no", "log_id")
-    bounds = (
+    bounds = materialize(
         _measured(logs.where(F.col("message").contains(_MARKER)))
         .groupBy("stream_id")
         .agg(
@@ -56,7 +57,7 @@ def _candidate_lines(logs: DataFrame) -> DataFrame:
         .where(F.col("first") < F.col("last"))
     )
     return (
-        join_per_key(_measured(logs), bounds, "stream_id")
+        join_few(_measured(logs), bounds, "stream_id", bounds.count())
         .where(place.between(F.col("first"), F.col("last")))
         .withColumns({"is_first": place == F.col("first"), "is_last": place == F.col("last")})
         .drop("first", "last")
@@ -120,21 +121,24 @@ def _key_parts(lines: DataFrame) -> DataFrame:
 
 
 def _hash_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash each key piece by piece. ``sha2`` would need it as one value, and a key has no size limit."""
-    pieces = (piece for batch in batches for piece in batch.to_pylist())
-    keys = (_hash_key(group) for _, group in groupby(pieces, itemgetter("first_log_id")))
-    for some_keys in batched(keys, _KEYS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(some_keys)
-
-
-def _hash_key(pieces: Iterator[dict]) -> dict:
-    digest = hashlib.sha256()
-    for n_rows, last in enumerate(pieces, start=1):
-        digest.update(last["piece"] if n_rows == 1 else b"\n" + last["piece"])
-    return {
-        "stream_id": last["stream_id"],
-        "first_log_id": last["first_log_id"],
-        "last_log_id": last["log_id"],
-        "n_rows": n_rows,
-        "fingerprint": digest.hexdigest(),
-    }
+    """Hash each key straight from the Arrow buffers. ``sha2`` needs one value, and a key has no size limit."""
+    keys: list[dict] = []
+
+    def finished(whole: list[dict]) -> Iterator[pa.RecordBatch]:
+        if whole:
+            yield pa.RecordBatch.from_pylist([key | {"fingerprint": key["fingerprint"].hexdigest()} for key in whole])
+
+    for batch in batches:
+        stream_ids, firsts, log_ids = (batch[name].to_numpy() for name in ("stream_id", "first_log_id", "log_id"))
+        pieces = batch["piece"].cast(pa.large_binary())
+        _, offsets, content = pieces.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[pieces.offset :]
+        for start, stop in pairwise([0, *np.flatnonzero(firsts[1:] != firsts[:-1]) + 1, len(firsts)]):
+            if not keys or keys[-1]["first_log_id"] != firsts[start]:
+                ids = {"stream_id": stream_ids[start], "first_log_id": firsts[start], "last_log_id": None}
+                keys.append(ids | {"n_rows": 0, "fingerprint": hashlib.sha256()})
+            keys[-1]["fingerprint"].update(memoryview(content)[offsets[start] : offsets[stop]])
+            keys[-1].update(last_log_id=log_ids[stop - 1], n_rows=keys[-1]["n_rows"] + stop - start)
+        yield from finished(keys[:-1])
+        del keys[:-1]
+    yield from finished(keys)

@@ -14,7 +14,6 @@ from leaksift.operators.bloom import BloomFilter, blocks_for
 from leaksift.operators.graph import shortest_hops
 from leaksift.operators.literal_search import find_literals
 from leaksift.operators.ordering import exact_median
-from leaksift.operators.scan import scan_distinct
 from leaksift.operators.skew import join_per_key
 from leaksift.rules import BUILTIN, RulePack
 from leaksift.sources.storage import materialize
@@ -28,6 +27,13 @@ def fingerprinted(vault: DataFrame, *columns: str) -> DataFrame:
     return vault.where(F.col("secret_value") != "").select(fingerprint("secret_value").alias("fingerprint"), *columns)
 
 
+def values_to_hide(vault: DataFrame) -> DataFrame:
+    """Every current and previous value that is long enough to search for, without outer white space."""
+    values = vault.select(F.explode(F.array("secret_value", "previous_value")).alias("value"))
+    trimmed = values.select(F.btrim("value", F.lit(" \t\n\x0b\x0c\r")).alias("value"))
+    return trimmed.where(F.length("value") >= MIN_SEARCHED_LENGTH)
+
+
 def vault_value_search(
     df: DataFrame, text: Column | str, row_id: str, vault: DataFrame, pack: RulePack = BUILTIN
 ) -> DataFrame:
@@ -81,19 +87,22 @@ def vault_exposure(vault: DataFrame, sightings: DataFrame, repos: DataFrame, cou
 def revocation_lag(vault: DataFrame, sightings: DataFrame) -> DataFrame:
     """Per team: its leaked credentials by when they were revoked, and the median wait after the first leak.
 
-    ``sightings`` has ``fingerprint`` and ``seen_at``; those without a time are ignored. A credential
-    that was revoked by the time it first leaked did no harm, and does not count towards the median.
+    ``sightings`` has ``fingerprint`` and ``seen_at``. A credential that was revoked by the time it first
+    leaked did no harm, and does not count towards the median. Nor does one seen only without a time, as
+    in a file: it counts as leaked, and as unrevoked or else in ``n_revoked_undated``.
     """
-    first_leaks = sightings.dropna(subset="seen_at").groupBy("fingerprint").agg(F.min("seen_at").alias("leaked_at"))
+    first_leaks = sightings.groupBy("fingerprint").agg(F.min("seen_at").alias("leaked_at"))
     entries = fingerprinted(vault, "team", "revoked_at")
     seconds = (F.unix_micros("revoked_at") - F.unix_micros("leaked_at")) / 1e6
-    leaked = materialize(join_per_key(entries, first_leaks, "fingerprint").select("team", seconds.alias("lag")))
-    lag = F.col("lag")
+    leaks = join_per_key(entries, first_leaks, "fingerprint")
+    leaked = materialize(leaks.select("team", F.isnotnull("revoked_at").alias("is_revoked"), seconds.alias("lag")))
+    lag, is_revoked = F.col("lag"), F.col("is_revoked")
     counts = leaked.groupBy("team").agg(
         F.count("*").alias("n_leaked"),
-        F.count_if(lag.isNull()).alias("n_unrevoked"),
+        F.count_if(~is_revoked).alias("n_unrevoked"),
         F.count_if(lag <= 0).alias("n_revoked_before"),
         F.count_if(lag > 0).alias("n_revoked_after"),
+        F.count_if(is_revoked & lag.isNull()).alias("n_revoked_undated"),
     )
     medians = exact_median(leaked.where(lag > 0), ["team"], "lag").toDF("owner", "n_values", "median_lag_seconds")
     return counts.join(medians, F.col("team").eqNullSafe(F.col("owner")), "left").drop("owner", "n_values")
@@ -140,15 +149,4 @@ def _with_detections(
 ) -> DataFrame:
     """One row per text and vault value in it, with a column per pack: whether it finds exactly that value there."""
     searched = vault.where(F.length("secret_value") >= MIN_SEARCHED_LENGTH)
-    evidence = find_literals(df, text, [row_id], searched, "secret_value").withColumn("pack", F.lit(None))
-    for name, pack in packs.items():
-        evidence = evidence.unionByName(scan_distinct(df, text, [row_id], pack).withColumn("pack", F.lit(name)))
-    return (
-        evidence.groupBy(row_id, "fingerprint")
-        .agg(
-            F.bool_or(F.col("pack").isNull()).alias("is_vault_value"),
-            *(F.bool_or(F.col("pack").eqNullSafe(name)).alias(name) for name in packs),
-        )
-        .where("is_vault_value")
-        .drop("is_vault_value")
-    )
+    return find_literals(df, text, [row_id], searched, "secret_value", packs)

@@ -75,6 +75,20 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def n_rows_shuffled_with(df: DataFrame, column: str) -> int:
+    """Run a query, and count the rows that pass through an exchange while they carry a column."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        carries = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _columns(schema: pa.Schema) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split(",")[0]) for field in schema]
 

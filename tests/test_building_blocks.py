@@ -7,12 +7,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from leaksift.operators.bloom import BloomFilter, blocks_for
+from leaksift.operators.bloom import BloomFilter, blocks_for, join_few
 from leaksift.operators.graph import connected_components, shortest_hops
-from leaksift.operators.literal_search import MAX_BROADCAST_PROBES, find_literals
+from leaksift.operators.literal_search import find_literals, literal_occurrences
 from leaksift.operators.ordering import Ordered, exact_median
 from tests.support import model
-from tests.support.frames import assert_rows, frame, texts
+from tests.support.frames import assert_rows, frame, n_rows_shuffled_with, texts
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -53,16 +53,29 @@ def test_connected_components_of_chains_hubs_and_loners(spark):
     )
 
 
-@pytest.mark.parametrize("edges_per_block", [1, 100])
-def test_shortest_hops_take_the_shorter_way_and_end_on_cycles(spark, edges_per_block):
+def test_shortest_hops_take_the_shorter_way_and_end_on_cycles(spark):
     edges = [(2, 5), (1, 5), (1, 5), (5, 6), (6, 5), (6, 7), (2, 7), (7, 1), (6, 0), (0, 0), (8, 9), (9, 1)]
     starts = frame(spark, [(1,), (2,), (3,)], "node bigint")
-    reached = shortest_hops(frame(spark, edges, "via bigint, node bigint"), starts, edges_per_block)
+    reached = shortest_hops(frame(spark, edges, "via bigint, node bigint"), starts)
     assert_rows(reached, [(1, 0), (2, 0), (3, 0), (5, 1), (7, 1), (6, 2), (0, 3)])
 
 
-@pytest.mark.parametrize("max_broadcast_probes", [MAX_BROADCAST_PROBES, 0], ids=["broadcast", "shuffled"])
-def test_literal_search_agrees_with_brute_force(spark, max_broadcast_probes):
+def test_shortest_hops_follow_a_long_chain_without_python(spark, monkeypatch):
+    chain = frame(spark, [(node, (node + 1) % 25) for node in range(25)], "via bigint, node bigint")
+    monkeypatch.setattr("pyspark.sql.udf.UserDefinedFunction.__init__", None)
+    assert_rows(shortest_hops(chain, frame(spark, [(0,)], "node bigint")), [(node, node) for node in range(25)])
+
+
+@pytest.mark.parametrize(("max_blocks", "most_shuffled"), [(1000, 320), (1, 20_001)], ids=["roomy", "saturated"])
+def test_joining_few_shuffles_only_likely_rows_and_loses_none(spark, max_blocks, most_shuffled):
+    records = [(key, str(key)) for key in [None, *range(20_000)]]
+    few = frame(spark, [(key, -key) for key in range(300)], "id bigint, mark bigint")
+    joined = join_few(frame(spark, records, "id bigint, text string"), few, "id", 300, True, max_blocks)
+    assert 300 <= n_rows_shuffled_with(joined, "text") <= most_shuffled
+    assert_rows(joined, [(key, text, -key if key in range(300) else None) for key, text in records])
+
+
+def test_literal_search_agrees_with_brute_force(spark):
     rng = random.Random(9)
     haystacks = ["".join(rng.choices("aab.é\n🔑", k=rng.randrange(90))) for _ in range(150)]
     needles = [text[rng.randrange(30) :][: rng.randrange(60)] for text in haystacks * 2] + ["a" * 200, "absent", None]
@@ -73,18 +86,24 @@ def test_literal_search_agrees_with_brute_force(spark, max_broadcast_probes):
         if needle and needle in text
     }
     df = texts(spark, [*haystacks, None])
-    found = find_literals(df.union(df), "text", ["id"], texts(spark, needles), "text", max_broadcast_probes)
+    found = find_literals(df.union(df), "text", ["id"], texts(spark, needles), "text")
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize("max_broadcast_probes", [MAX_BROADCAST_PROBES, 0], ids=["broadcast", "shuffled"])
-def test_literal_search_reads_a_long_text_to_its_end(spark, max_broadcast_probes):
+def test_literal_search_reads_a_long_text_to_its_end(spark):
     needles = ["short one", "a needle of more than twenty bytes"]
     df = texts(spark, ["var é=1;" * 400_000 + "".join(needles)])
-    found = find_literals(df, "text", ["id"], texts(spark, needles), "text", max_broadcast_probes)
+    found = find_literals(df, "text", ["id"], texts(spark, needles), "text")
     assert_rows(found, [(0, model.fingerprint(needle)) for needle in needles])
 
 
+def test_literal_search_shuffles_only_the_texts_with_a_candidate(spark):
+    df = texts(spark, ["é needle-in-hay", *(f"nothing but hay, bale {no}" for no in range(1000))])
+    with literal_occurrences(df, "text", ["id"], texts(spark, ["needle-in-hay"]), "text") as found:
+        assert n_rows_shuffled_with(found, "text") == 1
+        assert_rows(found, [(0, model.fingerprint("needle-in-hay"), 3, 16)])
+
+
 def test_literal_search_without_values_finds_nothing(spark):
     assert_rows(find_literals(texts(spark, ["abc"]), "text", ["id"], texts(spark, [None, ""]), "text"), [])
 

@@ -19,7 +19,7 @@ from leaksift.operators.split_keys import scan_split_private_keys
 from leaksift.operators.unknown_tokens import discover_token_prefixes, high_entropy_tokens
 from leaksift.rules.builtin import PRIVATE_KEY
 from tests.support import model
-from tests.support.frames import assert_rows, at, rows, stored_text, table, texts
+from tests.support.frames import assert_rows, at, n_rows_shuffled_with, rows, stored_text, table, texts
 from tests.support.samples import AWS, FOOTER, GITHUB, HEADER, RANDOM, jumbled_texts
 
 
@@ -115,6 +115,22 @@ def test_feed_verdicts_agree_with_a_strict_parser(spark):
     assert_rows(verdicts, [(payload, *expected_verdict(payload)) for payload in payloads])
 
 
+def test_no_depth_or_length_hides_a_record(spark):
+    deep, digits, name = "[" * 20_000 + "]" * 20_000, "9" * 1200, "n\\u00e9" * 30_000
+    verdicts = {
+        f'"id": 1, "more": {deep}': "flagged",
+        f'"id": 1, "more": [{digits}.5]': "flagged",
+        f'"id": 1, "{name}": {{"{name}": "{name}"}}': "flagged",
+        f'"id": 1, "text": "{"x" * 21_000_000} {AWS}"': "flagged",
+        f'"id": {digits}': "invalid",
+        f'"id": 1, "text": {deep}': "invalid",
+        f'"id": 1, "more": {deep}]': "malformed",
+    }
+    payloads = texts(spark, [f'{{"text": "{AWS}", {members}}}' for members in verdicts])
+    judged = json_documents.judge_feed(payloads, "text", ["id"])
+    assert_rows(judged.select("id", "status"), enumerate(verdicts.values()))
+
+
 def test_ingesting_a_feed_quarantines_bad_lines_without_their_payload(spark, tmp_path):
     payloads = [f'{{"id": 7, "text": "{AWS}"}}', f'{{"text": "{AWS}"}}', f'{{"text": "{AWS}']
     json_documents.ingest_feed(texts(spark, payloads), "text", ["id"], str(tmp_path))
@@ -130,11 +146,36 @@ def test_json_leaves_at_any_depth(spark, tmp_path):
         f'{{"a": "{AWS}", "a": "replaced", "b": "{{\\"c\\": \\"{AWS}\\"}}"}}',
         "{}",
         *(f'"{AWS}"', f'["{AWS}", NaN]', f'["{AWS}"] []', None),
+        *('{"]": [' * 20_000 + inside + "]}" * 20_000 for inside in (f'1e5, "{AWS}"', "NaN", "[", "]", '"', "[] []")),
+        json.dumps({f"a/{AWS}": {RANDOM: {"token": RANDOM}}}),
     ]
     df = texts(spark, documents)
     found = json_documents.scan_json_leaves(df.union(df), "text", ["id"], str(tmp_path))
-    assert_rows(found.select("id", "json_path"), [(0, "/a~1b/2/~0/api_key"), (0, "//1"), (1, "/0" * 1500), (2, "/b")])
-    assert_rows(spark.read.parquet(str(tmp_path / "unparsed")), [(4,), (5,), (6,), (7,)])
+    expected = [(0, "/a~1b/2/~0/api_key"), (0, "//1"), (1, "/0" * 1500), (2, "/b"), (8, "/]/0" * 19_999 + "/]/1")]
+    assert_rows(found.select("id", "json_path"), [*expected, (14, f"/a~1{model.mask(AWS)}/{model.mask(RANDOM)}/token")])
+    assert_rows(spark.read.parquet(str(tmp_path / "unparsed")), [(no,) for no in (4, 5, 6, 7, 9, 10, 11, 12, 13)])
+    assert AWS not in stored_text(tmp_path)
+
+
+def test_scrubbed_json_keeps_its_shape_and_hides_escaped_secrets(spark, tmp_path):
+    twin, masked, hidden = AWS.replace("EXAMPLE", "ELPMAXE"), model.mask(AWS), model.mask(RANDOM)
+    scrubbed = {
+        f'{{"a": "{GITHUB}", "n": [1.50, -0, 1E+400, true, null, {{}}, []], "a": "\\u0041{AWS[1:]} \\"é\\n"}}': (
+            f'{{"n":[1.50,-0,1E+400,true,null,{{}},[]],"a":"{masked} \\"é\\n"}}'
+        ),
+        f'{{"{AWS}": "", "{twin}": ["x{RANDOM}"], "key": "{RANDOM}"}}': (
+            f'{{"{masked}":"","{masked}":["x{hidden}"],"key":"{hidden}"}}'
+        ),
+        " [ ] ": "[]",
+        "[" * 20_000 + f'"{AWS}"' + "]" * 20_000: "[" * 20_000 + f'"{masked}"' + "]" * 20_000,
+    }
+    df = texts(spark, [*scrubbed, f'["{AWS}",]', None])
+    published = json_documents.publish_scrubbed_json(df.union(df), "text", ["id"], str(tmp_path))
+    assert_rows(published, enumerate(scrubbed.values()))
+    strings = json_documents.json_strings(published.where("id IN (1, 2)"), "text", [])
+    assert_rows(strings, [(0, masked, ""), (1, None, f"x{hidden}"), (2, "key", hidden)])
+    assert_rows(spark.read.parquet(str(tmp_path / "unparsed")), [(4,), (5,)])
+    assert not any(secret in stored_text(tmp_path) for secret in (AWS, GITHUB, RANDOM))
 
 
 def test_web_tokens_are_sorted_by_their_expiry(spark):
@@ -144,6 +185,7 @@ def test_web_tokens_are_sorted_by_their_expiry(spark):
         b'{"exp": 1, "sub": "??>>~~", "exp": %d}' % (now + 1): ("unexpired", now + 1),
         b'{"exp": 1.0e9}': ("no_expiry", None),
         b'{"sub": {"exp": 1}}': ("no_expiry", None),
+        b'{"exp": 7, "deep": %b}' % (b"[" * 2000 + b"]" * 2000): ("expired", 7),
         b'{"exp": 1234': ("unreadable", None),
         b'{"exp": 1, "a": "\xff"}': ("unreadable", None),
     }
@@ -188,6 +230,15 @@ def test_split_keys_agree_with_scanning_the_joined_streams(spark):
     assert_rows(scan_split_private_keys(table(spark, "log_lines", lines + lines[::3])), expected)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_only_the_messages_of_a_split_key_are_shuffled(spark):
+    messages = [*["clean"] * 500, HEADER, *["bWFkZSB1cA"] * 10_500, FOOTER, *["clean"] * 500]
+    lines = [{"log_id": i, "stream_id": 1, "line_no": i, "message": text} for i, text in enumerate(messages)]
+    keys = scan_split_private_keys(table(spark, "log_lines", lines))
+    assert 10_502 <= n_rows_shuffled_with(keys, "message") <= 10_510
+    assert_rows(keys, expected_split_keys(lines))
+
+
 def test_high_entropy_tokens_agree_with_the_model(spark):
     jumble = jumbled_texts(1500, seed=6)
     expected = [
