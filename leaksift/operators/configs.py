@@ -11,7 +11,7 @@ from leaksift.functions.columns import secret_findings
 from leaksift.functions.findings import BRIEF_FIELDS
 from leaksift.operators.ordering import Ordered
 from leaksift.rules import BUILTIN, RulePack
-from leaksift.sources.ledger import SnapshotTable
+from leaksift.sources.snapshots import SnapshotTable
 
 _CHANGE_ORDER = ("revision", "change_id")
 
@@ -36,11 +36,12 @@ def upsert_config_findings(table: SnapshotTable, load: DataFrame, pack: RulePack
     """Merge one load of changes into a stored table, and return the current findings.
 
     Only the load is scanned. The table keeps a row for clean and deleted configurations too, so an
-    older revision that arrives later cannot revive anything. It holds no bodies.
+    older revision that arrives later cannot revive anything. It holds no bodies. If it is partitioned
+    by the hash of ``config_id``, a load rewrites only the buckets of its own configurations.
     """
     found = secret_findings(live_body(), pack, BRIEF_FIELDS).alias("findings")
-    merged = table.merge(load.select("config_id", *_CHANGE_ORDER, found), current_changes)
-    return merged.select("config_id", "change_id", "revision", F.inline("findings"))
+    table.merge(load.select("config_id", *_CHANGE_ORDER, found), current_changes)
+    return table.read().select("config_id", "change_id", "revision", F.inline("findings"))
 
 
 def config_leak_spans(changes: DataFrame, pack: RulePack = BUILTIN) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leaksift.operators.graph import connected_components
 from leaksift.operators.ordering import exact_median
 from leaksift.operators.skew import join_per_key
-from leaksift.sources.ledger import SnapshotTable
+from leaksift.sources.snapshots import SnapshotTable
 from leaksift.sources.storage import materialize, replace_partitions
 
 INVENTORY_FIELDS = ("fingerprint", "masked", "rule_id", "confidence")
@@ -96,7 +96,7 @@ def leak_clusters(sightings: DataFrame) -> DataFrame:
     anchors = holdings.groupBy("fingerprint").agg(F.min("repo_id").alias("anchor"))
     linked = join_per_key(holdings, anchors, "fingerprint")
     components = connected_components(linked.select("repo_id", "anchor")).toDF("repo_id", "component")
-    members = (
+    members = materialize(
         linked.groupBy("repo_id")
         .agg(F.count_if(F.col("repo_id") == F.col("anchor")).alias("n_anchored"))
         .join(components, "repo_id", "left")

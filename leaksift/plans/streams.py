@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from leaksift.functions.findings import BRIEF_FIELDS
 from leaksift.plans.dates import RULE_UPGRADE
 from leaksift.sources.folders import new_folder
-from leaksift.sources.ledger import Ledger, SnapshotTable
+from leaksift.sources.ledger import Ledger
 from leaksift.sources.rule_packs import read_pack
+from leaksift.sources.snapshots import SnapshotTable
 from leaksift.sources.tables import read_for_scan, read_table
 from leaksift.streaming import joins, monitors, scanning, throttle
 from leaksift.streaming.replay import Replay, replayed, run_batches, run_with_restart
@@ -83,7 +84,7 @@ def stream_vault_alerts(spark: SparkSession, data_dir: str, output: str | None =
     sink, vault = _sink(spark, output), read_table(spark, data_dir, "vault_entries")
     with _log_replay(spark, data_dir, "service") as logs:
         run_with_restart(partial(joins.vault_alerts, logs.stream, vault, sink), logs)
-    return spark.read.parquet(sink.path)
+    return Ledger(spark, sink.path).read()
 
 
 def stream_commit_to_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,7 +93,7 @@ def stream_commit_to_log(spark: SparkSession, data_dir: str, output: str | None
     history = read_for_scan(spark, data_dir, "commit_messages").select("commit_id", "committed_at", "message")
     with replayed(history, F.col("commit_id")) as commits, _log_replay(spark, data_dir, "logged_at") as logs:
         run_with_restart(partial(joins.commit_to_log, commits.stream, logs.stream, sink), commits, logs)
-    return spark.read.parquet(sink.path)
+    return Ledger(spark, sink.path).read()
 
 
 def stream_config_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

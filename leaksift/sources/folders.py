@@ -78,7 +78,8 @@ class OwnFolder(Folder):
     """A folder with a fresh, unique name. Only these are ever removed, and only by their maker."""
 
     def __init__(self, parent: Folder, name: str):
-        super().__init__(parent.spark, f"{parent.path}/{name}-{uuid.uuid4().hex}")
+        self.name = f"{name}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path, True)

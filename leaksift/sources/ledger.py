@@ -1,6 +1,4 @@
-"""Tables that are written step by step and survive a stop at any point."""
-
-from collections.abc import Callable
+"""A folder that is appended to step by step and survives a stop at any point."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,7 +20,7 @@ class Ledger:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema: StructType | None = None
-        self._written: list[OwnFolder] = []
+        self._highest: int | None = None
 
     def steps(self) -> dict[int, str]:
         """The path of each complete write, by its number."""
@@ -30,62 +28,17 @@ class Ledger:
         return {int(path.rsplit("-", 2)[1]): path for path in sorted(paths)}
 
     def write(self, step_no: int, df: DataFrame) -> None:
-        """Store ``df`` under a number, unless that number is complete already."""
+        """Store ``df`` under a number, unless that is complete already. Rising numbers list the folder once."""
         self._schema = df.schema
-        if not self._folder.glob(f"step-{step_no}-*/{_COMPLETE_MARKER}"):
-            attempt = OwnFolder(self._folder, f"step-{step_no}")
-            df.write.option(_WRITE_MARKER_OPTION, "true").parquet(attempt.path)
-            self._written.append(attempt)
+        if self._highest is None:
+            self._highest = max(self.steps(), default=-1)
+        if step_no > self._highest or step_no not in self.steps():
+            self._highest = max(self._highest, step_no)
+            df.write.option(_WRITE_MARKER_OPTION, "true").parquet(OwnFolder(self._folder, f"step-{step_no}").path)
 
     def read(self) -> DataFrame:
         """The rows of all complete writes."""
-        return self._read(*self.steps().values())
-
-    def _read(self, *paths: str) -> DataFrame:
-        if not paths:
+        if not (paths := self.steps().values()):
             raise FileNotFoundError(f"nothing has been stored in {self._folder.path} yet")
         reader = self._spark.read
         return (reader.schema(self._schema) if self._schema else reader).parquet(*paths)
-
-
-class SnapshotTable(Ledger):
-    """A table whose every step is a full new version. Readers get the latest complete one."""
-
-    KEPT_VERSIONS = 3
-
-    def read(self) -> DataFrame:
-        """The latest complete version."""
-        oldest_first = [path for _, path in sorted(self.steps().items())]
-        return self._read(*oldest_first[-1:])
-
-    def write(self, step_no: int, df: DataFrame) -> None:
-        """Store a version, then drop the older ones that this object wrote, bar a few for readers."""
-        super().write(step_no, df)
-        while len(self._written) > self.KEPT_VERSIONS:
-            self._written.pop(0).remove()
-
-    def before(self, step_no: int) -> DataFrame | None:
-        """The version that step ``step_no`` builds on, or None for the first step."""
-        earlier = {number: path for number, path in self.steps().items() if number < step_no}
-        return self._read(earlier[max(earlier)]) if earlier else None
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the next version, and return it."""
-        self.write(self._next_step_no(), rows)
-        return self.read()
-
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], step_no: int | None = None
-    ) -> DataFrame:
-        """Store ``combine`` of the current and the new rows as the next version, and return it.
-
-        A stream passes its batch id as ``step_no``, so that a batch delivered again is merged once.
-        """
-        if step_no is None:
-            step_no = self._next_step_no()
-        previous = self.before(step_no)
-        self.write(step_no, combine(rows if previous is None else rows.unionByName(previous)))
-        return self.read()
-
-    def _next_step_no(self) -> int:
-        return max(self.steps(), default=-1) + 1

@@ -1,7 +1,7 @@
 """Join live findings to other data by fingerprint.
 
-Adaptive execution does not split hot keys in a stateful stream, so these joins are salted: each log
-line picks one of ``n_salts`` copies of the other, much smaller side.
+Each micro-batch is joined as a batch query, so adaptive execution splits a secret that floods the logs
+over as many tasks as its size calls for. Results go to a :class:`Ledger` at the sink's path.
 """
 
 from datetime import timedelta
@@ -11,43 +11,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leaksift.functions.times import micros, period_no
+from leaksift.operators.bloom import join_few
 from leaksift.operators.scan import scan_distinct
+from leaksift.operators.skew import join_per_key
 from leaksift.operators.vault import fingerprinted
 from leaksift.rules import BUILTIN, RulePack
-from leaksift.sources.folders import new_folder
-from leaksift.sources.storage import store_observed
-from leaksift.streaming.scanning import leaking_lines
+from leaksift.sources.ledger import Ledger
+from leaksift.sources.snapshots import SnapshotTable, by_period
+from leaksift.sources.storage import materialize
+from leaksift.streaming.scanning import for_new_leaking_lines
 from leaksift.streaming.sink import StreamSink
 
-N_SALTS = 4
-MAX_BROADCAST_ENTRIES = 500_000
 
-
-def vault_alerts(
-    logs: DataFrame,
-    vault: DataFrame,
-    sink: StreamSink,
-    pack: RulePack = BUILTIN,
-    max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
-    n_salts: int = N_SALTS,
-) -> StreamingQuery:
+def vault_alerts(logs: DataFrame, vault: DataFrame, sink: StreamSink, pack: RulePack = BUILTIN) -> StreamingQuery:
     """Append an alert for each log line and vault entry whose value it leaks, with the owning ``team``.
 
-    The vault is read and fingerprinted once, when the job starts.
+    The vault is fingerprinted once, when the job starts. A batch picks the entries of its own distinct
+    secrets out of that, so the rest of the vault is never shuffled.
     """
-    entries, seen = store_observed(
-        fingerprinted(vault, "entry_id", "team", "revoked_at"),
-        new_folder(vault.sparkSession, "vault-fingerprints"),
-        n_entries=F.count("*"),
-    )
-    sightings = _log_sightings(logs, ["service", "received_at"], pack)
-    if seen["n_entries"] <= max_broadcast_entries:
-        leaks = sightings.join(F.broadcast(entries), "fingerprint")
-    else:
-        copies = entries.withColumn("salt", _every_salt(n_salts)).hint("merge")
-        leaks = sightings.withColumn("salt", _one_salt(n_salts)).join(copies, ["fingerprint", "salt"])
+    entries = materialize(fingerprinted(vault, "entry_id", "team", "revoked_at"))
+    alerts = Ledger(logs.sparkSession, sink.path)
     after_revocation = (F.col("received_at") >= F.col("revoked_at")).eqNullSafe(True).alias("after_revocation")
-    return sink.append(leaks.select("log_id", "entry_id", "service", "team", after_revocation))
+
+    def store_batch(lines: DataFrame, batch_id: int) -> None:
+        sightings = lines.withColumn("fingerprint", F.explode(F.array_distinct("findings.fingerprint")))
+        secrets = sightings.select("fingerprint").distinct()
+        leaks = join_per_key(sightings, join_few(entries, secrets, "fingerprint", secrets.count()), "fingerprint")
+        alerts.write(batch_id, leaks.select("log_id", "entry_id", "service", "team", after_revocation))
+
+    return for_new_leaking_lines(logs, ["service"], ["fingerprint"], pack, sink, store_batch)
 
 
 def commit_to_log(
@@ -56,35 +48,42 @@ def commit_to_log(
     sink: StreamSink,
     pack: RulePack = BUILTIN,
     horizon: timedelta = timedelta(hours=24),
-    n_salts: int = N_SALTS,
 ) -> StreamingQuery:
     """Append each commit and log line that share a secret, if it was logged within ``horizon`` of the commit.
 
-    Time is part of the join key, so a line meets only the commits of its own period and the one
-    before. Commits can be back-dated and lines delayed by any amount, and no pair may be lost to
-    that, so the join has no watermark: its state keeps an id, a time and a fingerprint per sighting.
+    Commits can be back-dated and lines delayed by any amount, and no pair may be lost to that. So an id,
+    a time and a fingerprint of every sighting are stored by period, and a batch reads only the periods
+    that it touches and their neighbours.
     """
-    committed = scan_distinct(commits.dropna(subset="committed_at"), "message", ["commit_id", "committed_at"], pack)
-    logged = _log_sightings(logs.dropna(subset="logged_at"), ["logged_at"], pack)
-    commit_period = period_no("committed_at", horizon)
-    committed = committed.withColumn("period_no", F.explode(F.array(commit_period, commit_period + 1)))
-    committed = committed.withColumn("salt", _every_salt(n_salts))
-    logged = logged.withColumns({"period_no": period_no("logged_at", horizon), "salt": _one_salt(n_salts)})
+    pairs = Ledger(logs.sparkSession, sink.path)
+    known = SnapshotTable(logs.sparkSession, f"{sink.path}/sightings", by_period("seen_at", horizon))
 
-    lag = F.unix_micros("logged_at") - F.unix_micros("committed_at")
-    pairs = committed.join(logged, ["fingerprint", "period_no", "salt"]).where(lag.between(0, micros(horizon)))
-    lag_seconds = F.call_function("div", lag, F.lit(micros(timedelta(seconds=1))))
-    return sink.append(pairs.select("commit_id", "log_id", "fingerprint", lag_seconds.alias("lag_seconds")))
+    def sightings(stream: DataFrame, row_id: str, instant: str, is_commit: bool) -> DataFrame:
+        found = scan_distinct(stream.dropna(subset=instant), "message", [row_id, instant], pack)
+        return found.toDF("row_id", "seen_at", "fingerprint").withColumn("is_commit", F.lit(is_commit))
 
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        nearby = {period + shift for period in known.partitions_of(batch) for shift in (-1, 0, 1)}
+        fresh = known.insert_new(batch, ["row_id", "fingerprint", "is_commit"], batch_id)
+        found = _pairs(fresh, known.before(batch_id + 1, nearby), horizon)
+        if (earlier := known.before(batch_id, nearby)) is not None:
+            found = found.union(_pairs(earlier, fresh, horizon))
+        pairs.write(batch_id, found)
 
-def _log_sightings(logs: DataFrame, columns: list[str], pack: RulePack) -> DataFrame:
-    secrets = F.explode(F.array_distinct("findings.fingerprint")).alias("fingerprint")
-    return leaking_lines(logs, columns, ["fingerprint"], pack).select("log_id", *columns, secrets)
+    both = sightings(commits, "commit_id", "committed_at", True).union(sightings(logs, "log_id", "logged_at", False))
+    return sink.each_batch(both, store_batch)
 
 
-def _one_salt(n_salts: int) -> Column:
-    return F.pmod(F.xxhash64("log_id"), n_salts).cast("int")
+def _pairs(with_commits: DataFrame, with_lines: DataFrame, horizon: timedelta) -> DataFrame:
+    """Time is part of the join key, so a line meets only the commits of its own period and the one before."""
 
+    def side(sightings: DataFrame, period: Column, *names: str) -> DataFrame:
+        return sightings.select("fingerprint", period, "row_id", "seen_at").toDF("fingerprint", "period_no", *names)
 
-def _every_salt(n_salts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1)))
+    own = period_no("seen_at", horizon)
+    committed = side(with_commits.where("is_commit"), F.explode(F.array(own, own + 1)), "commit_id", "committed_at")
+    logged = side(with_lines.where("NOT is_commit"), own, "log_id", "logged_at")
+    lag = F.unix_micros("logged_at") - F.unix_micros("committed_at")
+    lag_seconds = F.call_function("div", lag, F.lit(micros(timedelta(seconds=1))))
+    joined = committed.join(logged, ["fingerprint", "period_no"]).where(lag.between(0, micros(horizon)))
+    return joined.select("commit_id", "log_id", "fingerprint", lag_seconds.alias("lag_seconds"))

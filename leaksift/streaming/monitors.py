@@ -1,7 +1,7 @@
 """Live tables that streams keep up to date.
 
-Each micro-batch is reduced to a few rows and merged into a
-:class:`~leaksift.sources.ledger.SnapshotTable` at the sink's path. The merges are associative, so
+Each micro-batch is reduced to a few rows and merged into the partitions that it touches of a
+:class:`~leaksift.sources.snapshots.SnapshotTable` at the sink's path. The merges are associative, so
 the tables are always current, open hours and incidents included, whatever the order of batches.
 """
 
@@ -16,8 +16,9 @@ from leaksift.functions.findings import BRIEF_FIELDS
 from leaksift.functions.times import micros, period_no, period_start
 from leaksift.operators.configs import current_changes, live_body
 from leaksift.rules import BUILTIN, RulePack
-from leaksift.sources.ledger import Ledger, SnapshotTable
-from leaksift.streaming.scanning import leaking_lines
+from leaksift.sources.ledger import Ledger
+from leaksift.sources.snapshots import EVERY_PARTITION, N_BUCKETS, SnapshotTable, by_hash, by_period
+from leaksift.streaming.scanning import for_new_leaking_lines
 from leaksift.streaming.sink import StreamSink
 
 
@@ -30,8 +31,8 @@ def hourly_leak_counts(
     to the :class:`Ledger` at ``late_path`` instead. Lateness is judged per line and not by a
     watermark, which one sender with a fast clock would push past everybody else's lines.
     """
-    counts, late_findings = SnapshotTable(logs.sparkSession, sink.path), Ledger(logs.sparkSession, late_path)
-    columns = ["service", "logged_at", "received_at"]
+    counts = SnapshotTable(logs.sparkSession, sink.path, by_period("window_start"))
+    late_findings = Ledger(logs.sparkSession, late_path)
     is_on_time = (F.unix_micros("received_at") - F.unix_micros("logged_at") <= micros(grace)).eqNullSafe(True)
 
     def added_up(rows: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def hourly_leak_counts(
         )
 
     def store_batch(lines: DataFrame, batch_id: int) -> None:
-        late_findings.write(batch_id, lines.where(~is_on_time).select("log_id", *columns, F.inline("findings")))
+        late_findings.write(batch_id, lines.where(~is_on_time).select("*", F.inline("findings")).drop("findings"))
         per_line_and_rule = (
             lines.where(is_on_time)
             .withColumn("rule_id", F.explode(F.array_distinct("findings.rule_id")))
@@ -54,7 +55,7 @@ def hourly_leak_counts(
         )
         counts.merge(per_line_and_rule, added_up, batch_id)
 
-    return sink.each_batch(leaking_lines(logs, columns, BRIEF_FIELDS, pack), store_batch)
+    return for_new_leaking_lines(logs, ["service", "logged_at"], BRIEF_FIELDS, pack, sink, store_batch)
 
 
 def leak_incidents(
@@ -64,9 +65,10 @@ def leak_incidents(
 
     Lines within one period of length ``gap`` always belong together, so they are combined first.
     However much a service logs, the window that joins the periods up sees one row for each. Spark's
-    ``session_window`` would show an incident only once a watermark has closed it.
+    ``session_window`` would show an incident only once a watermark has closed it. Incidents are stored by
+    the day of their end, and a batch reopens only the days from just before its first line on.
     """
-    incidents = SnapshotTable(logs.sparkSession, sink.path)
+    incidents = SnapshotTable(logs.sparkSession, sink.path, by_period("ended_at"))
     totals = [
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
@@ -95,28 +97,42 @@ def leak_incidents(
                 "period_no": period_no("received_at", gap),
             }
         )
-        incidents.merge(bursts.groupBy("service", "period_no").agg(*totals).drop("period_no"), joined_up, batch_id)
+        reach = lines.select(F.timestamp_micros(F.unix_micros("received_at") - micros(gap)).alias("ended_at"))
+        reopened = range(min(incidents.partitions_of(reach), default=EVERY_PARTITION.stop), EVERY_PARTITION.stop)
+        combined = bursts.groupBy("service", "period_no").agg(*totals).drop("period_no")
+        incidents.merge(combined, joined_up, batch_id, reopened)
 
-    return sink.each_batch(leaking_lines(logs, ["service", "received_at"], ["rule_no"], pack), store_batch)
+    return for_new_leaking_lines(logs, ["service"], ["rule_no"], pack, sink, store_batch)
 
 
-def open_config_leaks(changes: DataFrame, sink: StreamSink, pack: RulePack = BUILTIN) -> StreamingQuery:
+def open_config_leaks(
+    changes: DataFrame, sink: StreamSink, pack: RulePack = BUILTIN, n_buckets: int = N_BUCKETS
+) -> StreamingQuery:
     """Keep, per repo, the number of live configurations, of leaking ones, and of their findings.
 
     The counts are made from the current change of each configuration, which is stored beside them,
-    so they fall again when a leak is fixed or a configuration is deleted or moved.
+    so they fall again when a leak is fixed or a configuration is deleted or moved. Both tables have
+    ``n_buckets``, of which a batch rewrites those that it changes.
     """
-    configs = SnapshotTable(changes.sparkSession, f"{sink.path}/configs")
-    counts = SnapshotTable(changes.sparkSession, sink.path)
+    configs = SnapshotTable(changes.sparkSession, f"{sink.path}/configs", by_hash("config_id", n_buckets))
+    counts = SnapshotTable(changes.sparkSession, sink.path, by_hash("repo_id", n_buckets))
+    shares = {"n_configs": "1", "n_leaking": "int(n_findings > 0)", "n_findings": "n_findings"}
+
+    def tallies(current: DataFrame, sign: int) -> DataFrame:
+        signed = (f"{sign} * {share} AS {name}" for name, share in shares.items())
+        return current.where("NOT is_deleted").selectExpr("repo_id", *signed)
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy("repo_id").agg(*(F.sum(name).alias(name) for name in shares))
+        return sums.where(" OR ".join(f"{name} != 0" for name in shares))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        live = configs.merge(batch, current_changes, batch_id).where(~F.col("is_deleted"))
-        per_repo = live.groupBy("repo_id").agg(
-            F.count("*").alias("n_configs"),
-            F.count_if(F.col("n_findings") > 0).alias("n_leaking"),
-            F.sum("n_findings").alias("n_findings"),
-        )
-        counts.write(batch_id, per_repo)
+        touched = configs.partitions_of(batch)
+        configs.merge(batch, current_changes, batch_id, touched)
+        difference = tallies(configs.before(batch_id + 1, touched), 1)
+        if (previous := configs.before(batch_id, touched)) is not None:
+            difference = difference.union(tallies(previous, -1))
+        counts.merge(added_up(difference), added_up, batch_id)
 
     n_findings = count_findings(live_body(), pack).alias("n_findings")
     scanned = changes.select("config_id", "revision", "change_id", "repo_id", "is_deleted", n_findings)

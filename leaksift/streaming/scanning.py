@@ -1,6 +1,6 @@
 """Scan and scrub streams."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,9 @@ from leaksift.operators.redact import redact_text
 from leaksift.operators.rows import TEXT, computed_once, suspect_rows
 from leaksift.operators.scan import scan
 from leaksift.rules import BUILTIN, RulePack
+from leaksift.sources.snapshots import SnapshotTable, by_period
 from leaksift.streaming.sink import StreamSink
 
-# How long after a line has been processed a copy of it is still recognised.
-COPY_MEMORY = "7 days"
-
 
 def scan_stream(
     stream: DataFrame, text: Column | str, keys: Sequence[str], sink: StreamSink, pack: RulePack = BUILTIN
@@ -33,19 +31,29 @@ def redact_stream(stream: DataFrame, text: str, sink: StreamSink, pack: RulePack
     return sink.append(redact_text(stream, text, pack))
 
 
-def leaking_lines(logs: DataFrame, columns: Sequence[str], fields: Sequence[str], pack: RulePack) -> DataFrame:
-    """Each log line with findings, once: its ``log_id``, the chosen ``columns`` and an array ``findings``.
+def for_new_leaking_lines(
+    logs: DataFrame,
+    columns: Sequence[str],
+    fields: Sequence[str],
+    pack: RulePack,
+    sink: StreamSink,
+    store_batch: Callable[[DataFrame, int], None],
+) -> StreamingQuery:
+    """Hand ``store_batch`` each log line with findings exactly once, however late a copy of it comes.
 
-    Only the ids of leaking lines are remembered, for :data:`COPY_MEMORY`. That time runs on the
-    job's own clock rather than on a column, so the state is bounded and yet no line is ever late.
+    A line has ``log_id``, ``received_at``, the chosen ``columns`` and an array ``findings``. Copies are
+    equal in ``received_at``, so the leaking lines are remembered by that day, under the sink's path, and
+    a batch is checked against the days that it touches only.
     """
-    keys = ["log_id", *columns]
-    return (
+    keys = ["log_id", "received_at", *columns]
+    leaking = (
         suspect_rows(logs, "message", keys, pack.rules)
         .select(*keys, computed_once(F.expr(findings.findings(TEXT, pack, fields))).alias("findings"))
         .where(F.size("findings") > 0)
-        .withColumn("_processed_at", F.current_timestamp())
-        .withWatermark("_processed_at", COPY_MEMORY)
-        .dropDuplicatesWithinWatermark(["log_id"])
-        .drop("_processed_at")
     )
+    seen = SnapshotTable(logs.sparkSession, f"{sink.path}/lines", by_period("received_at"))
+
+    def store_new(lines: DataFrame, batch_id: int) -> None:
+        store_batch(seen.insert_new(lines, ["log_id"], batch_id), batch_id)
+
+    return sink.each_batch(leaking, store_new)

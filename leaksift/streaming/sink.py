@@ -7,16 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from leaksift.session import is_single_machine
-from leaksift.sources.folders import Folder
+from leaksift.sources.folders import Folder, scratch_folder
 
-# On a cluster, state goes to RocksDB so that it can outgrow an executor's heap.
-_OFF_HEAP_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # A mounted file system renames atomically and Hadoop keeps checksums for it already. With Spark's
 # defaults, Hadoop would start a dozen shell commands for every checkpoint file there.
 _MOUNTED_FILE_SYSTEM = {
@@ -47,38 +39,25 @@ class StreamSink:
     def each_batch(self, stream: DataFrame, store_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each micro-batch and its id to ``store_batch``, which must ignore an id that it has stored.
 
-        The batch is computed in full first: it may be read several times, and Spark saves the state
-        of a batch only if all of it is consumed, also when it is delivered again.
+        The batch is first written to the shared folder, so it must hold no raw secret. It is then computed
+        once however often it is read, survives the loss of an executor, and is planned like any table.
         """
+        spark = stream.sparkSession
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                batch.write.format("noop").mode("append").save()
-                store_batch(batch, batch_id)
-            finally:
-                batch.unpersist()
+            with scratch_folder(spark, "batch") as folder:
+                batch.write.parquet(folder)
+                store_batch(spark.read.schema(batch.schema).parquet(folder), batch_id)
 
-        return self._start(stream.sparkSession, stream.writeStream.foreachBatch(handle))
+        return self._start(spark, stream.writeStream.foreachBatch(handle))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         if self.available_now:
             writer = writer.trigger(availableNow=True)
-        with _default_settings(spark, self._defaults(spark)):
+        is_mounted = Folder(spark, self.checkpoint).uri.startswith("file:")
+        with _default_settings(spark, _MOUNTED_FILE_SYSTEM if is_mounted else {}):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
-    def _defaults(self, spark: SparkSession) -> dict[str, str]:
-        # No job here waits for a watermark to emit, so a batch without input has nothing to do.
-        defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if is_single_machine(spark):
-            # State partitions are never coalesced, and each writes files in every batch.
-            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        else:
-            defaults |= _OFF_HEAP_STATE
-        if Folder(spark, self.checkpoint).uri.startswith("file:"):
-            defaults |= _MOUNTED_FILE_SYSTEM
-        return defaults
-
 
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:

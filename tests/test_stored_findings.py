@@ -1,5 +1,6 @@
 """Stored tables, reruns, stops and file formats. All credentials are made up for the tests."""
 
+import shutil
 from datetime import date
 from itertools import permutations
 from types import SimpleNamespace
@@ -18,7 +19,8 @@ from leaksift.operators.inventory import INVENTORY_FIELDS, merge_into_inventory
 from leaksift.operators.reports import audit_logs
 from leaksift.sources.files import FORMATS, export, read_export
 from leaksift.sources.folders import Folder, scratch_folder, shared_root
-from leaksift.sources.ledger import Ledger, SnapshotTable
+from leaksift.sources.ledger import Ledger
+from leaksift.sources.snapshots import SnapshotTable, by_hash
 from leaksift.sources.storage import replace_partitions
 from tests.support import model
 from tests.support.frames import assert_rows, at, frame, rows, stored_text, table, texts
@@ -46,6 +48,33 @@ def test_a_failed_merge_leaves_the_previous_version_and_old_versions_are_dropped
     assert_rows(SnapshotTable(spark, str(tmp_path)).read(), [(i,) for i in range(6)])
 
 
+def test_a_merge_rewrites_only_its_partitions_and_earlier_runs_are_listed_for_expiry(spark, tmp_path):
+    def restarted(partitioning="id % 4"):
+        return SnapshotTable(spark, str(tmp_path), partitioning)
+
+    restarted().merge(spark.range(8), lambda df: df.distinct())
+    first_files = set(restarted().read().inputFiles())
+    for _ in range(4):
+        restarted().merge(spark.range(9, 10), lambda df: df.distinct())
+    assert len(first_files - set(restarted().read().inputFiles())) == 1
+    for path in restarted().superseded():
+        shutil.rmtree(tmp_path / path.rpartition("/")[2])
+    assert len(restarted().steps()) == SnapshotTable.KEPT_VERSIONS
+    assert_rows(restarted().read(), [(i,) for i in [*range(8), 9]])
+    with pytest.raises(ValueError, match="partitioned by"):
+        restarted("id % 5").merge(spark.range(1), lambda df: df)
+
+
+def test_inserting_returns_each_key_once_and_compacts_a_crowded_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SnapshotTable, "MAX_FOLDERS_PER_PARTITION", 2)
+    seen = SnapshotTable(spark, str(tmp_path), "id DIV 100")
+    for step_no in [0, 1, 2, 2, 3]:
+        arrived = spark.range(step_no + 1)
+        assert_rows(seen.insert_new(arrived.union(arrived), ["id"], step_no), [(step_no,)])
+    assert len(seen.read().inputFiles()) == 2
+    assert_rows(seen.insert_new(spark.range(0), ["id"], 4), [])
+
+
 def test_a_rerun_without_any_rows_empties_exactly_the_partitions_it_covers(spark, tmp_path):
     stored = frame(spark, [(1, "../a:b"), (2, "kept")], "id int, part string")
     replace_partitions(stored, str(tmp_path), "part")
@@ -112,7 +141,7 @@ def test_config_loads_can_come_in_any_order_and_twice(spark, tmp_path, order):
     ]
     for load_no in order:
         load = table(spark, "config_blobs", [dict(zip(columns, change)) for change in loads[load_no] * 2])
-        current = upsert_config_findings(SnapshotTable(spark, str(tmp_path)), load)
+        current = upsert_config_findings(SnapshotTable(spark, str(tmp_path), by_hash("config_id")), load)
     assert_rows(current.select("config_id", "change_id"), [(3, 7), (3, 7), (4, 8)])
     assert AWS not in stored_text(tmp_path)
 
@@ -163,6 +192,21 @@ def test_a_missing_or_non_text_column_fails_before_any_output(spark, tmp_path, f
     assert not (tmp_path / "out").exists()
 
 
+def test_json_lines_of_any_size_are_scanned(spark, tmp_path):
+    others = f'"{"n" * 60_000}": {"[" * 2000}{"9" * 1200}{"]" * 2000}'
+    (tmp_path / "in.json").write_text(f'{{"id": 1, {others}, "text": "{"x" * 21_000_000} {AWS}"}}\n\n{{"id": 2}}\n')
+    found = scan_folder(spark, f"{tmp_path}/in.json", "json", "id int, text string", ["id"], "text", f"{tmp_path}/out")
+    assert_rows(found.select("id", "start_offset"), [(1, 21_000_001)])
+
+
+@pytest.mark.parametrize(("first", "error"), [("null", TypeError), ('"5"', PySparkException)])
+def test_a_json_value_that_is_not_text_fails_the_scan(spark, tmp_path, first, error):
+    (tmp_path / "in.json").write_text(f'{{"body": {first}}}\n{{"body": 5}}\n')
+    with pytest.raises(error, match="not text|does not fit"):
+        scan_folder(spark, f"{tmp_path}/in.json", "json", "body string", [], "body", f"{tmp_path}/out")
+    assert not list(tmp_path.glob("out/*.parquet"))
+
+
 def test_an_unreadable_record_fails_the_scan_without_being_quoted(spark, tmp_path):
     (tmp_path / "in.json").write_text(f'{{"id": 1, "text": "fine"}}\n{{"id": 2, "text": "cut off {AWS}\n')
     with pytest.raises(PySparkException, match="does not fit the schema") as failure:

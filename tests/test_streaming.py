@@ -3,13 +3,13 @@
 import random
 from datetime import timedelta
 from functools import partial
-from pathlib import Path
 
 import pytest
 
 import leaksift
 from leaksift import Rule, RulePack
-from leaksift.sources.ledger import Ledger, SnapshotTable
+from leaksift.sources.ledger import Ledger
+from leaksift.sources.snapshots import SnapshotTable
 from leaksift.streaming import joins, monitors, throttle
 from tests.support import model
 from tests.support.frames import assert_rows, at, frame, rows, stored_text, table
@@ -138,8 +138,8 @@ def test_thinning_sightings_out_never_changes_the_alerts(spark, n_slots):
     assert sorted(alerts) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_broadcast_entries", [100, 0], ids=["broadcast", "salted"])
-def test_vault_alerts_reach_every_owner_once(spark, logs, sink, max_broadcast_entries):
+@pytest.mark.usefixtures("many_partitions")
+def test_vault_alerts_reach_every_owner_once(spark, logs, sink):
     entries = [
         {"entry_id": 1, "secret_value": AWS, "revoked_at": at(days=20)},
         {"entry_id": 2, "secret_value": AWS},
@@ -147,10 +147,8 @@ def test_vault_alerts_reach_every_owner_once(spark, logs, sink, max_broadcast_en
     ]
     start = partial(joins.vault_alerts, logs.stream, table(spark, "vault_entries", entries), sink)
     first = line(1, at(days=20), f"{AWS} {AWS} {SLACK}")
-    run_with_crash(
-        partial(start, max_broadcast_entries=max_broadcast_entries), sink, logs, [first], [first, line(2, at())]
-    )
-    alerts = spark.read.parquet(sink.path).select("log_id", "entry_id", "after_revocation")
+    run_with_crash(start, sink, logs, [first], [first, line(2, at())])
+    alerts = Ledger(spark, sink.path).read().select("log_id", "entry_id", "after_revocation")
     assert_rows(alerts, [(1, 1, True), (1, 2, False), (2, 1, False), (2, 2, False)])
 
 
@@ -172,13 +170,26 @@ def test_commits_meet_logs_whichever_arrives_first(spark, tmp_path, logs, sink):
         at(days=21, hours=23, microseconds=1),
     ]
     run_with_crash(start, sink, logs, [early, *(line(10 + i, at(), logged_at=time) for i, time in enumerate(times))])
-    assert_rows(spark.read.parquet(sink.path).drop("fingerprint"), [(3, 1, 1), (1, 11, 0), (1, 12, 86400)])
+    assert_rows(Ledger(spark, sink.path).read().drop("fingerprint"), [(3, 1, 1), (1, 11, 0), (1, 12, 86400)])
 
 
-def test_state_goes_to_rocksdb_on_a_cluster_and_the_session_is_left_as_it_was(spark, logs, sink, monkeypatch):
-    monkeypatch.setattr("leaksift.streaming.sink.is_single_machine", lambda _: False)
+def test_a_copy_counts_once_however_late_and_a_batch_leaves_other_days_alone(spark, logs, sink):
     settings = spark.conf.getAll
-    run_with_crash(partial(monitors.leak_incidents, logs.stream, sink), sink, logs, [line(1, at())], [line(1, at())])
-    assert_rows(SnapshotTable(spark, sink.path).read(), [(None, at(), at(), 1, 1)])
-    assert any(Path(sink.checkpoint).rglob("*.changelog"))
+    start = partial(monitors.hourly_leak_counts, logs.stream, sink, f"{sink.path}-late")
+    old, recent, latest = (line(no, at(days=day), logged_at=at(days=day)) for no, day in enumerate([-4000, 0, 0]))
+    logs.add([old, recent])
+    drain(start)
+    counts = SnapshotTable(spark, sink.path)
+    files = set(counts.read().inputFiles())
+    run_with_crash(start, sink, logs, [line(9, at(), "clean")], [old, latest])
+    assert_rows(counts.read().select("window_start", "n_lines"), [(at(days=-4000), 1), (at(), 2)])
+    assert len(files & set(counts.read().inputFiles())) == 1
     assert spark.conf.getAll == settings
+
+
+def test_an_incident_runs_on_over_midnight_and_across_batches(spark, logs, sink):
+    times = [at(days=-3), at(minutes=-10), at(minutes=15), at(minutes=-35)]
+    lines = [line(no, time) for no, time in enumerate(times)]
+    run_with_crash(partial(monitors.leak_incidents, logs.stream, sink), sink, logs, lines[:2], lines[2:3], lines[3:])
+    expected = [(None, times[0], times[0], 1, 1), (None, times[3], times[2], 3, 3)]
+    assert_rows(SnapshotTable(spark, sink.path).read(), expected)
