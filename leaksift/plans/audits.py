@@ -13,13 +13,13 @@ from leaksift.operators.backlog import BacklogScan
 from leaksift.operators.folder_scan import scan_folder
 from leaksift.operators.inventory import INVENTORY_FIELDS, merge_into_inventory
 from leaksift.operators.json_documents import ingest_feed
-from leaksift.operators.scan import scan
+from leaksift.plans.all_sources import scan_sources
 from leaksift.sources.files import FORMATS, export
 from leaksift.sources.folders import new_folder, scratch_folder
-from leaksift.sources.ledger import SnapshotTable
 from leaksift.sources.slices import even_cuts, slice_conditions
+from leaksift.sources.snapshots import N_BUCKETS, SnapshotTable, by_hash
 from leaksift.sources.storage import replace_partitions
-from leaksift.sources.tables import TEXT_SOURCES, TIMED_SOURCES, read_for_scan, read_table, read_texts
+from leaksift.sources.tables import TEXT_SOURCES, TIMED_SOURCES, read_for_scan, read_table
 
 
 def audit_logs(spark: SparkSession, data_dir: str, output: str | None = None, days: Collection[date] = ()) -> DataFrame:
@@ -32,8 +32,7 @@ def scan_all_sources(
     spark: SparkSession, data_dir: str, output: str | None = None, sources: Collection[str] = tuple(TEXT_SOURCES)
 ) -> DataFrame:
     """Scan several tables into one findings table. Scanning a source again replaces only its folder."""
-    texts = read_texts(spark, data_dir, *sources)
-    found = scan(texts, "text", ["source", "row_id"], fields=[*BRIEF_FIELDS, "fingerprint"], drop_copies=True)
+    found = scan_sources(spark, data_dir, sources, [*BRIEF_FIELDS, "fingerprint"])
     return replace_partitions(found, output or new_folder(spark, "all-findings"), "source", covered=sources)
 
 
@@ -41,8 +40,7 @@ def secret_inventory(
     spark: SparkSession, data_dir: str, output: str | None = None, sources: Collection[str] = TIMED_SOURCES
 ) -> DataFrame:
     """Merge sources into a stored inventory with one record per distinct leaked secret."""
-    texts = read_texts(spark, data_dir, *sources)
-    sightings = scan(texts, "text", ["source", "row_id", "seen_at"], fields=INVENTORY_FIELDS, drop_copies=True)
+    sightings = scan_sources(spark, data_dir, sources, INVENTORY_FIELDS, ["source", "row_id", "seen_at"])
     return merge_into_inventory(sightings, sources, output or new_folder(spark, "inventory"))
 
 
@@ -83,11 +81,11 @@ def scan_json_feed(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def upsert_config_findings(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_loads: int = 3
+    spark: SparkSession, data_dir: str, output: str | None = None, n_loads: int = 3, n_buckets: int = N_BUCKETS
 ) -> DataFrame:
     """Apply the configuration change feed, in successive loads, to a stored table of current findings."""
     changes = read_for_scan(spark, data_dir, "config_blobs")
-    table = SnapshotTable(spark, output or new_folder(spark, "config-findings"))
+    table = SnapshotTable(spark, output or new_folder(spark, "config-findings"), by_hash("config_id", n_buckets))
     cuts = even_cuts(read_table(spark, data_dir, "config_blobs"), "change_id", n_loads)
     for in_load in slice_conditions(F.col("change_id"), cuts):
         current = configs.upsert_config_findings(table, changes.where(in_load))

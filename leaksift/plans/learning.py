@@ -41,6 +41,6 @@ def learn_false_positives(
 
 
 def cluster_leak_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the findings in files, commits and tickets by the redacted text around them."""
-    texts = read_texts(spark, data_dir, "source_files", "commit_messages", "tickets")
-    return context_clusters.cluster_leak_contexts(texts, "text", ["source", "row_id"])
+    """Cluster the findings in files, commits and whole tickets by the redacted text around them."""
+    texts = read_texts(spark, data_dir, "source_files", "commit_messages", "tickets", every_field=True)
+    return context_clusters.cluster_leak_contexts(texts, "text", ["source", "row_id", "field"])

@@ -5,15 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from leaksift.operators import configs, inventory, registry, reports
-from leaksift.operators.scan import scan, scan_distinct
+from leaksift.operators.scan import scan_distinct
+from leaksift.plans.all_sources import scan_sources
 from leaksift.plans.dates import LAST_WEEK_START
 from leaksift.sources.tables import TEXT_SOURCES, TIMED_SOURCES, read_for_scan, read_table, read_texts
 
 
 def secret_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the detector registry with what each detector finds across all sources."""
-    texts = read_texts(spark, data_dir, *TEXT_SOURCES)
-    found = scan(texts, "text", ["source", "row_id"], fields=["rule_id", "fingerprint"], drop_copies=True)
+    """List the detector registry with what each detector finds in every text of every source."""
+    found = scan_sources(spark, data_dir, TEXT_SOURCES, ["rule_id", "fingerprint"], every_field=True)
     return registry.detector_activity(found)
 
 

@@ -1,4 +1,4 @@
-WITH texts AS $all_texts(),
+WITH texts AS $every_field(),
 registry AS (
     SELECT rule_id, provider, category, round($confidence(), 2) AS confidence, description
     FROM (SELECT *, 4.5::DOUBLE AS entropy FROM $builtin_rules())

@@ -8,7 +8,7 @@ from leaksift.operators.scan import scan_distinct
 from leaksift.rules import BUILTIN
 from leaksift.sources.folders import new_folder
 from leaksift.sources.rule_packs import read_pack
-from leaksift.sources.tables import TIMED_SOURCES, read_for_scan, read_table, read_texts
+from leaksift.sources.tables import TEXT_SOURCES, read_for_scan, read_table, read_texts
 
 
 def vault_value_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def vault_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revocation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per team how many leaked credentials are still live, and how soon the others were revoked."""
-    sightings = scan_distinct(read_texts(spark, data_dir, *TIMED_SOURCES), "text", ["seen_at"])
+    sightings = scan_distinct(read_texts(spark, data_dir, *TEXT_SOURCES, every_field=True), "text", ["seen_at"])
     return vault.revocation_lag(_entries(spark, data_dir), sightings)
 
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaksift.functions.text_fields import TextFields
+
 SCHEMAS = {
     "allowlist": """
         allow_id bigint, repo_id bigint, rule_id string, path_prefix string, fingerprint string,
@@ -36,6 +38,9 @@ SCHEMAS = {
         grants_repo_id bigint, issued_at timestamp, revoked_at timestamp""",
 }
 
+# Set this to "true" to spread tables that are too small to give each core a split. That shuffles raw text.
+SPREAD_SETTING = "spark.leaksift.spreadSmallInputs"
+
 # Spark gives a task at least 4 MB of files, which is seconds of matching for compressed text.
 _MIN_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 128 << 10
@@ -43,13 +48,18 @@ _BYTES_WORTH_A_TASK = 128 << 10
 
 @dataclass(frozen=True)
 class TextSource:
-    """Which columns of a table hold its row id, its text, and the row's time and repo, if any."""
+    """Which columns of a table hold its row id, its main text, and the row's time and repo, if any."""
 
     row_id: str
     text: str
     seen_at: str | None = None
     repo_id: str | None = None
     has_copies: bool = False
+    thread: TextFields | None = None
+
+    @property
+    def all_texts(self) -> TextFields:
+        return self.thread or TextFields((self.text,))
 
 
 TEXT_SOURCES = {
@@ -57,7 +67,9 @@ TEXT_SOURCES = {
     "commit_messages": TextSource("commit_id", "message", seen_at="committed_at", repo_id="repo_id"),
     "source_files": TextSource("file_id", "body", repo_id="repo_id"),
     "config_blobs": TextSource("change_id", "body", seen_at="changed_at", repo_id="repo_id", has_copies=True),
-    "tickets": TextSource("ticket_id", "body", seen_at="opened_at"),
+    "tickets": TextSource(
+        "ticket_id", "body", seen_at="opened_at", thread=TextFields(("subject", "body"), "replies", "body")
+    ),
     "documents": TextSource("doc_id", "text"),
 }
 TIMED_SOURCES = tuple(name for name, source in TEXT_SOURCES.items() if source.seen_at)
@@ -78,27 +90,37 @@ def read_for_scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_if_small(table: DataFrame) -> DataFrame:
-    """Spread a table over the cores if its files are too small to give each core a split.
-
-    Any larger table is left alone: it is scanned where it is read and its texts are never shuffled.
-    """
+    """Leave a table where it is read, unless it is small and the session asks for :data:`SPREAD_SETTING`."""
+    if table.sparkSession.conf.get(SPREAD_SETTING, "false").lower() != "true":
+        return table
     n_bytes = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
     n_tasks = min(table.sparkSession.sparkContext.defaultParallelism, n_bytes // _BYTES_WORTH_A_TASK)
     n_splits = n_bytes // _MIN_SPLIT_BYTES + 1
     return table.repartition(n_tasks) if n_tasks >= 2 * n_splits else table
 
 
-def read_texts(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """Several tables as one, with columns ``source``, ``row_id``, ``seen_at``, ``repo_id`` and ``text``."""
+def read_texts(spark: SparkSession, data_dir: str, *names: str, every_field: bool = False) -> DataFrame:
+    """Several tables as one, with ``source``, ``row_id``, ``seen_at``, ``repo_id``, ``text`` and its ``field``.
+
+    A row gives its main text. With ``every_field`` a ticket also gives its subject and each reply, which
+    is seen when it was posted, or if that is unknown when the ticket was opened.
+    """
 
     def texts_of(name: str) -> DataFrame:
         source = TEXT_SOURCES[name]
-        return read_for_scan(spark, data_dir, name).select(
+        seen_at = F.expr(source.seen_at or "cast(NULL AS timestamp)")
+        rows, text, field = read_for_scan(spark, data_dir, name), F.col(source.text), F.lit(source.text)
+        if every_field and (thread := source.thread):
+            rows = rows.select("*", F.posexplode(thread.gathered()).alias("text_no", "text"))
+            text, field = F.col("text"), thread.name_of(F.col("text_no"))
+            seen_at = F.coalesce(F.get(thread.replies, F.col("text_no") - len(thread.columns))["posted_at"], seen_at)
+        return rows.select(
             F.lit(name).alias("source"),
             F.col(source.row_id).alias("row_id"),
-            F.expr(source.seen_at or "cast(NULL AS timestamp)").alias("seen_at"),
+            seen_at.alias("seen_at"),
             F.expr(source.repo_id or "cast(NULL AS bigint)").alias("repo_id"),
-            F.col(source.text).alias("text"),
+            text.alias("text"),
+            field.alias("field"),
         )
 
     return reduce(DataFrame.unionByName, map(texts_of, names))

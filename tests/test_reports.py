@@ -248,9 +248,9 @@ def test_the_first_commit_of_a_secret_is_the_earliest_that_has_a_time(spark):
 def test_revocation_lag_counts_from_the_first_leak(spark):
     revocations = [(None, None), (None, at()), (None, at(seconds=2)), (None, at(seconds=5)), ("t", None)]
     entries = [{"team": team, "secret_value": AWS, "revoked_at": time} for team, time in revocations]
-    entries.append({"team": "timeless", "secret_value": SLACK})
+    entries += [{"team": "timeless", "secret_value": SLACK, "revoked_at": time} for time in (None, at())]
     seen = [(model.fingerprint(secret), time) for secret, time in [(AWS, at(days=1)), (AWS, at()), (SLACK, None)]]
     lags = vault.revocation_lag(
         table(spark, "vault_entries", entries), frame(spark, seen, "fingerprint string, seen_at timestamp")
     )
-    assert_rows(lags, [(None, 4, 1, 1, 2, 3.5), ("t", 1, 1, 0, 0, None)])
+    assert_rows(lags, [(None, 4, 1, 1, 2, 0, 3.5), ("t", 1, 1, 0, 0, 0, None), ("timeless", 2, 1, 0, 0, 1, None)])
