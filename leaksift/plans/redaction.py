@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leaksift.functions.times import utc_date
-from leaksift.operators import redact, reports, rule_tuning
+from leaksift.operators import purge, redact, reports, rule_tuning
 from leaksift.operators.archive import ArchiveScrub
 from leaksift.operators.scan import unpivot_texts
+from leaksift.operators.vault import values_to_hide
 from leaksift.plans.scans import TICKET_TEXTS
 from leaksift.sources.folders import Folder, new_folder
 from leaksift.sources.storage import replace_partitions, store
-from leaksift.sources.tables import read_for_scan, read_table
+from leaksift.sources.tables import TEXT_SOURCES, read_for_scan, read_table
+
+PURGED_SOURCES = ("log_lines", "commit_messages", "source_files", "config_blobs", "tickets")
 
 
 def redact_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -25,6 +28,17 @@ def scrub_tickets(spark: SparkSession, data_dir: str, output: str | None = None)
     return unpivot_texts(published, TICKET_TEXTS, ["ticket_id"]).toDF("ticket_id", "field", "scrubbed")
 
 
+def purge_known_secrets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store copies of five tables in which every secret found in any of them, or held in the vault, is masked."""
+    tables = {
+        name: purge.TextTable(read_for_scan(spark, data_dir, name), source.row_id, source.all_texts)
+        for name, source in TEXT_SOURCES.items()
+        if name in PURGED_SOURCES
+    }
+    issued = values_to_hide(read_table(spark, data_dir, "vault_entries"))
+    return purge.purge_known_secrets(tables, issued, output or new_folder(spark, "purged"))
+
+
 def scrub_archive_in_place(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the logs by day, scrub that archive in place, and report on each day.
 

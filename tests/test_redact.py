@@ -4,7 +4,9 @@ from datetime import date
 
 import leaksift
 from leaksift import Rule, RulePack
+from leaksift.functions.text_fields import TextFields
 from leaksift.operators.archive import ArchiveScrub
+from leaksift.operators.purge import TextTable, purge_known_secrets
 from leaksift.operators.redact import scrub_threads
 from tests.support import model
 from tests.support.frames import assert_rows, frame, stored_text, texts
@@ -84,3 +86,30 @@ def test_an_archive_scrub_survives_a_stop_and_redacts_once(spark, tmp_path):
     archive_scrub(spark, tmp_path, pack).run()
     archive_scrub(spark, tmp_path, pack).run()
     assert_rows(spark.read.parquet(archive), [(1, "1234********7890", FIRST), (2, "0987********4321", SECOND)])
+
+
+def test_purging_masks_every_known_secret_in_every_table(spark, tmp_path, many_partitions):
+    jumble, issued = jumbled_texts(150, seed=7), ["é🔑", "abcdefgha"]
+    pool = set(issued).union(*map(model.secrets, jumble))
+    notes = [*enumerate(jumble[:90]), (5, jumble[5])]
+    threads = [(no, jumble[no], [(jumble[no + 1], 1), None, (jumble[no + 2], 2)]) for no in range(90, 153, 3)]
+    threads.append((0, RANDOM[:9], None))
+    schema = "id bigint, title string, posts array<struct<body string, votes int>>"
+    tables = {
+        "notes": TextTable(frame(spark, notes, "id bigint, text string"), "id", TextFields(("text",))),
+        "threads": TextTable(frame(spark, threads, schema), "id", TextFields(("title",), "posts", "body")),
+    }
+    changed = purge_known_secrets(tables, texts(spark, issued).select("text"), str(tmp_path))
+
+    def safe(text):
+        return model.redact(text, pool)
+
+    places = [("notes", no, "text") for no in range(90)]
+    places += [("threads", no, field) for no in range(90, 153, 3) for field in ("title", "posts[0]", "posts[2]")]
+    counted = [(*place, safe(text), len(model.spans(text or "", pool))) for place, text in zip(places, jumble)]
+    assert_rows(changed, [row for row in counted if row[-1]])
+    assert_rows(spark.read.parquet(f"{tmp_path}/notes"), [(no, safe(text)) for no, text in notes])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/threads"),
+        [(no, safe(title), posts and [p and (safe(p[0]), p[1]) for p in posts]) for no, title, posts in threads],
+    )
