@@ -9,26 +9,28 @@ import re
 from dataclasses import asdict
 from pathlib import Path
 
-from leaksift.rules import BUILTIN
+from leaksift.rules import BUILTIN, PROVIDERS
 
 _FOLDER = Path(__file__).parent / "sql"
+_SHIPPED_PACKS = {"builtin_rules": BUILTIN, "provider_rules": PROVIDERS}
 _SHARED_PART = re.compile(r"\$([a-z_]+)\(([^()]*)\)")
 
 
 def statements() -> dict[str, str]:
     """One self-contained statement per job that has an exact result."""
-    return {path.stem: _expanded(path.read_text()) for path in sorted(_FOLDER.glob("*.sql"))}
+    return {path.stem: expanded(path.read_text()) for path in sorted(_FOLDER.glob("*.sql"))}
 
 
-def _expanded(sql: str) -> str:
+def expanded(sql: str) -> str:
+    """A statement with its shared parts written out."""
     return _SHARED_PART.sub(lambda use: f"({_shared_part(*use.groups())})", sql)
 
 
 def _shared_part(name: str, argument: str) -> str:
-    if name == "builtin_rules":
-        rows = (", ".join(f"{_literal(value)} AS {field}" for field, value in asdict(rule).items()) for rule in BUILTIN)
+    if pack := _SHIPPED_PACKS.get(name):
+        rows = (", ".join(f"{_literal(value)} AS {field}" for field, value in asdict(rule).items()) for rule in pack)
         return "\nUNION ALL ".join(f"SELECT {row}" for row in rows)
-    return _expanded((_FOLDER / "shared" / f"{name}.sql").read_text().replace("$1", argument))
+    return expanded((_FOLDER / "shared" / f"{name}.sql").read_text().replace("$1", argument))
 
 
 def _literal(value: object) -> str:
