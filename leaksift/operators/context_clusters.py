@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
@@ -11,8 +10,7 @@ from pyspark.sql import functions as F
 
 from leaksift.operators.locate import finding_context
 from leaksift.rules import BUILTIN, RulePack
-from leaksift.sources.folders import new_folder
-from leaksift.sources.storage import materialize, store_observed
+from leaksift.sources.storage import materialize
 
 _HASHED_FEATURES = 1 << 11
 
@@ -56,14 +54,15 @@ def _context() -> Column:
 
 
 def _with_cluster(contexts: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    contexts, seen = store_observed(contexts, new_folder(contexts.sparkSession, "contexts"), n_contexts=F.count("*"))
-    if seen["n_contexts"] < 2:
-        return contexts.withColumn("cluster_id", F.lit(0))
+    """Spark's k-means fails if it has fewer distinct points than clusters, so equal bags are one point."""
     words = F.regexp_extract_all(F.replace("context", F.lit("<secret>"), F.lit(" ")), F.lit(r"\p{L}+|[^\p{L}\s]+"), 0)
-    bags = contexts.withColumn("words", F.array_append(words, F.col("rule_id")))
-    stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_FEATURES, binary=True),
-        Normalizer(inputCol="counts", outputCol="features"),
-        KMeans(k=n_clusters, weightCol="weight", predictionCol="cluster_id", maxIter=10, seed=seed),
-    ]
-    return Pipeline(stages=stages).fit(bags).transform(bags).select(*contexts.columns, "cluster_id")
+    bags = materialize(contexts).withColumn("words", F.array_append(words, F.col("rule_id")))
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_FEATURES, binary=True).transform(bags)
+    described = Normalizer(inputCol="counts", outputCol="features").transform(counted)
+    points = materialize(described.groupBy("features").agg(F.sum("weight").alias("weight")))
+    if (n_points := points.count()) < 2:
+        return bags.drop("words").withColumn("cluster_id", F.lit(0))
+    means = KMeans(k=n_clusters, weightCol="weight", predictionCol="cluster_id", maxIter=10, seed=seed)
+    if n_points <= n_clusters:
+        means.setParams(k=n_points, initMode="random")
+    return means.fit(points).transform(described).select(*contexts.columns, "cluster_id")

@@ -14,34 +14,46 @@ from leaksift.sources.storage import materialize
 # A format can be learnt if it is a fixed word and a few separated parts, one of them long and random.
 # Without the fixed word a pattern would match every hash; without the long part, ordinary phrases.
 _PREFIXED_TOKEN = r"\A[A-Za-z]{2,12}(?:[_-][A-Za-z0-9]+){1,6}\z"
-_RANDOM_PART = r"[A-Za-z0-9]{16}"
+_RANDOM_LENGTH = 16
+_RANDOM_PART = rf"[A-Za-z0-9]{{{_RANDOM_LENGTH}}}"
 # Below this many bits per byte a token is a placeholder, not something generated.
 _PLACEHOLDER_ENTROPY = 3.0
 _CHARACTER_RANGES = ("A-Z", "a-z", "0-9")
 
 
-def learn_rules(vault: DataFrame, pack: RulePack, min_examples: int = 2) -> DataFrame:
+def learn_rules(
+    vault: DataFrame, pack: RulePack, min_examples: int = 2, min_examples_for_length: int = 10
+) -> DataFrame:
     """A table of rules for the token formats in the vault that ``pack`` does not find.
 
     Values with the same prefix and separators form a format. Each part of its pattern allows the
     character ranges and lengths seen in that part. Only the prefix, which at least
     ``min_examples`` distinct values share, is ever quoted. ``held_out_recall`` is the share of the
-    examples that a pattern learnt from all the others would find.
+    examples that a pattern learnt from all the others would find. Fewer examples than
+    ``min_examples_for_length`` say little about the length of a random part, so that is left open.
     """
-    length = F.length("part")
+    length, n_examples = F.length("part"), F.count_distinct("fingerprint")
+
+    def fixes_length(n_seen: Column) -> Column:
+        return (F.min(length) < _RANDOM_LENGTH) | (n_seen >= min_examples_for_length)
+
+    lengths_seen = F.concat_ws(",", F.min(length), F.nullif(F.max(length), F.min(length)))
     uses = {span: F.col("part").rlike(f"[{span}]") for span in _CHARACTER_RANGES}
     piece = F.format_string(
         "%s[%s]{%s}",
         F.substring("separators", F.col("part_no") + 1, 1),
         F.concat_ws("", *(F.when(F.bool_or(is_used), span) for span, is_used in uses.items())),
-        F.concat_ws(",", F.min(length), F.nullif(F.max(length), F.min(length))),
+        F.when(fixes_length(n_examples), lengths_seen).otherwise(f"{_RANDOM_LENGTH},"),
     )
     # An example that alone stretches the pattern is exactly one that would be missed if it were held out.
-    outliers = F.array(*map(_alone_at_the_top, [length, -length, *(is_used.cast("int") for is_used in uses.values())]))
+    outliers = F.array(
+        *(F.when(fixes_length(n_examples - 1), _alone_at_the_top(extent)) for extent in (length, -length)),
+        *(_alone_at_the_top(is_used.cast("int")) for is_used in uses.values()),
+    )
     formats = (
         _parts_of_missed_tokens(vault, pack)
         .groupBy("prefix", "separators", "part_no")
-        .agg(piece.alias("piece"), outliers.alias("outliers"), F.count_distinct("fingerprint").alias("n_examples"))
+        .agg(piece.alias("piece"), outliers.alias("outliers"), n_examples.alias("n_examples"))
         .where(F.col("n_examples") >= min_examples)
         .groupBy("prefix", "separators", "n_examples")
         .agg(F.sort_array(F.collect_list(F.struct("part_no", "piece", "outliers"))).alias("parts"))

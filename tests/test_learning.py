@@ -2,14 +2,18 @@
 
 import random
 import re
+import shutil
+from collections import Counter, defaultdict
 from string import ascii_letters, digits
 
+import pyarrow.parquet as pq
 import pytest
 
 from leaksift import BUILTIN
 from leaksift.operators import labels
 from leaksift.operators.context_clusters import cluster_leak_contexts
 from leaksift.operators.rule_learning import learn_rules, try_rules
+from leaksift.plans import learning, rule_packs
 from leaksift.plans.learning import learn_false_positives
 from leaksift.sources.tables import read_table
 from tests.support.frames import assert_rows, at, frame, rows, table, texts
@@ -102,5 +106,36 @@ def test_learnt_rules_find_held_out_credentials_and_report_noise(spark):
 def test_held_out_recall_misses_the_examples_that_alone_stretch_a_pattern(spark):
     usual = [RANDOM[start : start + 20].lower() for start in range(3)]
     tails = [*usual, *usual, RANDOM[:24].lower(), RANDOM[:20]]
-    learnt = learn_rules(table(spark, "vault_entries", [{"secret_value": f"acme_{tail}\n"} for tail in tails]), BUILTIN)
+    entries = table(spark, "vault_entries", [{"secret_value": f"acme_{tail}\n"} for tail in tails])
+    assert_rows(learn_rules(entries, BUILTIN).drop("rule_id", "keyword"), [(r"\bacme_[A-Za-z0-9]{16,}\b", 5, 0.8)])
+    learnt = learn_rules(entries, BUILTIN, min_examples_for_length=2)
     assert_rows(learnt.drop("rule_id", "keyword"), [(r"\bacme_[A-Za-z0-9]{20,24}\b", 5, 0.6)])
+
+
+def test_clusters_of_the_sample_tables_gather_alike_wordings(spark, data_dir):
+    found = rows(learning.cluster_leak_contexts(spark, data_dir).select("cluster_id", "context"))
+    bags = [set(re.findall(r"[^\W\d_]+", context.replace("<secret>", " "))) or {context} for _, context in found]
+
+    def purity(cluster_ids):
+        """The share of findings that have their cluster's commonest word. A context without words is its own word."""
+        clusters = defaultdict(Counter)
+        for cluster_id, bag in zip(cluster_ids, bags):
+            clusters[cluster_id].update(bag)
+        return sum(max(words.values()) for words in clusters.values()) / len(bags)
+
+    cluster_ids = [cluster_id for cluster_id, *_ in found]
+    assert purity(cluster_ids) >= 0.9
+    assert purity(random.Random(0).sample(cluster_ids, len(found))) < 0.6
+
+
+def test_rules_learnt_from_half_of_the_sample_vault_find_the_other_half(spark, data_dir, tmp_path):
+    larger = data_dir.replace("sf0.01", "sf0.1")
+    entries = pq.read_table(f"{larger}/vault_entries.parquet")
+    pq.write_table(entries[::2], tmp_path / "vault_entries.parquet")
+    for name in ("rule_packs", "source_files"):
+        shutil.copyfile(f"{data_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    learnt = rows(rule_packs.learn_rule_patterns(spark, str(tmp_path)).select("keyword", "pattern"))
+    seen, others = (set(half["secret_value"].drop_null().to_pylist()) for half in (entries[::2], entries[1::2]))
+    held_out = [value for value in others - seen if value.startswith(tuple(keyword for keyword, _ in learnt))]
+    n_found = sum(any(re.search(pattern, value) for _, pattern in learnt) for value in held_out)
+    assert n_found >= 0.9 * len(held_out) > 20
