@@ -28,8 +28,8 @@ def expanded(sql: str) -> str:
 
 def _shared_part(name: str, argument: str) -> str:
     if pack := _SHIPPED_PACKS.get(name):
-        rows = (", ".join(f"{_literal(value)} AS {field}" for field, value in asdict(rule).items()) for rule in pack)
-        return "\nUNION ALL ".join(f"SELECT {row}" for row in rows)
+        rows = ",\n".join(f"({', '.join(map(_literal, asdict(rule).values()))})" for rule in pack)
+        return f"FROM (VALUES {rows}) AS rules({', '.join(asdict(pack.rules[0]))})"
     return expanded((_FOLDER / "shared" / f"{name}.sql").read_text().replace("$1", argument))
 
 
