@@ -47,7 +47,7 @@ def find_contamination(
     empty texts have no words and are clean, as is everything if there are no windows. Repeated rows
     agree, and ids may be null or repeated.
 
-    One automaton takes about ``max_automaton_bytes`` of windows, and some 60 times that in memory. A
+    One automaton takes about ``max_automaton_bytes`` of windows, and some 50 times that in memory. A
     larger benchmark is searched in blocks, with one more read of the corpus each and the same result.
     """
     scanned, overlap = _scanned(docs, windows, max_automaton_bytes, doc_id, text)

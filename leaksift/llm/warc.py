@@ -183,13 +183,13 @@ def _fields_and_block(page: dict, chunk_bytes: int) -> tuple[Fields, bytes]:
         fields["Page-ID"] = str(page["page_id"])
     if not is_revisit:
         return fields, records.HTTP_HEAD + records.chunked(page["payload"], chunk_bytes)
-    reference = {
+    pointer = {
         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
         "WARC-Refers-To": record_id(original),
         "WARC-Refers-To-Target-URI": quote(original["url"], _URL_MARKS),
         "WARC-Refers-To-Date": original["date"],
     }
-    return fields | reference, records.HTTP_HEAD
+    return fields | pointer, records.HTTP_HEAD
 
 
 def _gzip_without_last_zero(record: bytes) -> bytes:
