@@ -19,6 +19,8 @@ from leaksift.llm.characters import TextBlock, measured
 from leaksift.llm.rows import WORD, column, with_fields
 from leaksift.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from leaksift.operators.rows import computed_once
+from leaksift.sources.folders import scratch_folder
+from leaksift.sources.storage import store
 
 
 @dataclass(frozen=True)
@@ -104,14 +106,15 @@ def fit_quality_model(
     good documents to every text that has words.
     """
     texts = docs.select(column(text).alias("text")).where(F.col("text").rlike(WORD))
-    votes = labeller_votes(F.col("text"), labellers)
-    label_model = fit_label_model(texts, votes, len(labellers))
-    if not label_model.n_rows:
+    keyed, votes = texts.withColumn("key", F.xxhash64("text")), labeller_votes(F.col("text"), labellers)
+    with scratch_folder(docs.sparkSession, "votes") as folder:
+        voted = store(keyed.select("key", votes.alias("votes")), folder)
+        label_model = fit_label_model(voted, F.col("votes"), len(labellers))
+        last_key = voted.select("key").distinct().orderBy("key").limit(max_training_rows).agg(F.max("key")).first()[0]
+    if last_key is None:
         share = label_model.good_share
         return QualityModel(label_model, np.zeros(_N_BUCKETS), float(np.log(share / (1 - share))))
 
-    keyed = texts.withColumn("key", F.xxhash64("text"))
-    last_key = keyed.select("key").distinct().orderBy("key").limit(max_training_rows).agg(F.max("key")).first()[0]
     sample = keyed.where(F.col("key") <= last_key).distinct().withColumn("votes", computed_once(votes))
     features = measured(F.col("text"), lambda block: _Prose(block).vectors(), _SPARSE_VECTOR)
     examples = sample.select("key", label_model.posterior(F.col("votes")).alias("good"), features.alias("features"))
