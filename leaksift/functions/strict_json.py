@@ -51,7 +51,7 @@ def object_members(document: Column, *names: str) -> Column:
 def without_long_names(document: Column) -> Column:
     """The document with its very long member names emptied, since no option lets Spark's parser past them."""
     long_name = rf'"(?:[^"\\]|\\u.{{4}}|\\.){{{_LONG_NAME}}}+{_STRING_CONTENT}(")(?=\s*+:)'
-    shortened = F.regexp_replace(document, f'{long_name}|("{_STRING_CONTENT}")', "$1$1$2")
+    shortened = F.regexp_replace(document, f'{long_name}|("{_STRING_CONTENT}"?)', "$1$1$2")
     return F.when(F.octet_length(document) > _LONG_NAME, shortened).otherwise(document)
 
 
