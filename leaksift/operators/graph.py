@@ -10,11 +10,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from leaksift.operators.skew import join_per_key
-from leaksift.sources.folders import intermediate_folder, scratch_folder
+from leaksift.sources.folders import scratch_folder
 from leaksift.sources.storage import materialize, store, store_observed
 
 EDGES_PER_BLOCK = 1_000_000
@@ -42,23 +42,25 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
 def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from one of ``starts``, with the least number of ``hops``.
 
-    ``edges`` has non-null columns ``via`` and ``node``, leading from the one to the other. They are
-    stored once, sorted by ``via``, and each step joins them to the newly reached nodes only. The search
-    ends when a step reaches nothing new, however many hops that takes.
+    ``edges`` has non-null columns ``via`` and ``node``, leading from the one to the other. Chains of
+    nodes with one way in are first cut out, in steps that double in length. The remaining edges are
+    stored once, and each step of the search joins them only to the nodes that have just come nearer.
+    It ends when none does, however many hops that takes.
     """
-    spark = edges.sparkSession
-    folder = intermediate_folder(spark, "reached")
-    with scratch_folder(spark, "edges") as scratch:
-        edges = store(edges.hint("rebalance", "via").sortWithinPartitions("via"), scratch)
-        frontier = starts.select("node").distinct()
-        schema = frontier.withColumn("hops", F.lit(0)).schema
-        for hops in count():
-            frontier, seen = store_observed(frontier, f"{folder}/hops={hops}", n_nodes=F.count("*"))
-            reached = spark.read.schema(schema).parquet(folder)
-            if not seen["n_nodes"]:
-                return reached
-            neighbours = edges.join(frontier.toDF("via"), "via", "left_semi").select("node")
-            frontier = neighbours.join(reached, "node", "left_anti").distinct()
+    starts = starts.select("node").distinct()
+    with scratch_folder(edges.sparkSession, "search") as folder:
+        edges = store(edges.select("via", "node").distinct(), f"{folder}/edges")
+        ways_in = edges.groupBy("node").agg(F.min("via").alias("head"), F.count("*").alias("length"))
+        chained = _chain_heads(ways_in.where("length = 1").join(starts, "node", "left_anti"), f"{folder}/chains")
+        shortcuts = (
+            edges.join(chained, "node", "left_anti")
+            .join(chained.toDF("via", "head", "length"), "via", "left")
+            .selectExpr("coalesce(head, via) AS via", "node", "coalesce(length, 0) + 1 AS length")
+        )
+        shortcuts = store(shortcuts.hint("rebalance", "via").sortWithinPartitions("via"), f"{folder}/shortcuts")
+        heads = _frontier_search(shortcuts, starts, f"{folder}/reached")
+        followers = join_per_key(chained, heads.toDF("head", "hops"), "head").selectExpr("node", "hops + length")
+        return materialize(heads.union(followers).withColumn("hops", F.col("hops").cast("int")))
 
 
 def spanning_stars(first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
@@ -73,6 +75,41 @@ def spanning_stars(first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[is_child], "parent": nodes[root[is_child]]})
 
 
+def _chain_heads(links: DataFrame, folder: str) -> DataFrame:
+    """Follow each ``node``'s only way in back to a ``head`` that has no link, and add up the ``length``.
+
+    Every step settles some node that has such a head. Those that are left lie behind a closed cycle.
+    """
+    links, n_open = links.withColumn("is_settled", F.lit(False)), None
+    for step in count():
+        onward = links.toDF("head", "next_head", "next_length", "next_is_settled")
+        jumped = links.where("NOT is_settled").join(onward, "head", "left")
+        jumped = jumped.selectExpr(
+            "node", "coalesce(next_head, head)", "length + coalesce(next_length, 0)", "coalesce(next_is_settled, true)"
+        )
+        links = links.where("is_settled").union(jumped)
+        links, seen = store_observed(links, f"{folder}/{step}", n_open=F.count_if(~F.col("is_settled")))
+        if seen["n_open"] in (0, n_open):
+            return links.where("is_settled").drop("is_settled")
+        n_open = seen["n_open"]
+
+
+def _frontier_search(edges: DataFrame, starts: DataFrame, folder: str) -> DataFrame:
+    """The least ``hops`` of each ``node`` over edges with a ``length``. A step appends its frontier to the folder."""
+    nearer = starts.withColumn("hops", F.lit(0).cast("bigint"))
+    for step in count():
+        size = Observation()
+        frontier = nearer.withColumn("step", F.lit(step))
+        frontier.observe(size, F.count("*").alias("n_nodes")).write.parquet(folder, mode="append")
+        reached = edges.sparkSession.read.schema(frontier.schema).parquet(folder)
+        if not size.get["n_nodes"]:
+            return reached.groupBy("node").agg(F.min("hops").alias("hops"))
+        onward = edges.join(reached.where(F.col("step") == step).selectExpr("node AS via", "hops"), "via")
+        offers = onward.groupBy("node").agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
+        known = reached.selectExpr("node AS known_node", "hops AS known_hops")
+        nearer = offers.join(known, F.expr("node = known_node AND known_hops <= hops"), "left_anti")
+
+
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Point every node past its parent, at the parent's own smallest parent."""
     grandparents = pointers.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")

@@ -60,6 +60,17 @@ def test_shortest_hops_take_the_shorter_way_and_end_on_cycles(spark):
     assert_rows(reached, [(1, 0), (2, 0), (3, 0), (5, 1), (7, 1), (6, 2), (0, 3)])
 
 
+def test_shortest_hops_agree_with_a_plain_search_on_chains_that_meet(spark):
+    rng = random.Random(3)
+    edges = [(node, node + 1) for node in range(80) if node % 20 != 19] + [(100, 101), (101, 100), (101, 5)]
+    edges += [(rng.randrange(80), rng.randrange(80)) for _ in range(12)]
+    hops = {0: 0, 30: 0}
+    for _ in edges:
+        hops |= {node: hops[via] + 1 for via, node in edges if via in hops and node not in hops}
+    starts = frame(spark, [(0,), (30,), (30,)], "node bigint")
+    assert_rows(shortest_hops(frame(spark, edges, "via bigint, node bigint"), starts), hops.items())
+
+
 def test_shortest_hops_follow_a_long_chain_without_python(spark, monkeypatch):
     chain = frame(spark, [(node, (node + 1) % 25) for node in range(25)], "via bigint, node bigint")
     monkeypatch.setattr("pyspark.sql.udf.UserDefinedFunction.__init__", None)
