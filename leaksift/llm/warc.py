@@ -23,13 +23,15 @@ from leaksift.llm.rows import column
 from leaksift.llm.warc_records import BLANK_LINE, Fields
 from leaksift.operators.skew import join_per_key
 from leaksift.sources.folders import Folder, scratch_folder
-from leaksift.sources.storage import materialize, store
+from leaksift.sources.storage import materialize, store_observed
 
 _RECORD = """
     record_id string, record_type string, page_id string, url string, fetched_at string, refers_to_record string,
     http_status int, payload binary, payload_digest string, problem string"""
 _SEGMENT = "origin string, number long, total_length long, fields map<string, string>, block binary"
 _BATCH_BYTES = 4 << 20
+# The responses that have copies are broadcast up to this size. Beyond it the pages are shuffled once.
+_MAX_BROADCAST_BYTES, _BYTES_PER_ORIGINAL = 100 << 20, 200
 _URL_MARKS = "!#$%&'()*+,/:;=?@[]"
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
@@ -80,7 +82,10 @@ def write_warc(
             .agg(F.max(F.struct("page_id", "identity", "url", "date")).alias("original"), F.count("*").alias("n"))
             .where("n > 1")
         )
-        marked = rows.join(store(copied.drop("n"), folder), "content", "left").drop("content")
+        n_bytes = F.sum(F.length("original.url") + _BYTES_PER_ORIGINAL)
+        copied, seen = store_observed(copied.drop("n"), folder, n_bytes=n_bytes)
+        is_small = (seen["n_bytes"] or 0) <= _MAX_BROADCAST_BYTES
+        marked = rows.join(F.broadcast(copied) if is_small else copied, "content", "left").drop("content")
         members = _map_rows(marked, encode, "member binary")
         members.select(F.col("member").cast("string")).write.text(path, compression="none", lineSep="\0")
     for part in Folder(pages.sparkSession, path).glob("part-*.txt"):
