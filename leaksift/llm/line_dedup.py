@@ -7,10 +7,13 @@ Lines are compared by a 64-bit hash, without their outer white space.
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksift.llm.rows import WHITE_SPACE, column, row_key, spare_name, with_fields
+from leaksift.operators.rows import computed_once
 from leaksift.sources.folders import scratch_folder
 from leaksift.sources.storage import materialize, store
 
@@ -23,6 +26,7 @@ def remove_boilerplate(
     docs: DataFrame,
     min_sites: int = MIN_SITES,
     sketch_bits: int = 12,
+    max_broadcast_lines: int = 10_000_000,
     doc_id: str = "doc_id",
     text: str = "text",
     site: str = "source",
@@ -34,16 +38,19 @@ def remove_boilerplate(
     text of boilerplate alone becomes empty; null stays null, with no lines. Repeats within one site,
     repeated rows among them, do not widen a spread. A null site does not either, though its texts are
     cleaned too. Ids may be null or repeated.
+
+    Up to ``max_broadcast_lines`` of boilerplate are broadcast, at eight bytes each, and the texts are
+    cleaned where they lie. With more, the result is the same but the texts are shuffled once.
     """
     with scratch_folder(docs.sparkSession, "lines") as folder:
-        lines = store(hashed_lines(docs, doc_id, text, site), folder)
-        doomed = lines.join(boilerplate_lines(lines, min_sites, sketch_bits), "line_hash", "left_semi")
-        removals = materialize(doomed.groupBy("row").agg(F.collect_set("line_no").alias("line_nos")))
-
+        sightings = hashed_lines(docs.where(column(site).isNotNull()), text, F.xxhash64(column(site)), "site")
+        boilerplate = boilerplate_lines(store(sightings.drop("line_no"), folder), min_sites, sketch_bits)
     removal = spare_name(docs, "removal")
-    removals = removals.select(F.struct("*").alias(removal))
-    marked = docs.join(removals, row_key(doc_id, text) == F.col(removal).row, "left")
-    line_nos = F.coalesce(F.col(removal).line_nos, F.array())
+    if boilerplate.count() <= max_broadcast_lines:
+        marked = _marked_in_place(docs, boilerplate.select("line_hash"), text, removal)
+    else:
+        marked = _marked_by_join(docs, boilerplate, doc_id, text, removal)
+    line_nos = F.coalesce(F.col(removal), F.array())
 
     def cleaned(own_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.array_size(own_lines) - 1), line_nos)
@@ -56,22 +63,15 @@ def remove_boilerplate(
     return with_fields(marked, F.transform(F.array(F.split(column(text), "\n")), cleaned)[0]).drop(removal)
 
 
-def hashed_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source") -> DataFrame:
-    """``row``, ``site``, ``line_no`` and ``line_hash`` of every line that is not blank."""
-    site_hash = F.when(column(site).isNotNull(), F.xxhash64(column(site)))
-    # The generator keeps the text from being hashed again for each of its lines.
-    about = F.inline(F.array(F.struct(row_key(doc_id, text).alias("row"), site_hash.alias("site"))))
-    return (
-        docs.select(about, column(text).alias("text"))
-        .select("row", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
-        .where(F.col("line") != "")
-        .select("row", "site", "line_no", F.xxhash64("line").alias("line_hash"))
-    )
+def hashed_lines(docs: DataFrame, text: str, owner: Column, name: str) -> DataFrame:
+    """``line_no`` and ``line_hash`` of every line that is not blank, with its document's ``owner`` as ``name``."""
+    owned = docs.select(computed_once(owner).alias(name), column(text).alias("text"))
+    lines = owned.select(name, F.posexplode(_line_hashes(F.col("text"))).alias("line_no", "line_hash"))
+    return lines.where(F.col("line_hash") != F.xxhash64(F.lit("")))
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = 12) -> DataFrame:
-    """Of :func:`hashed_lines`, each ``line_hash`` on enough sites, with ``n_sites`` and whether that ``is_exact``.
+    """Each ``line_hash`` that comes with enough values of ``site``, with ``n_sites`` and whether that ``is_exact``.
 
     A sketch has ``2 ** sketch_bits`` registers. Estimates within six standard errors and one site of
     ``min_sites`` are replaced by exact counts.
@@ -91,3 +91,30 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
     counted = pairs.groupBy("line_hash").agg(F.count("*").alias("n_sites"))
     confirmed = counted.where(F.col("n_sites") >= min_sites).withColumn("is_exact", F.lit(True))
     return materialize(widespread.where(is_sure).withColumn("is_exact", F.lit(False)).unionByName(confirmed))
+
+
+def _line_hashes(text: Column) -> Column:
+    return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE))))
+
+
+def _marked_in_place(docs: DataFrame, boilerplate: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the numbers of each text's boilerplate lines, looked up in a broadcast array of hashes."""
+    known = docs.sparkSession.sparkContext.broadcast(np.sort(boilerplate.toArrow()["line_hash"].to_numpy()))
+
+    @F.arrow_udf("array<int>")
+    def line_nos(hashes: pa.Array) -> pa.Array:
+        flat, bounds = hashes.flatten().to_numpy(), hashes.offsets.to_numpy() - hashes.offsets[0].as_py()
+        hits = np.flatnonzero(np.searchsorted(known.value, flat) < np.searchsorted(known.value, flat, side="right"))
+        offsets = np.searchsorted(hits, bounds).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, (hits - np.repeat(bounds[:-1], np.diff(offsets))).astype(np.int32))
+
+    hashed = docs.select("*", computed_once(_line_hashes(F.coalesce(column(text), F.lit("")))).alias(name))
+    return hashed.withColumn(name, line_nos(name))
+
+
+def _marked_by_join(docs: DataFrame, boilerplate: DataFrame, doc_id: str, text: str, name: str) -> DataFrame:
+    """Add the numbers of each text's boilerplate lines, or null, by a join on lines and then one on rows."""
+    doomed = hashed_lines(docs, text, row_key(doc_id, text), "row").join(boilerplate, "line_hash", "left_semi")
+    removals = doomed.groupBy("row").agg(F.collect_set("line_no").alias("line_nos")).select(F.struct("*").alias(name))
+    marked = docs.join(materialize(removals), row_key(doc_id, text) == F.col(name).row, "left")
+    return marked.withColumn(name, F.col(name).line_nos)

@@ -7,7 +7,7 @@ import pytest
 
 from leaksift.llm.line_dedup import boilerplate_lines, remove_boilerplate
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes, without_clashes
-from tests.support.frames import assert_rows, frame, rows
+from tests.support.frames import assert_rows, frame, physical_plan, rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -26,7 +26,8 @@ def cleaned(records: list[tuple], min_sites: int) -> list[tuple]:
     return result
 
 
-def test_removal_agrees_with_brute_force(spark):
+@pytest.mark.parametrize("max_broadcast_lines", [1000, 0], ids=["broadcast", "joined"])
+def test_removal_agrees_with_brute_force(spark, max_broadcast_lines):
     rng = random.Random(1)
     lines = ["", "  ", "Home", " Home\r", *(f"line {no}" for no in range(400))]
     weights = [1 / (rank + 1) for rank in range(len(lines))]
@@ -34,7 +35,9 @@ def test_removal_agrees_with_brute_force(spark):
     records = [(no % 290, text, rng.choice([*"abcdefgh", "a", "a", None])) for no, text in enumerate(texts)]
     records += [(None, text, "a") for text in ODD_TEXTS] + [(1000, "one site only\nHome", "a")] * 50
     records.append((1001, "\n".join(f"own {no}\nHome" for no in range(30_000)), None))
-    result = without_clashes(remove_boilerplate(with_clashes(documents(spark, records), "n_lines"), min_sites=4))
+    docs = with_clashes(documents(spark, records), "n_lines")
+    result = without_clashes(remove_boilerplate(docs, min_sites=4, max_broadcast_lines=max_broadcast_lines))
+    assert ("Exchange" in physical_plan(result)) == (max_broadcast_lines == 0)
     assert_rows(result, cleaned(records, 4))
 
 
