@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leaksift.llm.rows import for_python
+
 # Kinds of character, ordered so that ``kind >= DIGIT`` is alphanumeric and ``kind >= LETTER`` alphabetic.
 SPACE, SYMBOL, PUNCTUATION, EXCLAMATION, DIGIT, LETTER, CAPITAL = range(7)
 N_KINDS = 7
@@ -103,7 +105,7 @@ def measured(text: Column, measure: Callable[[TextBlock], pa.Array], data_type:
     def measure_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([measure(block) for block in _blocks(texts)])
 
-    return measure_texts(text.cast("binary"))
+    return measure_texts(for_python(text))
 
 
 def _blocks(texts: pa.Array) -> Iterator[TextBlock]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from leaksift.llm.rows import column, row_key, spare_name, with_fields
+from leaksift.llm.rows import column, for_python, row_key, spare_name, with_fields
 from leaksift.operators.rows import computed_once
 from leaksift.sources.folders import scratch_folder
 from leaksift.sources.storage import materialize, store_observed
@@ -141,7 +141,7 @@ def _overlap(automaton: Broadcast, text: Column, earlier: Column) -> Column:
         rows = zip(texts, found_before.to_pylist())
         return pa.array([_scan(automaton.value, text.as_py() or b"", before) for text, before in rows], arrow_type)
 
-    return overlaps(text.cast("binary"), earlier)
+    return overlaps(for_python(text), earlier)
 
 
 def _scan(automaton: ahocorasick.Automaton | None, text: bytes, before: dict | None) -> dict:
