@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksift.llm.golay import MAX_ERRORS, fuzzy_keys
-from leaksift.llm.rows import column, row_key, spare_name
+from leaksift.llm.rows import column, for_python, row_key, spare_name
 from leaksift.operators.graph import connected_components, spanning_stars
 from leaksift.operators.skew import join_per_key
 from leaksift.sources.folders import intermediate_folder, scratch_folder
@@ -47,7 +47,7 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py()) for text in texts], pa.int64())
 
-    return fingerprints(text.cast("binary"))
+    return fingerprints(for_python(text))
 
 
 def near_duplicate_groups(
@@ -75,22 +75,28 @@ def drop_near_duplicates(
     max_distance: int = 3,
     shingle_words: int = 3,
     max_bucket: int = 1024,
+    max_broadcast_rows: int = 2_000_000,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Keep exactly one row of each of :func:`near_duplicate_groups`, with its columns as they are.
 
     That is the row with the least id, null last. Different texts under one id are ranked by their
-    hash, and of rows equal in id and text any one stays.
+    hash, and of rows equal in id and text any one stays. The keys of up to ``max_broadcast_rows``
+    surplus rows are broadcast; with more, the texts are shuffled once.
     """
     grouped = _grouped(docs, max_distance, shingle_words, max_bucket, doc_id, text)
     tallied = grouped.groupBy("row", (F.col("row") == F.col("first.row")).alias("is_first")).count()
     folder = intermediate_folder(docs.sparkSession, "surplus")
-    surplus, seen = store_observed(tallied.where("NOT is_first OR count > 1"), folder, has_first=F.bool_or("is_first"))
+    surplus, seen = store_observed(
+        tallied.where("NOT is_first OR count > 1"), folder, n_rows=F.count("*"), has_first=F.bool_or("is_first")
+    )
     key = spare_name(docs, "row")
 
     def joined(chosen: DataFrame, how: str) -> DataFrame:
-        return docs.join(chosen.select(F.col("row").alias(key)), row_key(doc_id, text) == F.col(key), how)
+        keys = chosen.select(F.col("row").alias(key))
+        keys = F.broadcast(keys) if seen["n_rows"] <= max_broadcast_rows else keys
+        return docs.join(keys, row_key(doc_id, text) == F.col(key), how)
 
     kept = joined(surplus, "left_anti")
     if not seen["has_first"]:

@@ -90,7 +90,7 @@ def test_groups_agree_with_brute_force(spark, records):
 
     docs = with_clashes(documents(spark, records), "fingerprint", "component_id")
     assert_rows(near_duplicate_groups(docs), expected)
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, max_broadcast_rows=0)
     assert kept.columns == docs.columns
     assert_rows(without_clashes(kept).select("doc_id"), {(least,) for _, _, least in expected})
 
