@@ -18,7 +18,6 @@ from leaksift.llm import characters as chars
 from leaksift.llm.characters import TextBlock, measured
 from leaksift.llm.rows import WORD, column, with_fields
 from leaksift.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
-from leaksift.operators.rows import computed_once
 from leaksift.sources.folders import scratch_folder
 from leaksift.sources.storage import store
 
@@ -115,9 +114,11 @@ def fit_quality_model(
         share = label_model.good_share
         return QualityModel(label_model, np.zeros(_N_BUCKETS), float(np.log(share / (1 - share))))
 
-    sample = keyed.where(F.col("key") <= last_key).distinct().withColumn("votes", computed_once(votes))
     features = measured(F.col("text"), lambda block: _Prose(block).vectors(), _SPARSE_VECTOR)
-    examples = sample.select("key", label_model.posterior(F.col("votes")).alias("good"), features.alias("features"))
+    # Worked out in one step, so that a task needs one Python worker and not two.
+    both = F.struct(votes.alias("votes"), features.alias("features"))
+    sample = with_fields(keyed.where(F.col("key") <= last_key).distinct(), both)
+    examples = sample.select("key", label_model.posterior(F.col("votes")).alias("good"), "features")
     return QualityModel(label_model, *_fit_scorer(examples.toArrow().sort_by("key")))
 
 
