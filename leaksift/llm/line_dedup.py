@@ -6,6 +6,7 @@ Lines are compared by a 64-bit hash, without their outer white space.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ def remove_boilerplate(
     doc_id: str = "doc_id",
     text: str = "text",
     site: str = "source",
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Remove from every text each line found on ``min_sites`` or more distinct sites.
 
@@ -39,12 +41,17 @@ def remove_boilerplate(
     repeated rows among them, do not widen a spread. A null site does not either, though its texts are
     cleaned too. Ids may be null or repeated.
 
+    An article that ``min_sites`` sites reprint whole would lose every line. With ``spare_copies`` a line
+    goes only if it also stands in that many different texts, so reprints are left to duplicate removal.
+
     Up to ``max_broadcast_lines`` of boilerplate are broadcast, at eight bytes each, and the texts are
     cleaned where they lie. With more, the result is the same but the texts are shuffled once.
     """
+    across = {"site": site, "whole_text": text} if spare_copies else {"site": site}
+    place = F.struct(*(F.xxhash64(column(own)).alias(name) for name, own in across.items()))
+    sightings = hashed_lines(docs.where(column(site).isNotNull()), text, place, "place").select("line_hash", "place.*")
     with scratch_folder(docs.sparkSession, "lines") as folder:
-        sightings = hashed_lines(docs.where(column(site).isNotNull()), text, F.xxhash64(column(site)), "site")
-        boilerplate = boilerplate_lines(store(sightings.drop("line_no"), folder), min_sites, sketch_bits)
+        boilerplate = boilerplate_lines(store(sightings, folder), min_sites, sketch_bits, list(across))
     removal = spare_name(docs, "removal")
     if boilerplate.count() <= max_broadcast_lines:
         marked = _marked_in_place(docs, boilerplate.select("line_hash"), text, removal)
@@ -70,25 +77,30 @@ def hashed_lines(docs: DataFrame, text: str, owner: Column, name: str) -> DataFr
     return lines.where(F.col("line_hash") != F.xxhash64(F.lit("")))
 
 
-def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = 12) -> DataFrame:
+def boilerplate_lines(
+    lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = 12, across: Sequence[str] = ("site",)
+) -> DataFrame:
     """Each ``line_hash`` that comes with enough values of ``site``, with ``n_sites`` and whether that ``is_exact``.
 
     A sketch has ``2 ** sketch_bits`` registers. Estimates within six standard errors and one site of
-    ``min_sites`` are replaced by exact counts.
+    ``min_sites`` are replaced by exact counts. Given several columns to count ``across``, a line's spread
+    is the least of their numbers of distinct values.
     """
     if min_sites < 2:
         raise ValueError("min_sites must be at least 2")
     doubt = 1 + min_sites * _DOUBT_IN_STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits)
-    sighted = lines.select("line_hash", "site").dropna()
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
-    spread = sighted.groupBy("line_hash").agg(estimate.alias("n_sites"))
+    sighted = lines.select("line_hash", *across).dropna()
+    estimates = F.array(*(F.hll_sketch_estimate(F.hll_sketch_agg(name, sketch_bits)) for name in across))
+    spread = sighted.groupBy("line_hash").agg(F.array_min(estimates).alias("n_sites"))
     widespread = materialize(spread.where(F.col("n_sites") >= min_sites - doubt))
 
     is_sure = F.col("n_sites") > min_sites + doubt
     in_doubt = sighted.join(widespread.where(~is_sure), "line_hash", "left_semi")
+    values = in_doubt.select("line_hash", F.posexplode(F.array(*across)).alias("column_no", "value"))
     # Grouping on the pair as one value leaves Spark free to split a hot line in the join below it.
-    pairs = in_doubt.select(F.struct("line_hash", "site").alias("pair")).distinct().select("pair.*")
-    counted = pairs.groupBy("line_hash").agg(F.count("*").alias("n_sites"))
+    pairs = values.select(F.struct("*").alias("pair")).distinct().select("pair.*")
+    counts = F.array(*(F.count_if(F.col("column_no") == no) for no in range(len(across))))
+    counted = pairs.groupBy("line_hash").agg(F.array_min(counts).alias("n_sites"))
     confirmed = counted.where(F.col("n_sites") >= min_sites).withColumn("is_exact", F.lit(True))
     return materialize(widespread.where(is_sure).withColumn("is_exact", F.lit(False)).unionByName(confirmed))
 

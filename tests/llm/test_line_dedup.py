@@ -41,6 +41,18 @@ def test_removal_agrees_with_brute_force(spark, max_broadcast_lines):
     assert_rows(result, cleaned(records, 4))
 
 
+@pytest.mark.parametrize("spare_copies", [False, True])
+def test_reprints_can_be_spared_and_still_lose_their_boilerplate(spark, spare_copies):
+    sites = [f"site {no}" for no in range(12)]
+    reprints = [(1, "A story.\nIts end.\nHome", site) for site in sites] * 3
+    pages = [(2, f"News from {site}\nHome", site) for site in sites[:3]]
+    notices = [(3, f"Notice {no}\nSigned", "site 0") for no in range(20)]
+    result = remove_boilerplate(documents(spark, reprints + pages + notices), min_sites=4, spare_copies=spare_copies)
+    story = "A story.\nIts end." if spare_copies else ""
+    expected = [story] * 36 + [text.removesuffix("\nHome") for _, text, _ in pages + notices]
+    assert_rows(result.select("text"), [(text,) for text in expected])
+
+
 def test_coarse_sketches_still_give_exact_decisions(spark):
     spreads = [5, *range(90, 111), 600]
     lines = frame(spark, [(n, n * 1000 + site) for n in spreads for site in range(n)] * 2, "line_hash long, site long")
