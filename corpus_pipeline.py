@@ -27,8 +27,11 @@ def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that had nothing else."""
-    cleaned = remove_boilerplate(docs.select(*COLUMNS))
+    """Remove the lines that different texts of many sources share, and the documents that had nothing else.
+
+    Reprints of one text stay whole, so that the next stage keeps one of them.
+    """
+    cleaned = remove_boilerplate(docs.select(*COLUMNS), spare_copies=True)
     return _recounted(cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))).select(*COLUMNS)
 
 

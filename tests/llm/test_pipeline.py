@@ -31,6 +31,9 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tables):
         {400: f"{prose(rng, 100)} {question}"},
     ]
     records += [(doc_id, text, "en", "site 2") for cases in planted for doc_id, text in cases.items()]
+    reprints = dict.fromkeys(range(310, 322), own[2])
+    records += [(doc_id, text, "en", f"site {doc_id % 12}") for doc_id, text in reprints.items()]
+    planted[2] |= reprints
 
     for (_, stage), cases in zip(corpus_pipeline.STAGES, planted):
         result = stage(spark, with_clashes(frame(spark, records, SCHEMAS["documents"])), folder)
