@@ -2,8 +2,8 @@
 
 from collections.abc import Collection, Sequence
 
-from leaksift.functions import masking, matching, scoring
-from leaksift.functions.sqltext import constant, let
+from leaksift.functions import deep_rules, masking, matching, needles, scoring
+from leaksift.functions.sqltext import Typed, constant, count_up_to, let
 from leaksift.rules import RulePack
 
 # Everything that can be reported about a finding. None of it holds the raw secret.
@@ -22,6 +22,8 @@ FIELD_TYPES = {
 FINDING_FIELDS = ("rule_id", "description", "match_redacted", "start_offset", "entropy", "confidence")
 BRIEF_FIELDS = ("rule_id", "match_redacted", "start_offset", "confidence")
 
+_CROWD = "array<struct<start_offset int, pool array<string>, named array<string>>>"
+
 
 def findings(
     text: str, pack: RulePack, fields: Sequence[str] = FINDING_FIELDS, rule_ids: Collection[str] | None = None
@@ -31,21 +33,24 @@ def findings(
     ``rule_ids`` limits which rules are reported. The others still run, because they decide which
     generic matches are dropped and what must be masked. Repeats of a match are described once.
     """
-    hits = matching.matches(text, pack.rules, with_offsets="exact_offset" in fields)
+    hits = f"sort_array({matching.matches(text, pack.rules, with_offsets='exact_offset' in fields)})"
     repeats_previous = " AND ".join(f"hit.{part} = hits[no - 1].{part}" for part in ("rule_no", "matched", "secret"))
     shared = f"""named_struct(
         'pool', {secrets("hits")},
         'named', {_named_secrets("hits", pack)},
+        'crowd', {_crowd("hits", text, pack)},
         'firsts', filter(transform(hits, (hit, no) -> IF(no > 0 AND {repeats_previous}, NULL, no)), no -> no >= 0))"""
     past = "coalesce(get(shared.firsts, run_no + 1), size(hits))"
-    run = f"array_repeat({describe('hits[first]', 'shared.pool', text, pack, fields)}, {past} - first)"
+    pool, named = (f"coalesce(shared.crowd[first].{part}, shared.{part})" for part in ("pool", "named"))
+    described = describe("hits[first]", pool, text, pack, fields, known_offset="shared.crowd[first].start_offset")
+    run = f"array_repeat({described}, {past} - first)"
     if "exact_offset" in fields:
         values = {field: f"same.{field}" for field in fields} | {"exact_offset": "hits[first + no].exact_offset"}
         run = f"transform({run}, (same, no) -> {_struct(values)})"
-    is_reported = _is_reported("hits[first]", "shared.named", pack, rule_ids)
+    is_reported = _is_reported("hits[first]", named, pack, rule_ids)
     return let(
-        hits=f"sort_array({hits})",
-        shared=shared,
+        hits=hits if deep_rules.deep_rules(pack.rules) else Typed(hits, matching.MATCHES),
+        shared=Typed(shared, f"struct<pool array<string>, named array<string>, crowd {_CROWD}, firsts array<int>>"),
         result=f"flatten(transform(shared.firsts, (first, run_no) -> IF({is_reported}, {run}, array())))",
     )
 
@@ -59,7 +64,13 @@ def findings_in_order(text: str, pack: RulePack) -> str:
 
 def reported(hits: str, pack: RulePack) -> str:
     """The matches that are findings: all but generic ones whose secret holds a named rule's secret."""
-    return let(named=_named_secrets(hits, pack), result=f"filter({hits}, own -> {_is_reported('own', 'named', pack)})")
+    crowd = _crowd(hits, f"array_join(array_distinct({hits}.matched), ' ')", pack)
+    is_reported = _is_reported("own", "coalesce(crowd[own_no].named, named)", pack)
+    return let(
+        named=Typed(_named_secrets(hits, pack), "array<string>"),
+        crowd=Typed(crowd, _CROWD),
+        result=f"filter({hits}, (own, own_no) -> {is_reported})",
+    )
 
 
 def screened_matches(text: str, pack: RulePack) -> str:
@@ -82,8 +93,11 @@ def secrets(hits: str) -> str:
     return f"array_distinct({hits}.secret)"
 
 
-def describe(hit: str, pool: str, text: str, pack: RulePack, fields: Sequence[str]) -> str:
-    """A struct with the chosen fields of ``hit``, a match in a text whose :func:`secrets` are ``pool``."""
+def describe(hit: str, pool: str, text: str, pack: RulePack, fields: Sequence[str], known_offset: str = "NULL") -> str:
+    """A struct with the chosen fields of ``hit``, a match in a text whose :func:`secrets` are ``pool``.
+
+    The text is searched for ``start_offset`` only where ``known_offset`` is null.
+    """
     if unknown := set(fields) - set(FIELD_TYPES):
         raise ValueError(f"unknown finding fields {sorted(unknown)}; choose from {list(FIELD_TYPES)}")
 
@@ -92,8 +106,8 @@ def describe(hit: str, pool: str, text: str, pack: RulePack, fields: Sequence[st
         "rule_id": rule_attribute(hit, pack, "rule_id"),
         "rule_no": f"{hit}.rule_no",
         "description": rule_attribute(hit, pack, "description"),
-        "match_redacted": f"IF({matched} = {secret}, {masking.mask(secret)}, {masking.redact(matched, pool)})",
-        "start_offset": f"octet_length(substring_index({text}, {matched}, 1))",
+        "match_redacted": f"IF({matched} = {secret}, {masking.mask(secret)}, {masking.redact_short(matched, pool)})",
+        "start_offset": f"coalesce({known_offset}, octet_length(substring_index({text}, {matched}, 1)))",
         "exact_offset": f"{hit}.exact_offset",
         "entropy": f"coalesce({hit}.entropy, {scoring.entropy(secret)})",
         "confidence": scoring.confidence(rule_attribute(hit, pack, "rule_id"), f"{hit}.entropy"),
@@ -109,6 +123,42 @@ def rule_attribute(hit: str, pack: RulePack, attribute: str) -> str:
     return f"{constant(values, 'array<string>')}[{hit}.rule_no]"
 
 
+def _crowd(hits: str, text: str, pack: RulePack) -> str:
+    """What one pass over a text with very many different matches tells of each; null for any other text.
+
+    That is its ``start_offset``, and those of the ``pool`` and of the ``named`` rules' secrets that lie in
+    it. With these a match need not be held against the whole text, or against every other match.
+    """
+
+    def among(secrets_in_order: str) -> str:
+        nearest = f"get({secrets_in_order}, {count_up_to(secrets_in_order, 'part')} - 1)"
+        return f"cast(filter(parts, part -> part = {nearest}) AS array<string>)"
+
+    sought = f"""named_struct(
+        'every', {needles.in_order(f"concat({hits}.matched, {hits}.secret)")},
+        'pool', {needles.in_order(f"{hits}.secret")},
+        'named', {needles.in_order(_named_secrets(hits, pack))})"""
+    start = f"places.firsts[{count_up_to('sought.every', 'binary(hit.matched)')} - 1]"
+    spans = f"transform({hits}, hit -> named_struct('start', {start}, 'n_bytes', octet_length(hit.matched)))"
+    stop = "span.start + span.n_bytes"
+    n_before, n_through = (count_up_to("places.starts", f"{edge} - 1") for edge in ("span.start", stop))
+    inside = f"filter(slice(found, {n_before} + 1, {n_through} - {n_before}), one -> one.stop <= {stop})"
+    told = let(
+        parts=Typed(f"transform(array_distinct({inside}.needle_no), no -> sought.every[no])", "array<binary>"),
+        result=_struct({"start_offset": "span.start", "pool": among("sought.pool"), "named": among("sought.named")}),
+    )
+    places = f"named_struct('starts', found.start, 'firsts', {needles.first_starts('found', 'sought.every')})"
+    # A match that holds a replacement for invalid UTF-8 is nowhere in the text's bytes.
+    in_one_pass = let(
+        sought=Typed(sought, "struct<every array<binary>, pool array<binary>, named array<binary>>"),
+        found=Typed(needles.occurrences(text, "sought.every"), needles.OCCURRENCES),
+        places=Typed(places, "struct<starts array<int>, firsts array<int>>"),
+        result=f"transform({spans}, span -> IF(span.start IS NULL, NULL, {told}))",
+    )
+    is_crowded = f"size({hits}) > {needles.FEW} AND size(array_distinct({hits}.matched)) > {needles.FEW}"
+    return f"IF({is_crowded}, {in_one_pass}, NULL)"
+
+
 def _is_generic(hit: str, pack: RulePack) -> str:
     return f"{constant([rule.is_generic for rule in pack], 'array<boolean>')}[{hit}.rule_no]"
 

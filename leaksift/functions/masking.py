@@ -7,7 +7,8 @@ from its first character.
 
 from collections.abc import Callable
 
-from leaksift.functions.sqltext import let, running_total
+from leaksift.functions import needles
+from leaksift.functions.sqltext import Typed, let, running_total
 
 # The mask format: up to 8 characters are starred one by one; a longer value keeps 4 characters at
 # each end around exactly 8 stars, which hides its length.
@@ -15,6 +16,8 @@ MASK_SHORT_LENGTH = 8
 MASK_KEPT_CHARACTERS = 4
 MASK_FILLER = "********"
 
+_SPANS = "array<struct<start int, stop int>>"
+
 
 def mask(value: str) -> str:
     """The masked form of a secret. Null stays null and empty stays empty."""
@@ -36,12 +39,17 @@ def redact(text: str, secrets: str, hide: Callable[[str], str] = mask) -> str:
     return f"IF({text} IS NOT NULL AND size({secrets}) > 0, {rewritten}, {text})"
 
 
+def redact_short(text: str, secrets: str) -> str:
+    """:func:`redact` for a non-null match or name, in an expression that is quicker to plan."""
+    return hide_spans(text, merged_spans(_searched_one_by_one(text, secrets)))
+
+
 def hide_spans(text: str, spans: str, hide: Callable[[str], str] = mask) -> str:
     """A non-null text with each of some ordered, separate spans replaced by ``hide`` of what it covers."""
     kept_from = "IF(span_no = 0, 0, spans[span_no - 1].stop)"
     hidden = let(covered=byte_slice("utf8", "span.start", "span.stop"), result=hide("covered"))
     return let(
-        spans=spans,
+        spans=Typed(spans, _SPANS),
         utf8=f"binary({text})",
         result=f"""
             concat_ws(
@@ -54,8 +62,12 @@ def hide_spans(text: str, spans: str, hide: Callable[[str], str] = mask) -> str:
 
 def secret_spans(text: str, secrets: str) -> str:
     """Where the secrets occur literally in the text, as :func:`merged_spans`."""
-    present = f"filter({secrets}, needle -> contains({text}, needle))"
-    return merged_spans(f"flatten(transform({present}, needle -> {_occurrences(text, 'needle')}))")
+    span = "named_struct('start', found.start, 'stop', found.stop)"
+    in_one_pass = let(
+        sought=needles.in_order(secrets), result=f"transform({needles.occurrences(text, 'sought')}, found -> {span})"
+    )
+    is_crowded = f"size({secrets}) > {needles.FEW} AND size({secrets}) <= octet_length({text})"
+    return merged_spans(f"IF({is_crowded}, {in_one_pass}, {_searched_one_by_one(text, secrets)})")
 
 
 def merged_spans(occurrences: str) -> str:
@@ -65,7 +77,7 @@ def merged_spans(occurrences: str) -> str:
     separately, a merged span ends exactly where the next start is not before the current stop.
     """
     return let(
-        occurrences=occurrences,
+        occurrences=Typed(occurrences, _SPANS),
         edges="named_struct('starts', sort_array(occurrences.start), 'stops', sort_array(occurrences.stop))",
         result="""
             zip_with(
@@ -80,6 +92,11 @@ def byte_slice(utf8: str, start: str, stop: str) -> str:
     return f"cast(substring({utf8}, ({start}) + 1, ({stop}) - ({start})) AS string)"
 
 
+def _searched_one_by_one(text: str, secrets: str) -> str:
+    present = f"filter({secrets}, needle -> contains({text}, needle))"
+    return f"flatten(transform({present}, needle -> {_occurrences(text, 'needle')}))"
+
+
 def _occurrences(text: str, needle: str) -> str:
     """A span for each occurrence of ``needle``, also where it overlaps itself.
 

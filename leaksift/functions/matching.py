@@ -14,6 +14,8 @@ from leaksift.functions.sqltext import any_of, constant, let, running_total, str
 from leaksift.rules import BUILTIN, Rule
 from leaksift.rules.spelling import fits_jvm_stack, to_jvm
 
+MATCHES = "array<struct<rule_no int, matched string, secret string, entropy double, exact_offset int>>"
+
 # Every match of a built-in pattern contains one of that rule's keywords, so they need no test.
 _IMPLIED_KEYWORDS = {rule.pattern: set(rule.keywords) for rule in BUILTIN}
 

@@ -8,6 +8,7 @@ and returns one. It may repeat its arguments, so pass names and bind costly valu
 import json
 import re
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,10 +29,25 @@ def any_of(conditions: Iterable[str]) -> str:
     return "(" + (" OR ".join(dict.fromkeys(conditions)) or "false") + ")"
 
 
-def let(*, result: str, **bindings: str) -> str:
+class Typed(NamedTuple):
+    """A value for :func:`let` with its type stated. It cannot call Python, as it ends up inside a lambda.
+
+    Spark's analyzer resolves nested lambdas one pass at a time, and gives up after 100 passes. Told the
+    type, it works on a value and on what uses it in the same passes, instead of one after the other.
+    """
+
+    value: str
+    data_type: str
+
+
+def let(*, result: str, **bindings: str | Typed) -> str:
     """Evaluate each binding once, in order, and then ``result``; later parts see earlier names."""
     for name, value in reversed(bindings.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
+        if isinstance(value, Typed):
+            unset, computed = (f"cast({sql} AS {value.data_type})" for sql in ("NULL", value.value))
+            result = f"aggregate(array(0), {unset}, (_unset, _once) -> {computed}, {name} -> {result})"
+        else:
+            result = f"transform(array({value}), {name} -> {result})[0]"
     return result
 
 
@@ -51,10 +67,15 @@ def running_total(numbers: str) -> str:
 
 def count_up_to(ascending: str, value: str) -> str:
     """SQL for how many elements of a sorted array are at most ``value``, by binary search."""
+    return count_while(f"size({ascending})", lambda no: f"get({ascending}, {no}) <= {value}")
+
+
+def count_while(size: str, holds: Callable[[str], str]) -> str:
+    """SQL for how many numbers from 0 pass a test that, having failed once, fails for good, as it must at ``size``."""
     reach = "n_passed + shiftleft(1, stride)"
     return f"""aggregate(
-        sequence(length(bin(size({ascending}))) - 1, 0), 0,
-        (n_passed, stride) -> if(get({ascending}, {reach} - 1) <= {value}, {reach}, n_passed))"""
+        sequence(length(bin({size})) - 1, 0), 0,
+        (n_passed, stride) -> if({holds(f"{reach} - 1")}, {reach}, n_passed))"""
 
 
 def identifier(name: str) -> str:
