@@ -1,8 +1,8 @@
 """Fingerprint documents with a Merkle tree, using Spark's own functions only.
 
-The leaves are the SHA-256 hashes of the paragraphs, which end at line feeds. A section hashes its
-leaves and the root hashes the sections, so two roots are equal exactly if the texts are. A section ends
-at an empty paragraph, and after about one paragraph in eight, chosen by its hash. An edit therefore
+The root is the SHA-256 hash of the sections, a section that of its paragraphs, and a paragraph that of
+its sentences, so two roots are equal exactly if the texts are. Paragraphs end at line feeds. A section
+ends at an empty paragraph, and after about one paragraph in eight, chosen by its hash. An edit therefore
 changes its own branch only, even if it adds or removes paragraphs, and a comparison opens just the
 branches that differ. It needs the two trees and neither text.
 """
@@ -10,11 +10,14 @@ branches that differ. It needs the two trees and neither text.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaksift.functions.sqltext import apply, count_up_to, let, running_total
+from leaksift.functions.sqltext import Typed, apply, count_up_to, let, running_total, string
 from leaksift.llm.rows import column, with_fields
 
 # Two of the sixteen first digits of a hash sort below this.
 _ENDS_SECTION_BELOW = "'2'"
+_BETWEEN_SENTENCES = r"(?<=[.!?] |[。！？])(?!\z)"
+_CHANGES = """array<struct<
+    section_no int, paragraph_no int, start int, n_chars int, sentences array<struct<start int, n_chars int>>>>"""
 
 
 def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -27,7 +30,7 @@ def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def merkle_tree(text: Column) -> Column:
-    """A struct of ``root``, ``n_chars`` outside line feeds, and ``sections`` with their ``paragraphs``."""
+    """A struct of ``root``, ``n_chars`` outside line feeds, and ``sections`` of ``paragraphs`` of ``sentences``."""
     return apply(_tree, text)
 
 
@@ -36,27 +39,32 @@ def compare_trees(old: Column, new: Column) -> Column:
 
     ``is_equal`` compares the roots. ``removed`` lists the paragraphs of ``old`` that ``new`` has nowhere,
     and ``added`` the reverse, each with its ``section_no``, ``paragraph_no``, ``start`` in code points
-    and ``n_chars``. ``likeness`` is the share of both texts' characters in the other paragraphs: 1 for
-    equal texts, and also if paragraphs were only moved or repeated.
+    and ``n_chars``. Its ``sentences`` narrow the edit down to those that the other text has nowhere, with
+    their ``start`` in the text and ``n_chars``. ``likeness`` is the share of both texts' characters in the
+    other sentences: 1 for equal texts, and also if sentences were only moved or repeated.
     """
     return F.when(old.isNotNull() & new.isNotNull(), apply(_comparison, old, new))
 
 
 def _tree(text: str) -> str:
-    leaf = """named_struct(
-        'hash', sha2(concat('paragraph ', line), 256),
-        'paragraph_no', no, 'start', ends[no] - widths[no], 'n_chars', widths[no] - 1)"""
-    closes = f"leaf.n_chars = 0 OR leaf.hash < {_ENDS_SECTION_BELOW} OR leaf.paragraph_no = size(leaves) - 1"
+    leaf = "named_struct('hash', sha2(concat('sentence ', sentence), 256), 'n_chars', length(sentence))"
+    paragraph = let(
+        leaves=f"transform(split(line, {string(_BETWEEN_SENTENCES)}, -1), sentence -> {leaf})",
+        result=f"""named_struct(
+            'hash', {_hash_of("paragraph", "leaves")},
+            'paragraph_no', no, 'start', ends[no] - widths[no], 'n_chars', widths[no] - 1, 'sentences', leaves)""",
+    )
+    closes = f"one.n_chars = 0 OR one.hash < {_ENDS_SECTION_BELOW} OR one.paragraph_no = size(paragraphs) - 1"
     section = let(
-        own="transform(sequence(coalesce(get(lasts, no - 1) + 1, 0), last), place -> leaves[place])",
+        own="transform(sequence(coalesce(get(lasts, no - 1) + 1, 0), last), place -> paragraphs[place])",
         result=f"named_struct('hash', {_hash_of('section', 'own')}, 'paragraphs', own)",
     )
     return let(
         lines=f"split(coalesce({text}, ''), '\\n', -1)",
         widths="transform(lines, line -> length(line) + 1)",
         ends=running_total("widths"),
-        leaves=f"transform(lines, (line, no) -> {leaf})",
-        lasts=f"filter(leaves, leaf -> {closes}).paragraph_no",
+        paragraphs=f"transform(lines, (line, no) -> {paragraph})",
+        lasts=f"filter(paragraphs, one -> {closes}).paragraph_no",
         sections=f"transform(lasts, (last, no) -> {section})",
         result=f"""named_struct(
             'root', {_hash_of("document", "sections")},
@@ -70,11 +78,11 @@ def _hash_of(level: str, children: str) -> str:
 
 
 def _comparison(old: str, new: str) -> str:
-    n_changed = "aggregate(concat(removed, added), 0L, (total, change) -> total + change.n_chars)"
+    n_changed = "aggregate(flatten(concat(removed, added).sentences), 0L, (total, change) -> total + change.n_chars)"
     return let(
         is_equal=f"{old}.root = {new}.root",
-        removed=f"if(is_equal, array(), {_unmatched(old, new)})",
-        added=f"if(is_equal, array(), {_unmatched(new, old)})",
+        removed=Typed(f"if(is_equal, array(), {_unmatched(old, new)})", _CHANGES),
+        added=Typed(f"if(is_equal, array(), {_unmatched(new, old)})", _CHANGES),
         result=f"""named_struct(
             'is_equal', is_equal,
             'likeness', 1 - {n_changed} / greatest(bigint({old}.n_chars) + {new}.n_chars, 1),
@@ -83,17 +91,25 @@ def _comparison(old: str, new: str) -> str:
 
 
 def _unmatched(tree: str, other: str) -> str:
-    """The paragraphs of ``tree`` that ``other`` lacks. Sections that it has are not opened."""
+    """The paragraphs and sentences of ``tree`` that ``other`` lacks. Branches that it has are not opened."""
 
     def holds(hashes: str, wanted: str) -> str:
         return f"get({hashes}, {count_up_to(hashes, wanted)} - 1) <=> {wanted}"
 
-    lacking = f"filter(section.paragraphs, leaf -> NOT {holds('their_leaves', 'leaf.hash')})"
-    place = "'section_no', no, 'paragraph_no', leaf.paragraph_no, 'start', leaf.start, 'n_chars', leaf.n_chars"
-    opened = f"transform({lacking}, leaf -> named_struct({place}))"
+    span = "named_struct('start', one.start + ends[leaf_no] - leaf.n_chars, 'n_chars', leaf.n_chars)"
+    spans = f"transform(one.sentences, (leaf, leaf_no) -> if({holds('their_sentences', 'leaf.hash')}, NULL, {span}))"
+    change = let(
+        ends=running_total("one.sentences.n_chars"),
+        result=f"""named_struct(
+            'section_no', no, 'paragraph_no', one.paragraph_no, 'start', one.start, 'n_chars', one.n_chars,
+            'sentences', filter({spans}, span -> span IS NOT NULL))""",
+    )
+    lacking = f"filter(section.paragraphs, one -> NOT {holds('their_paragraphs', 'one.hash')})"
+    opened = f"transform({lacking}, one -> {change})"
     return let(
         their_sections=f"sort_array({other}.sections.hash)",
-        their_leaves=f"sort_array(flatten({other}.sections.paragraphs).hash)",
+        their_paragraphs=f"sort_array(flatten({other}.sections.paragraphs).hash)",
+        their_sentences=f"sort_array(flatten(flatten({other}.sections.paragraphs).sentences).hash)",
         result=f"""flatten(transform(
             {tree}.sections, (section, no) -> if({holds("their_sections", "section.hash")}, array(), {opened})))""",
     )

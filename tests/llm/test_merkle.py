@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
@@ -15,26 +16,38 @@ def digest(level: str, content: str) -> str:
     return hashlib.sha256(f"{level} {content}".encode()).hexdigest()
 
 
+def sentences_of(paragraph: str) -> list[str]:
+    return re.findall(r"(?s).*?(?:[.!?] |[。！？])|.+", paragraph) or [""]
+
+
+def paragraph_hash(paragraph: str) -> str:
+    return digest("paragraph", "".join(digest("sentence", sentence) for sentence in sentences_of(paragraph)))
+
+
 def sections_of(text: str | None) -> list[list[str]]:
     sections = [[]]
     for paragraph in (text or "").split("\n"):
         sections[-1].append(paragraph)
-        if not paragraph or digest("paragraph", paragraph) < "2":
+        if not paragraph or paragraph_hash(paragraph) < "2":
             sections.append([])
     return list(filter(None, sections))
 
 
 def root(text: str | None) -> str:
-    hashes = (digest("section", "".join(digest("paragraph", p) for p in section)) for section in sections_of(text))
+    hashes = (digest("section", "".join(map(paragraph_hash, section))) for section in sections_of(text))
     return digest("document", "".join(hashes))
 
 
 def unmatched(text: str | None, other: str | None) -> list[tuple]:
     theirs, found, start = set((other or "").split("\n")), [], 0
+    their_sentences = {sentence for paragraph in theirs for sentence in sentences_of(paragraph)}
     placed = [(section_no, paragraph) for section_no, section in enumerate(sections_of(text)) for paragraph in section]
     for paragraph_no, (section_no, paragraph) in enumerate(placed):
         if paragraph not in theirs:
-            found.append((section_no, paragraph_no, start, len(paragraph)))
+            sentences = sentences_of(paragraph)
+            starts = accumulate(map(len, sentences), initial=start)
+            changed = [(at, len(one)) for at, one in zip(starts, sentences) if one not in their_sentences]
+            found.append((section_no, paragraph_no, start, len(paragraph), changed))
         start += len(paragraph) + 1
     return found
 
@@ -50,7 +63,8 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
 
 def test_differing_branches_locate_the_edits(spark):
     rng, long = random.Random(1), [f"paragraph é {no}" for no in range(20_000)]
-    pairs = [(one, other) for one in ODD_TEXTS for other in ODD_TEXTS]
+    odd = [*ODD_TEXTS, "One. Two! . ", "Two! 🔑? One. \r", "一。二！", "二！三。。"]
+    pairs = [(one, other) for one in odd for other in odd]
     for paragraphs in [long, *([prose(rng, rng.randrange(6)) for _ in range(rng.randint(1, 40))] for _ in range(60))]:
         edited = list(paragraphs)
         for _ in range(rng.randint(1, 3)):
@@ -62,11 +76,19 @@ def test_differing_branches_locate_the_edits(spark):
     for old, new in pairs:
         removed, added = unmatched(old, new), unmatched(new, old)
         n_chars = len(f"{old or ''}{new or ''}".replace("\n", ""))
-        likeness = 1 - sum(change[3] for change in removed + added) / max(n_chars, 1)
+        likeness = 1 - sum(n for change in removed + added for _, n in change[4]) / max(n_chars, 1)
         expected.append((((old or "") == (new or ""), likeness, removed, added),))
     comparison = compare_trees(merkle_tree(F.col("old")), merkle_tree(F.col("new")))
     assert_rows(frame(spark, pairs, "old string, new string").select(comparison), expected)
 
 
+def test_an_edit_within_one_very_long_paragraph_is_narrowed_down_to_its_sentence(spark):
+    old = "".join(f"Sentence é {no}. " for no in range(30_000))
+    pair = frame(spark, [(old, old.replace(" 29000.", " edited."))], "old string, new string")
+    comparison = pair.select(compare_trees(merkle_tree(F.col("old")), merkle_tree(F.col("new")))).first()[0]
+    [[(start, n_chars)]] = [paragraph.sentences for paragraph in comparison.removed]
+    assert old[start : start + n_chars] == "Sentence é 29000. " and 0.999 < comparison.likeness < 1
+
+
 def test_an_empty_table(spark):
     assert_rows(fingerprint_documents(documents(spark, [])), [])
