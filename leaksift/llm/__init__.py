@@ -5,13 +5,15 @@ from leaksift.llm.line_dedup import remove_boilerplate
 from leaksift.llm.merkle import compare_trees, fingerprint_documents, merkle_tree
 from leaksift.llm.mixing import apply_mix, cyclic_weights, named_weights, plan_mix
 from leaksift.llm.pseudonyms import pseudonymise, restore_originals
-from leaksift.llm.quality import drop_low_quality, fit_quality_model, score_quality
+from leaksift.llm.quality import QualityModel, drop_low_quality, fit_quality_model, score_quality
 from leaksift.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from leaksift.llm.toxicity import fit_toxicity_model, score_toxicity
+from leaksift.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from leaksift.llm.url_filter import judge_captures, validity_intervals
 from leaksift.llm.warc import list_captures, read_warc, write_warc
 
 __all__ = [
+    "QualityModel",
+    "ToxicityModel",
     "apply_mix",
     "benchmark_windows",
     "compare_trees",

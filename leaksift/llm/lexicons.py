@@ -57,7 +57,7 @@ class Lexicon:
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray):
         order = np.argsort(terms)
-        self._terms, self._weights = terms[order], weights[order]
+        self.terms, self.weights = terms[order], weights[order]
         self._may_hold = np.zeros(1 << _SCREEN_BITS, bool)
         self._may_hold[terms >> (64 - _SCREEN_BITS)] = True
 
@@ -70,9 +70,9 @@ class Lexicon:
     def weigh(self, terms: np.ndarray) -> np.ndarray:
         """The weight of each term, 0 if it is not listed."""
         likely = np.flatnonzero(self._may_hold[terms >> (64 - _SCREEN_BITS)])
-        place = np.searchsorted(self._terms, terms[likely], side="right") - 1
+        place = np.searchsorted(self.terms, terms[likely], side="right") - 1
         weights = np.zeros(len(terms))
-        weights[likely] = self._weights[place] * (self._terms[place] == terms[likely])
+        weights[likely] = self.weights[place] * (self.terms[place] == terms[likely])
         return weights
 
 

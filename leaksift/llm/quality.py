@@ -6,16 +6,17 @@ also judges documents on which the heuristics abstain, and applying it is one ma
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaksift.llm import characters as chars
 from leaksift.llm.characters import TextBlock, measured
+from leaksift.llm.model_files import save_model, saved_numbers
 from leaksift.llm.rows import WORD, column, with_fields
 from leaksift.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from leaksift.sources.folders import scratch_folder
@@ -94,6 +95,19 @@ class QualityModel:
 
         return measured(text, scores, "double")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to the new folder ``path``, so that later batches are judged as this one was."""
+        save_model(spark, path, "quality", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """A saved model, which gives exactly the scores that it gave before."""
+        saved = saved_numbers(spark, path, "quality")
+        labels = saved["label_model"]
+        on_good, on_bad = np.array(labels["accuracy_on_good"]), np.array(labels["accuracy_on_bad"])
+        label_model = LabelModel(labels["good_share"], on_good, on_bad, labels["n_rows"])
+        return cls(label_model, np.array(saved["weights"]), saved["intercept"])
+
 
 def fit_quality_model(
     docs: DataFrame, text: str = "text", labellers: Sequence[Labeller] = LABELLERS, max_training_rows: int = 5_000

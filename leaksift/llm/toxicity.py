@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaksift.llm import characters as chars
 from leaksift.llm.characters import TextBlock, Words, measured
 from leaksift.llm.lexicons import Lexicon, Terms, learn_lexicons
+from leaksift.llm.model_files import save_model, saved_numbers
 from leaksift.llm.rows import column, spare_name
 from leaksift.operators.rows import computed_once
 from leaksift.sources.folders import scratch_folder
@@ -48,6 +49,24 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to the new folder ``path``, so that later batches can be scored without the labels."""
+        numbers, stages = {"toxic_share": self.toxic_share}, {}
+        if self.trees is not None:
+            numbers |= {"terms": self.lexicon.terms, "weights": self.lexicon.weights}
+            stages = {"trees": self.trees, "calibration": self.calibration}
+        save_model(spark, path, "toxicity", numbers, **stages)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """A saved model, which gives exactly the scores that it gave before."""
+        saved = saved_numbers(spark, path, "toxicity")
+        if "terms" not in saved:
+            return cls(saved["toxic_share"])
+        lexicon = Lexicon(np.array(saved["terms"], np.uint64), np.array(saved["weights"]))
+        trees = GBTClassificationModel.load(f"{path}/trees")
+        return cls(saved["toxic_share"], lexicon, trees, IsotonicRegressionModel.load(f"{path}/calibration"))
+
 
 def fit_toxicity_model(
     docs: DataFrame,

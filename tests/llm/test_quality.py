@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leaksift.llm import characters
-from leaksift.llm.quality import drop_low_quality, fit_quality_model, score_quality
+from leaksift.llm.quality import QualityModel, drop_low_quality, fit_quality_model, score_quality
 from leaksift.llm.weak_labels import fit_label_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, without_clashes
 from tests.support.frames import assert_rows, frame, physical_plan, rows
@@ -67,6 +67,18 @@ def test_odd_rows_and_the_end_of_a_long_text_are_scored(spark, model):
     assert_rows(scored.where("doc_id < 3").select("quality_score"), [(0.0,)] * 3)
 
 
+def test_a_saved_model_gives_the_same_scores_and_is_never_overwritten(spark, model, tmp_path):
+    docs, path = documents(spark, enumerate(text for text, _ in labelled_texts(5, 20))), f"{tmp_path}/model"
+    with pytest.raises(FileNotFoundError):
+        QualityModel.load(spark, path)
+    model.save(spark, path)
+    loaded = QualityModel.load(spark, path)
+    assert rows(score_quality(docs, loaded)) == rows(score_quality(docs, model))
+    assert np.array_equal(loaded.label_model.accuracy_on_bad, model.label_model.accuracy_on_bad)
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
+
+
 @pytest.mark.parametrize("count", [0, 1, 80])
 def test_a_corpus_without_junk_is_kept_whole(spark, count):
     rng = random.Random(4)

@@ -6,7 +6,7 @@ import pytest
 
 from leaksift.llm.characters import TextBlock
 from leaksift.llm.lexicons import Lexicon
-from leaksift.llm.toxicity import describe, fit_toxicity_model, score_toxicity
+from leaksift.llm.toxicity import ToxicityModel, describe, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, without_clashes
 from tests.support.frames import assert_rows, frame, rows
 
@@ -65,6 +65,14 @@ def test_labels_of_one_class_or_none_give_a_constant(spark, texts, labels, score
     assert_rows(score_toxicity(docs, constant).select("toxicity"), [(score,)] * len(texts))
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    docs = documents(spark, enumerate(text for text, _ in labelled_texts(3, 20)))
+    for name, saved in {"trees": model, "constant": ToxicityModel(1.0)}.items():
+        saved.save(spark, f"{tmp_path}/{name}")
+        loaded = ToxicityModel.load(spark, f"{tmp_path}/{name}")
+        assert rows(score_toxicity(docs, loaded)) == rows(score_toxicity(docs, saved))
+
+
 def test_features_worked_out_by_hand():
     block = TextBlock([b"YOU sooo big f00l!!", None, b"fool", b"you a b c"])
     features = describe(block, {"insults": Lexicon.of(["fool"])}, Lexicon.of([]), Lexicon.of(["you"]))
