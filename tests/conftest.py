@@ -12,8 +12,9 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # Hundreds of tiny queries finish sooner without the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+        # Hundreds of tiny queries finish sooner without the JVM's optimizing compiler, and with fewer page faults.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC "
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and not on a whole hour, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
