@@ -1,23 +1,24 @@
 """Fingerprint documents with a Merkle tree, using Spark's own functions only.
 
-The root is the SHA-256 hash of the sections, a section that of its paragraphs, and a paragraph that of
-its sentences, so two roots are equal exactly if the texts are. Paragraphs end at line feeds. A section
-ends at an empty paragraph, and after about one paragraph in eight, chosen by its hash. An edit therefore
+The leaves are the SHA-256 hashes of the paragraphs, which end at line feeds. A section hashes its
+leaves and the root hashes the sections, so two roots are equal exactly if the texts are. A section ends
+at an empty paragraph, and after about one paragraph in eight, chosen by its hash. An edit therefore
 changes its own branch only, even if it adds or removes paragraphs, and a comparison opens just the
-branches that differ. It needs the two trees and neither text.
+branches that differ. A leaf also lists 64-bit hashes of its sentences, which place an edit within a long
+paragraph. A comparison needs the two trees and neither text.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaksift.functions.sqltext import Typed, apply, count_up_to, let, running_total, string
+from leaksift.functions.sqltext import Typed, apply, count_up_to, let, running_total
 from leaksift.llm.rows import column, with_fields
 
 # Two of the sixteen first digits of a hash sort below this.
 _ENDS_SECTION_BELOW = "'2'"
-_BETWEEN_SENTENCES = r"(?<=[.!?] |[。！？])(?!\z)"
+_SENTENCE_ENDS = (". ", "! ", "? ", "。")
 _CHANGES = """array<struct<
-    section_no int, paragraph_no int, start int, n_chars int, sentences array<struct<start int, n_chars int>>>>"""
+    section_no int, paragraph_no int, start int, n_chars int, spans array<struct<start int, n_chars int>>>>"""
 
 
 def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -39,21 +40,19 @@ def compare_trees(old: Column, new: Column) -> Column:
 
     ``is_equal`` compares the roots. ``removed`` lists the paragraphs of ``old`` that ``new`` has nowhere,
     and ``added`` the reverse, each with its ``section_no``, ``paragraph_no``, ``start`` in code points
-    and ``n_chars``. Its ``sentences`` narrow the edit down to those that the other text has nowhere, with
-    their ``start`` in the text and ``n_chars``. ``likeness`` is the share of both texts' characters in the
-    other sentences: 1 for equal texts, and also if sentences were only moved or repeated.
+    and ``n_chars``. Its ``spans`` give the ``start`` and ``n_chars`` of each sentence that the other text has
+    nowhere, or of the whole paragraph if that is true of them all. ``likeness`` is the share of both texts'
+    characters outside the spans: 1 for equal texts, and also if sentences were only moved or repeated.
     """
     return F.when(old.isNotNull() & new.isNotNull(), apply(_comparison, old, new))
 
 
 def _tree(text: str) -> str:
-    leaf = "named_struct('hash', sha2(concat('sentence ', sentence), 256), 'n_chars', length(sentence))"
-    paragraph = let(
-        leaves=f"transform(split(line, {string(_BETWEEN_SENTENCES)}, -1), sentence -> {leaf})",
-        result=f"""named_struct(
-            'hash', {_hash_of("paragraph", "leaves")},
-            'paragraph_no', no, 'start', ends[no] - widths[no], 'n_chars', widths[no] - 1, 'sentences', leaves)""",
-    )
+    sentence = "named_struct('hash', xxhash64(sentence), 'n_chars', length(sentence))"
+    paragraph = f"""named_struct(
+        'hash', sha2(concat('paragraph ', line), 256),
+        'paragraph_no', no, 'start', ends[no] - widths[no], 'n_chars', widths[no] - 1,
+        'sentences', transform({_sentences("line")}, sentence -> {sentence}))"""
     closes = f"one.n_chars = 0 OR one.hash < {_ENDS_SECTION_BELOW} OR one.paragraph_no = size(paragraphs) - 1"
     section = let(
         own="transform(sequence(coalesce(get(lasts, no - 1) + 1, 0), last), place -> paragraphs[place])",
@@ -72,13 +71,20 @@ def _tree(text: str) -> str:
     )
 
 
+def _sentences(line: str) -> str:
+    """A line cut after each sentence. Marking the cuts with line feeds is much quicker than a regex."""
+    for end in _SENTENCE_ENDS:
+        line = f"replace({line}, '{end}', '{end}\\n')"
+    return f"array_remove(split({line}, '\\n'), '')"
+
+
 def _hash_of(level: str, children: str) -> str:
     """The name of the level is hashed too, so that no node can pass for one of another level."""
     return f"sha2(concat('{level} ', array_join({children}.hash, '')), 256)"
 
 
 def _comparison(old: str, new: str) -> str:
-    n_changed = "aggregate(flatten(concat(removed, added).sentences), 0L, (total, change) -> total + change.n_chars)"
+    n_changed = "aggregate(flatten(concat(removed, added).spans), 0L, (total, change) -> total + change.n_chars)"
     return let(
         is_equal=f"{old}.root = {new}.root",
         removed=Typed(f"if(is_equal, array(), {_unmatched(old, new)})", _CHANGES),
@@ -91,25 +97,32 @@ def _comparison(old: str, new: str) -> str:
 
 
 def _unmatched(tree: str, other: str) -> str:
-    """The paragraphs and sentences of ``tree`` that ``other`` lacks. Branches that it has are not opened."""
-
-    def holds(hashes: str, wanted: str) -> str:
-        return f"get({hashes}, {count_up_to(hashes, wanted)} - 1) <=> {wanted}"
-
-    span = "named_struct('start', one.start + ends[leaf_no] - leaf.n_chars, 'n_chars', leaf.n_chars)"
-    spans = f"transform(one.sentences, (leaf, leaf_no) -> if({holds('their_sentences', 'leaf.hash')}, NULL, {span}))"
-    change = let(
-        ends=running_total("one.sentences.n_chars"),
-        result=f"""named_struct(
-            'section_no', no, 'paragraph_no', one.paragraph_no, 'start', one.start, 'n_chars', one.n_chars,
-            'sentences', filter({spans}, span -> span IS NOT NULL))""",
-    )
-    lacking = f"filter(section.paragraphs, one -> NOT {holds('their_paragraphs', 'one.hash')})"
-    opened = f"transform({lacking}, one -> {change})"
+    """The paragraphs of ``tree`` that ``other`` lacks. Sections that it has are not opened."""
+    lacking = f"filter(section.paragraphs, leaf -> NOT {_holds('their_leaves', 'leaf.hash')})"
+    opened = f"transform({lacking}, leaf -> named_struct('section_no', no, 'leaf', leaf))"
+    their_sentences = f"flatten(flatten({other}.sections.paragraphs).sentences).hash"
+    change = f"""named_struct(
+        'section_no', one.section_no, 'paragraph_no', one.leaf.paragraph_no, 'start', one.leaf.start,
+        'n_chars', one.leaf.n_chars, 'spans', {_changed_spans("one.leaf", "shared")})"""
     return let(
         their_sections=f"sort_array({other}.sections.hash)",
-        their_paragraphs=f"sort_array(flatten({other}.sections.paragraphs).hash)",
-        their_sentences=f"sort_array(flatten(flatten({other}.sections.paragraphs).sentences).hash)",
-        result=f"""flatten(transform(
-            {tree}.sections, (section, no) -> if({holds("their_sections", "section.hash")}, array(), {opened})))""",
+        their_leaves=f"sort_array(flatten({other}.sections.paragraphs).hash)",
+        changed=f"""flatten(transform(
+            {tree}.sections, (section, no) -> if({_holds("their_sections", "section.hash")}, array(), {opened})))""",
+        shared=f"sort_array(array_intersect(flatten(changed.leaf.sentences).hash, {their_sentences}))",
+        result=f"transform(changed, one -> {change})",
     )
+
+
+def _changed_spans(leaf: str, shared: str) -> str:
+    """A paragraph's sentences that are not among the sorted hashes ``shared``; one span if none of them is."""
+    is_shared = _holds(shared, "sentence.hash")
+    span = f"named_struct('start', {leaf}.start + ends[no] - sentence.n_chars, 'n_chars', sentence.n_chars)"
+    spans = f"transform({leaf}.sentences, (sentence, no) -> if({is_shared}, NULL, {span}))"
+    narrowed = let(ends=running_total(f"{leaf}.sentences.n_chars"), result=f"filter({spans}, span -> span IS NOT NULL)")
+    whole = f"array(named_struct('start', {leaf}.start, 'n_chars', {leaf}.n_chars))"
+    return f"if(size({shared}) > 0 AND exists({leaf}.sentences, sentence -> {is_shared}), {narrowed}, {whole})"
+
+
+def _holds(sorted_hashes: str, wanted: str) -> str:
+    return f"get({sorted_hashes}, {count_up_to(sorted_hashes, wanted)} - 1) <=> {wanted}"

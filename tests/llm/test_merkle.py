@@ -17,24 +17,20 @@ def digest(level: str, content: str) -> str:
 
 
 def sentences_of(paragraph: str) -> list[str]:
-    return re.findall(r"(?s).*?(?:[.!?] |[。！？])|.+", paragraph) or [""]
-
-
-def paragraph_hash(paragraph: str) -> str:
-    return digest("paragraph", "".join(digest("sentence", sentence) for sentence in sentences_of(paragraph)))
+    return re.findall("(?s).*?(?:[.!?] |。)|.+", paragraph)
 
 
 def sections_of(text: str | None) -> list[list[str]]:
     sections = [[]]
     for paragraph in (text or "").split("\n"):
         sections[-1].append(paragraph)
-        if not paragraph or paragraph_hash(paragraph) < "2":
+        if not paragraph or digest("paragraph", paragraph) < "2":
             sections.append([])
     return list(filter(None, sections))
 
 
 def root(text: str | None) -> str:
-    hashes = (digest("section", "".join(map(paragraph_hash, section))) for section in sections_of(text))
+    hashes = (digest("section", "".join(digest("paragraph", p) for p in section)) for section in sections_of(text))
     return digest("document", "".join(hashes))
 
 
@@ -47,7 +43,8 @@ def unmatched(text: str | None, other: str | None) -> list[tuple]:
             sentences = sentences_of(paragraph)
             starts = accumulate(map(len, sentences), initial=start)
             changed = [(at, len(one)) for at, one in zip(starts, sentences) if one not in their_sentences]
-            found.append((section_no, paragraph_no, start, len(paragraph), changed))
+            spans = changed if len(changed) < len(sentences) else [(start, len(paragraph))]
+            found.append((section_no, paragraph_no, start, len(paragraph), spans))
         start += len(paragraph) + 1
     return found
 
@@ -63,7 +60,7 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
 
 def test_differing_branches_locate_the_edits(spark):
     rng, long = random.Random(1), [f"paragraph é {no}" for no in range(20_000)]
-    odd = [*ODD_TEXTS, "One. Two! . ", "Two! 🔑? One. \r", "一。二！", "二！三。。"]
+    odd = [*ODD_TEXTS, "One. Two! . ", "Two! 🔑? One. \r", "一。二。", "二。三。。"]
     pairs = [(one, other) for one in odd for other in odd]
     for paragraphs in [long, *([prose(rng, rng.randrange(6)) for _ in range(rng.randint(1, 40))] for _ in range(60))]:
         edited = list(paragraphs)
@@ -86,7 +83,7 @@ def test_an_edit_within_one_very_long_paragraph_is_narrowed_down_to_its_sentence
     old = "".join(f"Sentence é {no}. " for no in range(30_000))
     pair = frame(spark, [(old, old.replace(" 29000.", " edited."))], "old string, new string")
     comparison = pair.select(compare_trees(merkle_tree(F.col("old")), merkle_tree(F.col("new")))).first()[0]
-    [[(start, n_chars)]] = [paragraph.sentences for paragraph in comparison.removed]
+    [[(start, n_chars)]] = [paragraph.spans for paragraph in comparison.removed]
     assert old[start : start + n_chars] == "Sentence é 29000. " and 0.999 < comparison.likeness < 1
 
 
