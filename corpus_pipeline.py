@@ -15,6 +15,7 @@ from leaksift.llm.mixing import apply_mix
 from leaksift.llm.quality import drop_low_quality, fit_quality_model
 from leaksift.llm.rows import WORD
 from leaksift.llm.simhash import drop_near_duplicates
+from leaksift.session import prefer_small_batches
 from leaksift.sources.storage import materialize
 from leaksift.sources.tables import read_table
 
@@ -23,7 +24,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a quality classifier, trained on these documents, rejects. Texts without words go too."""
-    return drop_low_quality(docs.select(*COLUMNS), fit_quality_model(docs))
+    return drop_low_quality(_documents(docs), fit_quality_model(docs))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,23 +32,23 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Reprints of one text stay whole, so that the next stage keeps one of them.
     """
-    cleaned = remove_boilerplate(docs.select(*COLUMNS), spare_copies=True)
+    cleaned = remove_boilerplate(_documents(docs), spare_copies=True)
     return _recounted(cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))).select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates."""
-    return drop_near_duplicates(docs.select(*COLUMNS), max_distance=3, shingle_words=3)
+    return drop_near_duplicates(_documents(docs), max_distance=3, shingle_words=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more repeats the benchmark."""
-    return drop_contaminated(docs.select(*COLUMNS), read_benchmark_windows(spark, sf_dir))
+    return drop_contaminated(_documents(docs), read_benchmark_windows(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per document and ``epoch`` of the standard mix, with the words ``taken`` from it."""
-    return _recounted(apply_mix(plan_standard_mix(docs.select(*COLUMNS)))).select(*COLUMNS, "epoch", "taken")
+    return _recounted(apply_mix(plan_standard_mix(_documents(docs)))).select(*COLUMNS, "epoch", "taken")
 
 
 STAGES = [
@@ -67,5 +68,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _documents(docs: DataFrame) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
+    return docs.select(*COLUMNS)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))

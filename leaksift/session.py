@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Spark's batches for Python hold up to 64 MB, of which every task keeps several copies outside the heap.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 # None of these changes a result; the jobs also run in a session built elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -12,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    _BATCH_BYTES_SETTING: _BATCH_BYTES,
 }
 
 
@@ -21,6 +25,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give a session built elsewhere the recommended size of Python batches, unless it has chosen one.
+
+    Whole jobs that send a corpus through Python call this. Operators never change a session's settings.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -31,6 +31,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return store(df, intermediate_folder(df.sparkSession, "intermediate"))
 
 
+def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, also working out some aggregates of the rows in the same pass."""
+    return store_observed(df, intermediate_folder(df.sparkSession, "intermediate"), **metrics)
+
+
 def replace_partitions(df: DataFrame, path: str, column: str, covered: Collection = ()) -> DataFrame:
     """Replace the table's folders for the values of ``column`` in ``df``, and return the whole table.
 
