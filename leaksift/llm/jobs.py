@@ -1,45 +1,55 @@
 """Ready-made jobs that apply the corpus operators to the tables in a folder."""
 
+import os
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaksift.llm.alignment import align_tokens, count_links, score_links
 from leaksift.llm.decontamination import benchmark_windows, find_contamination
+from leaksift.llm.encoders import Encoder, load_encoder
 from leaksift.llm.line_dedup import remove_boilerplate
 from leaksift.llm.mixing import cyclic_weights, plan_mix
 from leaksift.llm.pseudonyms import pseudonymise
 from leaksift.llm.quality import fit_quality_model, score_quality
 from leaksift.llm.simhash import near_duplicate_groups
+from leaksift.llm.spelling_variants import count_words, group_spelling_variants, letter_runs
+from leaksift.llm.token_counts import count_tokens
 from leaksift.llm.toxicity import fit_toxicity_model, score_toxicity
 from leaksift.llm.warc import list_captures, read_warc, write_warc
+from leaksift.session import prefer_small_batches
 from leaksift.sources.folders import scratch_folder
+from leaksift.sources.storage import materialize
 from leaksift.sources.tables import read_table, table_path
 
 # Spark hides settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.leaksift.pseudonym.secret"
 
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier trained on weak labels, and say whether to keep it."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _read(spark, data_dir, "documents")
     return score_quality(docs, fit_quality_model(docs)).select("doc_id", "quality_score", "keep")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes of every document."""
-    planned = plan_standard_mix(read_table(spark, data_dir, "documents"))
+    planned = plan_standard_mix(_read(spark, data_dir, "documents"))
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that many sources share."""
-    return remove_boilerplate(read_table(spark, data_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+    return remove_boilerplate(_read(spark, data_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. The labels of a fifth of the ids are held out, to measure the model on."""
-    docs, labels = read_table(spark, data_dir, "documents"), spark.read.parquet(table_path(data_dir, "labels"))
+    docs, labels = _read(spark, data_dir, "documents"), spark.read.parquet(table_path(data_dir, "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
     score = F.col("toxicity")
@@ -56,18 +66,18 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     if not (key := spark.conf.get(PSEUDONYM_KEY_SETTING, None)):
         warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
-    replaced = pseudonymise(read_table(spark, data_dir, "documents"), key or "public trial key")
+    replaced = pseudonymise(_read(spark, data_dir, "documents"), key or "public trial key")
     return replaced.select("doc_id", "text", "n_replaced", "spans")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(_read(spark, data_dir, "documents"))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats the benchmark, and which items it repeats."""
-    found = find_contamination(read_table(spark, data_dir, "documents"), read_benchmark_windows(spark, data_dir))
+    found = find_contamination(_read(spark, data_dir, "documents"), read_benchmark_windows(spark, data_dir))
     return found.select(
         "doc_id",
         "n_words",
@@ -84,10 +94,33 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
     The archives go to the new folder ``archive_dir``. Without one they are removed once they are listed.
     """
     with scratch_folder(spark, "archives") as scratch:
-        write_warc(read_table(spark, data_dir, "pages"), archive_dir or scratch)
+        write_warc(_read(spark, data_dir, "pages"), archive_dir or scratch)
         return list_captures(read_warc(spark, archive_dir or scratch))
 
 
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's bytes and tokens, and whether it overflows a context of :data:`CONTEXT_TOKENS`."""
+    counted = count_tokens(_read(spark, data_dir, "documents"), _encoder(PIECE_TOKENIZER, tokenizer_dir))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's byte-level tokens line up with its pieces, and how usual their pairings are."""
+    a, b = (_encoder(name, tokenizer_dir, plain_specials=True) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    aligned = align_tokens(_read(spark, data_dir, "documents"), a, b)
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counted = (F.size(listed).cast("long").alias(name) for name, listed in sizes.items())
+    stored = materialize(aligned.select("doc_id", "a_ids", "b_ids", *counted, digest))
+    scored = score_links(stored, count_links(stored, a, b), a, b)
+    return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long word of the documents that occurs twice or more, with the common spelling that it is a slip of."""
+    return group_spelling_variants(count_words(letter_runs(_read(spark, data_dir, "documents"))))
+
+
 def plan_standard_mix(docs: DataFrame) -> DataFrame:
     """Sources weigh 3, 1 and 2 in turn, and share one and a half times the corpus in at most two epochs."""
     return plan_mix(docs, cyclic_weights([3, 1, 2]), total_share=1.5, max_epochs=2)
@@ -95,3 +128,13 @@ def plan_standard_mix(docs: DataFrame) -> DataFrame:
 
 def read_benchmark_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_windows(spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prefer_small_batches(spark)
+    return read_table(spark, data_dir, name)
+
+
+def _encoder(name: str, folder: str | None, plain_specials: bool = False) -> Encoder:
+    """A tokenizer file of ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``."""
+    return load_encoder(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), plain_specials)

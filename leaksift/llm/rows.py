@@ -1,6 +1,9 @@
 """Small column helpers that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksift.functions.sqltext import identifier
@@ -9,8 +12,6 @@ from leaksift.operators.rows import computed_once
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def column(name: str) -> Column:
     """A top-level column, with dots and spaces in its name taken literally."""
@@ -18,17 +19,19 @@ def column(name: str) -> Column:
 
 
 def for_python(text: Column) -> Column:
-    """A text as the bytes that a Python function is given, which need not be valid UTF-8.
-
-    Spark's batches hold up to 64 MB, of which every task keeps several copies outside the heap. Unless the
-    session has chosen a size itself, this lowers that to 4 MB.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, "4m")
+    """A text as the bytes that a Python function is given, which need not be valid UTF-8."""
     return text.cast("binary")
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches of at most ``max_bytes``, or of one row, whatever size Spark sends."""
+    for batch in batches:
+        if batch.nbytes > max_bytes and (half := batch.num_rows // 2):
+            yield from in_slices([batch[:half], batch[half:]], max_bytes)
+        elif batch.num_rows:
+            yield batch
+
+
 def word_count(text: Column) -> Column:
     """The number of words between ASCII white space, 0 for null."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
