@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leaksift.functions import findings, masking, matching, scoring
-from leaksift.functions.deep_rules import deep_rules, map_texts
 from leaksift.functions.findings import FINDING_FIELDS
+from leaksift.functions.linear_rules import linear_rules, map_texts
 from leaksift.functions.sqltext import apply
 from leaksift.rules import BUILTIN, RulePack
 
@@ -64,4 +64,4 @@ def fingerprint(secret: Column | str) -> Column:
 
 
 def _scanned(builder: Callable[[str], str], text: Column | str, pack: RulePack) -> Column:
-    return map_texts(builder, F.array(text), pack)[0] if deep_rules(pack) else apply(builder, text)
+    return map_texts(builder, F.array(text), pack)[0] if linear_rules(pack) else apply(builder, text)

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from leaksift.functions import deep_rules, masking, matching, needles, scoring
+from leaksift.functions import linear_rules, masking, matching, needles, scoring
 from leaksift.functions.sqltext import Typed, constant, count_up_to, let
 from leaksift.rules import RulePack
 
@@ -49,7 +49,7 @@ def findings(
         run = f"transform({run}, (same, no) -> {_struct(values)})"
     is_reported = _is_reported("hits[first]", named, pack, rule_ids)
     return let(
-        hits=hits if deep_rules.deep_rules(pack.rules) else Typed(hits, matching.MATCHES),
+        hits=hits if linear_rules.linear_rules(pack.rules) else Typed(hits, matching.MATCHES),
         shared=Typed(shared, f"struct<pool array<string>, named array<string>, crowd {_CROWD}, firsts array<int>>"),
         result=f"flatten(transform(shared.firsts, (first, run_no) -> IF({is_reported}, {run}, array())))",
     )
@@ -64,12 +64,15 @@ def findings_in_order(text: str, pack: RulePack) -> str:
 
 def reported(hits: str, pack: RulePack) -> str:
     """The matches that are findings: all but generic ones whose secret holds a named rule's secret."""
-    crowd = _crowd(hits, f"array_join(array_distinct({hits}.matched), ' ')", pack)
-    is_reported = _is_reported("own", "coalesce(crowd[own_no].named, named)", pack)
+    holds_none = f"NOT ({_is_generic('own', pack)} AND size(held[own_no]) > 0)"
+    in_one_pass = let(
+        held=Typed(needles.occurrences_in_each(f"{hits}.secret", "named"), f"array<{needles.OCCURRENCES}>"),
+        result=f"filter({hits}, (own, own_no) -> {holds_none})",
+    )
+    one_by_one = f"filter({hits}, own -> {_is_reported('own', 'named', pack)})"
     return let(
         named=Typed(_named_secrets(hits, pack), "array<string>"),
-        crowd=Typed(crowd, _CROWD),
-        result=f"filter({hits}, (own, own_no) -> {is_reported})",
+        result=f"IF(size(named) > {needles.FEW}, {in_one_pass}, {one_by_one})",
     )
 
 

@@ -3,18 +3,20 @@
 Rules with a shortcut or without keywords are written into the expression one by one, so their
 patterns are compiled once per task. All others are data: one keyword pass names the few that are
 worth trying on a text. A pack of hundreds of rules thus costs little more than a pack of ten.
-All of it runs in the JVM, bar the rules of :mod:`~leaksift.functions.deep_rules`.
+All of it runs in the JVM, bar the rules of :mod:`~leaksift.functions.linear_rules`.
 """
 
 from collections.abc import Sequence
 
-from leaksift.functions import deep_rules, keywords, scoring
+from leaksift.functions import keywords, linear_rules, scoring
+from leaksift.functions.linear_rules import runs_on_jvm
 from leaksift.functions.shortcuts import SCREEN, SHORTCUTS, Shortcut
 from leaksift.functions.sqltext import any_of, constant, let, running_total, string
 from leaksift.rules import BUILTIN, Rule
-from leaksift.rules.spelling import fits_jvm_stack, to_jvm
+from leaksift.rules.spelling import to_jvm
 
-MATCHES = "array<struct<rule_no int, matched string, secret string, entropy double, exact_offset int>>"
+MATCH = "struct<rule_no int, matched string, secret string, entropy double, exact_offset int>"
+MATCHES = f"array<{MATCH}>"
 
 # Every match of a built-in pattern contains one of that rule's keywords, so they need no test.
 _IMPLIED_KEYWORDS = {rule.pattern: set(rule.keywords) for rule in BUILTIN}
@@ -22,7 +24,7 @@ _IMPLIED_KEYWORDS = {rule.pattern: set(rule.keywords) for rule in BUILTIN}
 
 def may_match(text: str, rules: Sequence[Rule]) -> str:
     """A cheap test that holds for every text with a match. It has no lambda, so it is code-generated."""
-    if any(rule.is_always_tried for rule in deep_rules.deep_rules(rules)):
+    if any(rule.is_always_tried for rule in linear_rules.linear_rules(rules)):
         return f"({text} IS NOT NULL)"
     shortcuts = [SHORTCUTS[rule.pattern] for rule in rules if rule.pattern in SHORTCUTS]
     if all(shortcut.literals for shortcut in shortcuts):
@@ -57,8 +59,9 @@ def matches(text: str, rules: Sequence[Rule], with_offsets: bool = False) -> str
     floors = constant([rule.min_entropy for rule in rules], "array<double>")
     scored = constant([rule.is_generic or rule.min_entropy is not None for rule in rules], "array<boolean>")
     markers = constant(list(map(_marker, rules)), "array<string>")
+    from_gaps = match_offsets("attempt.gaps", "attempt.found")
     attempt_matches = let(
-        offsets=match_offsets("attempt.gaps", "attempt.found") if with_offsets else "cast(NULL AS array<int>)",
+        offsets=f"coalesce(attempt.offsets, {from_gaps})" if with_offsets else "cast(NULL AS array<int>)",
         result=f"""
             transform(
                 transform(attempt.found, (matched, match_no) ->
@@ -89,18 +92,16 @@ def match_offsets(gaps: str, found: str) -> str:
 
 def _attempts(text: str, rules: Sequence[Rule], with_offsets: bool) -> str:
     """One :func:`_attempt` for each rule that is worth running on the text."""
-    inline, indexed, parts = [], {}, []
+    inline, indexed, linear, parts = [], {}, [], []
     for rule_no, rule in enumerate(rules):
         if _is_inline(rule):
             subject, regex = _subject(text, rule), string(_regex(rule))
             attempt = _attempt(subject, str(rule_no), regex, str(rule.secret_group), with_offsets)
             inline.append(f"IF({_fires(text, rule)}, {attempt}, NULL)")
-        elif fits_jvm_stack(rule.pattern):
+        elif runs_on_jvm(rule):
             indexed[rule_no] = rule.keywords
         else:
-            lists = ", ".join(f"'{name}', search.{name}" for name in ["found", "captured", *["gaps"] * with_offsets])
-            attempt = f"named_struct('rule_no', {rule_no}, {lists})"
-            inline.append(let(search=deep_rules.search(text, rule, rules), result=attempt))
+            linear.append(rule_no)
     if inline:
         parts.append(f"filter(array({', '.join(inline)}), attempt -> attempt IS NOT NULL)")
     if indexed:
@@ -108,12 +109,18 @@ def _attempts(text: str, rules: Sequence[Rule], with_offsets: bool) -> str:
         group = constant([rule.secret_group for rule in rules], "array<int>") + "[rule_no]"
         candidates = keywords.triggered(f"coalesce({text}, '')", indexed)
         parts.append(f"transform({candidates}, rule_no -> {_attempt(text, 'rule_no', regex, group, with_offsets)})")
+    if linear:
+        attempt = f"""named_struct(
+            'rule_no', {constant(linear, "array<int>")}[search.place],
+            'found', search.found,
+            'captured', search.captured{", 'gaps', array(''), 'offsets', search.offsets" * with_offsets})"""
+        parts.append(f"transform({linear_rules.search(text, rules)}, search -> {attempt})")
     return f"concat({', '.join(parts)})"
 
 
 def _attempt(text: str, rule_no: str, regex: str, group: str, with_offsets: bool) -> str:
     """One rule's whole matches, their secret groups and, for offsets, the text between them."""
-    gaps = f", 'gaps', split({text}, {regex})" if with_offsets else ""
+    gaps = f", 'gaps', split({text}, {regex}), 'offsets', cast(NULL AS array<int>)" if with_offsets else ""
     return f"""
         named_struct(
             'rule_no', {rule_no},
@@ -122,7 +129,7 @@ def _attempt(text: str, rule_no: str, regex: str, group: str, with_offsets: bool
 
 
 def _is_inline(rule: Rule) -> bool:
-    return rule.pattern in SHORTCUTS or rule.is_always_tried and fits_jvm_stack(rule.pattern)
+    return rule.pattern in SHORTCUTS or rule.is_always_tried and runs_on_jvm(rule)
 
 
 def _marker(rule: Rule) -> str:

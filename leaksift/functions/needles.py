@@ -30,47 +30,77 @@ def occurrences(text: str, needles: str) -> str:
     Offsets count UTF-8 bytes from 0, with ``stop`` excluded. A needle is compared in full only where the
     text has its head, so a very long one does not slow down every position.
     """
+    return _with_lookup(needles, f"binary({text})", "binary", _looked_up("lookup.subject", needles))
 
-    def ahead(no: str) -> str:
-        return f"substring(lookup.utf8, probe.start + 1, length({needles}[{no}]))"
 
-    def sorts_before(no: str) -> str:
-        head = f"get(lookup.heads, {no})"
-        return f"IF({head} = probe.head, {needles}[{no}] <= {ahead(no)}, {head} < probe.head)"
+def occurrences_in_each(texts: str, strings: str) -> str:
+    """For each text of an array, the :func:`occurrences` of some non-empty strings; null for a null text.
+
+    The lookup is built once, so the cost is that of the texts plus the strings, not their product.
+    """
+    return _for_each(texts, strings, _looked_up("haystack", "wanted"))
+
+
+def contained_in_each(texts: str, strings: str) -> str:
+    """Like :func:`occurrences_in_each`, but for each text just the distinct strings that it contains."""
+    needle_nos = f"array_distinct({_looked_up('haystack', 'wanted')}.needle_no)"
+    return _for_each(texts, strings, f"transform({needle_nos}, no -> string(wanted[no]))")
+
+
+def first_starts(found: str, needles: str) -> str:
+    """For each needle, the least ``start`` of its :func:`occurrences`, or null if it has none."""
+    absent = f"transform({needles}, (whole, no) -> named_struct('needle_no', no, 'start', {_NOWHERE}, 'stop', 0))"
+    firsts = "filter(by_needle, (one, no) -> NOT one.needle_no <=> get(by_needle, no - 1).needle_no)"
+    return let(
+        by_needle=f"sort_array(concat({found}, {absent}))",
+        result=f"transform({firsts}, one -> IF(one.start < {_NOWHERE}, one.start, NULL))",
+    )
 
+
+def _for_each(texts: str, strings: str, of_haystack: str) -> str:
+    each = f"transform(lookup.subject, haystack -> {of_haystack})"
+    return let(
+        wanted=Typed(in_order(strings), "array<binary>"),
+        result=_with_lookup("wanted", f"cast({texts} AS array<binary>)", "array<binary>", each),
+    )
+
+
+def _with_lookup(needles: str, subject: str, subject_type: str, result: str) -> str:
+    """Bind the names that :func:`_looked_up` needs, and ``lookup.subject``."""
     lookup = f"""named_struct(
-        'utf8', binary({text}),
+        'subject', {subject},
         'heads', transform({needles}, whole -> substring(whole, 1, {_HEAD_BYTES})),
         'is_taken', {_taken_slots(needles)},
         'prefixes', concat(array(array()), {_prefixes(needles)}))"""
-    lookup_type = "struct<utf8 binary, heads array<binary>, is_taken array<boolean>, prefixes array<array<int>>>"
+    tables = "heads array<binary>, is_taken array<boolean>, prefixes array<array<int>>"
+    return let(
+        n_hashed=Typed(f"least(array_min(transform({needles}, whole -> length(whole))), {_HEAD_BYTES})", "int"),
+        lookup=Typed(lookup, f"struct<subject {subject_type}, {tables}>"),
+        result=result,
+    )
+
+
+def _looked_up(utf8: str, needles: str) -> str:
+    def ahead(no: str) -> str:
+        return f"substring({utf8}, probe.start + 1, length({needles}[{no}]))"
+
+    def sorts_before(no: str) -> str:
+        head = f"get(lookup.heads, {no})"
+        return f"IF({head} = probe.head, {needles}[{no}] <= {ahead(no)}, {head} < probe.head)"
+
     probes = f"""transform(
         filter(
-            sequence(block_start, least(block_start + {_POSITIONS_AT_ONCE - 1}, length(lookup.utf8))),
-            start -> get(lookup.is_taken, {_slot("lookup.utf8", "start", needles)})),
-        start -> named_struct('start', start, 'head', substring(lookup.utf8, start + 1, {_HEAD_BYTES})))"""
+            sequence(block_start, least(block_start + {_POSITIONS_AT_ONCE - 1}, length({utf8}))),
+            start -> get(lookup.is_taken, {_slot(utf8, "start", needles)})),
+        start -> named_struct('start', start, 'head', substring({utf8}, start + 1, {_HEAD_BYTES})))"""
     found = f"""transform(
         filter(
             lookup.prefixes[{count_while(f"size({needles})", sorts_before)}],
             no -> startswith(probe.head, lookup.heads[no]) AND {needles}[no] = {ahead("no")}),
         no -> named_struct('needle_no', no, 'start', probe.start, 'stop', probe.start + length({needles}[no])))"""
-    return let(
-        n_hashed=Typed(f"least(array_min(transform({needles}, whole -> length(whole))), {_HEAD_BYTES})", "int"),
-        lookup=Typed(lookup, lookup_type),
-        result=f"""flatten(transform(
-            sequence(0, length(lookup.utf8), {_POSITIONS_AT_ONCE}),
-            block_start -> flatten(transform({probes}, probe -> {found}))))""",
-    )
-
-
-def first_starts(found: str, needles: str) -> str:
-    """For each needle, the least ``start`` of its :func:`occurrences`, or null if it has none."""
-    absent = f"transform({needles}, (whole, no) -> named_struct('needle_no', no, 'start', {_NOWHERE}, 'stop', 0))"
-    firsts = "filter(by_needle, (one, no) -> NOT one.needle_no <=> get(by_needle, no - 1).needle_no)"
-    return let(
-        by_needle=f"sort_array(concat({found}, {absent}))",
-        result=f"transform({firsts}, one -> IF(one.start < {_NOWHERE}, one.start, NULL))",
-    )
+    return f"""flatten(transform(
+        sequence(0, length({utf8}), {_POSITIONS_AT_ONCE}),
+        block_start -> flatten(transform({probes}, probe -> {found}))))"""
 
 
 def _slot(utf8: str, start: str, needles: str) -> str:

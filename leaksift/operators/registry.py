@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from leaksift.functions import findings, masking, matching, scoring
 from leaksift.functions.columns import confidence
-from leaksift.functions.deep_rules import deep_rules, register_search
 from leaksift.functions.findings import FIELD_TYPES, FINDING_FIELDS
+from leaksift.functions.linear_rules import linear_rules, register_search
 from leaksift.operators.rows import local_table
 from leaksift.rules import BUILTIN, RulePack
 
@@ -63,8 +63,8 @@ def register(spark: SparkSession, pack: RulePack = BUILTIN) -> None:
     """
     finding_columns = ", ".join(f"{field} {FIELD_TYPES[field]}" for field in FINDING_FIELDS)
     in_order = f"IF({matching.may_match('text', pack.rules)}, {findings.findings_in_order('text', pack)}, array())"
-    if deep_rules(pack):
-        register_search(spark)
+    if linear_rules(pack):
+        register_search(spark, pack)
     definitions = {
         "secret_contains": ("boolean", matching.has_match("text", pack.rules)),
         "secret_scan": (f"TABLE ({finding_columns})", f"SELECT inline({in_order})"),

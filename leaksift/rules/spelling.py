@@ -1,8 +1,8 @@
 """Respell a valid rule pattern for the matcher that runs it, keeping its matches and its group numbers.
 
 Spark matches with ``java.util.regex``, which recurses for each pass through a repeated group and would
-overflow its stack on a long token. Most such groups can be respelt so that it loops instead. The few
-patterns for which :func:`fits_jvm_stack` is still false are run by Python's ``regex`` module.
+overflow its stack on a long token. Most such groups can be respelt so that it loops instead. Patterns for which
+:func:`fits_jvm_stack` is still false go to :mod:`~leaksift.rules.linear`.
 """
 
 import math
@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 from leaksift.rules.dialect import SET_MEMBER, Token, tokens
 
@@ -27,6 +28,9 @@ _PYTHON_ANCHORS = {r"\z": r"\Z", r"\Z": r"(?=\n?\Z)"}
 _IRREGULAR_POSIX_CLASSES = {"ascii": r"\p{ASCII}", "word": r"\w", "xdigit": r"\p{XDigit}"}
 # Found in every one-character pattern that can match a character of two UTF-16 units.
 _MAY_BE_WIDE = re.compile(r"[.^]|\\[SWDpP]|\\x\{\w{5}")
+_MAY_LEAVE_ASCII = re.compile(r"[.^]|\\[SWDpP]|\\x\{(?:[89a-f]\w|\w{3})")
+# A plain dictionary, as a cached function could not travel to executors that lack this package.
+_KNOWN_RANGES: dict[Token, list[tuple[int, int]]] = {}
 
 
 class _Part(NamedTuple):
@@ -49,12 +53,24 @@ def fits_jvm_stack(pattern: str) -> bool:
     return _for_jvm(pattern).frames <= _MAX_FRAMES
 
 
-@cache
 def to_python(pattern: str) -> str:
     """The pattern for Python's ``regex`` module, in ASCII mode and with nested sets."""
     return "(?aV1)" + "".join(map(_token_for_python, tokens(pattern)))
 
 
+def code_ranges(char: Token) -> list[tuple[int, int]]:
+    """The first and last code point of each range that a ``char`` token matches. Surrogates are in none."""
+    if char not in _KNOWN_RANGES:
+        run = regex.compile(f"(?aV1)(?:{_token_for_python(char)})+")
+        planes = [(0, 0xD800), (0xE000, sys.maxunicode + 1)] if _MAY_LEAVE_ASCII.search(char.text) else [(0, 0x80)]
+        _KNOWN_RANGES[char] = [
+            (first + found.start(), first + found.end() - 1)
+            for first, past in planes
+            for found in run.finditer(np.arange(first, past, dtype="<u4").tobytes().decode("utf-32-le"))
+        ]
+    return _KNOWN_RANGES[char]
+
+
 @cache
 def _for_jvm(pattern: str) -> _Part:
     head, rest = _leading_word([token for token in tokens(pattern) if token.kind != "flags"])

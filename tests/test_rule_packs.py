@@ -20,6 +20,7 @@ from leaksift.rules.providers import TOKEN_FORMATS
 from leaksift.rules.spelling import fits_jvm_stack, to_jvm, to_python
 from tests.support import model
 from tests.support.frames import assert_rows, frame, rows, table, texts
+from tests.support.matchers import linear_matches
 from tests.support.samples import AWS, FRAGMENTS, OTHER_AWS, RANDOM, jumbled_texts
 
 ODD_RULES = [
@@ -96,7 +97,7 @@ def test_respelt_patterns_match_as_in_perl(spark):
     assert_rows(jvm_matches(spark, cases), expected)
 
 
-def test_random_patterns_match_as_in_perl_on_both_matchers(spark):
+def test_random_patterns_match_as_in_perl_on_every_matcher(spark):
     rng = random.Random(1)
 
     def piece(depth):
@@ -113,6 +114,7 @@ def test_random_patterns_match_as_in_perl_on_both_matchers(spark):
     expected = [(p, text, [match[0] for match in re.finditer(p, text, re.ASCII)]) for p, text in cases]
     assert_rows(jvm_matches(spark, cases), expected)
     assert [(p, text, [match[0] for match in regex.finditer(to_python(p), text)]) for p, text in cases] == expected
+    assert [(p, text, [match[1] for match in linear_matches(p, text)]) for p, text in cases] == expected
 
 
 def test_repeated_groups_match_a_token_of_a_megabyte(spark):
@@ -171,6 +173,7 @@ def test_posix_classes_properties_and_quoting(spark):
         ("(?:a(?i)b|c)d", "aBd Abd Cd CD", ["aBd", "Cd"]),
     ]
     assert all([match[0] for match in regex.finditer(to_python(p), text)] == found for p, text, found in expected)
+    assert all([match[1] for match in linear_matches(p, text)] == found for p, text, found in expected)
     assert all(rule_status(pattern, 0) == "ok" for pattern, *_ in expected)
     assert_rows(jvm_matches(spark, [case[:2] for case in expected]), expected)
 
