@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_NODES = "array<struct<name string, place int, value string, rest string, last int>>"
+_NODES = "array<struct<name string, place int, value string, rest string, parent int, depth int>>"
 _BRACKET_OR_RUN = re.compile(r'(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)++|[\[\]{}]|.+', re.DOTALL)
 _KEYWORDS = {True: "true", False: "false", None: "null"}
 
@@ -23,8 +23,8 @@ def json_nodes(document: Column, keep_repeated_names: bool = False) -> Column:
 
     A node has its member's ``name`` (null in an array), its ``place`` in its container, and its ``value``
     if that is a string, both unescaped. ``rest`` is the JSON text from there to the next node, with
-    numbers as they were written. The nodes inside a container follow it, up to number ``last``. Node 0
-    is the document itself. Of members with one name only the last is listed, unless all are to be kept.
+    numbers as they were written. ``parent`` is the number of its container, and ``depth`` counts those up to
+    node 0, the document itself. Of members with one name only the last is listed, unless all are to be kept.
     """
     data_type = DataType.fromDDL(_NODES)
     arrow_type = to_arrow_type(data_type)
@@ -75,24 +75,24 @@ def _listed(root: tuple | list) -> list[dict]:
         return text.encode(errors="replace") if isinstance(text, str) else None
 
     nodes: list[dict] = []
-    open_containers: list[tuple[dict, str, Iterator]] = [({}, "", enumerate([(None, root)]))]
+    open_containers: list[tuple[int | None, str, Iterator]] = [(None, "", enumerate([(None, root)]))]
     while open_containers:
-        container, closing, entries = open_containers[-1]
+        parent, closing, entries = open_containers[-1]
         if (entry := next(entries, None)) is None:
-            container["last"] = len(nodes) - 1
             nodes[-1]["rest"].append(closing)
             open_containers.pop()
             continue
         place, (name, value) = entry
         if place:
             nodes[-1]["rest"].append(",")
-        nodes.append(node := {"name": utf8(name), "place": place, "value": utf8(value), "rest": [], "last": len(nodes)})
+        position = {"place": place, "parent": parent, "depth": len(open_containers) - 1}
+        nodes.append(node := {"name": utf8(name), "value": utf8(value), "rest": [], **position})
         if isinstance(value, tuple):
             node["rest"].append("{")
-            open_containers.append((node, "}", enumerate(value)))
+            open_containers.append((len(nodes) - 1, "}", enumerate(value)))
         elif isinstance(value, list):
             node["rest"].append("[")
-            open_containers.append((node, "]", enumerate((None, element) for element in value)))
+            open_containers.append((len(nodes) - 1, "]", enumerate((None, element) for element in value)))
         elif not isinstance(value, str):
             node["rest"].append(value.decode() if isinstance(value, bytes) else _KEYWORDS[value])
     return [node | {"rest": "".join(node["rest"])} for node in nodes]

@@ -39,6 +39,14 @@ def redact(text: str, secrets: str, hide: Callable[[str], str] = mask) -> str:
     return f"IF({text} IS NOT NULL AND size({secrets}) > 0, {rewritten}, {text})"
 
 
+def redact_each(texts: str, secrets: str) -> str:
+    """:func:`redact` every text of an array with one pool of secrets, in time linear in their joint size."""
+    spans = merged_spans("transform(found, one -> named_struct('start', one.start, 'stop', one.stop))")
+    each = f"(original, found) -> IF(size(found) > 0, {hide_spans('original', spans)}, original)"
+    rewritten = f"zip_with({texts}, {needles.occurrences_in_each(texts, secrets)}, {each})"
+    return f"IF(size({secrets}) > 0, {rewritten}, {texts})"
+
+
 def redact_short(text: str, secrets: str) -> str:
     """:func:`redact` for a non-null match or name, in an expression that is quicker to plan."""
     return hide_spans(text, merged_spans(_searched_one_by_one(text, secrets)))

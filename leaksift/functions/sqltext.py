@@ -78,6 +78,19 @@ def count_while(size: str, holds: Callable[[str], str]) -> str:
         (n_passed, stride) -> if({holds(f"{reach} - 1")}, {reach}, n_passed))"""
 
 
+def by_character(text: str) -> str:
+    """A text as UTF-32. A slice of that costs only its own length, whereas one of a string walks from the start."""
+    return f"encode({text}, 'UTF-32')"
+
+
+def characters(utf32: str, start: str, stop: str) -> str:
+    """The text between two 0-based code point offsets of :func:`by_character`.
+
+    The decoder drops a leading byte order mark, so it is given one that is not the text's own.
+    """
+    return f"decode(concat(X'0000FEFF', substring({utf32}, 4 * ({start}) + 1, 4 * (({stop}) - ({start})))), 'UTF-32')"
+
+
 def identifier(name: str) -> str:
     """A column name, quoted so that dots and spaces in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from leaksift.functions import decoding, masking, matching, strict_json
 from leaksift.functions.columns import findings_of_each, fingerprint, pooled_secrets, secret_findings
 from leaksift.functions.json_nodes import json_nodes
-from leaksift.functions.sqltext import apply, as_column, let
+from leaksift.functions.sqltext import Typed, apply, as_column, let
 from leaksift.operators.rows import TEXT, computed_once, suspect_rows
 from leaksift.rules import BUILTIN, RulePack
 from leaksift.rules.builtin import JWT
@@ -68,14 +68,18 @@ def leaf_findings(df: DataFrame, document: Column | str, keys: Sequence[str], pa
     """
 
     def with_paths(nodes: str, found: str, pool: str) -> str:
-        escaped = f"replace(replace({masking.redact('node.name', pool)}, '~', '~0'), '/', '~1')"
-        enclosing = f"filter({nodes}, (node, node_no) -> node_no BETWEEN 1 AND leaf_no AND node.last >= leaf_no)"
+        node = f"{nodes}[climb.node_no]"
+        step = f"'/' || coalesce(replace(replace(names[climb.node_no], '~', '~0'), '/', '~1'), string({node}.place))"
         fields = ", ".join(f"finding.{field} AS {field}" for field in _LEAF_FIELDS)
-        placed = let(
-            path=f"array_join(transform({enclosing}, node -> '/' || coalesce({escaped}, string(node.place))), '')",
-            result=f"transform(of_leaf, finding -> struct(path AS json_path, {fields}))",
+        placed = f"""aggregate(
+            sequence(1, {nodes}[leaf_no].depth),
+            named_struct('node_no', leaf_no, 'path', ''),
+            (climb, level) -> named_struct('node_no', {node}.parent, 'path', {step} || climb.path),
+            top -> transform(of_leaf, finding -> struct(top.path AS json_path, {fields})))"""
+        return let(
+            names=Typed(masking.redact_each(f"{nodes}.name", pool), "array<string>"),
+            result=f"flatten(transform({found}, (of_leaf, leaf_no) -> IF(size(of_leaf) > 0, {placed}, array())))",
         )
-        return f"flatten(transform({found}, (of_leaf, leaf_no) -> IF(size(of_leaf) > 0, {placed}, array())))"
 
     nodes = F.col("_nodes")
     walked = df.select(*keys, json_nodes(as_column(document)).alias("_nodes"))
@@ -107,13 +111,13 @@ def scrub_json(df: DataFrame, document: str, pack: RulePack = BUILTIN) -> DataFr
     """
 
     def written(nodes: str, pool: str) -> str:
-        in_brackets = f"to_json(array({masking.redact('raw', pool)}))"
-        quoted = let(listed=in_brackets, result="substr(listed, 2, length(listed) - 2)")
-        node = let(
-            strings=f"transform(array(node.name, node.value), raw -> IF(raw IS NULL, NULL, {quoted}))",
-            result="concat_ws('', strings[0] || ':', strings[1], node.rest)",
+        quoted = let(listed="to_json(array(safe))", result="substr(listed, 2, length(listed) - 2)")
+        redacted = masking.redact_each(f"concat({nodes}.name, {nodes}.value)", pool)
+        node = f"concat_ws('', strings[no] || ':', strings[size({nodes}) + no], node.rest)"
+        return let(
+            strings=Typed(f"transform({redacted}, safe -> IF(safe IS NULL, NULL, {quoted}))", "array<string>"),
+            result=f"array_join(transform({nodes}, (node, no) -> {node}), '')",
         )
-        return f"array_join(transform({nodes}, node -> {node}), '')"
 
     nodes = F.col("_nodes")
     scrubbed = apply(written, nodes, _document_secrets(nodes, pack))

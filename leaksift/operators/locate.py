@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaksift.functions import findings, masking, matching
-from leaksift.functions.sqltext import count_up_to, let, running_total
+from leaksift.functions import findings, masking, matching, needles
+from leaksift.functions.sqltext import Typed, by_character, characters, count_up_to, let, running_total
 from leaksift.operators.rows import TEXT, suspect_rows
 from leaksift.operators.scan import scan
 from leaksift.rules import BUILTIN, RulePack
@@ -14,6 +14,9 @@ from leaksift.rules import BUILTIN, RulePack
 CONTEXT_CHARACTERS = 40
 
 _LINE_FEED = r"'\n'"
+# What is worked out once per text: where its findings start and its lines end, in characters, the text with its
+# secrets starred out, and the secrets inside each match.
+_PAGE = "struct<starts array<int>, line_ends array<int>, starred binary, inside array<array<string>>>"
 
 
 def locate_findings(df: DataFrame, text: Column | str, keys: Sequence[str], pack: RulePack = BUILTIN) -> DataFrame:
@@ -45,43 +48,49 @@ def finding_context(
 
     Lines and columns count from 1, columns in characters. ``lead_out`` is the like after the match.
     Both stay within the line and are cut from a copy of the text in which every secret is starred
-    out, so no part of a neighbouring secret can show.
+    out, so no part of a neighbouring secret can show. A finding costs its own context, however long its line.
     """
     placed = f"""
         named_struct(
-            'finding', {findings.describe("hit", "pool", TEXT, pack, fields)},
-            'context', {_context_of_hit(width, with_lead_out)})"""
-    starred = masking.redact(TEXT, "pool", hide=masking.star_out_lines)
+            'finding', {findings.describe("one.hit", "page.inside[hit_no]", TEXT, pack, fields)},
+            'context', {_context("one.hit.matched", "page.starts[hit_no]", width, with_lead_out)})"""
+    in_order = f"sort_array(transform({findings.reported('hits', pack)}, hit -> struct(hit.exact_offset AS at, hit)))"
+    since_previous = masking.byte_slice("original", "coalesce(get(in_order, no - 1).at, 0)", "next.at")
+    starts = let(
+        original=Typed(f"binary(make_valid_utf8({TEXT}))", "binary"),
+        advances=Typed(f"transform(in_order, (next, no) -> length({since_previous}))", "array<int>"),
+        result=running_total("advances"),
+    )
+    line_ends = let(
+        line_sizes=f"transform(split({TEXT}, {_LINE_FEED}), line -> length(line) + 1)",
+        result=running_total("line_sizes"),
+    )
+    starred = by_character(masking.redact(TEXT, "pool", hide=masking.star_out_lines))
+    inside = needles.contained_in_each("in_order.hit.matched", "pool") if "match_redacted" in fields else "NULL"
+    page = f"named_struct('starts', {starts}, 'line_ends', {line_ends}, 'starred', {starred}, 'inside', {inside})"
     contexts = let(
         hits=matching.matches(TEXT, pack.rules, with_offsets=True),
-        pool=findings.secrets("hits"),
-        safe_lines=f"split({starred}, {_LINE_FEED})",
-        line_sizes=f"transform(split({TEXT}, {_LINE_FEED}), line -> octet_length(line) + 1)",
-        line_ends=running_total("line_sizes"),
-        original=f"binary({TEXT})",
-        result=f"transform({findings.reported('hits', pack)}, hit -> {placed})",
+        pool=Typed(findings.secrets("hits"), "array<string>"),
+        in_order=Typed(in_order, f"array<struct<at int, hit {matching.MATCH}>>"),
+        page=Typed(page, _PAGE),
+        result=f"transform(in_order, (one, hit_no) -> {placed})",
     )
     located = suspect_rows(df, text, keys, pack.rules).select(*keys, F.explode(F.expr(contexts)).alias("_located"))
     return located.select(*keys, "_located.finding.*", "_located.context.*")
 
 
-def _context_of_hit(width: int, with_lead_out: bool) -> str:
-    """The context struct of ``hit``, from the names that :func:`finding_context` binds once per text."""
-    line_so_far = masking.byte_slice("original", "coalesce(get(line_ends, lines_above - 1), 0)", "hit.exact_offset")
-    lead_out = f"""
-        substring(
-            safe_lines[lines_above + size(matched_lines) - 1],
-            IF(size(matched_lines) = 1, indent, 0) + length(element_at(matched_lines, -1)) + 1,
-            {width})"""
+def _context(matched: str, start: str, width: int, with_lead_out: bool) -> str:
+    """The context of a match that has ``start`` characters before it, from the ``page`` of its text."""
+    line_start, stop = "coalesce(get(page.line_ends, lines_above - 1), 0)", f"{start} + length({matched})"
+    lead_out = f"substring_index({characters('page.starred', stop, f'{stop} + {width}')}, {_LINE_FEED}, 1)"
+    n_lines = f"size(split({matched}, {_LINE_FEED})) - IF(endswith({matched}, {_LINE_FEED}), 1, 0)"
     return let(
-        lines_above=count_up_to("line_ends", "hit.exact_offset"),
-        indent=f"length({line_so_far})",
-        matched_lines=f"split(hit.matched, {_LINE_FEED})",
+        lines_above=count_up_to("page.line_ends", start),
         result=f"""
             named_struct(
                 'line_no', lines_above + 1,
-                'column_no', indent + 1,
-                'end_line_no', lines_above + size(matched_lines) - IF(endswith(hit.matched, {_LINE_FEED}), 1, 0),
-                'lead_in', right(left(safe_lines[lines_above], indent), {width})
+                'column_no', {start} - {line_start} + 1,
+                'end_line_no', lines_above + {n_lines},
+                'lead_in', {characters("page.starred", f"greatest({start} - {width}, {line_start})", start)}
                 {f", 'lead_out', {lead_out}" if with_lead_out else ""})""",
     )

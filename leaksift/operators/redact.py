@@ -44,9 +44,5 @@ def scrub_threads(
     column ``replies``. The schema, the order of replies and all nulls are kept.
     """
     fields = TextFields(tuple(texts), replies, reply_text)
-
-    def redacted(thread: str, pool: str) -> str:
-        return f"transform({thread}, post -> {masking.redact('post', pool)})"
-
-    scrubbed = apply(redacted, fields.gathered(), pooled_secrets(fields.gathered(), pack))
+    scrubbed = apply(masking.redact_each, fields.gathered(), pooled_secrets(fields.gathered(), pack))
     return df.withColumn("_scrubbed", scrubbed).withColumns(fields.scattered(F.col("_scrubbed"))).drop("_scrubbed")

@@ -1,5 +1,6 @@
 """Texts with thousands of different secrets. All credentials are made up for the tests."""
 
+import json
 import random
 import time
 
@@ -9,10 +10,22 @@ from pyspark.sql import functions as F
 import leaksift
 from leaksift.functions import needles
 from leaksift.functions.sqltext import let
+from leaksift.operators.json_documents import leaf_findings, scrub_json
+from leaksift.operators.redact import scrub_threads
 from tests.support import model
 from tests.support.frames import assert_rows, frame, rows, texts
 from tests.support.samples import FOOTER, HEADER, RANDOM, jumbled_texts
 
+TOKENS = [f"ghp_{model.fingerprint(str(no))[:36]}" for no in range(20_000)]
+
+
+@pytest.fixture
+def in_seconds(spark):
+    """At this size, work that grows with the square of the secrets takes several minutes."""
+    started = time.monotonic()
+    yield
+    assert time.monotonic() - started < 90
+
 
 @pytest.fixture
 def always_in_one_pass(monkeypatch):
@@ -70,3 +83,36 @@ def test_a_dump_of_different_keys_takes_about_linear_time(spark):
     scrubbed = "".join(f"token={model.mask(key)}\n" for key in keys)
     assert rows(leaksift.redact_text(dump, "text")) == [(0, scrubbed, len(keys))]
     assert time.monotonic() - started < 120
+
+
+def test_the_contexts_of_one_line_of_keys(spark, in_seconds):
+    line = "".join(f"é {token}, " for token in TOKENS)
+    starred = ("é " + "*" * 40 + ", ") * len(TOKENS)
+    found = leaksift.finding_context(texts(spark, [f"first\n{line}"]), "text", [], with_lead_out=True).drop("rule_id")
+    starts = range(2, len(line), 44)
+    assert_rows(found, [(2, at + 1, 2, starred[max(at - 40, 0) : at], starred[at + 40 : at + 80]) for at in starts])
+
+
+def test_one_json_document_of_keys(spark, in_seconds):
+    def document(tokens):
+        return {"keys": [{f"x{token}": token} for token in tokens]}
+
+    df, masked = texts(spark, [json.dumps(document(TOKENS))]), list(map(model.mask, TOKENS))
+    found = leaf_findings(df, "text", []).selectExpr("inline(findings)").select("json_path", "match_redacted")
+    assert_rows(found, [(f"/keys/{no}/x{token}", token) for no, token in enumerate(masked)])
+    assert json.loads(scrub_json(df, "text").first().text) == document(masked)
+
+
+def test_one_thread_of_keys(spark, in_seconds):
+    def thread(tokens):
+        return tokens[-1], [(f"{token} replaces x{tokens[no - 1]}",) for no, token in enumerate(tokens)]
+
+    df = frame(spark, [thread(TOKENS)], "subject string, replies array<struct<body string>>")
+    assert_rows(scrub_threads(df, ["subject"], "replies", "body"), [thread(list(map(model.mask, TOKENS)))])
+
+
+def test_contexts_come_with_the_redacted_matches_of_the_model(spark):
+    jumble = jumbled_texts(400, seed=3)
+    found = leaksift.finding_context(texts(spark, jumble), "text", ["id"], fields=["match_redacted"])
+    expected = [(no, finding["match_redacted"]) for no, text in enumerate(jumble) for finding in model.findings(text)]
+    assert_rows(found.select("id", "match_redacted"), expected)
