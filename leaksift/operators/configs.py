@@ -11,7 +11,7 @@ from leaksift.functions.columns import secret_findings
 from leaksift.functions.findings import BRIEF_FIELDS
 from leaksift.operators.ordering import Ordered
 from leaksift.rules import BUILTIN, RulePack
-from leaksift.sources.snapshots import SnapshotTable
+from leaksift.sources.keyed import KeyedTable
 
 _CHANGE_ORDER = ("revision", "change_id")
 
@@ -21,23 +21,24 @@ def live_body() -> Column:
     return F.when(~F.col("is_deleted"), F.col("body"))
 
 
-def current_changes(changes: DataFrame) -> DataFrame:
-    """The latest change of each configuration.
+def current_changes(changes: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The latest change of each configuration, among some new ones and those ``stored`` before.
 
     ``max`` is combined within each task, unlike a window, so a configuration with very many
     revisions costs no more than any other. It also makes replays and late arrivals harmless.
     """
     payload = [name for name in changes.columns if name not in ("config_id", *_CHANGE_ORDER)]
     latest = F.max(F.struct(*_CHANGE_ORDER, *payload)).alias("latest")
-    return changes.groupBy("config_id").agg(latest).select("config_id", "latest.*")
+    known = changes if stored is None else changes.unionByName(stored)
+    return known.groupBy("config_id").agg(latest).select("config_id", "latest.*")
 
 
-def upsert_config_findings(table: SnapshotTable, load: DataFrame, pack: RulePack = BUILTIN) -> DataFrame:
-    """Merge one load of changes into a stored table, and return the current findings.
+def upsert_config_findings(table: KeyedTable, load: DataFrame, pack: RulePack = BUILTIN) -> DataFrame:
+    """Merge one load of changes into a table keyed by ``config_id``, and return the current findings.
 
     Only the load is scanned. The table keeps a row for clean and deleted configurations too, so an
-    older revision that arrives later cannot revive anything. It holds no bodies. If it is partitioned
-    by the hash of ``config_id``, a load rewrites only the buckets of its own configurations.
+    older revision that arrives later cannot revive anything. It holds no bodies, and a load writes
+    only the rows of its own configurations.
     """
     found = secret_findings(live_body(), pack, BRIEF_FIELDS).alias("findings")
     table.merge(load.select("config_id", *_CHANGE_ORDER, found), current_changes)

@@ -16,8 +16,8 @@ from leaksift.operators.json_documents import ingest_feed
 from leaksift.plans.all_sources import scan_sources
 from leaksift.sources.files import FORMATS, export
 from leaksift.sources.folders import new_folder, scratch_folder
+from leaksift.sources.keyed import KeyedTable
 from leaksift.sources.slices import even_cuts, slice_conditions
-from leaksift.sources.snapshots import N_BUCKETS, SnapshotTable, by_hash
 from leaksift.sources.storage import replace_partitions
 from leaksift.sources.tables import TEXT_SOURCES, TIMED_SOURCES, read_for_scan, read_table
 
@@ -81,11 +81,11 @@ def scan_json_feed(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def upsert_config_findings(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_loads: int = 3, n_buckets: int = N_BUCKETS
+    spark: SparkSession, data_dir: str, output: str | None = None, n_loads: int = 3
 ) -> DataFrame:
     """Apply the configuration change feed, in successive loads, to a stored table of current findings."""
     changes = read_for_scan(spark, data_dir, "config_blobs")
-    table = SnapshotTable(spark, output or new_folder(spark, "config-findings"), by_hash("config_id", n_buckets))
+    table = KeyedTable(spark, output or new_folder(spark, "config-findings"), "config_id")
     cuts = even_cuts(read_table(spark, data_dir, "config_blobs"), "change_id", n_loads)
     for in_load in slice_conditions(F.col("change_id"), cuts):
         current = configs.upsert_config_findings(table, changes.where(in_load))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from leaksift.functions.findings import BRIEF_FIELDS
 from leaksift.plans.dates import RULE_UPGRADE
 from leaksift.sources.folders import new_folder
+from leaksift.sources.keyed import KeyedTable
 from leaksift.sources.ledger import Ledger
 from leaksift.sources.rule_packs import read_pack
 from leaksift.sources.snapshots import SnapshotTable
@@ -101,7 +102,7 @@ def stream_config_state(spark: SparkSession, data_dir: str, output: str | None =
     sink = _sink(spark, output)
     with replayed(read_for_scan(spark, data_dir, "config_blobs"), F.col("change_id")) as changes:
         run_with_restart(partial(monitors.open_config_leaks, changes.stream, sink), changes)
-    return SnapshotTable(spark, sink.path).read()
+    return KeyedTable(spark, sink.path, "repo_id").read()
 
 
 def _sink(spark: SparkSession, output: str | None) -> StreamSink:

@@ -34,6 +34,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
+    def n_bytes(self) -> int:
+        """The size of all files below this folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def create(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 

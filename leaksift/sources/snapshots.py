@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from leaksift.functions.times import micros
 from leaksift.sources.folders import Folder, OwnFolder
 
-N_BUCKETS = 16
 EVERY_PARTITION = range(-(2**63), 2**63)
 
 _UNPARTITIONED = "0"
@@ -25,11 +24,6 @@ def by_period(instant: str, length: timedelta = timedelta(days=1)) -> str:
     return f"(unix_micros({instant}) - pmod(unix_micros({instant}), {micros(length)})) DIV {micros(length)}"
 
 
-def by_hash(key: str, n_buckets: int = N_BUCKETS) -> str:
-    """Partition by a key's hash. Choose enough buckets that rewriting one is cheap; the first write fixes that."""
-    return f"pmod(xxhash64({key}), {n_buckets})"
-
-
 class SnapshotTable:
     """A step writes its rows to a new folder, and then a manifest that lists each partition's current folders.
 
@@ -54,6 +48,9 @@ class SnapshotTable:
         names = (manifest.split("/")[-2] for manifest in self._folder.glob(f"version-*/{_MANIFEST}"))
         return dict(sorted((int(name.split("-")[1]), name) for name in names))
 
+    def next_step_no(self) -> int:
+        return max(self.steps(), default=-1) + 1
+
     def read(self, partitions: Container[int] = EVERY_PARTITION) -> DataFrame:
         """The latest complete version."""
         if (latest := self.before(math.inf, partitions)) is None:
@@ -68,6 +65,14 @@ class SnapshotTable:
         paths = [f"{self._folder.path}/{name}/{_PARTITION_NO}={no}" for no, names in wanted for name in names]
         return self._spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
 
+    def partition_bytes(self, step_no: float) -> dict[int, int]:
+        """The stored size of each partition of the version that step ``step_no`` builds on."""
+        manifest = self._manifest_before(step_no) or {"folders": {}}
+        return {
+            int(no): sum((self._folder / f"{name}/{_PARTITION_NO}={no}").n_bytes() for name in names)
+            for no, names in manifest["folders"].items()
+        }
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that some rows fall into."""
         return {no for (no,) in rows.selectExpr(self._partitioning).distinct().collect()}
@@ -97,7 +102,7 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the next version, and return it."""
-        self.write(self._next_step_no(), rows)
+        self.write(self.next_step_no(), rows)
         return self.read()
 
     def merge(
@@ -111,7 +116,7 @@ class SnapshotTable:
 
         A stream passes its batch id as ``step_no``, so that a batch delivered again is merged once.
         """
-        step_no = self._next_step_no() if step_no is None else step_no
+        step_no = self.next_step_no() if step_no is None else step_no
         touched = self.partitions_of(rows) if touched is None else touched
         previous = self.before(step_no, touched)
         self.write(step_no, combine(rows if previous is None else rows.unionByName(previous)), touched)
@@ -147,6 +152,3 @@ class SnapshotTable:
 
     def _manifest(self, version: str) -> dict:
         return json.loads(self._folder.read_note(f"{version}/{_MANIFEST}"))
-
-    def _next_step_no(self) -> int:
-        return max(self.steps(), default=-1) + 1

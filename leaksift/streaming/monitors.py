@@ -1,8 +1,8 @@
 """Live tables that streams keep up to date.
 
-Each micro-batch is reduced to a few rows and merged into the partitions that it touches of a
-:class:`~leaksift.sources.snapshots.SnapshotTable` at the sink's path. The merges are associative, so
-the tables are always current, open hours and incidents included, whatever the order of batches.
+Each micro-batch is reduced to a few rows and merged into a table at the sink's path: into the days that it
+touches of a :class:`SnapshotTable`, or the keys that it touches of a :class:`KeyedTable`. The merges are
+associative, so the tables are always current, open hours and incidents included, whatever the order of batches.
 """
 
 from datetime import timedelta
@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from leaksift.functions.columns import count_findings
 from leaksift.functions.findings import BRIEF_FIELDS
 from leaksift.functions.times import micros, period_no, period_start
-from leaksift.operators.configs import current_changes, live_body
+from leaksift.operators.configs import live_body
 from leaksift.rules import BUILTIN, RulePack
+from leaksift.sources.keyed import KeyedTable
 from leaksift.sources.ledger import Ledger
-from leaksift.sources.snapshots import EVERY_PARTITION, N_BUCKETS, SnapshotTable, by_hash, by_period
+from leaksift.sources.snapshots import EVERY_PARTITION, SnapshotTable, by_period
 from leaksift.streaming.scanning import for_new_leaking_lines
 from leaksift.streaming.sink import StreamSink
 
@@ -105,34 +106,39 @@ def leak_incidents(
     return for_new_leaking_lines(logs, ["service"], ["rule_no"], pack, sink, store_batch)
 
 
-def open_config_leaks(
-    changes: DataFrame, sink: StreamSink, pack: RulePack = BUILTIN, n_buckets: int = N_BUCKETS
-) -> StreamingQuery:
-    """Keep, per repo, the number of live configurations, of leaking ones, and of their findings.
+def open_config_leaks(changes: DataFrame, sink: StreamSink, pack: RulePack = BUILTIN) -> StreamingQuery:
+    """Keep, per ``repo_id``, the number of live configurations, of leaking ones, and of their findings.
 
     The counts are made from the current change of each configuration, which is stored beside them,
-    so they fall again when a leak is fixed or a configuration is deleted or moved. Both tables have
-    ``n_buckets``, of which a batch rewrites those that it changes.
+    so they fall again when a leak is fixed or a configuration is deleted or moved. A batch writes only
+    its own configurations, and the repos whose counts it changes.
     """
-    configs = SnapshotTable(changes.sparkSession, f"{sink.path}/configs", by_hash("config_id", n_buckets))
-    counts = SnapshotTable(changes.sparkSession, sink.path, by_hash("repo_id", n_buckets))
+    configs = KeyedTable(changes.sparkSession, f"{sink.path}/configs", "config_id")
+    counts = KeyedTable(changes.sparkSession, sink.path, "repo_id")
     shares = {"n_configs": "1", "n_leaking": "int(n_findings > 0)", "n_findings": "n_findings"}
+    standing = F.struct("repo_id", "is_deleted", "n_findings")
+
+    def with_previous(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """Each current change beside the one that it replaces, so that the stored ones are looked up only once."""
+        known = batch.withColumn("previous", F.when(F.lit(False), standing))
+        known = known if stored is None else known.unionByName(stored.withColumn("previous", standing))
+        latest = F.max(F.struct("revision", "change_id", "repo_id", "is_deleted", "n_findings")).alias("latest")
+        merged = known.groupBy("config_id").agg(latest, F.max("previous").alias("previous"))
+        return merged.select("config_id", "latest.*", "previous")
 
     def tallies(current: DataFrame, sign: int) -> DataFrame:
         signed = (f"{sign} * {share} AS {name}" for name, share in shares.items())
         return current.where("NOT is_deleted").selectExpr("repo_id", *signed)
 
-    def added_up(rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy("repo_id").agg(*(F.sum(name).alias(name) for name in shares))
-        return sums.where(" OR ".join(f"{name} != 0" for name in shares))
+    def added_up(rows: DataFrame, more: DataFrame | None) -> DataFrame:
+        both = rows if more is None else rows.unionByName(more)
+        return both.groupBy("repo_id").agg(*(F.sum(name).alias(name) for name in shares))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = configs.partitions_of(batch)
-        configs.merge(batch, current_changes, batch_id, touched)
-        difference = tallies(configs.before(batch_id + 1, touched), 1)
-        if (previous := configs.before(batch_id, touched)) is not None:
-            difference = difference.union(tallies(previous, -1))
-        counts.merge(added_up(difference), added_up, batch_id)
+        merged = configs.merge(batch, with_previous, batch_id)
+        difference = added_up(tallies(merged, 1), tallies(merged.select("previous.*"), -1))
+        changed = difference.where(" OR ".join(f"{name} != 0" for name in shares))
+        counts.merge(changed, added_up, batch_id, is_removed=F.col("n_configs") == 0)
 
     n_findings = count_findings(live_body(), pack).alias("n_findings")
     scanned = changes.select("config_id", "revision", "change_id", "repo_id", "is_deleted", n_findings)

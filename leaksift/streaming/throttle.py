@@ -12,6 +12,7 @@ can work out its candidates alone, and their number depends on time, not on volu
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from leaksift.functions.scoring import HIGH_CONFIDENCE
 from leaksift.functions.times import micros
 from leaksift.rules import BUILTIN, RulePack
+from leaksift.sources.keyed import KeyedTable
 from leaksift.sources.ledger import Ledger
-from leaksift.sources.snapshots import N_BUCKETS, SnapshotTable, by_hash
 from leaksift.streaming.scanning import for_new_leaking_lines
 from leaksift.streaming.sink import StreamSink
 
@@ -34,23 +35,20 @@ def throttled_alerts(
     pack: RulePack = BUILTIN,
     quiet: timedelta = timedelta(hours=24),
     min_confidence: float = HIGH_CONFIDENCE,
-    n_buckets: int = N_BUCKETS,
 ) -> StreamingQuery:
     """Append alerts to the :class:`Ledger` at the sink's path. Batches must come in order of ``received_at``.
 
     An alert has the secret's ``fingerprint``, the line's ``log_id`` and ``received_at``, and
-    ``n_muted``, the sightings since the secret's previous alert. Each secret's last alert is kept in one
-    of ``n_buckets``, and a batch rewrites only the buckets of its own secrets.
+    ``n_muted``, the sightings since the secret's previous alert. Each secret's last alert is stored beside
+    the alerts, and a batch writes only those of its own secrets.
     """
     alerts = Ledger(logs.sparkSession, sink.path)
-    latest = SnapshotTable(logs.sparkSession, f"{sink.path}/latest", by_hash("fingerprint", n_buckets))
+    latest = KeyedTable(logs.sparkSession, f"{sink.path}/latest", "fingerprint")
     confident = F.filter("findings", lambda finding: finding["confidence"] >= min_confidence)["fingerprint"]
 
     def store_batch(lines: DataFrame, batch_id: int) -> None:
         sightings = lines.select("log_id", "received_at", F.explode(F.array_distinct(confident)).alias("fingerprint"))
-        touched = latest.partitions_of(sightings)
-        latest.write(batch_id, advance_throttle(sightings, latest.before(batch_id, touched), quiet), touched)
-        alerts.write(batch_id, new_alerts(latest.read(touched)))
+        alerts.write(batch_id, new_alerts(latest.merge(sightings, partial(advance_throttle, quiet=quiet), batch_id)))
 
     return for_new_leaking_lines(logs, [], ["fingerprint", "confidence"], pack, sink, store_batch)
 

@@ -19,8 +19,9 @@ from leaksift.operators.inventory import INVENTORY_FIELDS, merge_into_inventory
 from leaksift.operators.reports import audit_logs
 from leaksift.sources.files import FORMATS, export, read_export
 from leaksift.sources.folders import Folder, scratch_folder, shared_root
+from leaksift.sources.keyed import KeyedTable
 from leaksift.sources.ledger import Ledger
-from leaksift.sources.snapshots import SnapshotTable, by_hash
+from leaksift.sources.snapshots import SnapshotTable
 from leaksift.sources.storage import replace_partitions
 from tests.support import model
 from tests.support.frames import assert_rows, at, frame, rows, stored_text, table, texts
@@ -141,7 +142,7 @@ def test_config_loads_can_come_in_any_order_and_twice(spark, tmp_path, order):
     ]
     for load_no in order:
         load = table(spark, "config_blobs", [dict(zip(columns, change)) for change in loads[load_no] * 2])
-        current = upsert_config_findings(SnapshotTable(spark, str(tmp_path), by_hash("config_id")), load)
+        current = upsert_config_findings(KeyedTable(spark, str(tmp_path), "config_id"), load)
     assert_rows(current.select("config_id", "change_id"), [(3, 7), (3, 7), (4, 8)])
     assert AWS not in stored_text(tmp_path)
 

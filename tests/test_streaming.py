@@ -8,6 +8,7 @@ import pytest
 
 import leaksift
 from leaksift import Rule, RulePack
+from leaksift.sources.keyed import KeyedTable
 from leaksift.sources.ledger import Ledger
 from leaksift.sources.snapshots import SnapshotTable
 from leaksift.streaming import joins, monitors, throttle
@@ -103,7 +104,7 @@ def test_open_config_leaks_fall_again(spark, tmp_path, sink):
         changes((1, 1, 1, 10, False, AWS), (2, 2, 1, 20, False, AWS), (3, 3, 9, 30, True, AWS)),
         changes((4, 1, 2, 10, False, None), (5, 2, 1, None, False, f"{AWS} {AWS}"), (6, 3, 8, 30, False, AWS)),
     )
-    assert_rows(SnapshotTable(spark, sink.path).read(), [(10, 1, 0, 0), (None, 1, 1, 2)])
+    assert_rows(KeyedTable(spark, sink.path, "repo_id").read(), [(10, 1, 0, 0), (None, 1, 1, 2)])
 
 
 def test_alerts_are_throttled_from_the_previous_alert(spark, logs, sink):
