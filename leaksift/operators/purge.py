@@ -21,13 +21,20 @@ from leaksift.rules import BUILTIN, RulePack
 from leaksift.sources.folders import intermediate_folder
 from leaksift.sources.storage import store, store_observed
 
+# Up to this many spans of a table are broadcast, so that it is rewritten in one read and no text is shuffled.
+MAX_BROADCAST_SPANS = 500_000
+
 
 class TextTable(NamedTuple):
-    """A table, the column of its bigint row ids, and its texts. Rows with one id must be copies."""
+    """A table, the column of its bigint row ids, and its texts. Rows with one id must be copies.
+
+    Set ``has_copies`` to false where ids are unique, which spares the changed texts a shuffle.
+    """
 
     rows: DataFrame
     row_id: str
     fields: TextFields
+    has_copies: bool = True
 
 
 def purge_known_secrets(
@@ -46,20 +53,28 @@ def purge_known_secrets(
     keys = ["source", "row_id", "text_no"]
     with literal_occurrences(texts, "text", keys, secrets, "secret") as occurrences:
         spans = occurrences.groupBy(*keys).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-        spans, n_texts = store_observed(
+        spans, n_spans = store_observed(
             spans.withColumn("spans", apply(masking.merged_spans, "spans")),
             intermediate_folder(texts.sparkSession, "spans"),
-            **{name: F.count_if(F.col("source") == name) for name in tables},
+            **{name: F.sum(F.when(F.col("source") == name, F.size("spans"))) for name in tables},
         )
 
-    published = {}
-    for name, table in tables.items():
-        scrubbed = _scrubbed(table, spans.where(F.col("source") == name), n_texts[name])
-        published[name] = table._replace(rows=store(scrubbed, f"{path}/{name}"))
-    text_key = F.struct(*keys).alias("text_key")
-    counts = spans.select(text_key, F.size("spans").cast("bigint").alias("n_spans"))
-    changed = join_few(_texts(published).select("*", text_key), counts, "text_key", sum(n_texts.values()))
-    return changed.select("source", "row_id", "field", F.col("text").alias("scrubbed"), "n_spans").distinct()
+    def publish(name: str, table: TextTable) -> DataFrame:
+        own_spans, n_own = spans.where(F.col("source") == name), n_spans[name] or 0
+        published = table._replace(rows=store(_scrubbed(table, own_spans, n_own), f"{path}/{name}"))
+        text_key = F.struct("row_id", "text_no").alias("text_key")
+        counts = own_spans.select(text_key, F.size("spans").cast("bigint").alias("n_spans"))
+        changed = _joined(_texts({name: published}).select("*", text_key), counts, "text_key", n_own, "inner")
+        listed = changed.select("source", "row_id", "field", F.col("text").alias("scrubbed"), "n_spans")
+        return listed.distinct() if table.has_copies else listed
+
+    return reduce(DataFrame.union, [publish(name, table) for name, table in tables.items()])
+
+
+def _joined(rows: DataFrame, marks: DataFrame, key: str, n_spans: int, how: str) -> DataFrame:
+    if n_spans <= MAX_BROADCAST_SPANS:
+        return rows.join(F.broadcast(marks), key, how)
+    return join_few(rows, marks, key, n_spans, keep_others=how == "left")
 
 
 def _texts(tables: Mapping[str, TextTable]) -> DataFrame:
@@ -71,11 +86,11 @@ def _texts(tables: Mapping[str, TextTable]) -> DataFrame:
     return reduce(DataFrame.union, (of_table(name, table) for name, table in tables.items()))
 
 
-def _scrubbed(table: TextTable, spans: DataFrame, n_texts: int) -> DataFrame:
+def _scrubbed(table: TextTable, spans: DataFrame, n_spans: int) -> DataFrame:
     marks = spans.groupBy(F.col("row_id").alias(table.row_id)).agg(
         F.sort_array(F.collect_list(F.struct("text_no", "spans"))).alias("_marks")
     )
-    marked = join_few(table.rows, marks, table.row_id, n_texts, keep_others=True)
+    marked = _joined(table.rows, marks, table.row_id, n_spans, "left")
     masked = marked.withColumn("_texts", computed_once(_masked(table.fields.gathered(), F.col("_marks"))))
     return masked.withColumns(table.fields.scattered(F.col("_texts"))).select(*table.rows.columns)
 

@@ -31,7 +31,7 @@ def scrub_tickets(spark: SparkSession, data_dir: str, output: str | None = None)
 def purge_known_secrets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store copies of five tables in which every secret found in any of them, or held in the vault, is masked."""
     tables = {
-        name: purge.TextTable(read_for_scan(spark, data_dir, name), source.row_id, source.all_texts)
+        name: purge.TextTable(read_for_scan(spark, data_dir, name), source.row_id, source.all_texts, source.has_copies)
         for name, source in TEXT_SOURCES.items()
         if name in PURGED_SOURCES
     }

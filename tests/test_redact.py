@@ -2,9 +2,12 @@
 
 from datetime import date
 
+import pytest
+
 import leaksift
 from leaksift import Rule, RulePack
 from leaksift.functions.text_fields import TextFields
+from leaksift.operators import purge
 from leaksift.operators.archive import ArchiveScrub
 from leaksift.operators.purge import TextTable, purge_known_secrets
 from leaksift.operators.redact import scrub_threads
@@ -88,7 +91,9 @@ def test_an_archive_scrub_survives_a_stop_and_redacts_once(spark, tmp_path):
     assert_rows(spark.read.parquet(archive), [(1, "1234********7890", FIRST), (2, "0987********4321", SECOND)])
 
 
-def test_purging_masks_every_known_secret_in_every_table(spark, tmp_path, many_partitions):
+@pytest.mark.parametrize("max_spans", [purge.MAX_BROADCAST_SPANS, 0], ids=["broadcast", "joined"])
+def test_purging_masks_every_known_secret_in_every_table(spark, tmp_path, many_partitions, monkeypatch, max_spans):
+    monkeypatch.setattr(purge, "MAX_BROADCAST_SPANS", max_spans)
     jumble, issued = jumbled_texts(150, seed=7), ["é🔑", "abcdefgha"]
     pool = set(issued).union(*map(model.secrets, jumble))
     notes = [*enumerate(jumble[:90]), (5, jumble[5])]
@@ -97,7 +102,7 @@ def test_purging_masks_every_known_secret_in_every_table(spark, tmp_path, many_p
     schema = "id bigint, title string, posts array<struct<body string, votes int>>"
     tables = {
         "notes": TextTable(frame(spark, notes, "id bigint, text string"), "id", TextFields(("text",))),
-        "threads": TextTable(frame(spark, threads, schema), "id", TextFields(("title",), "posts", "body")),
+        "threads": TextTable(frame(spark, threads, schema), "id", TextFields(("title",), "posts", "body"), False),
     }
     changed = purge_known_secrets(tables, texts(spark, issued).select("text"), str(tmp_path))
 
