@@ -15,10 +15,12 @@ from leaksift.functions.columns import (
     secret_findings,
 )
 from leaksift.operators.locate import finding_context, locate_findings, ordered_findings
+from leaksift.operators.raw_dumps import scan_dumps
 from leaksift.operators.redact import mask_columns, redact_text
 from leaksift.operators.registry import enrich_findings, register, secret_detectors
 from leaksift.operators.rule_tuning import ruleset_diff
 from leaksift.operators.scan import filter_secrets, flag_secrets, scan, scan_category, scan_columns
+from leaksift.operators.team_rules import scan_team_rules
 from leaksift.operators.triage import confidence_score, entropy_score, filter_findings, summarize_findings
 from leaksift.rules import BUILTIN, PROVIDERS, InvalidRuleError, Rule, RulePack
 from leaksift.session import build_session
@@ -58,7 +60,9 @@ __all__ = [
     "scan",
     "scan_category",
     "scan_columns",
+    "scan_dumps",
     "scan_stream",
+    "scan_team_rules",
     "secret_contains",
     "secret_detectors",
     "secret_findings",

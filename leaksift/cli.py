@@ -1,4 +1,4 @@
-"""The command line: scan a folder of files, or run a ready-made job."""
+"""The command line: scan a folder of tables or of raw dumps, or run a ready-made job."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from leaksift.operators.folder_scan import scan_folder
+from leaksift.operators.raw_dumps import scan_dumps
 from leaksift.plans.catalog import jobs
 from leaksift.rules import BUILTIN, PROVIDERS
 from leaksift.session import build_session
@@ -23,6 +24,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
     elif options.command == "scan":
         _scan(spark or build_session(), options)
+    elif options.command == "scan-dumps":
+        scan_dumps(spark or build_session(), options.input, options.output, options.pack)
     else:
         _run(spark or build_session(), options)
 
@@ -57,6 +60,12 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--providers", dest="pack", action="store_const", const=PROVIDERS, help="add the provider rules")
     scan.set_defaults(pack=BUILTIN)
 
+    dumps = commands.add_parser("scan-dumps", help="scan a folder of plain and gzip text files of any size")
+    dumps.add_argument("input", help="folder of files to scan")
+    dumps.add_argument("output", help="new folder for the findings")
+    dumps.add_argument("--providers", dest="pack", action="store_const", const=PROVIDERS, help="add the provider rules")
+    dumps.set_defaults(pack=BUILTIN)
+
     run = commands.add_parser("run", help="run a ready-made job")
     run.add_argument("job", choices=jobs(), metavar="job", help="one of the names that the jobs command lists")
     run.add_argument("data_dir", help="folder of the company tables")

@@ -21,9 +21,14 @@ def validate_rules(rules: DataFrame) -> DataFrame:
     ``repeated_id`` warns that another rule of the same ``pack`` has the same ``rule_id``. A bad rule
     never fails this job.
     """
-    status = F.arrow_udf(_statuses, "string")
+    checked = rules.withColumn("status", rule_statuses("pattern", "secret_group"))
     uses = rules.groupBy("pack", "rule_id").agg((F.count("*") > 1).alias("repeated_id"))
-    return rules.withColumn("status", status("pattern", "secret_group")).join(uses, ["pack", "rule_id"], "left")
+    return checked.join(uses, ["pack", "rule_id"], "left")
+
+
+def rule_statuses(pattern: str, secret_group: str) -> Column:
+    """The status of the rule in two columns. A pattern that is null or not UTF-8 is a bad pattern."""
+    return F.arrow_udf(_statuses, "string")(F.try_validate_utf8(pattern), secret_group)
 
 
 def ruleset_diff(df: DataFrame, text: Column | str, keys: Sequence[str], old: RulePack, new: RulePack) -> DataFrame:
@@ -113,4 +118,5 @@ def mask_collisions(df: DataFrame, text: Column | str, pack: RulePack = BUILTIN)
 
 
 def _statuses(patterns: pa.Array, secret_groups: pa.Array) -> pa.Array:
-    return pa.array(list(map(rule_status, patterns.to_pylist(), secret_groups.to_pylist())), pa.string())
+    rules = zip(patterns.to_pylist(), secret_groups.to_pylist())
+    return pa.array(["bad_pattern" if rule[0] is None else rule_status(*rule) for rule in rules], pa.string())
