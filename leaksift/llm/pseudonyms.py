@@ -1,36 +1,30 @@
 """Replace personal data with keyed pseudonyms of the same format, using Spark's own functions only.
 
-A validated value is read as a list of places, each with its radix. A Feistel network permutes that
-list under a key, and the result is written back in the value's own layout, with any check digits
-recomputed. Equal values get equal pseudonyms and different ones different pseudonyms, in every
-document and every run, without a lookup table or a shuffle.
+Candidates are listed from every token start and at every length that ends a token, and each is validated. Only
+then are spans chosen that do not overlap, so a neighbouring number cannot hide a value or change its extent.
+
+A chosen value is read as a list of places, each with its radix. A Feistel network permutes that list under a key,
+and the result is written back in the value's own layout, with any check digits recomputed. Equal values get equal
+pseudonyms and different ones different pseudonyms, in every document and every run, without a lookup table or a
+shuffle.
 """
 
 import hashlib
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaksift.functions.sqltext import apply, let, running_total, string
-from leaksift.llm.rows import column, with_fields
+from leaksift.functions.sqltext import Typed, apply, by_character, characters, count_up_to, let, running_total, string
+from leaksift.llm.personal_formats import SYMBOL, Format, formats, symbols_of
+from leaksift.llm.rows import column, spare_name, with_fields
+from leaksift.operators.rows import computed_once
 
 _FEISTEL_STEPS = 10
-# 1900 to 2099 have 73,049 days, which is 17 times 4,297.
-_FIRST_DAY, _DAY_RADICES = "DATE '1900-01-01'", (17, 4297)
-
-
-@dataclass(frozen=True)
-class _Format:
-    """One layout of one kind of value. The SQL sees the ``value`` and its ``symbols``, its letters and digits."""
-
-    kind: str
-    pattern: str
-    is_valid: str
-    # An array of (digit, radix) pairs.
-    places: str
-    # The new symbols, given the ``permuted`` digits.
-    spelling: str
+_TOKEN_START, _TOKEN_END = r"(?<!\w)(?<!\d\.)", r"(?:(?=T\d\d:)|(?!\w|\.\d))"
+# Any value but an e-mail address fits into this many characters, with those after it that show its end.
+_WINDOW = 64
+_SPANS = "array<struct<kind string, start int, length int>>"
+_CANDIDATE = "struct<is_usual boolean, stop int, start int, kind string>"
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text", day_first: bool = False) -> DataFrame:
@@ -43,80 +37,158 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", day_first: bool
     hold for both texts. A value written in two layouts gets one pseudonym. ``day_first`` says how to
     read 03/04/2021. Like any permutation, this one maps a value to itself once in a while.
 
-    Null stays null and empty stays empty, both without spans. All rows stay, and repeated rows agree.
-    Columns named like the new ones are replaced. Whoever has ``key`` can undo the pseudonyms, and so can
-    whoever reads the query's plan, which holds a digest of it: keep event logs as private as the key.
+    Of the valid readings from one start, one of a length that is usual for its country wins, then one that does
+    not run into the next value, then the longest. Of two values that overlap the first wins, unless only the
+    second is usual. So where a country's phone numbers vary in length, a short number after one may join it.
+
+    Null stays null and empty stays empty, both without spans. Texts of any length are read to their end. All
+    rows stay, repeated rows agree, and no rows give no rows. Columns named like the new ones are replaced.
+    Whoever has ``key`` can undo the pseudonyms, and so can whoever reads the query's plan, which holds a digest
+    of it: keep event logs as private as the key.
+    """
+    return _rewritten(docs, key, text, personal_spans(column(text), day_first), day_first, direction=1)
+
+
+def restore_originals(
+    docs: DataFrame, key: str, text: str = "text", day_first: bool = False, spans: str | None = None
+) -> DataFrame:
+    """Undo :func:`pseudonymise`, given the same key. The added columns and odd cases are as there.
+
+    With the column of its ``spans`` that is always exact. Without, the pseudonyms are searched for as the values
+    were, which goes wrong if one happens to form a valid value with a number that stands right beside it.
     """
-    return _rewritten(docs, key, text, day_first, direction=1)
+    found = column(spans) if spans else personal_spans(column(text), day_first)
+    return _rewritten(docs, key, text, found, day_first, direction=-1)
 
 
-def restore_originals(docs: DataFrame, key: str, text: str = "text", day_first: bool = False) -> DataFrame:
-    """Undo :func:`pseudonymise`, given the same key. The added columns and odd cases are as there."""
-    return _rewritten(docs, key, text, day_first, direction=-1)
+def personal_spans(text: Column, day_first: bool = False) -> Column:
+    """The ``kind``, ``start`` and ``length`` in code points of each value that :func:`pseudonymise` replaces."""
+    return apply(lambda body: _spans(body, formats(day_first)), text)
 
 
-def _rewritten(docs: DataFrame, key: str, text: str, day_first: bool, direction: int) -> DataFrame:
+def _rewritten(docs: DataFrame, key: str, text: str, spans: Column, day_first: bool, direction: int) -> DataFrame:
     if not key:
         raise ValueError("the key must not be empty")
-    secret = string(hashlib.sha256(key.encode()).hexdigest())
-    outcome = apply(lambda body: _rewrite(body, _formats(day_first), secret, direction), column(text))
-    fields = F.transform(
-        F.array(outcome),
-        lambda once: F.struct(
-            once.text.alias(text), F.size(once.spans).cast("long").alias("n_replaced"), once.spans.alias("spans")
-        ),
+    change = _changed(formats(day_first), string(hashlib.sha256(key.encode()).hexdigest()), direction)
+    found = spare_name(docs, "found")
+    replaced = apply(lambda body, places: _replaced(body, places, change), column(text), F.col(found))
+    fields = replaced.alias(text), F.size(found).cast("long").alias("n_replaced"), F.col(found).alias("spans")
+    return with_fields(docs.select("*", computed_once(spans).alias(found)), F.struct(*fields)).drop(found)
+
+
+def _spans(text: str, known: list[Format]) -> str:
+    """One pass finds the starts at which some format's pattern matches, and captures a window from each."""
+    email, iban, *numeric = (form.pattern for form in known)
+    others = f"(?={iban}|(?=[0-9(+])(?:{'|'.join(numeric)}))"
+    start = string(rf"(?s){_TOKEN_START}(?=\S)(?=((?:{email}|{others}).{{0,{_WINDOW}}})).")
+    at_each_start = f"transform(windows, (window, window_no) -> {_candidates(known, 'passed[window_no] - 1')})"
+    listed = let(
+        strides=f"transform(split({text}, {start}, -1), gap -> length(gap) + 1)",
+        passed=Typed(running_total("strides"), "array<int>"),
+        result=f"filter({at_each_start}, readings -> size(readings) > 0)",
     )
-    return with_fields(docs, fields[0])
-
-
-def _rewrite(text: str, formats: list[_Format], secret: str, direction: int) -> str:
-    """SQL for a struct of the new text and the spans that were replaced."""
-    worded, numeric = formats[:2], formats[2:]
-    alternatives = [*(form.pattern for form in worded), f"(?=[0-9(+])(?:{'|'.join(form.pattern for form in numeric)})"]
-    pattern = string(rf"(?<!\w)(?=[\w(+])(?<!\d\.)(?:{'|'.join(alternatives)})(?:(?=T\d\d:)|(?!\w|\.\d))")
-    gaps_and_values = "zip_with(gaps, changes, (gap, change) -> concat(gap, coalesce(change.value, '')))"
-    span = "named_struct('kind', change.kind, 'start', ends[no] - length(change.value), 'length', length(change.value))"
-    replaced = let(
-        changes=f"transform(candidates, value -> {_change(formats, secret, direction)})",
-        gaps=f"split({text}, {pattern}, -1)",
-        pieces=gaps_and_values,
-        lengths="transform(pieces, piece -> length(piece))",
-        ends=running_total("lengths"),
-        result=f"""named_struct(
-            'text', array_join(pieces, ''),
-            'spans', filter(transform(changes, (change, no) -> {span}), span -> span.kind IS NOT NULL))""",
+    chosen = let(
+        listed=Typed(listed, f"array<array<{_CANDIDATE}>>"),
+        best=Typed(_best_of_each_start("listed"), f"array<{_CANDIDATE}>"),
+        result=f"""transform({_leftmost_apart("best")}, no -> named_struct(
+            'kind', best[no].kind, 'start', best[no].start, 'length', best[no].stop - best[no].start))""",
     )
-    untouched = f"named_struct('text', {text}, 'spans', array())"
     return let(
-        candidates=f"regexp_extract_all({text}, {pattern}, 0)",
-        result=f"if(array_size(candidates) > 0, {replaced}, {untouched})",
+        windows=f"regexp_extract_all({text}, {start}, 1)",
+        result=f"if(array_size(windows) > 0, {chosen}, cast(array() AS {_SPANS}))",
+    )
+
+
+def _candidates(known: list[Format], start: str) -> str:
+    """SQL for every valid value that begins ``window`` and ends a token."""
+    ends_token = string(rf"(?s)^[\p{{L}}\p{{M}}\d]{_TOKEN_END}")
+    fits = [f"NOT substr(window, n_chars + 1) RLIKE {string(f'^{form.not_before}')}" for form in known]
+    readings = (
+        f"if({fit}, struct({form.is_usual}, {start} + n_chars, {start}, '{form.kind}'), NULL)"
+        for form, fit in zip(known, fits)
     )
+    reading = let(
+        value="left(window, n_chars)",
+        symbols=symbols_of("value"),
+        result=_by_valid_format(known, [f"cast({one} AS {_CANDIDATE})" for one in readings]),
+    )
+    lengths = f"filter(sequence(1, length(window)), n_chars -> substr(window, n_chars, 5) RLIKE {ends_token})"
+    return f"filter(transform({lengths}, n_chars -> {reading}), one -> one IS NOT NULL)"
 
 
-def _change(formats: list[_Format], secret: str, direction: int) -> str:
-    """SQL for the ``kind`` of ``value`` and its new ``value``. An invalid one has no kind and stays."""
+def _best_of_each_start(listed: str) -> str:
+    """A start's rival is the best reading of the next start. A reading cuts it if it ends inside it."""
 
-    def by_format(part: str) -> str:
-        cases = (f"WHEN {no} THEN {part.format(**vars(form))}" for no, form in enumerate(formats))
-        return f"CASE format_no {' '.join(cases)} END"
+    def cuts(reading: str) -> str:
+        return f"coalesce(rival.start < {reading}.stop AND {reading}.stop < rival.stop, false)"
 
-    fitting = (
-        f"WHEN if(value RLIKE {string(f'^(?:{form.pattern})$')}, {form.is_valid}, false) THEN {no}"
-        for no, form in enumerate(formats)
+    best = let(
+        rival=f"array_max(get({listed}, start_no + 1))",
+        top=f"array_max(transform(readings, one -> struct(one.is_usual, NOT {cuts('one')} AS fits, one AS one))).one",
+        result=f"if({cuts('top')} AND rival.is_usual AND NOT top.is_usual, NULL, top)",
     )
-    new_symbols = f"split({by_format('{spelling}')}, '')"
-    in_layout = f"zip_with(split(value, '[A-Za-z0-9]', -1), {new_symbols}, (mark, new) -> concat_ws('', mark, new))"
+    return f"filter(transform({listed}, (readings, start_no) -> {best}), one -> one IS NOT NULL)"
+
+
+def _leftmost_apart(values: str) -> str:
+    """The numbers of the first value, of the first that starts after its end, and so on.
+
+    Each pass doubles both the chain so far and the length of a jump along it, so there are only log n passes.
+    """
+    jumps = f"transform({values}, one -> nullif({count_up_to('starts', 'one.stop - 1')}, size(starts)))"
+    return f"""aggregate(
+        sequence(1, length(bin(size({values})))),
+        cast(struct(slice(array(0), 1, size({values})), {let(starts=f"{values}.start", result=jumps)})
+            AS struct<chain array<int>, jumps array<int>>),
+        (so_far, level) -> named_struct(
+            'chain', concat(so_far.chain, filter(transform(so_far.chain, no -> so_far.jumps[no]), no -> no >= 0)),
+            'jumps', transform(so_far.jumps, no -> so_far.jumps[no])),
+        so_far -> so_far.chain)"""
+
+
+def _replaced(text: str, spans: str, change: str) -> str:
+    """SQL for the text with each span's ``value`` replaced by ``change``."""
+
+    def gap(span_no: str, stop: str) -> str:
+        before = f"get({spans}, {span_no} - 1)"
+        return characters("wide", f"coalesce({before}.start + {before}.length, 0)", stop)
+
+    new_value = let(value=characters("wide", "span.start", "span.start + span.length"), result=change)
+    pieces = f"transform({spans}, (span, span_no) -> concat({gap('span_no', 'span.start')}, {new_value}))"
+    rest = gap(f"size({spans})", "int(length(wide) DIV 4)")
+    rewritten = let(wide=Typed(by_character(text), "binary"), result=f"concat_ws('', {pieces}, {rest})")
+    return f"if(array_size({spans}) > 0, {rewritten}, {text})"
+
+
+def _changed(known: list[Format], secret: str, direction: int) -> str:
+    """SQL for the pseudonym of ``value``. One that is not valid stays."""
+
+    def by_format(parts: list[str]) -> str:
+        return f"CASE format_no {' '.join(f'WHEN {no} THEN {part}' for no, part in enumerate(parts))} END"
+
+    places_type = "array<struct<digit bigint, radix bigint>>"
+    new_symbols = f"split({by_format([form.spelling for form in known])}, '')"
+    in_layout = f"zip_with(split(value, {SYMBOL}, -1), {new_symbols}, (mark, new) -> concat_ws('', mark, new))"
     changed = let(
-        kind=by_format("'{kind}'"),
-        places=by_format("cast({places} AS array<struct<digit bigint, radix bigint>>)"),
-        permuted=_feistel("places", f"concat({secret}, kind)", direction),
-        result=f"named_struct('kind', kind, 'value', array_join({in_layout}, ''))",
+        kind=by_format([string(form.kind) for form in known]),
+        places=Typed(by_format([f"cast({form.places} AS {places_type})" for form in known]), places_type),
+        permuted=Typed(_feistel("places", f"concat({secret}, kind)", direction), "array<bigint>"),
+        result=f"array_join({in_layout}, '')",
     )
     return let(
-        symbols="regexp_replace(value, '[^A-Za-z0-9]', '')",
-        format_no=f"CASE {' '.join(fitting)} END",
-        result=f"if(format_no IS NULL, named_struct('kind', string(NULL), 'value', value), {changed})",
+        symbols=symbols_of("value"),
+        format_no=Typed(_by_valid_format(known, list(map(str, range(len(known))))), "int"),
+        result=f"if(format_no IS NULL, value, {changed})",
+    )
+
+
+def _by_valid_format(known: list[Format], outcomes: list[str]) -> str:
+    """The outcome of the first format in which ``value`` is valid, or null."""
+    cases = (
+        f"WHEN if(value RLIKE {string(f'^(?:{form.pattern})$')}, {form.is_valid}, false) THEN {outcome}"
+        for form, outcome in zip(known, outcomes)
     )
+    return f"CASE {' '.join(cases)} END"
 
 
 def _feistel(places: str, key: str, direction: int) -> str:
@@ -133,116 +205,3 @@ def _feistel(places: str, key: str, direction: int) -> str:
             if(no % 2 = step % 2, pmod(digit + {direction} * {shift}, {places}[no].radix), digit))""",
     )
     return f"aggregate(array({steps}), {places}.digit, (state, step) -> {one_step})"
-
-
-def _formats(day_first: bool) -> list[_Format]:
-    """The two formats that may start with a letter, then the numeric ones."""
-    domain = r"(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,63}"
-    mailbox = "regexp_replace(substring_index(value, '@', 1), '[^A-Za-z0-9]', '')"
-    north_american = r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-    return [
-        _in_part("email", rf"[\w.%+-]{{1,64}}+@{domain}", mailbox, is_valid=f"{mailbox} != ''"),
-        _iban(),
-        _card(),
-        _in_part(
-            "phone", rf"(?<!\d-){north_american}(?!-\d)|\+1\d{{10}}", "right(symbols, 10)", "length(symbols) - 10"
-        ),
-        _in_part("phone", r"\+[2-9](?:\)?[ .-]?\(?\d){7,14}", "substr(symbols, 4)", "3"),
-        _social_security_number(),
-        _ipv4(),
-        _date(r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", "yyyyMMdd"),
-        _date(r"\d\d\.\d\d\.\d{4}", "ddMMyyyy"),
-        _date(r"\d\d/\d\d/\d{4}", "ddMMyyyy" if day_first else "MMddyyyy"),
-    ]
-
-
-def _in_part(kind: str, pattern: str, part: str, n_before: str = "0", is_valid: str = "true") -> _Format:
-    """A format without check digits, of whose symbols one ``part`` is permuted."""
-    around = f"left(symbols, {n_before}), {_respelt(part)}, substr(symbols, {n_before} + length({part}) + 1)"
-    return _Format(kind, pattern, is_valid, _symbol_places(part), f"concat({around})")
-
-
-def _card() -> _Format:
-    def luhn_sum(number: str) -> str:
-        doubled = "(digit, no) -> if(no % 2 = 0, int(digit), int(digit) * 2 - if(digit > '4', 9, 0))"
-        return f"aggregate(transform(split(reverse({number}), ''), {doubled}), 0, (total, term) -> total + term)"
-
-    middle = "substr(symbols, 2, length(symbols) - 2)"
-    check_digit = f"pmod(-{luhn_sum('concat(stem, 0)')}, 10)"
-    return _Format(
-        "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
-        f"{luhn_sum('symbols')} % 10 = 0",
-        _symbol_places(middle),
-        let(stem=f"concat(left(symbols, 1), {_respelt(middle)})", result=f"concat(stem, {check_digit})"),
-    )
-
-
-def _iban() -> _Format:
-    def check_digits(account: str) -> str:
-        fold = "(rest, symbol) -> (rest * if(symbol <= '9', 10, 100) + int(conv(symbol, 36, 10))) % 97"
-        return f"lpad(string(98 - aggregate(split(concat({account}, left(symbols, 2), '00'), ''), 0, {fold})), 2, '0')"
-
-    account = "substr(symbols, 5)"
-    return _Format(
-        "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)",
-        f"length(symbols) >= 15 AND substr(symbols, 3, 2) = {check_digits(account)}",
-        _symbol_places(account),
-        let(account=_respelt(account), result=f"concat(left(symbols, 2), {check_digits('account')}, account)"),
-    )
-
-
-def _social_security_number() -> _Format:
-    """Areas run from 001 to 899 without 666, groups from 01 and serials from 0001."""
-    area, group, serial = "int(left(symbols, 3))", "int(substr(symbols, 4, 2))", "int(right(symbols, 4))"
-    return _Format(
-        "ssn",
-        r"(?<!\d-)\d{3}-\d\d-\d{4}(?!-\d)",
-        f"{area} BETWEEN 1 AND 899 AND {area} != 666 AND {group} > 0 AND {serial} > 0",
-        f"array(({area} - if({area} > 666, 2, 1), 898), ({group} - 1, 99), ({serial} - 1, 9999))",
-        "format_string('%03d%02d%04d', permuted[0] + if(permuted[0] > 664, 2, 1), permuted[1] + 1, permuted[2] + 1)",
-    )
-
-
-def _ipv4() -> _Format:
-    """An octet keeps its number of digits: it stays among the 10, 90 or 156 values from 0, 10 or 100."""
-    octets = "split(value, '[.]')"
-    least, n_values = "array(0, 10, 100)[length(octet) - 1]", "array(10, 90, 156)[length(octet) - 1]"
-    return _Format(
-        "ipv4",
-        r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})",
-        f"forall({octets}, octet -> int(octet) <= 255)",
-        f"transform({octets}, octet -> (int(octet) - {least}, {n_values}))",
-        f"array_join(transform({octets}, (octet, no) -> string(permuted[no] + {least})), '')",
-    )
-
-
-def _date(pattern: str, order: str) -> _Format:
-    fields = {"yyyy": "year", "MM": "month", "dd": "day"}
-    iso = ", ".join(f"substr(symbols, {order.index(code) + 1}, {len(code)})" for code in fields)
-    day_no = f"datediff(try_cast(concat_ws('-', {iso}) AS date), {_FIRST_DAY})"
-    high, low = _DAY_RADICES
-    written = (f"lpad(string({fields[code]}(new_day)), {len(code)}, '0')" for code in sorted(fields, key=order.index))
-    return _Format(
-        "date",
-        pattern,
-        f"{day_no} BETWEEN 0 AND {high * low - 1}",
-        f"array(({day_no} DIV {low}, {high}), (bigint({day_no}) % {low}, {low}))",
-        let(
-            new_day=f"date_add({_FIRST_DAY}, int(permuted[0] * {low} + permuted[1]))",
-            result=f"concat({', '.join(written)})",
-        ),
-    )
-
-
-def _symbol_places(symbols: str) -> str:
-    """One place per symbol, so that a digit stays a digit and a letter a letter."""
-    place = "(ascii(lower(symbol)) - ascii(if(symbol <= '9', '0', 'a')), if(symbol <= '9', 10, 26))"
-    return f"transform(split({symbols}, ''), symbol -> {place})"
-
-
-def _respelt(symbols: str) -> str:
-    """The ``permuted`` digits of :func:`_symbol_places` as symbols again, each in its old case."""
-    zero = "CASE WHEN symbol <= '9' THEN '0' WHEN symbol <= 'Z' THEN 'A' ELSE 'a' END"
-    return f"array_join(transform(split({symbols}, ''), (symbol, no) -> chr(ascii({zero}) + permuted[no])), '')"

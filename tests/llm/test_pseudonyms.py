@@ -8,6 +8,7 @@ from ipaddress import IPv4Address
 import pytest
 
 from leaksift.llm.pseudonyms import pseudonymise, restore_originals
+from tests.llm import plain_pseudonyms
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes, without_clashes
 from tests.support.frames import assert_rows, physical_plan, rows
 
@@ -87,3 +88,50 @@ def test_an_empty_table_and_an_empty_key(spark):
     assert_rows(pseudonymise(documents(spark, []), KEY), [])
     with pytest.raises(ValueError):
         pseudonymise(documents(spark, []), "")
+
+
+def test_neighbours_neither_hide_a_value_nor_change_its_pseudonym(spark):
+    settings = {
+        "4111 1111 1111 1111": ["in 2024 {}", "{} 2024", *(f"{year} {{}}" for year in range(2010, 2020))],
+        "BE68 5390 0754 7034": ["{} 100 EUR", "{} BANK", *(f"{{}} {amount}" for amount in range(100, 200))],
+        "SC18 SSCB 1101 0000 0000 0000 1497 USD": ["to {} NOW"],
+        "+44 20 7946 0958": ["{} 24 hours", "({}) 1"],
+        "josé@example.com": ["à {}."],
+        "ann@münchen.de": ["<{}>", "请联系{}谢谢"],
+        "jürgen.müller@example.de": ["Grüße, {}"],
+        "иван@пример.рф": ["пишите {}"],
+    }
+    alone = dict(zip(settings, (text for text, _ in rewritten(spark, settings))))
+    assert all(new != value and len(new) == len(value) for value, new in alone.items())
+    assert not re.search("jürgen|mü", alone["jürgen.müller@example.de"])
+    cases = [(setting, value) for value, listed in settings.items() for setting in listed]
+    found = rewritten(spark, [setting.format(value) for setting, value in cases])
+    assert [text for text, _ in found] == [setting.format(alone[value]) for setting, value in cases]
+
+
+def test_a_phone_number_stops_short_of_the_value_after_it(spark):
+    phones = ["+44 20 7946 0958", "+49 30 123456", "+299 12 34 56"]
+    *alone, ssn = (text for text, _ in rewritten(spark, [*phones, "123-45-6789"]))
+    together = rewritten(spark, [f"{phone} 123-45-6789" for phone in phones])
+    assert [text for text, _ in together] == [f"{phone} {ssn}" for phone in alone]
+
+
+def test_touching_values_and_near_misses_agree_with_plain_python_and_are_restored(spark):
+    rng = random.Random(5)
+    pieces = [*(value for group in VALID.values() for value in group), *INVALID.split(), "BE68 5390 0754 7034"]
+    pieces += ["+49 30 123456", "+44 (0)20 7946 0958", "zoë@example.com", "BANK", "é", "🔑", "\ufeff"]
+
+    def piece() -> str:
+        return rng.choice(pieces) if rng.random() < 0.7 else str(rng.randrange(10 ** rng.randint(1, 4)))
+
+    joints = [" "] * 6 + ["", "-", ".", ", ", "\n", "/"]
+    texts = ["".join(piece() + rng.choice(joints) for _ in range(rng.randint(1, 8))) for _ in range(500)]
+    hidden = pseudonymise(documents(spark, enumerate(texts)), KEY).select("doc_id", "text", "spans")
+    assert_rows(hidden, [(no, *plain_pseudonyms.pseudonymised(text, KEY)) for no, text in enumerate(texts)])
+    assert_rows(restore_originals(hidden, KEY, spans="spans").select("doc_id", "text"), enumerate(texts))
+
+
+def test_thousands_of_touching_values_in_one_text(spark):
+    card = "4242 4242 4242 4242"
+    (one, _), (many, spans) = rewritten(spark, [card, " ".join([card] * 3_000)])
+    assert many == " ".join([one] * 3_000) and len(spans) == 3_000
