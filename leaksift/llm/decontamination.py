@@ -2,8 +2,8 @@
 
 Texts are normalised to their words: runs of ASCII letters and digits and of non-ASCII characters, with
 A to Z lowered. The automaton holds every window of consecutive words of the test questions and
-answers. It reads each document once, where the document lies, and its matches are mapped back to
-offsets in the original text.
+answers, with one symbol for each distinct word. It reads each document once, where the document lies,
+and its matches are mapped back to offsets in the original text.
 """
 
 import math
@@ -11,21 +11,27 @@ import re
 import string
 from collections.abc import Sequence
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from leaksift.llm.rows import column, for_python, row_key, spare_name, with_fields
+from leaksift.llm.rows import column, for_python, in_slices, row_key, spare_name, with_fields
+from leaksift.llm.word_automaton import BYTES_PER_WORD, WordAutomaton
 from leaksift.operators.rows import computed_once
 from leaksift.sources.folders import scratch_folder
 from leaksift.sources.storage import materialize, store_observed
 
+# Room for about 1.5 million windows of 13 words, or 50,000 items of the usual length.
+MAX_AUTOMATON_BYTES = 256 << 20
+
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_NORMAL_BYTES = bytes(byte if re.match(_WORD, chr(byte)) else ord(" ") for byte in range(256)).lower()
+_IS_IN_WORD = np.array([bool(re.match(_WORD, chr(byte))) for byte in range(256)])
+_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _SPANS = "array<struct<first_word long, n_words long, start long, end long>>"
 _OVERLAP = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
 
@@ -34,7 +40,7 @@ def find_contamination(
     docs: DataFrame,
     windows: DataFrame,
     min_hit_percent: int = 5,
-    max_automaton_bytes: int = 4_000_000,
+    max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -45,10 +51,10 @@ def find_contamination(
     words, with ``start`` and exclusive ``end`` in code points of the original text. A document is
     ``contaminated`` if it has a hit and at least ``min_hit_percent`` of its words are hit. Null and
     empty texts have no words and are clean, as is everything if there are no windows. Repeated rows
-    agree, and ids may be null or repeated.
+    agree, and ids may be null or repeated. Texts of any length are read whole, and no rows give no rows.
 
-    One automaton takes about ``max_automaton_bytes`` of windows, and some 50 times that in memory. A
-    larger benchmark is searched in blocks, with one more read of the corpus each and the same result.
+    The automaton is broadcast once its size is known to be within ``max_automaton_bytes``. A benchmark
+    beyond that is searched in blocks, with one more read of the corpus each and the same result.
     """
     scanned, overlap = _scanned(docs, windows, max_automaton_bytes, doc_id, text)
     marked = with_fields(scanned, F.col(overlap)).drop(overlap)
@@ -59,7 +65,7 @@ def drop_contaminated(
     docs: DataFrame,
     windows: DataFrame,
     min_hit_percent: int = 5,
-    max_automaton_bytes: int = 4_000_000,
+    max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -96,8 +102,8 @@ def _scanned(docs: DataFrame, windows: DataFrame, max_bytes: int, doc_id: str, t
     spark, overlap, earlier = docs.sparkSession, spare_name(docs, "overlap"), spare_name(docs, "earlier")
     nothing = F.lit(None).cast(f"struct<item_ids array<string>, spans {_SPANS}>")
     with scratch_folder(spark, "benchmark") as folder:
-        windows, size = store_observed(windows, f"{folder}/windows", n_bytes=F.sum(F.octet_length("window") + 2))
-        n_blocks = math.ceil((size["n_bytes"] or 1) / max_bytes)
+        windows, size = store_observed(windows, f"{folder}/windows", n_words=F.sum(F.size(F.split("window", " "))))
+        n_blocks = math.ceil((size["n_words"] or 1) * BYTES_PER_WORD / max_bytes)
 
         def automaton(block_no: int) -> Broadcast:
             block = windows.where(F.pmod(F.xxhash64("item_id", "window"), n_blocks) == block_no)
@@ -118,17 +124,17 @@ def _scanned(docs: DataFrame, windows: DataFrame, max_bytes: int, doc_id: str, t
     return rows.select("*", computed_once(found).alias(overlap)).drop(earlier), overlap
 
 
-def _automaton(windows: DataFrame) -> ahocorasick.Automaton | None:
-    """Maps each window, between spaces so that only whole words match, to its length in words and its items."""
-    automaton = ahocorasick.Automaton()
-    for item_id, window in windows.select("item_id", F.col("window").cast("binary")).collect():
-        pattern = f" {window.decode('latin-1')} "
-        if not automaton.exists(pattern):
-            automaton.add_word(pattern, (window.count(b" ") + 1, len(automaton), []))
-        if item_id is not None:
-            automaton.get(pattern)[2].append(item_id)
-    automaton.make_automaton()
-    return automaton if len(automaton) else None
+def _automaton(windows: DataFrame) -> tuple[dict, pa.Array, pa.DictionaryArray]:
+    """The arrays of a :class:`WordAutomaton`, the word of each of its symbols, and the item of each of its finals."""
+    table = windows.select("item_id", F.col("window").cast("binary")).toArrow()
+    # A few thousand windows are split at a time, as their words take more room than the whole automaton.
+    parts = [batch["window"].cast(pa.large_binary()) for batch in table.to_batches(1 << 16)]
+    distinct = (pc.split_pattern(part, " ").flatten().unique() for part in parts)
+    vocabulary = pa.chunked_array(distinct, pa.large_binary()).unique()
+    split = (pc.split_pattern(part, " ") for part in parts)
+    phrases = (pa.ListArray.from_arrays(words.offsets, pc.index_in(words.values, vocabulary)) for words in split)
+    automaton = WordAutomaton.of(pa.chunked_array(phrases, pa.list_(pa.int32())).combine_chunks())
+    return vars(automaton), vocabulary, table["item_id"].combine_chunks().dictionary_encode().take(automaton.phrase_no)
 
 
 def _overlap(automaton: Broadcast, text: Column, earlier: Column) -> Column:
@@ -138,30 +144,51 @@ def _overlap(automaton: Broadcast, text: Column, earlier: Column) -> Column:
 
     @F.arrow_udf(data_type)
     def overlaps(texts: pa.Array, found_before: pa.Array) -> pa.Array:
-        rows = zip(texts, found_before.to_pylist())
-        return pa.array([_scan(automaton.value, text.as_py() or b"", before) for text, before in rows], arrow_type)
+        batches = in_slices([pa.record_batch([texts, found_before], ["text", "before"])])
+        return pa.array([row for batch in batches for row in _scan(*automaton.value, *batch.columns)], arrow_type)
 
     return overlaps(for_python(text), earlier)
 
 
-def _scan(automaton: ahocorasick.Automaton | None, text: bytes, before: dict | None) -> dict:
-    words = text.translate(_NORMAL_BYTES).split()
-    normalised = f" {b' '.join(words).decode('latin-1')} "
-    hits = [(span["first_word"], span["first_word"] + span["n_words"]) for span in before["spans"]] if before else []
-    items_by_window = {None: before["item_ids"] if before else []}
-    position = words_passed = 0
-    for end, (n_words, window_no, item_ids) in automaton.iter(normalised) if automaton else ():
-        words_passed += normalised.count(" ", position, end)
-        position = end
-        hits.append((words_passed - n_words, words_passed))
-        items_by_window[window_no] = item_ids
-    spans = _spans(hits, text) if hits else []
-    return {
-        "n_words": len(words),
-        "n_hit": sum(span["n_words"] for span in spans),
-        "item_ids": sorted(set().union(*items_by_window.values())),
-        "spans": spans,
-    }
+def _scan(arrays: dict, vocabulary: pa.Array, items: pa.Array, texts: pa.Array, found_before: pa.Array) -> list[dict]:
+    automaton, bodies = WordAutomaton(**arrays), texts.fill_null(b"").to_pylist()
+    words, bounds = _normalised_words(bodies)
+    ends, ranks = automaton.matches(pc.index_in(words, vocabulary).fill_null(-1).to_numpy())
+    text_nos, firsts = np.searchsorted(bounds, ends) - 1, ends - automaton.length[ranks]
+    # The texts are read end to end, so a match that begins in the text before is none.
+    kept = np.flatnonzero(firsts >= bounds[text_nos])
+    kept = kept[np.argsort(text_nos[kept])]
+    by_text = np.split(kept, np.searchsorted(text_nos[kept], np.arange(1, len(bodies))))
+
+    results = []
+    for body, start, stop, own, before in zip(bodies, bounds, bounds[1:], by_text, found_before.to_pylist()):
+        before = before or {"spans": [], "item_ids": []}
+        hits = [(span["first_word"], span["first_word"] + span["n_words"]) for span in before["spans"]]
+        item_ids = set(before["item_ids"])
+        if len(own):
+            hits += zip((firsts[own] - start).tolist(), (ends[own] - start).tolist())
+            item_ids.update(items.take(_sharing_a_state(automaton.finals, ranks[own])).drop_null().unique().to_pylist())
+        spans = _spans(hits, body) if hits else []
+        n_hit = sum(span["n_words"] for span in spans)
+        results.append({"n_words": stop - start, "n_hit": n_hit, "item_ids": sorted(item_ids), "spans": spans})
+    return results
+
+
+def _normalised_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in order, and how many of them come before each text and after the last."""
+    data = np.frombuffer(b" ".join([b"", *texts]), np.uint8)
+    is_inside = _IS_IN_WORD.take(data)
+    starts, stops = np.flatnonzero(np.diff(is_inside, append=False)).reshape(-1, 2).T
+    buffers = [None, pa.py_buffer(np.append(0, (stops - starts).cumsum())), pa.py_buffer(_LOWER_CASE[data[is_inside]])]
+    bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), bounds
+
+
+def _sharing_a_state(finals: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """All places in ``finals`` that equal those at some first places: several items may have one window."""
+    firsts = np.unique(ranks)
+    sizes = np.searchsorted(finals, finals[firsts], side="right") - firsts
+    return np.repeat(firsts - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
 
 
 def _spans(hits: list[tuple[int, int]], text: bytes) -> list[dict]:

@@ -3,9 +3,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from leaksift.llm.decontamination import benchmark_windows, drop_contaminated, find_contamination
+from leaksift.llm.word_automaton import WordAutomaton
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, without_clashes
 from tests.support.frames import assert_rows, frame, physical_plan, rows
 
@@ -64,3 +67,27 @@ def test_dropping_and_empty_tables(spark, texts, items, kept):
     clean = drop_contaminated(docs, benchmark_windows(frame(spark, enumerate(items), ITEMS)))
     assert clean.columns == docs.columns
     assert_rows(clean.select("doc_id"), [(doc_id,) for doc_id in kept])
+
+
+def test_the_automaton_finds_nested_overlapping_and_repeated_phrases():
+    rng = random.Random(2)
+    for _ in range(40):
+        phrases = [rng.choices(range(3), k=rng.randint(1, 9)) for _ in range(rng.randint(1, 60))]
+        text = rng.choices([-1, 0, 1, 2], [1, 20, 8, 3], k=rng.choice([0, 5, 256, 900]))
+        automaton = WordAutomaton.of(pa.array(phrases, pa.list_(pa.int32())))
+        ends, ranks = automaton.matches(np.array(text, np.int32))
+        found = sorted((end, tuple(phrases[no])) for end, no in zip(ends.tolist(), automaton.phrase_no[ranks]))
+        windows = ((end, tuple(text[max(end - n, 0) : end])) for end in range(len(text) + 1) for n in range(1, 10))
+        assert found == sorted({(end, window) for end, window in windows if list(window) in phrases})
+
+
+def test_a_suite_of_twenty_thousand_items_is_one_automaton_and_one_read(spark):
+    rng = random.Random(3)
+    vocabulary = [f"w{no}" for no in range(30_000)]
+    items = [(no, " ".join(rng.choices(vocabulary, k=40))) for no in range(20_000)]
+    quoted = rng.sample(items, 30)
+    texts = [f"{prose(rng, 200)} {text[7 * no :]} {quoted[no - 1][1]}" for no, (_, text) in enumerate(quoted)]
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark_windows(frame(spark, items, ITEMS)))
+    assert not re.search("Exchange|Join", plan := physical_plan(found)) and plan.count("ArrowEvalPython") == 1
+    expected = [(no, *overlap(text, quoted)) for no, text in enumerate(texts)]
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected)
