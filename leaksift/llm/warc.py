@@ -1,13 +1,14 @@
 """Write web pages to WARC archives, and read archives back into rows.
 
 Files go through Spark's own readers and writers, so any file system works and a lost task leaves no
-half-written archive. A whole record is decoded by the task that reads it. Only the segments of split
-records are shuffled, by their origin, so they may lie in any files and in any order.
+half-written archive. An archive is parsed once, and a whole record is decoded by the task that reads it. Only
+the segments of split records are shuffled, once and by their origin, so they may lie in any files and in any order.
 """
 
 import gzip
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -92,7 +93,7 @@ def write_warc(
         Folder(pages.sparkSession, part).move_to(Folder(pages.sparkSession, f"{part.removesuffix('.txt')}.warc.gz"))
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, max_record_bytes: int = records.MAX_RECORD_BYTES) -> DataFrame:
     """One row per record, with its segments joined, of the ``*.warc.gz`` and ``*.warc`` files under ``path``.
 
     The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``fetched_at``,
@@ -101,9 +102,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     stored twice counts once. Fields that a record lacks are null.
 
     A damaged record stays, without payload or digest. Its ``problem`` is "malformed record", "missing
-    segments", "wrong total length", "bad chunk framing" or "wrong digest". A broken gzip stream fails the
-    job, unless ``spark.sql.files.ignoreCorruptFiles`` is set. Compressed files are streamed, whatever
-    their size; an uncompressed one is held whole, which Spark allows up to 2 GB.
+    segments", "wrong total length", "bad chunk framing" or "wrong digest". A false length spoils its own record
+    only. To find that out, as many bytes are held as it states; one over ``max_record_bytes`` is malformed at once.
+
+    A broken gzip stream fails the job, unless ``spark.sql.files.ignoreCorruptFiles`` is set. Compressed files are
+    streamed, whatever their size; an uncompressed one is held whole, which Spark allows up to 2 GB. The parsed
+    records are stored in the shared folder, so the result no longer needs the archives.
     """
 
     def files(pattern: str):
@@ -114,8 +118,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     pieces = compressed.selectExpr("xxhash64(_metadata.file_path) AS file", "binary(value) AS content").union(
         plain.selectExpr("xxhash64(path)", "content")
     )
-    whole = _map_rows(pieces, _whole_records, _RECORD)
-    joined = _map_rows(join_segments(_map_rows(pieces, _segments, _SEGMENT)), _joined_records, _RECORD)
+    parsed = materialize(_map_rows(pieces, partial(_parsed, max_bytes=max_record_bytes), f"{_RECORD}, {_SEGMENT}"))
+    joined = _map_rows(join_segments(parsed.where("origin IS NOT NULL")), _joined_records, _RECORD)
+    whole = parsed.where("origin IS NULL").select(*joined.columns)
     typed = {"page_id": F.col("page_id").try_cast("long"), "fetched_at": F.col("fetched_at").try_cast("timestamp")}
     return whole.union(joined).withColumns(typed)
 
@@ -128,7 +133,8 @@ def join_segments(segments: DataFrame) -> DataFrame:
     """
     part = F.struct("number", "total_length", "block")
     gathered = (
-        segments.dropDuplicates(["origin", "number"])
+        segments.repartition("origin")
+        .dropDuplicates(["origin", "number"])
         .groupBy("origin")
         .agg(F.min_by("fields", "number").alias("fields"), F.sort_array(F.collect_list(part)).alias("parts"))
     )
@@ -206,27 +212,19 @@ def _gzip_without_last_zero(record: bytes) -> bytes:
     return (member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0))[:-1]
 
 
-def _stored_records(pieces: Iterator[dict]) -> Iterator[tuple[Fields, bytes | None, str | None]]:
-    """Each stored record's fields and block, and its origin if it is a sound segment."""
+def _parsed(pieces: Iterator[dict], max_bytes: int) -> Iterator[dict]:
+    """Each stored record: as a segment, which has an ``origin``, if it is a sound one, and otherwise decoded."""
     for _, of_file in groupby(pieces, itemgetter("file")):
-        split = (piece for row in of_file for piece in row["content"].split(BLANK_LINE))
-        for fields, block in records.parse_records(split):
-            is_segment = block is not None and ("warc-segment-number" in fields or "warc-segment-origin-id" in fields)
+        for fields, block in records.parse_records((row["content"] + BLANK_LINE for row in of_file), max_bytes):
+            is_segment = "warc-segment-number" in fields or "warc-segment-origin-id" in fields
             origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
-            yield fields, None if is_segment and not origin else block, origin if is_segment else None
-
-
-def _whole_records(pieces: Iterator[dict]) -> Iterator[dict]:
-    for fields, block, origin in _stored_records(pieces):
-        if not origin:
-            yield _decoded(fields, block, "malformed record" if block is None else None)
-
-
-def _segments(pieces: Iterator[dict]) -> Iterator[dict]:
-    for fields, block, origin in _stored_records(pieces):
-        if origin:
-            number, total = (records.number(fields.get(f"warc-segment-{name}")) for name in ("number", "total-length"))
-            yield {"origin": origin, "number": number or 0, "total_length": total, "fields": fields, "block": block}
+            if block is None or is_segment and not origin:
+                yield _decoded(fields, None, "malformed record")
+            elif is_segment:
+                no, total = (records.number(fields.get(f"warc-segment-{name}")) for name in ("number", "total-length"))
+                yield {"origin": origin, "number": no or 0, "total_length": total, "fields": fields, "block": block}
+            else:
+                yield _decoded(fields, block, None)
 
 
 def _joined_records(joined: Iterator[dict]) -> Iterator[dict]:

@@ -8,7 +8,15 @@ from collections.abc import Iterator
 
 BLANK_LINE = b"\r\n\r\n"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked" + BLANK_LINE
-
+# The most that one Spark value can hold.
+MAX_RECORD_BYTES = 2**31 - 1
+
+_VERSION_LINE = re.compile(rb"WARC/[0-9]{1,2}\.[0-9]{1,2}\r\n")
+_HEADER = re.compile(BLANK_LINE + _VERSION_LINE.pattern)
+_RECORD_END = re.compile(rb"[\r\n]{4,}")
+_NOT_LINE_END = re.compile(rb"[^\r\n]")
+# Enough bytes for the end of one record and the first line of the next.
+_MARGIN = 64
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ ([0-9]{3})")
 
@@ -64,22 +72,28 @@ def encode_record(fields: Fields, block: bytes) -> bytes:
     return "\r\n".join(lines).encode() + BLANK_LINE + block + BLANK_LINE
 
 
-def parse_records(pieces: Iterator[bytes]) -> Iterator[tuple[Fields, bytes | None]]:
-    """The fields and the block of each record of an archive that has been split at :data:`BLANK_LINE`.
+def parse_records(chunks: Iterator[bytes], max_bytes: int = MAX_RECORD_BYTES) -> Iterator[tuple[Fields, bytes | None]]:
+    """The fields and the block of each record of an archive, which may come in chunks of any size.
 
-    The block is None if it is not as long as stated. A stretch that is no record at all gives no fields
-    and no block, and reading resumes at the next record.
+    The block is None if no record ends where its stated length says, or if that is over ``max_bytes``. Reading then
+    resumes at the first header after its own, so the records that a false length covers are not lost. A stretch
+    that is no record at all gives no fields and no block.
     """
-    is_lost = False
-    for piece in pieces:
-        if not (head := piece.lstrip(b"\r\n")):
-            continue
-        fields = parse_fields(head) if head.startswith(b"WARC/") else {}
+    ahead, is_lost = _Lookahead(chunks), False
+    while ahead.skip_to(_NOT_LINE_END):
+        if not ahead.starts(_VERSION_LINE):
+            if not is_lost:
+                yield {}, None
+            is_lost = True
+            if not ahead.skip_to(_VERSION_LINE):
+                return
+        fields = parse_fields(ahead.take_until(BLANK_LINE))
         length = number(fields.get("content-length"))
-        block = None if length is None else _take(pieces, length)
-        if fields or not is_lost:
-            yield fields, block
-        is_lost = block is None
+        # What merely looks like a header, inside a damaged record, is passed over.
+        if is_lost and "warc-record-id" not in fields:
+            continue
+        is_lost = length is None or length > max_bytes or not ahead.ends_record_at(length)
+        yield fields, None if is_lost else ahead.take(length)
 
 
 def parse_fields(head: bytes) -> Fields:
@@ -101,8 +115,47 @@ def number(text: str | None) -> int | None:
     return int(text) if text and re.fullmatch(r"[0-9]{1,18}", text) else None
 
 
-def _take(pieces: Iterator[bytes], length: int) -> bytes | None:
-    held = bytearray()
-    while len(held) < length and (piece := next(pieces, None)) is not None:
-        held += piece + BLANK_LINE
-    return bytes(held[:length]) if len(held) >= length and not held[length:].strip(b"\r\n") else None
+class _Lookahead:
+    """The unread bytes of a stream, of which no more are held than have been asked for."""
+
+    def __init__(self, chunks: Iterator[bytes]):
+        self._chunks, self._held = chunks, bytearray()
+
+    def starts(self, pattern: re.Pattern) -> bool:
+        self._fill(_MARGIN)
+        return bool(pattern.match(self._held))
+
+    def skip_to(self, pattern: re.Pattern) -> bool:
+        """Drop all before the first match of a short pattern. False if there is none."""
+        while not (found := pattern.search(self._held)):
+            del self._held[:-_MARGIN]
+            if not self._fill(len(self._held) + 1):
+                return False
+        del self._held[: found.start()]
+        return True
+
+    def take(self, n_bytes: int) -> bytes:
+        taken = bytes(self._held[:n_bytes])
+        del self._held[:n_bytes]
+        return taken
+
+    def take_until(self, separator: bytes) -> bytes:
+        searched = 0
+        while (end := self._held.find(separator, searched)) < 0:
+            searched = max(len(self._held) - len(separator), 0)
+            if not self._fill(len(self._held) + 1):
+                return self.take(len(self._held))
+        return self.take(end + len(separator))[:end]
+
+    def ends_record_at(self, length: int) -> bool:
+        """Whether a blank line follows. If no header follows that, the block must not have swallowed one."""
+        self._fill(length + _MARGIN)
+        if length > len(self._held) or not (gap := _RECORD_END.match(self._held, length)):
+            return False
+        is_last = gap.end() == len(self._held)
+        return is_last or bool(_VERSION_LINE.match(self._held, gap.end())) or not _HEADER.search(self._held, 0, length)
+
+    def _fill(self, n_bytes: int) -> bool:
+        while len(self._held) < n_bytes and (chunk := next(self._chunks, None)) is not None:
+            self._held += chunk
+        return len(self._held) >= n_bytes

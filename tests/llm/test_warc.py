@@ -7,10 +7,11 @@ import random
 
 import pytest
 
+from leaksift.llm import warc
 from leaksift.llm import warc_records as records
 from leaksift.llm.warc import list_captures, read_warc, write_warc
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
-from tests.support.frames import assert_rows, at, frame
+from tests.support.frames import assert_rows, at, frame, physical_plan
 
 PAGES = "page_id bigint, url string, html string, seen timestamp"
 
@@ -93,3 +94,39 @@ def test_chunk_framing(body, payload):
 def test_an_empty_table(spark, tmp_path):
     write_warc(frame(spark, [], PAGES), f"{tmp_path}/out")
     assert_rows(list_captures(read_warc(spark, f"{tmp_path}/out")), [])
+
+
+def with_length(record: bytes, change: int) -> bytes:
+    head, _, rest = record.partition(b"Content-Length: ")
+    length, _, rest = rest.partition(b"\r\n")
+    return b"%bContent-Length: %d\r\n%b" % (head, int(length) + change, rest)
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 1 << 20])
+def test_no_false_length_costs_more_than_its_own_record(chunk_bytes):
+    stored = [segments(str(no), b"x" * 50 + b"WARC/1.1\r\nno header\r\n\r\n", 999)[0] for no in range(4)]
+    # Lengths that end at a record's true end, give or take its line ends, cannot be told from true ones here.
+    for change in [-60, -5, *range(5, len(stored[2]) - 4), len(stored[2]) + 9, 10**6, 10**15]:
+        data = b"".join([stored[0], with_length(stored[1], change), *stored[2:]])
+        chunks = (data[start : start + chunk_bytes] for start in range(0, len(data), chunk_bytes))
+        parsed = [(fields.get("warc-record-id"), block is None) for fields, block in records.parse_records(chunks)]
+        assert parsed == [("0", False), ("1", True), ("2", False), ("3", False)], change
+
+
+def test_one_false_length_in_a_hundred_records_with_one_shuffle(spark, tmp_path):
+    stored = [segments(str(no), segment_bytes=999)[0] for no in range(100)]
+    damages = {"a.warc.gz": with_length(stored[1], 10**6), "b.warc": with_length(stored[1], 5000)}
+    for name, damaged in (damages | {"c.warc": stored[1][:-70]}).items():
+        data = b"".join([stored[0], damaged, *stored[2:]])
+        (tmp_path / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
+    read = read_warc(spark, str(tmp_path)).select("record_id", "payload", "problem")
+    assert physical_plan(read).count("Exchange") == 1
+    sound = [(str(no), b"x" * 150, None) for no in range(100) if no != 1]
+    assert_rows(read, [*sound, ("1", None, "malformed record")] * 3)
+
+
+def test_revisits_of_responses_too_large_to_broadcast(spark, tmp_path, many_partitions, monkeypatch):
+    monkeypatch.setattr(warc, "_MAX_BROADCAST_BYTES", 0)
+    write_warc(frame(spark, [(no, "u", f"body {no % 2}") for no in range(5)], PAGES), f"{tmp_path}/out")
+    listed = list_captures(read_warc(spark, f"{tmp_path}/out")).select("page_id", "refers_to")
+    assert_rows(listed, [(0, 4), (1, 3), (2, 4), (3, None), (4, None)])
