@@ -4,11 +4,17 @@ A list is a log of dated entries, which become validity intervals. The as-of joi
 and captures into one timeline, range-partitioned on pattern and time together, and carries the latest
 start forward. A host with a third of all captures or entries is so spread over many tasks, and a capture
 is compared with one interval per pattern however long that pattern's history is.
+
+A URL meets its patterns by a running SHA-256 of its host's labels and its path's steps, taken only at the depths
+that the list has. No prefix is ever spelt out, so a crawler trap of thousands of steps costs only its length.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaksift.functions.sqltext import constant
 from leaksift.llm.rows import WHITE_SPACE, column, spare_name
 from leaksift.operators.ordering import Ordered
 from leaksift.operators.rows import computed_once
@@ -20,6 +26,7 @@ ACTIONS = ("remove", "allow", "block")
 
 _HOST_AND_PATH = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)[^/?#]*([^?#]*)"
 _OUTCOME = ("pattern", "action", "category", "valid_from", "valid_to")
+_DIGEST_BYTES = 16
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -30,7 +37,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     a path, which covers the paths below it. An entry holds from ``listed_at`` until just before it
     expires or the pattern's next entry is listed; ``valid_to`` is null if neither happens. ``remove``
     only ends its predecessor. Of simultaneous entries the stricter counts, then the longer-lived.
-    Entries without a host, a time or a known action are ignored, and repeated ones count once.
+    Entries without a host, a time or a known action are ignored, and repeated ones count once. No entries give
+    no intervals.
     """
     optional = {"expires_at": "timestamp", "category": "string"}
     given = {name: (F.col(name) if name in entries.columns else F.lit(None)).cast(to) for name, to in optional.items()}
@@ -69,24 +77,33 @@ def judge_captures(
     decides, then the one with the longest path. Hosts ignore case, and paths are percent-decoded.
     Scheme, user, port, query, fragment and empty path steps play no part. With no such pattern, as for a
     null or hostless URL or a null time, ``blocked`` is false and the interval's columns are null.
-    Repeated rows agree. Columns named like the new ones are replaced.
+    Repeated rows agree. URLs and patterns may be of any length. An empty list blocks nothing, and no captures
+    give no rows. Columns named like the new ones are replaced.
     """
     visit = F.struct(column(url).alias("url"), F.unix_micros(column(fetched_at).cast("timestamp")).alias("micros"))
     n_labels = F.size(F.split(F.substring_index("pattern", "/", 1), "[.]"))
     n_steps = F.size(F.split("pattern", "/")) - 1
     with scratch_folder(captures.sparkSession, "url-filter") as folder:
-        intervals, most = store_observed(intervals, f"{folder}/list", labels=F.max(n_labels), steps=F.max(n_steps))
+        seen = {"labels": F.collect_set(n_labels), "steps": F.collect_set(n_steps)}
+        intervals, seen = store_observed(intervals, f"{folder}/list", **seen)
+        depths = {part: sorted({0, *values}) for part, values in seen.items()}
+        host, steps = F.substring_index("pattern", "/", 1), F.slice(F.split("pattern", "/"), 2, n_steps)
+        intervals = intervals.withColumns({"labels": F.split(host, "[.]"), "steps": steps})
+        own_key = _key(F.element_at("digests.labels", -1), F.element_at("digests.steps", -1))
+        intervals = _with_digests(intervals, depths).select(*_OUTCOME, own_key.alias("key"))
+
         visits = captures.select(visit.alias("visit")).select("visit.*").dropna().distinct()
-        patterns = _covering_patterns(F.col("address"), most["labels"] or 1, most["steps"] or 0)
-        lookups = (
-            visits.withColumn("address", computed_once(_address(F.col("url"))))
-            .select(F.explode(patterns).alias("pattern"), "micros", "url")
-            .join(intervals.select("pattern").distinct().hint("rebalance"), "pattern", "left_semi")
-        )
+        visits = visits.select("*", computed_once(_address(F.col("url"))).alias("address")).select("*", "address.*")
+        visits = _with_digests(visits, depths).withColumn("url", computed_once(_digest(F.col("url"))))
+        hosts = F.slice("digests.labels", 2, F.size("digests.labels"))
+        keys = F.flatten(F.transform(hosts, lambda end: F.transform("digests.steps", lambda start: _key(end, start))))
+        lookups = visits.select(F.explode(keys).alias("key"), "micros", "url")
+        lookups = lookups.join(intervals.select("key").distinct().hint("rebalance"), "key", "left_semi")
         valid = _as_of(store(lookups, f"{folder}/lookups"), intervals)
         most_specific = F.max_by(F.struct(*_OUTCOME), F.struct(n_labels, n_steps)).alias("interval")
         rulings = materialize(valid.groupBy(F.struct("url", "micros").alias("visit")).agg(most_specific))
 
+    visit = visit.withField("url", _digest(column(url)))
     ruling = spare_name(captures, "ruling")
     ruled = captures.join(rulings.select(F.struct("*").alias(ruling)), visit == F.col(ruling).visit, "left")
     interval = F.col(ruling).interval
@@ -95,14 +112,14 @@ def judge_captures(
 
 
 def _as_of(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Join each lookup to the interval of its ``pattern`` that is valid at its ``micros``, if there is one."""
+    """Join each lookup to the interval of its pattern's ``key`` that is valid at its ``micros``, if there is one."""
     intervals = intervals.withColumn("since", F.unix_micros("valid_from"))
     # A start has no URL, so it sorts before the lookups of the same instant.
-    timeline = lookups.unionByName(intervals.selectExpr("pattern", "since AS micros"), allowMissingColumns=True)
+    timeline = lookups.unionByName(intervals.selectExpr("key", "since AS micros"), allowMissingColumns=True)
     start = F.when(F.isnull("url"), F.col("micros"))
-    carried = Ordered.by(timeline, "pattern", "micros", "url").with_last_before("since", start).rows
+    carried = Ordered.by(timeline, "key", "micros", "url").with_last_before("since", start).rows
     # A start carried over from the pattern before is either too late or no start of this pattern.
-    latest = carried.where("url IS NOT NULL AND since <= micros").join(intervals, ["pattern", "since"])
+    latest = carried.where("url IS NOT NULL AND since <= micros").join(intervals, ["key", "since"])
     return latest.where("valid_to IS NULL OR micros < unix_micros(valid_to)")
 
 
@@ -121,14 +138,27 @@ def _spelt(labels: Column, steps: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), steps)
 
 
-def _covering_patterns(address: Column, most_labels: int, most_steps: int) -> Column:
-    """Every end of the host with every start of the path, up to the longest of each that the list has."""
-    labels, steps = address.labels, address.steps
-    host_sizes = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels)))
-    path_sizes = F.sequence(F.lit(0), F.least(F.size(steps), F.lit(most_steps)))
+def _with_digests(addresses: DataFrame, depths: dict[str, list[int]]) -> DataFrame:
+    """Add the ``digests`` of each end of the ``labels`` and each start of the ``steps`` that has one of ``depths``."""
+
+    def running(parts: Column, at_depths: list[int]) -> Column:
+        def extended(digests: Column, stretch: Column) -> Column:
+            added = F.array_join(F.slice(parts, stretch[0] + 1, stretch[1] - stretch[0]), "/").cast("binary")
+            return F.array_append(digests, _digest(F.concat(F.element_at(digests, -1), added)))
+
+        stretches = F.expr(constant(list(pairwise(at_depths)), "array<array<int>>"))
+        reached = F.filter(stretches, lambda stretch: stretch[1] <= F.size(parts))
+        return F.aggregate(reached, F.array(F.lit(bytes(_DIGEST_BYTES))).cast("array<binary>"), extended)
+
+    parted = addresses.withColumn("parts", computed_once(F.struct(F.reverse("labels").alias("labels"), "steps")))
+    digests = (running(F.col("parts")[name], at_depths).alias(name) for name, at_depths in depths.items())
+    return parted.withColumn("digests", computed_once(F.struct(*digests)))
+
+
+def _key(host_digest: Column, path_digest: Column) -> Column:
+    return _digest(F.concat(host_digest, path_digest))
 
-    def with_each_path(n_labels: Column) -> Column:
-        host = F.slice(labels, -n_labels, n_labels)
-        return F.transform(path_sizes, lambda n_steps: _spelt(host, F.slice(steps, 1, n_steps)))
 
-    return F.when(F.size(labels) > 0, F.flatten(F.transform(host_sizes, with_each_path)))
+def _digest(value: Column) -> Column:
+    """Enough of a SHA-256 that nobody can make a URL pass for a listed one."""
+    return F.substring(F.unhex(F.sha2(value, 256)), 1, _DIGEST_BYTES)

@@ -1,6 +1,7 @@
 """The temporal URL filter, against a replay of the list for every capture."""
 
 import random
+import time
 from urllib.parse import urlsplit
 
 import pytest
@@ -61,3 +62,13 @@ def test_spellings_of_an_address_and_odd_rows(spark):
 def test_empty_tables(spark, entries, captures):
     judged = judge_captures(frame(spark, captures, CAPTURES), validity_intervals(frame(spark, entries, ENTRIES)))
     assert_rows(judged.select("blocked"), [(False,)] * len(captures))
+
+
+def test_an_entry_and_captures_of_fifty_thousand_steps(spark):
+    trap, started = "x." * 5_000 + "trap.test" + "/x" * 50_000, time.monotonic()
+    entries = [(trap, "block", at()), (trap[:-20_000], "allow", at()), ("trap.test/x", "block", at())]
+    expected = [(trap, trap), (f"a.{trap}/deeper", trap), (f"{trap}y", entries[1][0]), (trap[2:], "trap.test/x")]
+    captures = frame(spark, [(url, at()) for url, _ in expected], CAPTURES)
+    judged = judge_captures(captures, validity_intervals(frame(spark, entries, ENTRIES)))
+    assert_rows(judged.select("url", "pattern"), expected)
+    assert time.monotonic() - started < 60
