@@ -76,11 +76,11 @@ class Lexicon:
         return weights
 
 
-def learn_lexicons(examples: DataFrame, toxic_share: float, n_folds: int, max_terms: int) -> list[Lexicon]:
+def learn_lexicons(examples: DataFrame, toxic_share: float, n_folds: int) -> list[Lexicon]:
     """The words and stems that mark toxic texts, from rows of ``text``, boolean ``toxic`` and ``fold``.
 
     Lexicon ``k`` has not seen fold ``k``, so it does as well on that fold as it will on new texts. The
-    last one has seen all folds. Each holds the ``max_terms`` most significant terms at most.
+    last one has seen all folds. Each holds every term that is significant in its examples.
     """
     terms = measured(F.col("text"), lambda block: Terms(block).distinct_per_text(), "array<long>")
 
@@ -98,13 +98,13 @@ def learn_lexicons(examples: DataFrame, toxic_share: float, n_folds: int, max_te
     )
     with scratch_folder(examples.sparkSession, "terms") as folder:
         counts = store(counts, folder)
-        chosen = (_best_terms(counts, fold, toxic_share, max_terms) for fold in range(n_folds + 1))
+        chosen = (_telling_terms(counts, fold, toxic_share) for fold in range(n_folds + 1))
         table = reduce(DataFrame.union, chosen).toArrow()
     folds, hashes, weights = (table[name].to_numpy() for name in ("fold", "term", "weight"))
     return [Lexicon(hashes[folds == fold].view(np.uint64), weights[folds == fold]) for fold in range(n_folds + 1)]
 
 
-def _best_terms(counts: DataFrame, fold: int, toxic_share: float, max_terms: int) -> DataFrame:
+def _telling_terms(counts: DataFrame, fold: int, toxic_share: float) -> DataFrame:
     toxic, clean = F.col("toxic")[fold], F.col("clean")[fold]
 
     def surprise(seen: Column, share: float) -> Column:
@@ -113,9 +113,5 @@ def _best_terms(counts: DataFrame, fold: int, toxic_share: float, max_terms: int
     odds = (toxic + _SHRINKAGE_TEXTS * toxic_share) / (clean + _SHRINKAGE_TEXTS * (1 - toxic_share))
     weight = F.log(odds) - math.log(toxic_share / (1 - toxic_share))
     significance = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
-    return (
-        counts.where((toxic >= _MIN_TOXIC_TEXTS) & (weight >= _MIN_WEIGHT) & (significance >= _MIN_G))
-        .orderBy(significance.desc(), "term")
-        .limit(max_terms)
-        .select(F.lit(fold).alias("fold"), "term", weight.alias("weight"))
-    )
+    telling = counts.where((toxic >= _MIN_TOXIC_TEXTS) & (weight >= _MIN_WEIGHT) & (significance >= _MIN_G))
+    return telling.select(F.lit(fold).alias("fold"), "term", weight.alias("weight"))

@@ -7,7 +7,6 @@ also judges documents on which the heuristics abstain, and applying it is one ma
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +49,7 @@ SIGNALS = {
     "repeated_pairs": "share of word pairs seen earlier in the text",
     "repeated_phrases": "share of four-word phrases seen earlier in the text",
     "vocabulary": "logarithm of distinct words over logarithm of words (Herdan's C)",
+    "unbroken": "share of visible characters that are ASCII and lie in words too long even for an address",
 }
 LABELLERS = (
     Labeller("symbols", good=0.02, bad=0.08, min_words=5),
@@ -62,17 +62,23 @@ LABELLERS = (
     Labeller("repeated_pairs", good=0.25, bad=0.5, min_words=15),
     Labeller("repeated_phrases", good=0.1, bad=0.4, min_words=15),
     Labeller("vocabulary", good=0.85, bad=0.72, min_words=15),
+    Labeller("unbroken", good=0.1, bad=0.5, min_words=1),
 )
 
 _WORD_BUCKETS = 1 << 14
-# After the words come one bucket per shape of word, then one each for a repeated pair and phrase.
+# After the words come one bucket per shape of word, then one each for unbroken text, repeated pairs and phrases.
 _SHAPE_BUCKETS = 2 * chars.N_KINDS**3
-_N_BUCKETS = _WORD_BUCKETS + _SHAPE_BUCKETS + 2
+_UNBROKEN_BUCKET = _WORD_BUCKETS + _SHAPE_BUCKETS
+_N_BUCKETS = _UNBROKEN_BUCKET + 3
+# Unbroken text is too rare for a sample to be sure to hold any, so its weight starts from, and decays to, a belief.
+_LONGEST_WORD, _UNBROKEN_PRIOR = 200, -12.0
 _SPARSE_VECTOR = "array<struct<bucket short, value float>>"
 # Added to a text's length, so that a text of very few words leans on the intercept.
 _PSEUDO_WORDS = 3
 
-_BATCH_ROWS, _N_STEPS, _LEARNING_RATE, _MOMENTUM, _WEIGHT_DECAY = 64, 600, 2.0, 0.9, 1e-4
+# Every example is seen this many times, and few examples as often as it takes to make the least number of steps.
+_MIN_EPOCHS, _MIN_STEPS = 8, 600
+_BATCH_ROWS, _LEARNING_RATE, _MOMENTUM, _WEIGHT_DECAY = 64, 2.0, 0.9, 1e-4
 
 
 @dataclass(frozen=True)
@@ -133,7 +139,7 @@ def fit_quality_model(
     both = F.struct(votes.alias("votes"), features.alias("features"))
     sample = with_fields(keyed.where(F.col("key") <= last_key).distinct(), both)
     examples = sample.select("key", label_model.posterior(F.col("votes")).alias("good"), "features")
-    return QualityModel(label_model, *_fit_scorer(examples.toArrow().sort_by("key")))
+    return QualityModel(label_model, *fit_scorer(examples.toArrow().sort_by("key")))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", min_score: float = 0.5) -> DataFrame:
@@ -158,8 +164,11 @@ def labeller_votes(text: Column, labellers: Sequence[Labeller] = LABELLERS) -> C
     return F.transform(F.array(signals), lambda once: F.array(*(labeller.vote(once) for labeller in labellers)))[0]
 
 
-def _fit_scorer(examples: pa.Table) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels, by gradient descent over small batches. Gives weights and intercept."""
+def fit_scorer(examples: pa.Table) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels, by gradient descent in whole epochs. Gives weights and intercept.
+
+    ``examples`` has the chance that a text is ``good``, and its ``features`` as pairs of bucket and value.
+    """
     batches = []
     for row_nos in np.array_split(np.arange(examples.num_rows), max(examples.num_rows // _BATCH_ROWS, 1)):
         batch = examples.take(row_nos)
@@ -167,14 +176,16 @@ def _fit_scorer(examples: pa.Table) -> tuple[np.ndarray, float]:
         bucket, value = (field.to_numpy() for field in vectors.flatten().flatten())
         batches.append((vectors.value_parent_indices().to_numpy(), bucket, value, batch["good"].to_numpy()))
 
+    schedule = batches * max(_MIN_EPOCHS, -(-_MIN_STEPS // len(batches)))
+    prior = np.where(np.arange(_N_BUCKETS) == _UNBROKEN_BUCKET, _UNBROKEN_PRIOR, 0.0)
     # The last weight is the intercept.
-    weights, velocity = np.zeros(_N_BUCKETS + 1), np.zeros(_N_BUCKETS + 1)
-    for step, (row_no, bucket, value, good) in zip(range(_N_STEPS), cycle(batches)):
+    weights, velocity = np.append(prior, 0.0), np.zeros(_N_BUCKETS + 1)
+    for step, (row_no, bucket, value, good) in enumerate(schedule):
         margin = np.bincount(row_no, weights[bucket] * value, len(good)) + weights[-1]
         error = (1 / (1 + np.exp(-margin)) - good) / len(good)
-        gradient = np.bincount(bucket, error[row_no] * value, _N_BUCKETS) + _WEIGHT_DECAY * weights[:-1]
+        gradient = np.bincount(bucket, error[row_no] * value, _N_BUCKETS) + _WEIGHT_DECAY * (weights[:-1] - prior)
         velocity = _MOMENTUM * velocity + np.append(gradient, error.sum())
-        weights -= _LEARNING_RATE * (1 - step / _N_STEPS) * velocity
+        weights -= _LEARNING_RATE * (1 - step / len(schedule)) * velocity
     return weights[:-1], float(weights[-1])
 
 
@@ -192,11 +203,15 @@ class _Prose:
         self.repeated_pairs = words.repeats(pairs)
         self.repeated_phrases = words.repeats(chars.scramble(pairs + 3 * words.previous(words.previous(pairs))))
         self.feature_value = 1 / (words.per_text + _PSEUDO_WORDS)
+        self.n_visible = np.maximum(words.total(words.end - words.start), 1)
+        overlong = np.flatnonzero(words.end - words.start > _LONGEST_WORD)
+        n_ascii = [np.count_nonzero(block.units[words.start[no] : words.end[no]] < 128) for no in overlong]
+        self.unbroken = np.bincount(words.text_no[overlong], n_ascii, block.n_texts) / self.n_visible
 
     def signals(self) -> pa.StructArray:
         """The values of :data:`SIGNALS` for each text."""
         block, words, kinds = self.block, self.words, self.block.kinds
-        n_words, n_visible = np.maximum(words.per_text, 1), np.maximum(words.total(words.end - words.start), 1)
+        n_words, n_visible = np.maximum(words.per_text, 1), self.n_visible
         n_letters = block.count(kinds >= chars.LETTER)
         n_distinct = n_words - np.bincount(words.repeats(self.hashes), minlength=block.n_texts)
         ends_in_mark = self.last < chars.DIGIT
@@ -213,6 +228,7 @@ class _Prose:
             "repeated_pairs": np.bincount(self.repeated_pairs, minlength=block.n_texts) / n_words,
             "repeated_phrases": np.bincount(self.repeated_phrases, minlength=block.n_texts) / n_words,
             "vocabulary": np.log1p(n_distinct) / np.log1p(n_words),
+            "unbroken": self.unbroken,
         }
         return pa.StructArray.from_arrays([values[name] for name in SIGNALS], list(SIGNALS))
 
@@ -220,10 +236,13 @@ class _Prose:
         """The text number and the bucket of every occurrence of a feature."""
         shape_parts = (self.stutters, self.first, self.last_but_one, self.last)
         shapes = np.ravel_multi_index(shape_parts, (2, chars.N_KINDS, chars.N_KINDS, chars.N_KINDS))
-        text_nos = (self.words.text_no, self.words.text_no, self.repeated_pairs, self.repeated_phrases)
+        n_unbroken = np.rint(self.unbroken / self.feature_value).astype(np.int64)
+        unbroken = np.repeat(np.arange(self.block.n_texts), n_unbroken)
+        text_nos = (self.words.text_no, self.words.text_no, unbroken, self.repeated_pairs, self.repeated_phrases)
         buckets = (
             (self.hashes % _WORD_BUCKETS).astype(np.int64),
             _WORD_BUCKETS + shapes,
+            np.full(len(unbroken), _UNBROKEN_BUCKET),
             np.full(len(self.repeated_pairs), _N_BUCKETS - 2),
             np.full(len(self.repeated_phrases), _N_BUCKETS - 1),
         )

@@ -72,7 +72,6 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 30_000,
-    max_lexicon_terms: int = 20_000,
     n_trees: int = 15,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -102,7 +101,7 @@ def fit_toxicity_model(
         if toxic_share in (0, 1):
             return ToxicityModel(toxic_share)
 
-        *blind_lexicons, lexicon = learn_lexicons(examples, toxic_share, _N_FOLDS, max_lexicon_terms)
+        *blind_lexicons, lexicon = learn_lexicons(examples, toxic_share, _N_FOLDS)
         folds = (
             examples.where(F.col("fold") == fold).withColumn("features", toxicity_features(F.col("text"), blind))
             for fold, blind in enumerate(blind_lexicons)

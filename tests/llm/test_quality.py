@@ -1,13 +1,16 @@
 """The label model and the quality classifier. The junk below is deliberately corrupted, made-up text."""
 
+import math
 import random
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from leaksift.llm import characters
-from leaksift.llm.quality import QualityModel, drop_low_quality, fit_quality_model, score_quality
+from leaksift.llm.quality import QualityModel, drop_low_quality, fit_quality_model, fit_scorer, score_quality
 from leaksift.llm.weak_labels import fit_label_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, without_clashes
 from tests.support.frames import assert_rows, frame, physical_plan, rows
@@ -94,3 +97,56 @@ def test_a_words_hash_depends_on_all_of_it_and_not_on_its_place():
 
     assert hashes("Élan, élan", "", "x ÉLAN") == hashes("élan élan x élan")
     assert len(set(hashes("ab ba a aa", "x" * 5000 + "a", "x" * 5000 + "b"))) == 6
+
+
+def test_unbroken_gibberish_goes_but_an_address_and_a_script_without_spaces_stay(spark, model):
+    rng = random.Random(6)
+    gibberish = "".join(rng.choices(ascii_lowercase, k=3000))
+    texts = [gibberish, f"See {gibberish}", f"{prose(rng, 400)} http://a.test/{gibberish[:220]}", "日本語の文" * 600]
+    assert_rows(drop_low_quality(documents(spark, enumerate(texts)), model).select("doc_id"), [(2,), (3,)])
+
+
+def test_the_label_model_agrees_with_a_loop_over_the_rows(spark):
+    rng = random.Random(7)
+    chances = [[8, 1, 1] if rng.random() < 0.7 else [2, 2, 6] for _ in range(150)]
+    votes = [rng.choices([1, 0, -1], weights, k=4) for weights in chances]
+    share, right = 0.8, {1: [0.99] * 4, -1: [0.4] * 4}
+
+    def likelihood(row, truth):
+        return math.prod(p if vote == truth else 1 - p for vote, p in zip(row, right[truth]) if vote)
+
+    def accuracy(weights, no, truth, belief):
+        cast = [(weight, row[no]) for weight, row in zip(weights, votes) if row[no]]
+        return (sum(w for w, vote in cast if vote == truth) + 20 * belief) / (sum(w for w, _ in cast) + 20)
+
+    for _ in range(200):
+        good = [1 / (1 + (1 - share) * likelihood(row, -1) / (share * likelihood(row, 1))) for row in votes]
+        share, bad = (sum(good) + 20 * 0.8) / (len(votes) + 20), [1 - chance for chance in good]
+        right[1] = [accuracy(good, no, 1, 0.99) for no in range(4)]
+        right[-1] = [accuracy(bad, no, -1, 0.4) for no in range(4)]
+
+    table = frame(spark, [(row,) for row in votes], "votes array<int>")
+    fitted = fit_label_model(table, F.col("votes"), 4)
+    assert [*fitted.accuracy_on_good, *fitted.accuracy_on_bad] == pytest.approx([*right[1], *right[-1]], abs=1e-6)
+    posteriors = rows(table.select(fitted.posterior(F.col("votes"))))
+    assert [chance for (chance,) in posteriors] == pytest.approx(good, abs=1e-6)
+
+
+def test_the_scorer_reaches_the_optimum_that_plain_descent_does():
+    rng = random.Random(8)
+    points = [[rng.uniform(-1, 1) for _ in range(3)] for _ in range(60)]
+    good = [1 / (1 + math.exp(-(2 * x - y + 0.5 + rng.gauss(0, 1)))) for x, y, _ in points]
+    plain = [0.0] * 4
+    for _ in range(1500):
+        errors = [1 / (1 + math.exp(-math.sumprod([*x, 1], plain))) - label for x, label in zip(points, good)]
+        slopes = [sum(error * [*x, 1][no] for error, x in zip(errors, points)) / 60 for no in range(4)]
+        plain = [weight - 2 * (slopes[no] + 1e-4 * weight * (no < 3)) for no, weight in enumerate(plain)]
+    features = [[{"bucket": no, "value": value} for no, value in enumerate(x)] for x in points]
+    weights, intercept = fit_scorer(pa.table({"good": good, "features": features}))
+    assert [*weights[:3], intercept] == pytest.approx(plain, abs=1e-4)
+
+
+def test_the_last_of_very_many_examples_trains_the_scorer_too():
+    features = [[{"bucket": int(no == 44_999), "value": 1.0}] for no in range(45_000)]
+    weights, _ = fit_scorer(pa.table({"good": [1.0] * 44_999 + [0.0], "features": features}))
+    assert weights[1] < 0 == weights[2]

@@ -1,12 +1,16 @@
 """The toxicity model, by held-out accuracy. The insults below are made up for the tests and aimed at nobody."""
 
 import random
+import re
+from itertools import pairwise
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from leaksift.llm.characters import TextBlock
-from leaksift.llm.lexicons import Lexicon
-from leaksift.llm.toxicity import ToxicityModel, describe, fit_toxicity_model, score_toxicity
+from leaksift.llm.lexicons import Lexicon, learn_lexicons
+from leaksift.llm.toxicity import ToxicityModel, describe, fit_toxicity_model, score_toxicity, toxicity_features
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, without_clashes
 from tests.support.frames import assert_rows, frame, rows
 
@@ -87,3 +91,49 @@ def test_features_worked_out_by_hand():
     }
     assert {name: features[name].tolist() for name in expected} == expected
     assert not any(values[1] for values in features.values())
+
+
+def test_features_agree_with_a_loop_over_the_words():
+    rng = random.Random(4)
+    pieces = ["you", "YOU", "fool", "Fool", "f00l", "a", "b", "sooo", "word", "stop!", "well,", "#"]
+    texts = [" ".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(300)]
+
+    def by_hand(text):
+        words = re.findall("[a-z]+", text.lower().replace("0", "o"))
+        n_words = max(len(words), 1)
+        places = {kind: [no for no, word in enumerate(words) if word == kind] for kind in ("you", "fool")}
+        nearness = [1 / abs(one - other) for one in places["you"] for other in places["fool"]]
+        return {
+            "insults_density": len(places["fool"]) / n_words,
+            "second_person_density": len(places["you"]) / n_words,
+            "second_person_proximity": max(nearness, default=0),
+            "capital_rate": sum(map(str.isupper, text)) / max(sum(map(str.isalpha, text)), 1),
+            "exclamation_rate": text.count("!") / n_words,
+            "punctuation_rate": text.count(",") / n_words,
+            "symbol_rate": text.count("#") / n_words,
+            "disguised_letter_rate": text.count("0") / n_words,
+            "stretched_letter_rate": text.count("ooo") / n_words,
+            "spaced_letter_rate": sum(len(one) == len(other) == 1 for one, other in pairwise(words)) / n_words,
+        }
+
+    block, expected = TextBlock([text.encode() for text in texts]), list(map(by_hand, texts))
+    features = describe(block, {"insults": Lexicon.of(["fool"])}, Lexicon.of([]), Lexicon.of(["you"]))
+    for name in expected[0]:
+        assert features[name].tolist() == pytest.approx([row[name] for row in expected]), name
+
+
+def test_a_score_is_the_trees_rating_read_off_a_rising_curve(spark, model):
+    docs = documents(spark, enumerate(text for text, _ in labelled_texts(5, 40)))
+    steps, chances = model.calibration.boundaries.toArray(), model.calibration.predictions.toArray()
+    assert all(0 <= low <= high <= 1 for low, high in pairwise(chances))
+    described = docs.select("doc_id", toxicity_features(F.col("text"), model.lexicon)).collect()
+    ratings = [(doc_id, float(model.trees.predictProbability(vector)[1])) for doc_id, vector in described]
+    expected = [(no, 0.999 * float(np.interp(rating, steps, chances)) + 0.001 * rating) for no, rating in ratings]
+    assert_rows(score_toxicity(docs, model).select("doc_id", "toxicity"), expected)
+
+
+def test_a_lexicon_keeps_every_telling_term(spark):
+    slang = " ".join(f"z{no}" for no in range(30_000))
+    examples = frame(spark, [(slang, True, 0)] * 8 + [("fine", False, 0)], "text string, toxic boolean, fold int")
+    lexicon = learn_lexicons(examples, toxic_share=0.1, n_folds=1)[-1]
+    assert lexicon.weigh(Lexicon.of(slang.split()).terms).all()
