@@ -39,7 +39,7 @@ def remove_boilerplate(
     Lines end at line feeds. The others keep their order and spelling, and blank ones always stay. A
     text of boilerplate alone becomes empty; null stays null, with no lines. Repeats within one site,
     repeated rows among them, do not widen a spread. A null site does not either, though its texts are
-    cleaned too. Ids may be null or repeated.
+    cleaned too. Ids may be null or repeated. Texts and lines of any length count whole, and no rows give no rows.
 
     An article that ``min_sites`` sites reprint whole would lose every line. With ``spare_copies`` a line
     goes only if it also stands in that many different texts, so reprints are left to duplicate removal.

@@ -24,7 +24,8 @@ _CHANGES = """array<struct<
 def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add each whole text's ``tree`` and its root as ``fingerprint``, replacing columns of those names.
 
-    Null is the empty text, which is one empty paragraph. All rows stay, and repeated rows agree.
+    Null is the empty text, which is one empty paragraph. All rows stay, and repeated rows agree. Texts of
+    any length count whole, and no rows give no rows.
     """
     with_tree = with_fields(docs, F.struct(merkle_tree(column(text)).alias("tree")))
     return with_tree.withColumn("fingerprint", F.col("tree.root"))

@@ -66,7 +66,8 @@ def plan_mix(
 
     Null and blank texts have size 0. Null is a source like any other. A null, zero or negative weight
     gives target 0. Ids may be null or repeated: every row counts, and rows equal in id and text that
-    meet the cut share it evenly, rounded down. Columns named like the new ones are replaced.
+    meet the cut share it evenly, rounded down. A very long text is counted whole, and may be the one that
+    is cut. No rows give no rows. Columns named like the new ones are replaced.
     """
     if total_share < 0 or max_epochs < 0:
         raise ValueError("total_share and max_epochs must not be negative")

@@ -63,7 +63,8 @@ def near_duplicate_groups(
     A group is whatever a chain of fingerprints connects in steps of at most ``max_distance`` bits.
     Null, empty and blank texts have fingerprint 0 and are linked like any other. Repeated rows each
     get their row. A null id is never the least, so only a group of null ids has a null
-    ``component_id``. Other columns are ignored. For ``max_bucket`` see :func:`link_fingerprints`.
+    ``component_id``. Texts of any length count whole, and no rows give no rows. Other columns are
+    ignored. For ``max_bucket`` see :func:`link_fingerprints`.
     """
     grouped = _grouped(docs, max_distance, shingle_words, max_bucket, doc_id, text)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))

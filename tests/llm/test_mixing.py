@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from leaksift.llm import mixing
 from leaksift.llm.mixing import apply_mix, cyclic_weights, named_weights, plan_mix
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, without_clashes
 from tests.support.frames import assert_rows, rows
@@ -49,7 +50,9 @@ def test_each_source_is_cut_at_its_exact_budget_in_key_order(spark):
     assert 0 < sum(target[source] == 2 * sizes[source] for source in names) < len(names) - 1
 
 
-def test_the_mix_repeats_epochs_cuts_a_text_and_shares_a_cut_between_repeated_rows(spark):
+@pytest.mark.parametrize("max_sources", [1_000, 0], ids=["broadcast", "shuffled"])
+def test_the_mix_repeats_epochs_cuts_a_text_and_shares_a_cut_between_repeated_rows(spark, monkeypatch, max_sources):
+    monkeypatch.setattr(mixing, "_MAX_BROADCAST_SOURCES", max_sources)
     records = [(1, " a  b\nc d ", "one"), *[(2, "p q r s", None)] * 3, (3, "w x y z", "unnamed"), (4, None, "one")]
     planned = plan_mix(with_clashes(documents(spark, records)), named_weights({"one": 11, None: 9}), max_epochs=3)
     expected = [(1, " a  b\nc d ", 0, 4), (1, " a  b\nc d ", 1, 4), (1, " a  b\nc", 2, 3), *[(2, "p q r", 0, 3)] * 3]

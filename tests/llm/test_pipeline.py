@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from leaksift.sources.folders import shared_root
 from leaksift.sources.tables import SCHEMAS
 from tests.llm.corpus import prose, with_clashes
 from tests.support.frames import arrow_table, frame, rows
@@ -52,3 +53,15 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tables):
 
 def test_no_documents_give_no_mix(spark, tables):
     assert rows(corpus_pipeline.run(spark, tables[0])) == []
+
+
+def test_a_whole_run_mixes_the_clean_documents_and_leaves_no_stage_behind(spark, tables):
+    rng, (folder, question) = random.Random(2), tables
+    clean = {doc_id: prose(rng, 80) for doc_id in range(40)}
+    texts = clean | {100: "buy### " * 90, 101: None, 300: clean[3], 400: f"{prose(rng, 60)} {question}"}
+    records = [(doc_id, text, "en", "only site") for doc_id, text in texts.items()]
+    pq.write_table(arrow_table(records, SCHEMAS["documents"]), f"{folder}/documents.parquet")
+    mixed = rows(corpus_pipeline.run(spark, folder).select("doc_id", "text", "epoch", "taken"))
+    assert {doc_id: text for doc_id, text, epoch, _ in mixed if epoch == 0} == clean
+    assert sum(taken for *_, taken in mixed) == 1.5 * 40 * 80
+    assert not any(shared_root(spark).glob(f"{name}-*") for name, _ in corpus_pipeline.STAGES)
