@@ -2,9 +2,12 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the tables.
 All but the last return exactly the columns of ``documents``; any other column is dropped. The
-operators' docstrings say what happens to null, empty and repeated rows. No rows in give no rows out.
+operators' docstrings say what happens to null, empty and repeated rows. Every stage reads texts of any
+length whole, and no rows in give no rows out.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,38 +19,45 @@ from leaksift.llm.quality import drop_low_quality, fit_quality_model
 from leaksift.llm.rows import WORD
 from leaksift.llm.simhash import drop_near_duplicates
 from leaksift.session import prefer_small_batches
-from leaksift.sources.storage import materialize
+from leaksift.sources.folders import scratch_folder
+from leaksift.sources.storage import materialize, store
 from leaksift.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a quality classifier, trained on these documents, rejects. Texts without words go too."""
+    """Drop what a quality classifier, trained on these documents, rejects. Texts without words go too.
+
+    A very long text is judged on all its words, and kept or dropped whole.
+    """
     return drop_low_quality(_documents(docs), fit_quality_model(docs))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that different texts of many sources share, and the documents that had nothing else.
 
-    Reprints of one text stay whole, so that the next stage keeps one of them.
+    Reprints of one text stay whole, so that the next stage keeps one of them. A very long text is cleaned to its end.
     """
     cleaned = remove_boilerplate(_documents(docs), spare_copies=True)
     return _recounted(cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))).select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates. Every word of a long text counts."""
     return drop_near_duplicates(_documents(docs), max_distance=3, shingle_words=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats the benchmark."""
+    """Drop the documents of which a twentieth or more repeats the benchmark, however long they are."""
     return drop_contaminated(_documents(docs), read_benchmark_windows(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per document and ``epoch`` of the standard mix, with the words ``taken`` from it."""
+    """One row per document and ``epoch`` of the standard mix, with the words ``taken`` from it.
+
+    Only the text at which a source's budget ends is shortened, however long the others are.
+    """
     return _recounted(apply_mix(plan_standard_mix(_documents(docs)))).select(*COLUMNS, "epoch", "taken")
 
 
@@ -61,11 +71,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again.
+
+    A stage's copy of the corpus is removed once the next is stored, so there are never more than two.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last_stage) = STAGES
+    with ExitStack() as current:
+        for name, stage in filters:
+            with current.pop_all():
+                docs = store(stage(spark, docs, sf_dir), current.enter_context(scratch_folder(spark, name)))
+        return materialize(last_stage(spark, docs, sf_dir))
 
 
 def _documents(docs: DataFrame) -> DataFrame:
