@@ -30,6 +30,8 @@ _FRAGMENT = f"text_no long, chunk_no long, {_LISTS_DDL}"
 _SCORES = ("n_links", "n_best", "count_sum")
 _PARTIAL_SCORES = "n_links long, n_best long, count_sum long, rare array<struct<pair long, n long>>"
 _ENDS_A, _ENDS_B = 1, 2
+# Spelling out groups takes some twenty times the memory of their ids.
+_ID_BYTES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -91,9 +93,12 @@ def align_tokens(
     short_texts, long_texts = docs.where(~is_long).select(*fields), docs.where(is_long).select(*fields)
 
     def align_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            id_lists = (_arrays(encoder.encode(batch["text"])) for encoder in (a, b))
-            wholes = [_fragment(a, b, a_ids, b_ids) for a_ids, b_ids in zip(*id_lists)]
+        encoded = (
+            pa.record_batch([batch["doc_id"], a.encode(batch["text"]), b.encode(batch["text"])], ["doc_id", "a", "b"])
+            for batch in in_slices(batches)
+        )
+        for batch in in_slices(encoded, _ID_BYTES_AT_ONCE):
+            wholes = [_fragment(a, b, *ids) for ids in zip(_arrays(batch["a"]), _arrays(batch["b"]))]
             yield pa.record_batch({"doc_id": batch["doc_id"], **_closed(wholes)})
 
     aligned = short_texts.mapInArrow(align_whole, _aligned_schema(short_texts, "doc_id"))

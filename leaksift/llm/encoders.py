@@ -34,6 +34,7 @@ _WITHOUT_ADDED_SPACE = bytes([_NORMALIZER << 3 | 2, 2, _ADDS_SPACE << 3, 0])
 # The byte-level split pattern decides on a boundary from at most five characters on either side.
 _SPLIT_CONTEXT_BYTES = 24
 _SPACE_AFTER_WORD = re.compile(rb"[!-~] ")
+_WORDS_PER_CALL, _WORDS_REMEMBERED = 32, 350_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class Encoder:
     model puts before a non-empty text, and what :meth:`encode` therefore expects to find there.
     """
 
-    open_library: Callable[[], Callable[[list[str]], list[list[int]]]]
+    open_library: Callable[[], Callable[[str], np.ndarray]]
     spellings: pa.BinaryArray | None = None
     prefix: str = ""
     marks_spaces: bool = False
@@ -79,25 +80,39 @@ class Encoder:
         texts = texts.cast(pa.large_string())
         if not self._keeps_words_apart:
             return self._encode_each(texts)
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-        offsets = offsets - offsets[0]
-        is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+        data, offsets, is_edge = _word_edges(texts)
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
-        words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
-        words = words.dictionary_encode()
-        encoded = self._encode_each(words.dictionary).take(words.indices)
+        encoded = self._recalled(_cut_at(data, edges))
         return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(edges, offsets)), encoded.values)
 
+    def _recalled(self, words: pa.LargeStringArray) -> pa.ListArray:
+        """The ids of each word. A task remembers those that it meets first, which include all common ones."""
+        known_words, known_ids = self._memory
+        coded = pa.concat_arrays([known_words, words]).dictionary_encode()
+        ids = pa.concat_arrays([known_ids, self._encode_words(coded.dictionary[len(known_words) :])])
+        self._memory[:] = coded.dictionary[:_WORDS_REMEMBERED], ids[:_WORDS_REMEMBERED]
+        return ids.take(coded.indices[len(known_words) :])
+
+    def _encode_words(self, words: pa.LargeStringArray) -> pa.ListArray:
+        """A call of the library costs more than a word, so words that cannot affect each other share one."""
+        data, offsets, is_edge = _word_edges(words)
+        starts_call = ~is_edge[offsets] | (np.arange(len(offsets)) % _WORDS_PER_CALL == 0)
+        ids = self._encode_each(_cut_at(data, offsets[starts_call])).values
+        token_edges = np.cumsum(np.append(0, self.n_bytes[ids.to_numpy()]))
+        return pa.ListArray.from_arrays(np.searchsorted(token_edges, offsets).astype(np.int32), ids)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array(self._library(texts.to_pylist()), pa.list_(pa.int32()))
+        return pa.array(map(self._library, texts.to_pylist()), pa.list_(pa.int32()))
 
     @cached_property
-    def _library(self) -> Callable[[list[str]], list[list[int]]]:
+    def _library(self) -> Callable[[str], np.ndarray]:
         return self.open_library()
 
+    @cached_property
+    def _memory(self) -> list[pa.Array]:
+        return [pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))]
+
     @cached_property
     def _keeps_words_apart(self) -> bool:
         return self.is_local and not _SPACE_AFTER_WORD.search(b"\0".join(self.spellings.to_pylist()))
@@ -116,6 +131,19 @@ def load_encoder(path: str, plain_specials: bool = False) -> Encoder:
     raise ValueError(f"{path} is neither a .json nor a .model tokenizer")
 
 
+def _word_edges(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of some texts, their offsets in those, and for every offset whether a space follows a word there."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    return data, offsets - offsets[0], is_edge
+
+
+def _cut_at(data: np.ndarray, edges: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+
+
 def _from_json(definition: str, plain_specials: bool) -> Encoder:
     def open_library() -> Callable:
         # Spark has given this task one core.
@@ -124,11 +152,7 @@ def _from_json(definition: str, plain_specials: bool) -> Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = plain_specials
-        return lambda texts: [
-            encoding.ids
-            for start in range(0, len(texts), 1024)
-            for encoding in tokenizer.encode_batch_fast(texts[start : start + 1024], add_special_tokens=False)
-        ]
+        return lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     return Encoder(open_library, _byte_level_spellings(json.loads(definition)))
 
@@ -157,7 +181,7 @@ def _from_model(model: bytes) -> Encoder:
     def opener(proto: bytes) -> Callable:
         def open_library() -> Callable:
             processor = SentencePieceProcessor(model_proto=proto)
-            return lambda texts: processor.encode(texts, num_threads=1) if texts else []
+            return lambda text: np.array(processor.encode(text), np.int32)
 
         return open_library
 
