@@ -27,10 +27,12 @@ from leaksift.sources.storage import materialize, materialize_observed
 _LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 _LISTS_DDL = ", ".join(f"{name} array<int>" for name in _LISTS)
 _FRAGMENT = f"text_no long, chunk_no long, {_LISTS_DDL}"
+_PACKED = ["a_packed", "b_packed"]
+_ALIGNMENT = f"{_LISTS_DDL}, groups string, a_packed binary, b_packed binary"
 _SCORES = ("n_links", "n_best", "count_sum")
 _PARTIAL_SCORES = "n_links long, n_best long, count_sum long, rare array<struct<pair long, n long>>"
 _ENDS_A, _ENDS_B = 1, 2
-# Spelling out groups takes some twenty times the memory of their ids.
+# Spelling out groups or listing links takes some twenty times the memory of their ids.
 _ID_BYTES_AT_ONCE = 1 << 20
 
 
@@ -74,8 +76,11 @@ def align_tokens(
     """One row per input row, with its ``doc_id``, its tokens ``a_ids`` and ``b_ids``, and its groups.
 
     ``a_sizes`` and ``b_sizes`` count the tokens of each group, and ``groups`` spells them out as
-    ``a1,a2|b1;a3|b2,b3``. If either tokenizer puts a space before a text, both are given one. Texts of more than
-    ``chunk_bytes`` are cut into fragments, of which a task composes ``fan_in`` at a time; no size changes a result.
+    ``a1,a2|b1;a3|b2,b3``. ``a_packed`` and ``b_packed`` hold the ids again, as bytes of :attr:`Encoder.id_type`.
+    Store those rather than the arrays, which take Spark ten times the memory to read back.
+
+    If either tokenizer puts a space before a text, both are given one. Texts of more than ``chunk_bytes`` are cut
+    into fragments, of which a task composes ``fan_in`` at a time; no size changes a result.
 
     A text has no tokens and no groups if it is null or empty, or if a tokenizer would not spell it back byte for
     byte. Ids may be null or repeated, and repeated rows all stay. Other columns are not passed on, whatever
@@ -99,30 +104,30 @@ def align_tokens(
         )
         for batch in in_slices(encoded, _ID_BYTES_AT_ONCE):
             wholes = [_fragment(a, b, *ids) for ids in zip(_arrays(batch["a"]), _arrays(batch["b"]))]
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_closed(wholes)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], **_closed(wholes, a, b)})
 
     aligned = short_texts.mapInArrow(align_whole, _aligned_schema(short_texts, "doc_id"))
     long_texts, longest = numbered(long_texts)
     if not longest:
         return aligned
     fragments = _chunk_fragments(encode_in_chunks(long_texts, [a, b], chunk_bytes, overlap_bytes), a, b)
-    composed = _reduced(fragments, -(-longest // chunk_bytes), fan_in)
+    composed = _reduced(fragments, a, b, -(-longest // chunk_bytes), fan_in)
     return aligned.unionByName(composed.join(long_texts.drop("text"), "text_no").drop("text_no"))
 
 
 def count_links(aligned: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
     """Each ``a_id`` and ``b_id`` that :func:`align_tokens` ever links, with the ``count`` of such links.
 
-    ``is_best`` marks the highest count of each ``b_id``, ties included. Tasks count their own links first, so
-    a pair is one row per task however common it is.
+    ``is_best`` marks the highest count of each ``b_id``, ties included. Only the packed ids are read. Tasks count
+    their own links first, so a pair is one row per task however common it is.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, _ID_BYTES_AT_ONCE):
             pairs, counts = np.unique(_links(batch, a, b)[0], return_counts=True)
             yield pa.record_batch({"pair": pairs, "count": counts})
 
-    partial = aligned.select("a_ids", "b_ids").mapInArrow(count, "pair long, count long")
+    partial = aligned.select(*_PACKED).mapInArrow(count, "pair long, count long")
     counts = partial.groupBy("pair").agg(F.sum("count").alias("count"))
     counts = counts.selectExpr("int(pair >> 32) AS a_id", "int(pair & 4294967295) AS b_id", "count")
     return counts.withColumn("is_best", F.col("count") == F.max("count").over(Window.partitionBy("b_id")))
@@ -131,7 +136,7 @@ def count_links(aligned: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
 def score_links(
     aligned: DataFrame, counts: DataFrame, a: Encoder, b: Encoder, max_broadcast_pairs: int = 2_000_000
 ) -> DataFrame:
-    """Replace each row's ``a_ids`` and ``b_ids`` with what the table of :func:`count_links` says of its links.
+    """Replace each row's packed ids with what the table of :func:`count_links` says of its links.
 
     ``n_links`` is their number, ``n_best`` the number of those that are the best of their B token, and
     ``count_sum`` the sum of their counts. A pair that the table lacks counts 0, and a row without tokens has
@@ -144,15 +149,18 @@ def score_links(
     counts, seen = materialize_observed(counts, n_pairs=F.count("*"), n_links=F.sum("count"))
     rare_up_to = seen["n_links"] // max_broadcast_pairs if seen["n_pairs"] > max_broadcast_pairs else 0
     common = counts.where(F.col("count") > rare_up_to).toArrow()
+    # An impossible last pair, which scores nothing, stands for all that are not broadcast.
+    last = pa.Table.from_pylist([{"pair": 2**63 - 1, "count": 0, "is_best": False}], common.schema)
+    common = pa.concat_tables([common, last]).sort_by("pair")
     common = aligned.sparkSession.sparkContext.broadcast([values.to_numpy() for values in common.columns])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            kept, scores = batch.drop_columns(["a_ids", "b_ids"]), _scores(*_links(batch, a, b), *common.value)
+        for batch in in_slices(batches, _ID_BYTES_AT_ONCE):
+            kept, scores = batch.drop_columns(_PACKED), _scores(*_links(batch, a, b), *common.value)
             yield pa.record_batch([*kept.columns, *scores], names=[*kept.schema.names, *_SCORES, "rare"])
 
-    others = aligned.drop("a_ids", "b_ids", *_SCORES).columns
-    rows = aligned.select(*(column(name).alias(f"other_{no}") for no, name in enumerate(others)), "a_ids", "b_ids")
+    others = aligned.drop(*_PACKED, *_SCORES).columns
+    rows = aligned.select(*(column(name).alias(f"other_{no}") for no, name in enumerate(others)), *_PACKED)
     scored = rows.mapInArrow(score, StructType([*rows.schema[:-2], *StructType.fromDDL(_PARTIAL_SCORES)]))
     if rare_up_to:
         scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))
@@ -178,7 +186,7 @@ def _chunk_fragments(chunks: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
     return chunks.selectExpr("text_no", "chunk_no", *runs).mapInArrow(convert, _FRAGMENT)
 
 
-def _reduced(fragments: DataFrame, most_chunks: int, fan_in: int) -> DataFrame:
+def _reduced(fragments: DataFrame, a: Encoder, b: Encoder, most_chunks: int, fan_in: int) -> DataFrame:
     """Compose neighbouring fragments, a level of the tree per shuffle, until each text is one."""
 
     def composed(siblings: pa.Table) -> list[Fragment]:
@@ -191,7 +199,7 @@ def _reduced(fragments: DataFrame, most_chunks: int, fan_in: int) -> DataFrame:
         return pa.table({"text_no": [key[0].as_py()], "chunk_no": [key[1].as_py()], **_columns(composed(siblings))})
 
     def to_root(key: tuple, siblings: pa.Table) -> pa.Table:
-        return pa.table({"text_no": [key[0].as_py()], **_closed(composed(siblings))})
+        return pa.table({"text_no": [key[0].as_py()], **_closed(composed(siblings), a, b)})
 
     while most_chunks > fan_in:
         families = fragments.withColumn("parent_no", F.expr(f"chunk_no DIV {fan_in}")).groupBy("text_no", "parent_no")
@@ -200,10 +208,10 @@ def _reduced(fragments: DataFrame, most_chunks: int, fan_in: int) -> DataFrame:
 
 
 def _aligned_schema(rows: DataFrame, key: str) -> StructType:
-    return StructType([rows.schema[key], *StructType.fromDDL(f"{_LISTS_DDL}, groups string")])
+    return StructType([rows.schema[key], *StructType.fromDDL(_ALIGNMENT)])
 
 
-def _closed(wholes: Sequence[Fragment]) -> dict[str, pa.Array]:
+def _closed(wholes: Sequence[Fragment], a: Encoder, b: Encoder) -> dict[str, pa.Array]:
     """The columns of :func:`align_tokens` for the fragments of whole texts."""
     lists = _columns([Fragment(whole.a_ids, whole.b_ids, whole.sizes[:-1]) for whole in wholes])
 
@@ -211,8 +219,15 @@ def _closed(wholes: Sequence[Fragment]) -> dict[str, pa.Array]:
         ids, sizes = lists[f"{side}_ids"].values, lists[f"{side}_sizes"].values
         return pc.binary_join(_in_lists(sizes.to_numpy(), ids.cast(pa.string())), ",")
 
+    def packed(ids: pa.ListArray, encoder: Encoder) -> pa.Array:
+        return pa.array([of_text.astype(encoder.id_type).tobytes() for of_text in _arrays(ids)])
+
     groups = pc.binary_join_element_wise(spelt("a"), spelt("b"), "|")
-    return lists | {"groups": pc.binary_join(pa.ListArray.from_arrays(lists["a_sizes"].offsets, groups), ";")}
+    return lists | {
+        "groups": pc.binary_join(pa.ListArray.from_arrays(lists["a_sizes"].offsets, groups), ";"),
+        "a_packed": packed(lists["a_ids"], a),
+        "b_packed": packed(lists["b_ids"], b),
+    }
 
 
 def _columns(fragments: Sequence[Fragment]) -> dict[str, pa.ListArray]:
@@ -233,23 +248,26 @@ def _links(batch: pa.RecordBatch, a: Encoder, b: Encoder) -> tuple[np.ndarray, n
 
     The ends of all tokens cut the texts into stretches. Each lies in one token of either kind, and is one link.
     """
-    a_ids, b_ids = (batch[name].flatten().to_numpy() for name in ("a_ids", "b_ids"))
+    a_texts, b_texts = (batch[name].to_pylist() for name in _PACKED)
+    a_ids, b_ids = np.frombuffer(b"".join(a_texts), a.id_type), np.frombuffer(b"".join(b_texts), b.id_type)
     a_edges = np.cumsum(np.append(0, a.n_bytes[a_ids]))
     marks = np.zeros(a_edges[-1] + 1, np.uint8)
     marks[a_edges[1:]] = _ENDS_A
     marks[b.n_bytes[b_ids].cumsum()] |= _ENDS_B
     ends = np.flatnonzero(marks)
     a_spans, b_spans = (np.diff(np.flatnonzero(marks[ends] & side), prepend=-1) for side in (_ENDS_A, _ENDS_B))
-    text_edges = a_edges[np.cumsum(np.append(0, batch["a_ids"].value_lengths()))]
+    text_edges = a_edges[np.cumsum([0, *map(len, a_texts)]) // a.id_type.itemsize]
     pairs = np.repeat(a_ids.astype(np.int64) << 32, a_spans) | np.repeat(b_ids, b_spans)
     return pairs, np.searchsorted(ends, text_edges, side="right")
 
 
 def _scores(pairs: np.ndarray, bounds: np.ndarray, known: np.ndarray, counts: np.ndarray, is_best: np.ndarray) -> list:
-    """Per row, the :data:`_SCORES` as far as the ``known`` pairs go, and how often it has each other pair."""
-    places = pc.index_in(pairs, pa.array(known)).fill_null(len(known)).to_numpy()
-    n_best, count_sum = (np.cumsum(np.append(0, np.append(values, 0)[places]))[bounds] for values in (is_best, counts))
-    others = np.flatnonzero(places == len(known))
+    """Per row, the :data:`_SCORES` as far as the sorted ``known`` pairs go, and how often it has each other pair."""
+    coded = pa.array(pairs).dictionary_encode()
+    places = np.searchsorted(known, coded.dictionary)
+    places = np.where(known[places] == coded.dictionary.to_numpy(), places, -1)[coded.indices.to_numpy()]
+    n_best, count_sum = (np.cumsum(np.append(0, values[places]))[bounds] for values in (is_best, counts))
+    others = np.flatnonzero(places < 0)
     row_nos = np.searchsorted(bounds, others, side="right") - 1
     tallies = pa.table({"row_no": row_nos, "pair": pairs[others]}).group_by(["row_no", "pair"], use_threads=False)
     tallies = tallies.aggregate([([], "count_all")]).sort_by("row_no")

@@ -62,6 +62,11 @@ class Encoder:
         """The length of each id's spelling."""
         return pc.binary_length(self.spellings).to_numpy()
 
+    @property
+    def id_type(self) -> np.dtype:
+        """The smaller of the little-endian unsigned types of two and of four bytes that holds every id."""
+        return np.dtype("<u2" if len(self.spellings) <= 1 << 16 else "<u4")
+
     @property
     def reach(self) -> int:
         """A token that covers a byte this far from a cut lies where the cut has changed nothing but merges."""
@@ -84,6 +89,8 @@ class Encoder:
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         encoded = self._recalled(_cut_at(data, edges))
+        # Arrow would otherwise keep the hundred megabytes of its hash table for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(edges, offsets)), encoded.values)
 
     def _recalled(self, words: pa.LargeStringArray) -> pa.ListArray:

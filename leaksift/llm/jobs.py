@@ -111,7 +111,7 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
     digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     counted = (F.size(listed).cast("long").alias(name) for name, listed in sizes.items())
-    stored = materialize(aligned.select("doc_id", "a_ids", "b_ids", *counted, digest))
+    stored = materialize(aligned.select("doc_id", "a_packed", "b_packed", *counted, digest))
     scored = score_links(stored, count_links(stored, a, b), a, b)
     return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
 

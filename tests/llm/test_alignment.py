@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import struct
 from collections import Counter
 from functools import cache
 
@@ -57,8 +58,9 @@ def spelt(groups):
 
 def aligned_by_hand(doc_id, text):
     groups, _ = by_hand(text)
-    ids = ([token for group in groups for token in group[side]] for side in (0, 1))
-    return doc_id, *ids, *([len(group[side]) for group in groups] for side in (0, 1)), spelt(groups)
+    ids = [[token for group in groups for token in group[side]] for side in (0, 1)]
+    sizes = ([len(group[side]) for group in groups] for side in (0, 1))
+    return doc_id, *ids, *sizes, spelt(groups), *(struct.pack(f"<{len(side)}H", *side) for side in ids)
 
 
 def scores_by_hand(links_per_text):
@@ -105,7 +107,7 @@ def test_links_are_counted_and_scored_whatever_is_broadcast(spark, both, max_bro
     aligned = align_tokens(documents(spark, [(no % 9, text, "s") for no, text in enumerate(values)]), *both)
     table, scores = scores_by_hand([by_hand(text)[1] for text in values])
     assert_rows(counts := count_links(aligned, *both), table)
-    given = with_clashes(aligned.select("doc_id", "a_ids", "b_ids"), "n_best", "rare")
+    given = with_clashes(aligned.select("doc_id", "a_packed", "b_packed"), "n_best", "rare")
     scored = without_clashes(score_links(given, counts, *both, max_broadcast_pairs))
     assert_rows(scored, [(no % 9, "mine", *score) for no, score in enumerate(scores)])
 
