@@ -74,11 +74,22 @@ def test_counts_beyond_those_of_re2(pattern):
     assert linear_matches(pattern, text, 1) == as_perl_would(re.compile(pattern), text, 1) != []
 
 
-@pytest.mark.parametrize("pattern", ["tok_(?:a|aa){1,2000000000}!", r"(?m)^tok_(?:a+)+!$\Z", r"tok_(?:a|\R|aa)+!$"])
+@pytest.mark.parametrize(
+    "pattern",
+    [
+        *("tok_(?:a|aa){1,2000000000}!", "[a-z]{1,60000}!", "a{2147483647}", "(?:(?:a{1000}){1000}){1000}"),
+        *(r"(?m)^tok_(?:a+)+!$\Z", r"tok_(?:a|\R|aa)+!$"),
+    ],
+)
 def test_no_backtracking_on_a_near_miss_even_beyond_re2s_own_syntax(pattern):
     assert linear_matches(pattern, NEAR_MISS + "\n") == []
 
 
+def test_groups_nested_a_thousand_deep():
+    pattern = "(?m)^" + "(" * 1000 + "a" + ")" * 1000 + r"\Z"
+    assert linear_matches(pattern, "a\na\n", 1000) == [(2, "a", "a")]
+
+
 def test_stalling_rules_scan_a_megabyte_that_does_not_match(spark):
     pack = RulePack("stalling", [Rule(pattern, pattern) for pattern in STALLING])
     df, started = texts(spark, [NEAR_MISS, f"{NEAR_MISS}\ntok_aaa!"]), time.monotonic()
