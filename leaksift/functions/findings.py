@@ -22,6 +22,8 @@ FIELD_TYPES = {
 FINDING_FIELDS = ("rule_id", "description", "match_redacted", "start_offset", "entropy", "confidence")
 BRIEF_FIELDS = ("rule_id", "match_redacted", "start_offset", "confidence")
 
+# These take a search of the text or of its other secrets. Without them a much smaller expression will do.
+_SEARCHING_FIELDS = {"start_offset", "match_redacted"}
 _CROWD = "array<struct<start_offset int, pool array<string>, named array<string>>>"
 
 
@@ -31,9 +33,14 @@ def findings(
     """The text's findings as an array of structs. Only the chosen ``fields`` are computed.
 
     ``rule_ids`` limits which rules are reported. The others still run, because they decide which
-    generic matches are dropped and what must be masked. Repeats of a match are described once.
+    generic matches are dropped and what must be masked. Repeats of a match are searched for once.
     """
     hits = f"sort_array({matching.matches(text, pack.rules, with_offsets='exact_offset' in fields)})"
+    hits = hits if linear_rules.linear_rules(pack.rules) else Typed(hits, matching.MATCHES)
+    if _SEARCHING_FIELDS.isdisjoint(fields):
+        chosen = f"filter({reported('hits', pack)}, hit -> {_is_chosen('hit', pack, rule_ids)})"
+        return let(hits=hits, result=f"transform({chosen}, hit -> {describe('hit', 'NULL', text, pack, fields)})")
+
     repeats_previous = " AND ".join(f"hit.{part} = hits[no - 1].{part}" for part in ("rule_no", "matched", "secret"))
     shared = f"""named_struct(
         'pool', {secrets("hits")},
@@ -47,9 +54,9 @@ def findings(
     if "exact_offset" in fields:
         values = {field: f"same.{field}" for field in fields} | {"exact_offset": "hits[first + no].exact_offset"}
         run = f"transform({run}, (same, no) -> {_struct(values)})"
-    is_reported = _is_reported("hits[first]", named, pack, rule_ids)
+    is_reported = f"{_is_chosen('hits[first]', pack, rule_ids)} AND {_is_reported('hits[first]', named, pack)}"
     return let(
-        hits=hits if linear_rules.linear_rules(pack.rules) else Typed(hits, matching.MATCHES),
+        hits=hits,
         shared=Typed(shared, f"struct<pool array<string>, named array<string>, crowd {_CROWD}, firsts array<int>>"),
         result=f"flatten(transform(shared.firsts, (first, run_no) -> IF({is_reported}, {run}, array())))",
     )
@@ -170,11 +177,14 @@ def _named_secrets(hits: str, pack: RulePack) -> str:
     return secrets(f"filter({hits}, other -> NOT {_is_generic('other', pack)})")
 
 
-def _is_reported(hit: str, named_secrets: str, pack: RulePack, rule_ids: Collection[str] | None = None) -> str:
-    keep = f"NOT ({_is_generic(hit, pack)} AND exists({named_secrets}, other -> contains({hit}.secret, other)))"
+def _is_reported(hit: str, named_secrets: str, pack: RulePack) -> str:
+    return f"NOT ({_is_generic(hit, pack)} AND exists({named_secrets}, other -> contains({hit}.secret, other)))"
+
+
+def _is_chosen(hit: str, pack: RulePack, rule_ids: Collection[str] | None) -> str:
     if rule_ids is None:
-        return keep
-    return f"{constant([rule.rule_id in rule_ids for rule in pack], 'array<boolean>')}[{hit}.rule_no] AND {keep}"
+        return "true"
+    return f"{constant([rule.rule_id in rule_ids for rule in pack], 'array<boolean>')}[{hit}.rule_no]"
 
 
 def _struct(values: dict[str, str]) -> str:
