@@ -180,7 +180,9 @@ def _token_for_python(token: Token) -> str:
     if token.kind == "anchor":
         return f"(?{token.flags}:{_PYTHON_ANCHORS.get(token.text, token.text)})"
     if token.kind == "char":
-        return _scoped(token.flags, SET_MEMBER.sub(lambda found: _member_for_python(found.group()), token.text))
+        spelt = SET_MEMBER.sub(lambda found: _member_for_python(found.group()), token.text)
+        # The module takes [^a]|[^b] for [^ab] unless a set has a second member, so each gets one that no text holds.
+        return _scoped(token.flags, spelt[:-1] + r"\ud800]" if token.text.startswith("[^") else spelt)
     return token.text
 
 

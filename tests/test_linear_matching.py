@@ -12,6 +12,7 @@ import leaksift
 from leaksift import BUILTIN, PROVIDERS, Rule, RulePack
 from leaksift.functions.linear_rules import linear_rules
 from leaksift.operators.team_rules import scan_team_rules
+from leaksift.rules import linear
 from leaksift.rules.ambiguity import is_safe_on_jvm
 from leaksift.rules.spelling import to_python
 from tests.support import model
@@ -38,6 +39,32 @@ def as_perl_would(matcher, text, group):
     return [(len(text[: match.start()].encode()), match[0], group and match[group] or "") for match in found]
 
 
+def random_piece(rng, depth, repeats=("", "", "", "+", "+?", "{2}", "{1,3}", "{1,2}?")):
+    """Part of a pattern that matches at least one character."""
+    if depth and rng.random() < 0.5:
+        branches = (
+            random_piece(rng, depth - 1, repeats) + rng.choice(["", "", "$", r"\b", random_piece(rng, 0, repeats)])
+            for _ in range(rng.randint(1, 3))
+        )
+        atom = rng.choice(["(?:", "(", "(", "(?i:", "(?s:", "(?m:"]) + "|".join(branches) + ")"
+    else:
+        atom = rng.choice(["a", "b", "k", ".", r"\s", r"\S", "[^a]", "[^k]", "é", "🔑", r"\n", r"\r", r"\R"])
+    return atom + rng.choice(repeats)
+
+
+def n_matches_as_perl(rng, pattern, bodies):
+    matcher = regex.compile(to_python(pattern))
+    group = rng.randint(0, matcher.groups)
+    expected = [as_perl_would(matcher, text, group) for text in bodies]
+    assert [linear_matches(pattern, text, group) for text in bodies] == expected, (pattern, group, bodies)
+    return sum(map(len, expected))
+
+
+@pytest.fixture
+def without_backtracking(monkeypatch):
+    monkeypatch.delattr(linear.LinearRule, "_by_backtracking")
+
+
 def test_only_patterns_with_a_small_bound_stay_on_the_jvm():
     harmless = [r"\bacme_[a-z]{8,}\b", r"Bearer (\S{8,})", r"'([^']{9,})'", r"id-\d+-\d+-\w{4};", r"pin(?:=(\d*))?;"]
     assert all(map(is_safe_on_jvm, harmless)) and linear_rules(PROVIDERS) == []
@@ -46,19 +73,9 @@ def test_only_patterns_with_a_small_bound_stay_on_the_jvm():
 
 def test_random_patterns_give_the_matches_offsets_and_secrets_of_perl():
     rng = random.Random(2)
-    atoms = ["a", "b", "k", ".", r"\s", r"\S", "[^a]", "[^k]", "é", "🔑", r"\n", r"\r", r"\R"]
-
-    def piece(depth):
-        if depth and rng.random() < 0.5:
-            branches = (piece(depth - 1) + rng.choice(["", "", "$", r"\b", piece(0)]) for _ in range(rng.randint(1, 3)))
-            atom = rng.choice(["(?:", "(", "(", "(?i:", "(?s:", "(?m:"]) + "|".join(branches) + ")"
-        else:
-            atom = rng.choice(atoms)
-        return atom + rng.choice(["", "", "", "+", "+?", "{2}", "{1,3}", "{1,2}?"])
-
     for _ in range(1200):
-        pattern = rng.choice(["", "", r"\b", "(?i)", "^", "(?m)^"]) + piece(2) + rng.choice(["", "$", r"\Z", r"\z"])
-        pattern += rng.choice(["", "", r"\s*", piece(1)])
+        pattern = rng.choice(["", "", r"\b", "(?i)", "^", "(?m)^"]) + random_piece(rng, 2)
+        pattern += rng.choice(["", "$", r"\Z", r"\z"]) + rng.choice(["", "", r"\s*", random_piece(rng, 1)])
         matcher = regex.compile(to_python(pattern))
         group = rng.randint(0, matcher.groups)
         for text in ("".join(rng.choices("aabkK\u212aéÉ \v\r\n\n🔑", k=6)) + end for end in ("", "\n", "\r\n")):
@@ -85,6 +102,55 @@ def test_no_backtracking_on_a_near_miss_even_beyond_re2s_own_syntax(pattern):
     assert linear_matches(pattern, NEAR_MISS + "\n") == []
 
 
+def test_the_end_of_the_last_line_beside_multi_line_anchors(without_backtracking):
+    rng, n_matches = random.Random(3), 0
+    anchors = ["", "", "", r"\Z", r"\Z", r"(\Z)", r"(?:\Z)?", r"\z", "(?m:$)", "(?m:^)", r"\b", r"\B"]
+
+    def branch():
+        parts = [*rng.choices(anchors, k=1), random_piece(rng, 1), *rng.choices(anchors, k=2)]
+        return "".join([*parts, rng.choice(["", "", r"(\s*)", r"\n?", r"\s*?"]), rng.choice(anchors)])
+
+    for _ in range(1500):
+        bodies = ["".join(rng.choices("aabké \r\n\n🔑", k=rng.randint(1, 5))) + end for end in ("\n", "\n", "\r\n")]
+        n_matches += n_matches_as_perl(rng, rf"{branch()}|{branch()}|(?m:^)b\Z", bodies)
+    assert n_matches > 1000
+
+
+def test_a_secret_group_that_is_spelt_out_many_times(without_backtracking, monkeypatch):
+    monkeypatch.setattr(linear, "_MAX_COPIES", 2)
+    monkeypatch.setattr(linear, "_MAX_LOOSE_COPIES", 1)
+    rng, n_matches = random.Random(4), 0
+    passes = ["(a)|[^a]", r"(a*)\W", r"\b(\w)|\W", r"(.)\B|\s", r"(\R)|.", r"(?m:^(.))|\s|(.)$", "((.){1,3}) "]
+    for _ in range(600):
+        repeated = rng.choice([*passes, random_piece(rng, 2, ("", "{1,3}"))])
+        pattern = f"(?:{repeated})" + rng.choice(["{3}", "{1,5}", "{3,}", "{2,7}?"]) + rng.choice(["", "", r"\b", "$"])
+        bodies = ["".join(rng.choices("aaabké  \r\n\n🔑", k=12)) + end for end in ("", "\n", "\r\n")]
+        n_matches += n_matches_as_perl(rng, pattern, bodies)
+    assert n_matches > 1000
+
+
+@pytest.mark.parametrize(
+    "pattern, token, secret",
+    [
+        (r"(?m)^tok_((?:a+)+)!\Z", "tok_aaa!", "aaa"),
+        (r"(?m:^)tok_((?:a|aa)+)!$", "tok_aaa!", "aaa"),
+        (r"tok_(?:a|aa|(\d)){1,1400}!", "tok_" + "1" * 1399 + "7!", "7"),
+        (r"tok_(?:a|aa|(\d)){1200,}!", "tok_7" + "a" * 1399 + "!", "7"),
+    ],
+    ids=["last line", "dollar", "last pass", "first pass"],
+)
+def test_a_real_match_after_a_near_miss_starts_no_backtracking(without_backtracking, pattern, token, secret):
+    assert linear_matches(pattern, f"{NEAR_MISS}\n{token}\n", 1) == [(len(NEAR_MISS) + 1, token, secret)]
+
+
+def test_a_pass_that_matches_only_the_end_of_the_last_line_is_the_last():
+    assert linear_matches(r"(?m:^)a(?:$|\s)+", "b\na\n") == [(2, "a", "")]
+
+
+def test_a_choice_of_negated_sets_takes_what_either_takes():
+    assert regex.findall(to_python("[^k]|[^a]"), "kab") == ["k", "a", "b"]
+
+
 def test_groups_nested_a_thousand_deep():
     pattern = "(?m)^" + "(" * 1000 + "a" + ")" * 1000 + r"\Z"
     assert linear_matches(pattern, "a\na\n", 1000) == [(2, "a", "a")]
@@ -101,6 +167,15 @@ def test_stalling_rules_scan_a_megabyte_that_does_not_match(spark):
     assert len(expected) == len(STALLING) and time.monotonic() - started < 60
 
 
+def test_a_scan_finds_the_real_match_after_a_megabyte_that_nearly_matches(spark):
+    rules = [Rule("last line", r"(?m)^tok_((?:\w+)+)!\Z", 1), Rule("last pass", r"tok_(?:a|aa|(\d\d)){1,1400}!", 1)]
+    digits = "12" * 1399 + "34"
+    df, fields = texts(spark, [f"{NEAR_MISS}\ntok_{digits}!\n"]), ["rule_id", "exact_offset", "fingerprint"]
+    secrets = {"last line": digits, "last pass": "34"}
+    expected = [(0, rule_id, len(NEAR_MISS) + 1, model.fingerprint(secret)) for rule_id, secret in secrets.items()]
+    assert_rows(leaksift.scan(df, "text", ["id"], RulePack("beyond", rules), fields=fields), expected)
+
+
 def test_a_diff_that_adds_a_stalling_rule_equals_two_full_scans(spark):
     df, upgraded = texts(spark, [NEAR_MISS, f"{NEAR_MISS} tok_ab12cd! tok_x!"]), RulePack("next", [*BUILTIN, AMBIGUOUS])
     fields = ["rule_id", "match_redacted", "start_offset"]
