@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leaksift.llm.encoders import Encoder
+from leaksift.llm.encoders import Encoder, WordMemory
 from leaksift.llm.rows import column, in_slices
 from leaksift.llm.token_counts import CHUNK_BYTES, OVERLAP_BYTES, encode_in_chunks, numbered
 from leaksift.sources.storage import materialize, materialize_observed
@@ -98,8 +98,9 @@ def align_tokens(
     short_texts, long_texts = docs.where(~is_long).select(*fields), docs.where(is_long).select(*fields)
 
     def align_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = WordMemory([a, b])
         encoded = (
-            pa.record_batch([batch["doc_id"], a.encode(batch["text"]), b.encode(batch["text"])], ["doc_id", "a", "b"])
+            pa.record_batch([batch["doc_id"], *memory.encode(batch["text"])], ["doc_id", "a", "b"])
             for batch in in_slices(batches)
         )
         for batch in in_slices(encoded, _ID_BYTES_AT_ONCE):

@@ -7,8 +7,8 @@ ids, and a long text can be encoded in parts. Whether that holds is read from th
 
 import json
 import os
-import re
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, fields
 from functools import cached_property
 from pathlib import Path
@@ -33,7 +33,11 @@ _WITHOUT_ADDED_SPACE = bytes([_NORMALIZER << 3 | 2, 2, _ADDS_SPACE << 3, 0])
 
 # The byte-level split pattern decides on a boundary from at most five characters on either side.
 _SPLIT_CONTEXT_BYTES = 24
-_SPACE_AFTER_WORD = re.compile(rb"[!-~] ")
+# Whatever else stands near, it splits between a character of the first set and one of the second.
+_ALWAYS_SPLIT = (
+    (string.ascii_letters + string.digits + string.punctuation, " \t\r\n"),
+    (string.ascii_letters + string.digits, string.punctuation),
+)
 _WORDS_PER_CALL, _WORDS_REMEMBERED = 32, 350_000
 
 
@@ -78,32 +82,12 @@ class Encoder:
         return F.replace(valid, F.lit(_SPACE_MARK), F.lit(" ")) if self.marks_spaces else valid
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of non-null, :meth:`normalised` texts, without begin or end tokens.
-
-        If no token reaches from a word into the space after it, each distinct word is encoded only once.
-        """
-        texts = texts.cast(pa.large_string())
-        if not self._keeps_words_apart:
-            return self._encode_each(texts)
-        data, offsets, is_edge = _word_edges(texts)
-        is_edge[offsets] = True
-        edges = np.flatnonzero(is_edge)
-        encoded = self._recalled(_cut_at(data, edges))
-        # Arrow would otherwise keep the hundred megabytes of its hash table for as long as the worker lives.
-        pa.default_memory_pool().release_unused()
-        return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(edges, offsets)), encoded.values)
-
-    def _recalled(self, words: pa.LargeStringArray) -> pa.ListArray:
-        """The ids of each word. A task remembers those that it meets first, which include all common ones."""
-        known_words, known_ids = self._memory
-        coded = pa.concat_arrays([known_words, words]).dictionary_encode()
-        ids = pa.concat_arrays([known_ids, self._encode_words(coded.dictionary[len(known_words) :])])
-        self._memory[:] = coded.dictionary[:_WORDS_REMEMBERED], ids[:_WORDS_REMEMBERED]
-        return ids.take(coded.indices[len(known_words) :])
+        """The ids of non-null, :meth:`normalised` texts, without begin or end tokens."""
+        return WordMemory([self]).encode(texts)[0]
 
     def _encode_words(self, words: pa.LargeStringArray) -> pa.ListArray:
         """A call of the library costs more than a word, so words that cannot affect each other share one."""
-        data, offsets, is_edge = _word_edges(words)
+        data, offsets, is_edge = _word_edges(words, self._may_cut)
         starts_call = ~is_edge[offsets] | (np.arange(len(offsets)) % _WORDS_PER_CALL == 0)
         ids = self._encode_each(_cut_at(data, offsets[starts_call])).values
         token_edges = np.cumsum(np.append(0, self.n_bytes[ids.to_numpy()]))
@@ -117,12 +101,49 @@ class Encoder:
         return self.open_library()
 
     @cached_property
-    def _memory(self) -> list[pa.Array]:
-        return [pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))]
+    def _may_cut(self) -> np.ndarray:
+        """For every two bytes, whether a cut between them changes no token. No token may hold them side by side."""
+        may_cut = np.zeros((256, 256), bool)
+        if self.is_local:
+            for before, after in _ALWAYS_SPLIT:
+                may_cut[np.ix_(list(before.encode()), list(after.encode()))] = True
+            spelt = np.frombuffer(b"\0".join(self.spellings.to_pylist()), np.uint8)
+            may_cut[spelt[:-1], spelt[1:]] = False
+        return may_cut
 
-    @cached_property
-    def _keeps_words_apart(self) -> bool:
-        return self.is_local and not _SPACE_AFTER_WORD.search(b"\0".join(self.spellings.to_pylist()))
+
+class WordMemory:
+    """Encodes one task's texts with some tokenizers, each distinct word only once.
+
+    Words end where all the tokenizers allow a cut. Those met first are remembered, and include all common ones.
+    """
+
+    def __init__(self, encoders: Sequence[Encoder]):
+        self._encoders = encoders
+        self._may_cut = np.logical_and.reduce([encoder._may_cut for encoder in encoders])
+        self._words = pa.array([], pa.large_string())
+        self._ids = [pa.array([], pa.list_(pa.int32())) for _ in encoders]
+
+    def encode(self, texts: pa.Array) -> list[pa.ListArray]:
+        """What :meth:`Encoder.encode` gives, for each tokenizer."""
+        texts = texts.cast(pa.large_string())
+        if not self._may_cut.any():
+            return [encoder._encode_each(texts) for encoder in self._encoders]
+        data, offsets, is_edge = _word_edges(texts, self._may_cut)
+        is_edge[offsets] = True
+        edges = np.flatnonzero(is_edge)
+        encoded, first_words = self._recalled(_cut_at(data, edges)), np.searchsorted(edges, offsets)
+        # Arrow would otherwise keep the hundred megabytes of its hash table for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return [pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values) for ids in encoded]
+
+    def _recalled(self, words: pa.LargeStringArray) -> list[pa.ListArray]:
+        n_known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new_ids = (encoder._encode_words(coded.dictionary[n_known:]) for encoder in self._encoders)
+        id_lists = list(map(pa.concat_arrays, zip(self._ids, new_ids)))
+        self._words, *self._ids = (values[:_WORDS_REMEMBERED] for values in (coded.dictionary, *id_lists))
+        return [ids.take(coded.indices[n_known:]) for ids in id_lists]
 
 
 def load_encoder(path: str, plain_specials: bool = False) -> Encoder:
@@ -138,12 +159,12 @@ def load_encoder(path: str, plain_specials: bool = False) -> Encoder:
     raise ValueError(f"{path} is neither a .json nor a .model tokenizer")
 
 
-def _word_edges(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of some texts, their offsets in those, and for every offset whether a space follows a word there."""
+def _word_edges(texts: pa.LargeStringArray, may_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of some texts, their offsets in those, and for every offset whether a word may end there."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    is_edge[1:-1] = may_cut[data[:-1], data[1:]]
     return data, offsets - offsets[0], is_edge
 
 

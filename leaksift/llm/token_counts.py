@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from leaksift.llm.encoders import Encoder
+from leaksift.llm.encoders import Encoder, WordMemory
 from leaksift.llm.rows import column, in_slices
 from leaksift.operators.rows import computed_once
 from leaksift.sources.storage import materialize, materialize_observed
@@ -55,8 +55,9 @@ def count_tokens(
     rows = docs.select(column(doc_id).alias("doc_id"), n_bytes.alias("n_bytes"), as_read.alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = WordMemory([encoder])
         for batch in in_slices(batches):
-            n_tokens = encoder.encode(batch["text"]).value_lengths().cast(pa.int64())
+            n_tokens = memory.encode(batch["text"])[0].value_lengths().cast(pa.int64())
             yield batch.drop_columns("text").append_column("n_tokens", n_tokens)
 
     schema = StructType(rows.drop("text").schema.fields[:]).add("n_tokens", "long")
@@ -122,9 +123,10 @@ def _encoded_chunks(texts: DataFrame, encoders: Sequence[Encoder], chunk_bytes:
     arrow_schema = to_arrow_schema(schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = WordMemory(encoders)
         for batch in in_slices(batches):
             rows = list(map(_whole_characters, batch.to_pylist()))
-            encoded = [encoder.encode(pa.array([row["text"] for row in rows])) for encoder in encoders]
+            encoded = memory.encode(pa.array([row["text"] for row in rows]))
             for row, *id_lists in zip(rows, *encoded):
                 own_range = row["chunk_no"] * chunk_bytes, (row["chunk_no"] + 1) * chunk_bytes
                 row["runs"] = [
