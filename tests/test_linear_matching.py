@@ -143,10 +143,52 @@ def test_a_real_match_after_a_near_miss_starts_no_backtracking(without_backtrack
     assert linear_matches(pattern, f"{NEAR_MISS}\n{token}\n", 1) == [(len(NEAR_MISS) + 1, token, secret)]
 
 
+@pytest.mark.parametrize(
+    "ending, n_matches",
+    [("[0-9]{900000}", 0), ("[0-9]{150,900000}", 1), ("(?:[0-9]{1,1000}){150,1000}", 1), ("(?:1|22){900000,}", 0)],
+)
+def test_a_count_that_no_run_of_a_long_text_reaches_starts_no_backtracking(without_backtracking, ending, n_matches):
+    token = "tok_" + "a" * 80 + "!" + "1" * 200
+    assert linear_matches(AMBIGUOUS.pattern + ending, f"{token} {NEAR_MISS}") == [(0, token, "")] * n_matches
+
+
+@pytest.mark.parametrize("pattern", [r"(?m)^tok_(?:[a-z]|[a-z0-9]{2}|\Z)*!", rf"(?m)^{AMBIGUOUS.pattern}(?:\Z)*"])
+def test_matches_short_of_the_last_line_feed_start_no_backtracking(without_backtracking, pattern):
+    assert linear_matches(pattern, f"tok_a!\n{NEAR_MISS}\n") == [(0, "tok_a!", "")]
+
+
+@pytest.mark.parametrize("count", ["+", "{50}"])
+def test_backtracking_redoes_a_doubtful_match_without_searching_the_rest(count):
+    before = f"{NEAR_MISS}\n{NEAR_MISS}!\né\n"
+    found = linear_matches(rf"(?m)^{AMBIGUOUS.pattern}(?:\Z){count}", f"{before}tok_a!\n")
+    assert found == [(len(before.encode()), "tok_a!", "")]
+
+
+def test_sure_and_redone_matches_together_are_those_of_perl(monkeypatch):
+    for limit, value in {"_MAX_COPIES": 2, "_MAX_LOOSE_COPIES": 1, "_MAX_PATTERN_LENGTH": 0}.items():
+        monkeypatch.setattr(linear, limit, value)
+    rng, n_matches = random.Random(5), 0
+    among_echoes = [r"(?:\Z|\s)+", r"(\Z|a){4}", r"(?:\Z|\s)*\n?", r"(?:\Z)+|\Z\n"]
+    endings = ["", "", r"\b", "$", *(f"(?m:$|){repeat}" for repeat in among_echoes)]
+    for _ in range(1200):
+        pattern = rng.choice(["", r"\b", r"\B", "(?m:^)", "(?m:^|)"]) + random_piece(rng, 1, ("", "{3}", "{1,4}", "+"))
+        bodies = ["".join(rng.choices("aaabké \r\n🔑", k=14)) + end for end in ("", "\n", "\r\n")]
+        n_matches += n_matches_as_perl(rng, pattern + rng.choice(endings), bodies)
+    assert n_matches > 1000
+
+
 def test_a_pass_that_matches_only_the_end_of_the_last_line_is_the_last():
     assert linear_matches(r"(?m:^)a(?:$|\s)+", "b\na\n") == [(2, "a", "")]
 
 
+@pytest.mark.parametrize(
+    "pattern, text, secret",
+    [("x((?:[a-z]*_?)+)!", "xab_c!", "ab_c"), ("x(a*)+!", "xaa!", "aa"), ("x(a||b)*", "xab", "b")],
+)
+def test_an_empty_pass_after_others_neither_ends_a_repeat_nor_clears_its_secret(pattern, text, secret):
+    assert linear_matches(pattern, text, 1) == [(0, text, secret)]
+
+
 def test_a_choice_of_negated_sets_takes_what_either_takes():
     assert regex.findall(to_python("[^k]|[^a]"), "kab") == ["k", "a", "b"]
 
