@@ -8,9 +8,9 @@ Any range of a text's bytes yields a :class:`Fragment`. Fragments form a monoid,
 are made by many tasks and composed in a tree.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ _ALIGNMENT = f"{_LISTS_DDL}, groups string, a_packed binary, b_packed binary"
 _SCORES = ("n_links", "n_best", "count_sum")
 _PARTIAL_SCORES = "n_links long, n_best long, count_sum long, rare array<struct<pair long, n long>>"
 _ENDS_A, _ENDS_B = 1, 2
+# What stands before an id in spelt-out groups: within a side, at a group's A side, at its B side, and in a new text.
+_SEPARATORS = (",", ";", "|", "")
 # Spelling out groups or listing links takes some twenty times the memory of their ids.
 _ID_BYTES_AT_ONCE = 1 << 20
 
@@ -52,7 +54,7 @@ class Fragment:
     @classmethod
     def of(cls, a_ids: np.ndarray, b_ids: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> "Fragment":
         """From the ids of the tokens and the offsets at which they end. No tokens give the identity."""
-        _, a_places, b_places = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+        a_places, b_places = np.flatnonzero(np.isin(a_ends, b_ends)), np.flatnonzero(np.isin(b_ends, a_ends))
         cuts = np.zeros((len(a_places) + 2, 2), np.int32)
         cuts[1:-1, 0], cuts[1:-1, 1], cuts[-1] = a_places + 1, b_places + 1, (len(a_ids), len(b_ids))
         return cls(a_ids, b_ids, cuts[1:] - cuts[:-1])
@@ -98,14 +100,14 @@ def align_tokens(
     short_texts, long_texts = docs.where(~is_long).select(*fields), docs.where(is_long).select(*fields)
 
     def align_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordMemory([a, b])
+        memory, closed = WordMemory([a, b]), _closer(a, b)
         encoded = (
             pa.record_batch([batch["doc_id"], *memory.encode(batch["text"])], ["doc_id", "a", "b"])
             for batch in in_slices(batches)
         )
         for batch in in_slices(encoded, _ID_BYTES_AT_ONCE):
-            wholes = [_fragment(a, b, *ids) for ids in zip(_arrays(batch["a"]), _arrays(batch["b"]))]
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_closed(wholes, a, b)})
+            wholes = _fragment(a, b, batch["a"].flatten().to_numpy(), batch["b"].flatten().to_numpy())
+            yield pa.record_batch({"doc_id": batch["doc_id"], **closed(wholes, batch["a"].value_lengths())})
 
     aligned = short_texts.mapInArrow(align_whole, _aligned_schema(short_texts, "doc_id"))
     long_texts, longest = numbered(long_texts)
@@ -128,8 +130,8 @@ def count_links(aligned: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
             pairs, counts = np.unique(_links(batch, a, b)[0], return_counts=True)
             yield pa.record_batch({"pair": pairs, "count": counts})
 
-    partial = aligned.select(*_PACKED).mapInArrow(count, "pair long, count long")
-    counts = partial.groupBy("pair").agg(F.sum("count").alias("count"))
+    by_task = aligned.select(*_PACKED).mapInArrow(count, "pair long, count long")
+    counts = by_task.groupBy("pair").agg(F.sum("count").alias("count"))
     counts = counts.selectExpr("int(pair >> 32) AS a_id", "int(pair & 4294967295) AS b_id", "count")
     return counts.withColumn("is_best", F.col("count") == F.max("count").over(Window.partitionBy("b_id")))
 
@@ -189,18 +191,20 @@ def _chunk_fragments(chunks: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
 
 def _reduced(fragments: DataFrame, a: Encoder, b: Encoder, most_chunks: int, fan_in: int) -> DataFrame:
     """Compose neighbouring fragments, a level of the tree per shuffle, until each text is one."""
+    closed = _closer(a, b)
 
-    def composed(siblings: pa.Table) -> list[Fragment]:
+    def composed(siblings: pa.Table) -> Fragment:
         in_order = siblings.sort_by("chunk_no")
         lists = zip(*(_arrays(in_order[name].combine_chunks()) for name in _LISTS))
         parts = (Fragment(a_ids, b_ids, np.column_stack(sizes)) for a_ids, b_ids, *sizes in lists)
-        return [reduce(Fragment.__add__, parts)]
+        return reduce(Fragment.__add__, parts)
 
     def to_parent(key: tuple, siblings: pa.Table) -> pa.Table:
-        return pa.table({"text_no": [key[0].as_py()], "chunk_no": [key[1].as_py()], **_columns(composed(siblings))})
+        return pa.table({"text_no": [key[0].as_py()], "chunk_no": [key[1].as_py()], **_columns([composed(siblings)])})
 
     def to_root(key: tuple, siblings: pa.Table) -> pa.Table:
-        return pa.table({"text_no": [key[0].as_py()], **_closed(composed(siblings), a, b)})
+        whole = composed(siblings)
+        return pa.table({"text_no": [key[0].as_py()], **closed(whole, [len(whole.a_ids)])})
 
     while most_chunks > fan_in:
         families = fragments.withColumn("parent_no", F.expr(f"chunk_no DIV {fan_in}")).groupBy("text_no", "parent_no")
@@ -212,32 +216,62 @@ def _aligned_schema(rows: DataFrame, key: str) -> StructType:
     return StructType([rows.schema[key], *StructType.fromDDL(_ALIGNMENT)])
 
 
-def _closed(wholes: Sequence[Fragment], a: Encoder, b: Encoder) -> dict[str, pa.Array]:
-    """The columns of :func:`align_tokens` for the fragments of whole texts."""
-    lists = _columns([Fragment(whole.a_ids, whole.b_ids, whole.sizes[:-1]) for whole in wholes])
+def _closer(a: Encoder, b: Encoder) -> Callable[[Fragment, Sequence[int]], dict[str, pa.Array]]:
+    """:func:`_closed` with its ``numerals``: every id after the first of the separators, then the second, and so on."""
+    digits = pa.array(np.arange(max(len(a.spellings), len(b.spellings)))).cast(pa.string())
+    numerals = pa.concat_arrays([pc.binary_join_element_wise(separator, digits, "") for separator in _SEPARATORS])
+    return partial(_closed, a=a, b=b, numerals=numerals)
 
-    def spelt(side: str) -> pa.Array:
-        ids, sizes = lists[f"{side}_ids"].values, lists[f"{side}_sizes"].values
-        return pc.binary_join(_in_lists(sizes.to_numpy(), ids.cast(pa.string())), ",")
 
-    def packed(ids: pa.ListArray, encoder: Encoder) -> pa.Array:
-        return pa.array([of_text.astype(encoder.id_type).tobytes() for of_text in _arrays(ids)])
+def _closed(wholes: Fragment, n_a: Sequence[int], a: Encoder, b: Encoder, numerals: pa.Array) -> dict[str, pa.Array]:
+    """The columns of :func:`align_tokens` for the fragment of whole texts in a row, each of ``n_a`` A tokens.
 
-    groups = pc.binary_join_element_wise(spelt("a"), spelt("b"), "|")
-    return lists | {
-        "groups": pc.binary_join(pa.ListArray.from_arrays(lists["a_sizes"].offsets, groups), ";"),
-        "a_packed": packed(lists["a_ids"], a),
-        "b_packed": packed(lists["b_ids"], b),
+    Both tokenizers end a token where a text ends, so no group reaches into the next text.
+    """
+    sizes = wholes.sizes[:-1]
+    a_cuts, b_cuts = map(_edges, sizes.T)
+    group_edges = np.searchsorted(a_cuts, _edges(n_a)).astype(np.int32)
+    a_edges, b_edges = a_cuts[group_edges], b_cuts[group_edges]
+
+    def packed(ids: np.ndarray, edges: np.ndarray, id_type: np.dtype) -> pa.Array:
+        buffers = pa.py_buffer(edges * id_type.itemsize), pa.py_buffer(ids.astype(id_type))
+        return pa.Array.from_buffers(pa.binary(), len(n_a), [None, *buffers])
+
+    return {
+        "a_ids": pa.ListArray.from_arrays(a_edges, wholes.a_ids),
+        "b_ids": pa.ListArray.from_arrays(b_edges, wholes.b_ids),
+        "a_sizes": pa.ListArray.from_arrays(group_edges, sizes[:, 0]),
+        "b_sizes": pa.ListArray.from_arrays(group_edges, sizes[:, 1]),
+        "groups": _spelt_groups(wholes, a_edges + b_edges, numerals),
+        "a_packed": packed(wholes.a_ids, a_edges, a.id_type),
+        "b_packed": packed(wholes.b_ids, b_edges, b.id_type),
     }
 
 
+def _spelt_groups(wholes: Fragment, text_edges: np.ndarray, numerals: pa.Array) -> pa.StringArray:
+    """The groups of each text as a string. ``text_edges`` counts the tokens of both kinds."""
+    sides = wholes.sizes[:-1].ravel()
+    is_b, starts = np.repeat(np.tile([False, True], len(sides) // 2), sides), _edges(sides)[:-1]
+    ids, separators = np.empty(len(is_b), np.int32), np.zeros(len(is_b) + 1, np.int32)
+    ids[np.flatnonzero(~is_b)], ids[np.flatnonzero(is_b)] = wholes.a_ids, wholes.b_ids
+    for separator_no, places in enumerate((starts[0::2], starts[1::2], text_edges), 1):
+        separators[places] = separator_no
+    _, offsets, characters = numerals.take(separators[:-1] * (len(numerals) // len(_SEPARATORS)) + ids).buffers()
+    bounds = np.frombuffer(offsets, np.int32)[text_edges]
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), characters)
+
+
 def _columns(fragments: Sequence[Fragment]) -> dict[str, pa.ListArray]:
     parts = zip(*((fragment.a_ids, fragment.b_ids, *fragment.sizes.T) for fragment in fragments))
     return {name: _in_lists(list(map(len, arrays)), np.concatenate(arrays)) for name, arrays in zip(_LISTS, parts)}
 
 
 def _in_lists(sizes: Sequence[int], values: pa.Array | np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.cumsum(np.append(0, sizes), dtype=np.int32), values)
+    return pa.ListArray.from_arrays(_edges(sizes), values)
+
+
+def _edges(sizes: Sequence[int]) -> np.ndarray:
+    return np.cumsum(np.append(np.int32(0), sizes), dtype=np.int32)
 
 
 def _arrays(lists: pa.ListArray) -> list[np.ndarray]:
