@@ -13,7 +13,6 @@ from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
@@ -28,9 +27,10 @@ _PYTHON_ANCHORS = {r"\z": r"\Z", r"\Z": r"(?=\n?\Z)"}
 _IRREGULAR_POSIX_CLASSES = {"ascii": r"\p{ASCII}", "word": r"\w", "xdigit": r"\p{XDigit}"}
 # Found in every one-character pattern that can match a character of two UTF-16 units.
 _MAY_BE_WIDE = re.compile(r"[.^]|\\[SWDpP]|\\x\{\w{5}")
-_MAY_LEAVE_ASCII = re.compile(r"[.^]|\\[SWDpP]|\\x\{(?:[89a-f]\w|\w{3})")
-# A plain dictionary, as a cached function could not travel to executors that lack this package.
+_SURROGATES = range(0xD800, 0xE000)
+# Plain dictionaries, as a cached function could not travel to executors that lack this package.
 _KNOWN_RANGES: dict[Token, list[tuple[int, int]]] = {}
+_KNOWN_PROPERTIES: dict[str, str] = {}
 
 
 class _Part(NamedTuple):
@@ -59,15 +59,20 @@ def to_python(pattern: str) -> str:
 
 
 def code_ranges(char: Token) -> list[tuple[int, int]]:
-    """The first and last code point of each range that a ``char`` token matches. Surrogates are in none."""
+    """The first and last code point of each range that a ``char`` token matches. Surrogates are in none.
+
+    Beyond ASCII a range can begin or end only at a code point that the set names, so one character is tried for
+    each stretch between those.
+    """
     if char not in _KNOWN_RANGES:
-        run = regex.compile(f"(?aV1)(?:{_token_for_python(char)})+")
-        planes = [(0, 0xD800), (0xE000, sys.maxunicode + 1)] if _MAY_LEAVE_ASCII.search(char.text) else [(0, 0x80)]
-        _KNOWN_RANGES[char] = [
-            (first + found.start(), first + found.end() - 1)
-            for first, past in planes
-            for found in run.finditer(np.arange(first, past, dtype="<u4").tobytes().decode("utf-32-le"))
-        ]
+        spelt = _token_for_python(char)
+        named = {int(code, 16) + step for code in re.findall(r"\\U(\w{8})", spelt) for step in (0, 1)}
+        run, ranges = regex.compile(f"(?aV1)(?:{spelt})+"), []
+        for first, past in (0, _SURROGATES.start), (_SURROGATES.stop, sys.maxunicode + 1):
+            edges = sorted(code for code in {*range(0x81), *named, first, past} if first <= code <= past)
+            tried = "".join(map(chr, edges[:-1]))
+            ranges += [(edges[found.start()], edges[found.end()] - 1) for found in run.finditer(tried)]
+        _KNOWN_RANGES[char] = ranges
     return _KNOWN_RANGES[char]
 
 
@@ -190,9 +195,22 @@ def _member_for_python(member: str) -> str:
     """In ASCII mode a Unicode property would lose its other characters, so its ranges are written out."""
     if member.startswith(r"\x{"):
         return rf"\U{int(member[3:-1], 16):08x}"
+    # The module takes a set with a class and its opposite for any character, even if the set is negated.
+    if member in (r"\D", r"\S", r"\W") or member.startswith("[:^"):
+        return rf"[^{member.lower().replace('^', '')}\ud800]"
     if member[:2] not in (r"\p", r"\P"):
         return member
-    everything = pa.array([None if 0xD800 <= code < 0xE000 else chr(code) for code in range(sys.maxunicode + 1)])
-    is_member = pc.match_substring_regex(everything, member).fill_null(False).to_numpy(zero_copy_only=False)
-    edges = np.flatnonzero(np.diff(is_member, prepend=False, append=False))
-    return "[" + "".join(rf"\U{first:08x}-\U{past - 1:08x}" for first, past in edges.reshape(-1, 2)) + "]"
+    if member not in _KNOWN_PROPERTIES:
+        ranges = "".join(rf"\U{first:08x}-\U{past - 1:08x}" for first, past in _property_edges(member))
+        # A set cannot be empty, so a property without characters gets one that no text holds.
+        _KNOWN_PROPERTIES[member] = "[" + (ranges or r"\ud800") + "]"
+    return _KNOWN_PROPERTIES[member]
+
+
+def _property_edges(member: str) -> np.ndarray:
+    """For each range of a Unicode property, its first code point and the one past its last."""
+    codes = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)
+    kept = pc.replace_substring_regex(codes.tobytes().decode("utf-32-le"), f"[^{member}]+", "").as_py()
+    is_member = np.zeros(sys.maxunicode + 1, bool)
+    is_member[np.frombuffer(kept.encode("utf-32-le"), "<u4")] = True
+    return np.flatnonzero(np.diff(is_member, prepend=False, append=False)).reshape(-1, 2)

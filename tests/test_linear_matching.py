@@ -2,9 +2,12 @@
 
 import random
 import re
+import sys
 import time
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import regex
 
@@ -14,7 +17,8 @@ from leaksift.functions.linear_rules import linear_rules
 from leaksift.operators.team_rules import scan_team_rules
 from leaksift.rules import linear
 from leaksift.rules.ambiguity import is_safe_on_jvm
-from leaksift.rules.spelling import to_python
+from leaksift.rules.dialect import tokens
+from leaksift.rules.spelling import code_ranges, to_python
 from tests.support import model
 from tests.support.frames import assert_rows, frame, stored_text, texts
 from tests.support.matchers import linear_matches
@@ -193,6 +197,41 @@ def test_a_choice_of_negated_sets_takes_what_either_takes():
     assert regex.findall(to_python("[^k]|[^a]"), "kab") == ["k", "a", "b"]
 
 
+@pytest.mark.parametrize(
+    "pattern",
+    [".", r"\S", r"\H", "(?i)k", "(?i)[^é-ÿs]", "[[:^ascii:]]", r"[\x{d7ff}-\x{e000}]", r"[^\p{Greek}\d]", r"\p{Any}"],
+)
+def test_the_ranges_of_a_set_are_those_found_by_trying_every_character(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    *_, char = tokens(pattern)
+    listed = "".join(chr(code) for first, last in code_ranges(char) for code in range(first, last + 1))
+    assert listed == "".join(regex.findall(to_python(f"{pattern}+"), everything))
+
+
+def test_random_sets_hold_the_characters_that_re2_gives_them():
+    rng, chars = random.Random(6), pa.array("aZ7_ \t\n!éÿλ 🔑")
+    members = r"\s \S \d \D \w \W [:alpha:] [:^alpha:] [:^word:] [:^space:] \p{Greek} \PN \p{Cs} a é-ÿ 🔑".split()
+    for _ in range(400):
+        pattern = "[" + rng.choice(["", "^"]) + "".join(rng.sample(members, rng.randint(1, 3))) + "]"
+        expected = chars.filter(pc.match_substring_regex(chars, pattern)).to_pylist()
+        assert [found for _, found, _ in linear_matches(pattern, "".join(chars.to_pylist()))] == expected, pattern
+
+
+def test_a_rule_of_hundreds_of_different_unicode_sets():
+    pattern, started = "|".join(rf"{no}[\p{{Greek}}\x{{{0x2500 + no:x}}}]" for no in range(300)), time.monotonic()
+    assert linear_matches(pattern, "7λ 7é") == [(0, "7λ", "")] and time.monotonic() - started < 20
+
+
+def test_a_set_without_characters_matches_nothing_and_spoils_no_run(spark, tmp_path):
+    patterns = [r"\p{Cs}", r"\P{Any}+!", r"[\p{Cs}b]+!", r"[^\P{Any}a]+!", r"a+[^\s\S]", r"(?i)[^\d\D]"]
+    rules = frame(spark, [("red", no, pattern, 0) for no, pattern in enumerate(patterns)], RULES)
+    files = frame(spark, [("red", 0, "aébb!")], "team string, id bigint, body string")
+    found = scan_team_rules(files, "body", ["id"], rules, str(tmp_path))
+    assert_rows(found.select("rule_key", "exact_offset"), [(2, 3), (3, 1)])
+    pack = RulePack("empty sets", [Rule(str(no), pattern) for no, pattern in enumerate(patterns)])
+    assert_rows(leaksift.scan(files, "body", [], pack, fields=["rule_id", "exact_offset"]), [("2", 3), ("3", 1)])
+
+
 def test_groups_nested_a_thousand_deep():
     pattern = "(?m)^" + "(" * 1000 + "a" + ")" * 1000 + r"\Z"
     assert linear_matches(pattern, "a\na\n", 1000) == [(2, "a", "a")]
