@@ -17,11 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from leaksift.llm.encoders import Encoder, WordMemory
 from leaksift.llm.rows import column, in_slices
-from leaksift.llm.token_counts import CHUNK_BYTES, OVERLAP_BYTES, encode_in_chunks, numbered
+from leaksift.llm.token_counts import CHUNK_BYTES, OVERLAP_BYTES, TEXT_BYTES_AT_ONCE, encode_in_chunks, numbered
 from leaksift.sources.storage import materialize, materialize_observed
 
 _LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
@@ -103,7 +104,7 @@ def align_tokens(
         memory, closed = WordMemory([a, b]), _closer(a, b)
         encoded = (
             pa.record_batch([batch["doc_id"], *memory.encode(batch["text"])], ["doc_id", "a", "b"])
-            for batch in in_slices(batches)
+            for batch in in_slices(batches, TEXT_BYTES_AT_ONCE)
         )
         for batch in in_slices(encoded, _ID_BYTES_AT_ONCE):
             wholes = _fragment(a, b, batch["a"].flatten().to_numpy(), batch["b"].flatten().to_numpy())
@@ -114,8 +115,7 @@ def align_tokens(
     if not longest:
         return aligned
     fragments = _chunk_fragments(encode_in_chunks(long_texts, [a, b], chunk_bytes, overlap_bytes), a, b)
-    composed = _reduced(fragments, a, b, -(-longest // chunk_bytes), fan_in)
-    return aligned.unionByName(composed.join(long_texts.drop("text"), "text_no").drop("text_no"))
+    return aligned.unionByName(_reduced(fragments, long_texts.drop("text"), a, b, -(-longest // chunk_bytes), fan_in))
 
 
 def count_links(aligned: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
@@ -189,9 +189,12 @@ def _chunk_fragments(chunks: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
     return chunks.selectExpr("text_no", "chunk_no", *runs).mapInArrow(convert, _FRAGMENT)
 
 
-def _reduced(fragments: DataFrame, a: Encoder, b: Encoder, most_chunks: int, fan_in: int) -> DataFrame:
-    """Compose neighbouring fragments, a level of the tree per shuffle, until each text is one."""
-    closed = _closer(a, b)
+def _reduced(fragments: DataFrame, ids: DataFrame, a: Encoder, b: Encoder, most_chunks: int, fan_in: int) -> DataFrame:
+    """Compose neighbouring fragments, a level of the tree per shuffle, until each text is one.
+
+    A text gets its ``doc_id`` from ``ids`` in the last shuffle, so its far larger alignment is never sorted or moved.
+    """
+    closed, id_type = _closer(a, b), to_arrow_type(ids.schema["doc_id"].dataType)
 
     def composed(siblings: pa.Table) -> Fragment:
         in_order = siblings.sort_by("chunk_no")
@@ -202,14 +205,14 @@ def _reduced(fragments: DataFrame, a: Encoder, b: Encoder, most_chunks: int, fan
     def to_parent(key: tuple, siblings: pa.Table) -> pa.Table:
         return pa.table({"text_no": [key[0].as_py()], "chunk_no": [key[1].as_py()], **_columns([composed(siblings)])})
 
-    def to_root(key: tuple, siblings: pa.Table) -> pa.Table:
+    def to_root(siblings: pa.Table) -> pa.Table:
         whole = composed(siblings)
-        return pa.table({"text_no": [key[0].as_py()], **closed(whole, [len(whole.a_ids)])})
+        return pa.table({"doc_id": siblings["doc_id"][:1].cast(id_type), **closed(whole, [len(whole.a_ids)])})
 
     while most_chunks > fan_in:
         families = fragments.withColumn("parent_no", F.expr(f"chunk_no DIV {fan_in}")).groupBy("text_no", "parent_no")
         fragments, most_chunks = families.applyInArrow(to_parent, _FRAGMENT), -(-most_chunks // fan_in)
-    return fragments.groupBy("text_no").applyInArrow(to_root, _aligned_schema(fragments, "text_no"))
+    return fragments.join(ids, "text_no").groupBy("text_no").applyInArrow(to_root, _aligned_schema(ids, "doc_id"))
 
 
 def _aligned_schema(rows: DataFrame, key: str) -> StructType:

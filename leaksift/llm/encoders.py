@@ -8,10 +8,12 @@ ids, and a long text can be encoded in parts. Whether that holds is read from th
 import json
 import os
 import string
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, fields
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,7 @@ _ALWAYS_SPLIT = (
     (string.ascii_letters + string.digits, string.punctuation),
 )
 _WORDS_PER_CALL, _WORDS_REMEMBERED = 32, 350_000
+_LIBRARIES_KEPT = 8
 
 
 @dataclass(frozen=True)
@@ -172,19 +175,36 @@ def _cut_at(data: np.ndarray, edges: np.ndarray) -> pa.LargeStringArray:
     return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
 
 
-def _from_json(definition: str, plain_specials: bool) -> Encoder:
-    def open_library() -> Callable:
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = plain_specials
-        return lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+def _opened_once(opener: Callable, *arguments: object) -> Callable[[str], np.ndarray]:
+    """The tokenizer that an earlier task of this worker opened with the same arguments, or else a new one.
+
+    ``tokenizers`` never frees some megabytes of each instance that has encoded text, so a worker that opened one
+    per task would grow with the corpus. Each task gets its own copy of this module's globals, which is why the
+    instances are kept in a module of their own.
+    """
+    home = sys.modules.setdefault("_leaksift_tokenizers", ModuleType("_leaksift_tokenizers"))
+    kept = vars(home).setdefault("kept", {})
+    kept[arguments] = library = kept.pop(arguments, None) or opener(*arguments)
+    if len(kept) > _LIBRARIES_KEPT:
+        del kept[next(iter(kept))]
+    return library
 
+
+def _from_json(definition: str, plain_specials: bool) -> Encoder:
+    open_library = partial(_opened_once, _open_json, definition, plain_specials)
     return Encoder(open_library, _byte_level_spellings(json.loads(definition)))
 
 
+def _open_json(definition: str, plain_specials: bool) -> Callable[[str], np.ndarray]:
+    # Spark has given this task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = plain_specials
+    return lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+
 def _byte_level_spellings(definition: dict) -> pa.BinaryArray | None:
     model, split, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
     # Byte-level vocabularies write a visible byte as itself, and the others as the characters from U+0100 on.
@@ -206,13 +226,6 @@ def _byte_level_spellings(definition: dict) -> pa.BinaryArray | None:
 
 
 def _from_model(model: bytes) -> Encoder:
-    def opener(proto: bytes) -> Callable:
-        def open_library() -> Callable:
-            processor = SentencePieceProcessor(model_proto=proto)
-            return lambda text: np.array(processor.encode(text), np.int32)
-
-        return open_library
-
     parts = list(_message_fields(model))
     piece_types = {dict(_message_fields(part)).get(_PIECE_TYPE) for number, part in parts if number == _PIECES}
     trainer, normalizer = (dict(_message_fields(dict(parts).get(number, b""))) for number in (_TRAINER, _NORMALIZER))
@@ -226,14 +239,20 @@ def _from_model(model: bytes) -> Encoder:
         and not piece_types & {_USER_DEFINED, _UNUSED}
     )
     if not is_local:
-        return Encoder(opener(model))
+        return Encoder(partial(_opened_once, _open_model, model))
     processor = SentencePieceProcessor(model_proto=model)
     spellings = [
         bytes.fromhex(piece[3:-1]) if processor.is_byte(no) else piece.replace(_SPACE_MARK, " ").encode()
         for no, piece in enumerate(processor.id_to_piece(list(range(processor.vocab_size()))))
     ]
     prefix = " " if normalizer.get(_ADDS_SPACE, True) else ""
-    return Encoder(opener(model + _WITHOUT_ADDED_SPACE), pa.array(spellings, pa.binary()), prefix, marks_spaces=True)
+    open_library = partial(_opened_once, _open_model, model + _WITHOUT_ADDED_SPACE)
+    return Encoder(open_library, pa.array(spellings, pa.binary()), prefix, marks_spaces=True)
+
+
+def _open_model(model: bytes) -> Callable[[str], np.ndarray]:
+    processor = SentencePieceProcessor(model_proto=model)
+    return lambda text: np.array(processor.encode(text), np.int32)
 
 
 def _message_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -23,9 +23,11 @@ from pyspark.sql.types import StructType
 from leaksift.llm.encoders import Encoder, WordMemory
 from leaksift.llm.rows import column, in_slices
 from leaksift.operators.rows import computed_once
-from leaksift.sources.storage import materialize, materialize_observed
+from leaksift.sources.storage import materialize_observed, materialize_wide
 
 CHUNK_BYTES, OVERLAP_BYTES = 32 << 10, 512
+# Cutting texts into words and encoding those takes many times the memory of the texts.
+TEXT_BYTES_AT_ONCE = 2 << 20
 
 _WIDENING = 16
 # Per encoder: the offsets of the tokens that cover the first byte of a chunk's range and the first byte after
@@ -56,7 +58,7 @@ def count_tokens(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordMemory([encoder])
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, TEXT_BYTES_AT_ONCE):
             n_tokens = memory.encode(batch["text"])[0].value_lengths().cast(pa.int64())
             yield batch.drop_columns("text").append_column("n_tokens", n_tokens)
 
@@ -93,7 +95,7 @@ def encode_in_chunks(texts: DataFrame, encoders: Sequence[Encoder], chunk_bytes:
     left_neighbour = F.lag("runs.next").over(Window.partitionBy("text_no").orderBy("chunk_no"))
     spliced = []
     while True:
-        chunks = materialize(_encoded_chunks(texts, encoders, chunk_bytes, overlap_bytes))
+        chunks = materialize_wide(_encoded_chunks(texts, encoders, chunk_bytes, overlap_bytes))
         seams = chunks.select("text_no", (left_neighbour != F.col("runs.first")).alias("is_torn"))
         torn, seen = materialize_observed(seams.where("is_torn").select("text_no").distinct(), n=F.count("*"))
         if not seen["n"]:
@@ -124,7 +126,7 @@ def _encoded_chunks(texts: DataFrame, encoders: Sequence[Encoder], chunk_bytes:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordMemory(encoders)
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, TEXT_BYTES_AT_ONCE):
             rows = list(map(_whole_characters, batch.to_pylist()))
             encoded = memory.encode(pa.array([row["text"] for row in rows]))
             for row, *id_lists in zip(rows, *encoded):

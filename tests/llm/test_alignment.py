@@ -14,7 +14,7 @@ from leaksift.llm.alignment import Fragment, align_tokens, count_links, score_li
 from leaksift.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes, without_clashes
 from tests.llm.tokenizing import BYTES, PIECES, WORDS, awkward_texts, encoder, library, library_ids
-from tests.support.frames import assert_rows, rows
+from tests.support.frames import assert_rows, n_rows_shuffled_with, rows
 
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_OF = {chr(byte): byte for byte in VISIBLE}
@@ -83,6 +83,13 @@ def test_alignment_is_the_same_however_texts_are_cut(spark, both, chunk_bytes, f
     assert_rows(aligned, [aligned_by_hand(doc_id, text) for doc_id, text, _ in records])
 
 
+def test_the_alignment_of_a_long_text_is_never_shuffled(spark, both, many_partitions):
+    records = [(no or None, f"text {no} goes on " * 50, "s") for no in range(5)]
+    aligned = align_tokens(documents(spark, records), *both, chunk_bytes=501)
+    assert n_rows_shuffled_with(aligned, "groups") == 0
+    assert_rows(aligned, [aligned_by_hand(doc_id, text) for doc_id, text, _ in records])
+
+
 def test_fragments_form_a_monoid():
     rng = random.Random(0)
 

@@ -6,6 +6,7 @@ import string
 
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -31,3 +32,19 @@ def test_words_cut_at_marks_and_line_ends_keep_their_ids_when_the_memory_overflo
         texts = [prefix + "".join(rng.choices(PARTS + PARTS[-18:], k=rng.randint(1, 30))) for _ in range(2000)]
         for ids, encoder, path in zip(memory.encode(pa.array(texts)), loaded, paths, strict=True):
             assert ids.to_pylist() == whole_ids(path, [text.removeprefix(encoder.prefix) for text in texts])
+
+
+def as_a_task_gets_it(encoder):
+    return cloudpickle.loads(cloudpickle.dumps(encoder))
+
+
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, PIECE_TOKENIZER])
+def test_the_tasks_of_a_worker_share_one_open_tokenizer(name):
+    encoder = encoders.load_encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    assert as_a_task_gets_it(encoder).open_library() is as_a_task_gets_it(encoder).open_library()
+
+
+def test_one_file_opened_with_two_options_gives_two_tokenizers():
+    path, special = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER), pa.array(["<|endoftext|>"])
+    default, plain = (as_a_task_gets_it(encoders.load_encoder(path, option)) for option in (False, True))
+    assert len(default.encode(special)[0]) == 1 < len(plain.encode(special)[0])

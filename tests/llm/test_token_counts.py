@@ -1,9 +1,11 @@
 """Counts and spliced encodings equal what the libraries give for whole texts."""
 
+import random
 import sys
 from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,14 @@ def test_the_job_counts_every_document(spark, data_dir):
     docs = rows(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     sizes = [(i, len(text.encode()), len(library_ids(PIECES, text))) for i, text in docs]
     assert_rows(jobs.token_counts(spark, data_dir), [(*size, size[2] > 4096) for size in sizes])
+
+
+def test_the_chunks_of_one_task_are_stored_so_that_few_are_read_at_once(spark):
+    session, rng = spark.newSession(), random.Random(0)
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    words = [word.decode() for word in encoder(BYTES).spellings.to_pylist() if word[:1] == b" " and word[1:].isalpha()]
+    long_texts = texts(session, ["".join(rng.choices(words, k=100_000)) for _ in range(30)])
+    chunks = encode_in_chunks(numbered(long_texts)[0], [encoder(BYTES)], 32 << 10, 512)
+    files = [pq.read_metadata(path) for path in chunks.inputFiles()]
+    sizes = [file.row_group(no).total_byte_size for file in files for no in range(file.num_row_groups)]
+    assert max(sizes) < 3 << 20 < 5 << 20 < sum(sizes)
