@@ -115,6 +115,29 @@ def test_literal_search_shuffles_only_the_texts_with_a_candidate(spark):
         assert_rows(found, [(0, model.fingerprint("needle-in-hay"), 3, 16)])
 
 
+@pytest.mark.parametrize(
+    ("common", "margins"),
+    [("refresh", range(3, 7)), ("issued by login.corp.example for a day", range(20, 60))],
+    ids=["short values", "long values"],
+)
+def test_literal_search_leaves_out_texts_that_have_only_what_many_values_share(spark, common, margins):
+    # These credentials are made up for the test.
+    rng = random.Random(4)
+    needles = [common.join(rng.randbytes(30).hex()[: rng.choice(margins)] for _ in range(2)) for _ in range(200)]
+    df = texts(spark, [f"é {needles[0]}", *(f"{'.' * (no % 8 + 60)} {common} {'.' * 60}" for no in range(200))])
+    with literal_occurrences(df, "text", ["id"], texts(spark, needles), "text") as found:
+        assert n_rows_shuffled_with(found, "text") == 1
+        assert_rows(found, [(0, model.fingerprint(needles[0]), 3, 3 + len(needles[0]))])
+
+
+def test_literal_search_shuffles_no_cut_that_differs_outside_its_anchor(spark):
+    needle = random.Random(5).randbytes(50).hex()
+    df = texts(spark, [needle, *(f"{needle[:25]}#{no:03}{needle[29:]}" for no in range(200))])
+    with literal_occurrences(df, "text", ["id"], texts(spark, [needle]), "text") as found:
+        assert n_rows_shuffled_with(found, "start") == 1
+        assert_rows(found, [(0, model.fingerprint(needle), 0, 100)])
+
+
 def test_literal_search_without_values_finds_nothing(spark):
     assert_rows(find_literals(texts(spark, ["abc"]), "text", ["id"], texts(spark, [None, ""]), "text"), [])
 
